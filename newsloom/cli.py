@@ -11,7 +11,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.jobs import baskets, classifiers, discovery, ingest, labelling, trends, updates
+from newsloom.jobs import (
+    backfill,
+    baskets,
+    classifiers,
+    discovery,
+    ingest,
+    labelling,
+    trends,
+    updates,
+)
 from newsloom.plans.registry import QUERIES
 from newsloom.reporting import log
 from newsloom.session import build_session
@@ -29,7 +38,7 @@ JOBS = (
     labelling.assign_topics,
     labelling.fit_idf_model,
     labelling.label_csv_deliveries,
-    labelling.backfill_assignments,
+    backfill.backfill_assignments,
     labelling.catalog_migration,
     labelling.refine_catalog,
     trends.topic_trends,
@@ -68,9 +77,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
-        )
+        name, summary = job.__name__.replace("_", "-"), description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, job, parameter)
         command.add_argument("--show", type=int, default=20, help="result rows to print")

@@ -19,7 +19,8 @@ def once(**columns: Column) -> Column:
 
     Spark copies a projected expression into every filter that tests it, but not a generated one.
     """
-    return F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    fields = (value.alias(name) for name, value in columns.items())
+    return F.inline_outer(F.array(F.struct(*fields)))
 
 
 def filter_listed(column: str, listed: Iterable[str], *, keep: bool) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import lower_case
+
 NO_TOPIC = "none"
 
 
@@ -26,7 +28,7 @@ def label_terms(text: Column | str) -> Column:
 
 
 def lower_terms(terms: Column | str) -> Column:
-    return F.transform(terms, lambda term: F.lower(term))
+    return F.transform(terms, lower_case)
 
 
 def term_set(terms: Column | str) -> Column:

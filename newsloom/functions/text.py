@@ -24,9 +24,14 @@ def count_artefacts(text: Column | str, artefacts: Sequence[str] = ARTEFACTS) ->
     return F.coalesce(F.regexp_count(text, F.lit(_any_of(artefacts))), F.lit(0)).cast("bigint")
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower case by Unicode's rules. Spark's plain ``lower`` follows each JVM's own locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def split_words(text: Column | str, pattern: str = WORD_PATTERN) -> Column:
     """The lower-cased words of a text, in order and with repeats."""
-    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
+    return F.regexp_extract_all(lower_case(text), F.lit(pattern), 0)
 
 
 def _any_of(literals: Sequence[str]) -> str:

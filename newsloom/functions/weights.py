@@ -22,6 +22,11 @@ def comparable(score: Column | str) -> Column:
     return F.floor(value * SCORE_SCALE + 0.5)
 
 
+def candidate(score: Column, number: Column, *values: Column | str) -> Column:
+    """A struct of ``values`` that is greatest for the highest score, then the lowest number."""
+    return F.struct(comparable(score).alias("rank"), F.bitwise_not(number).alias("tie"), *values)
+
+
 def ratio_or_zero(dividend: Column | str, divisor: Column | str) -> Column:
     """``dividend / divisor``, or 0 if the divisor is 0 or either is null."""
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))

@@ -20,15 +20,17 @@ def build_baskets(spark: SparkSession, lines: str, products: str, output: str) -
     return baskets.describe_baskets(named)
 
 
-def import_legacy_baskets(spark: SparkSession, export: str, products: str, output: str) -> DataFrame:
+def import_legacy_baskets(
+    spark: SparkSession, export: str, products: str, output: str
+) -> DataFrame:
     """Read a legacy basket export back into items with product ids.
 
     Under ``output``, ``baskets`` holds the baskets as ``build_baskets`` writes them, and
     ``quarantine`` the lines that are not well formed.
     """
     filesystem.require_absent(spark, output)
-    lines = readers.read_lines(spark, export)
-    parsed = materialize(baskets.parse_legacy_baskets(lines, readers.read_products(spark, products)))
+    lines, known = readers.read_lines(spark, export), readers.read_products(spark, products)
+    parsed = materialize(baskets.parse_legacy_baskets(lines, known))
     names = F.sort_array("items.product_name").alias("items")
     writers.write_baskets(parsed.select(names), f"{output}/baskets")
     damaged = lines.where(~baskets.is_legacy_basket(F.col("raw_line")))

@@ -71,12 +71,13 @@ def article_topic_mixtures(
     The first run learns the model and saves it with its vocabulary. Later runs apply the saved
     model, to the same articles or to new ones.
     """
-    tokenized = load_tokens(spark, corpus, stop_words)
-    if filesystem.exists(spark, model):
-        learned = LearnedTopics(PipelineModel.load(model))
+    tokenized, store = load_tokens(spark, corpus, stop_words), Store(spark, model)
+    if saved := store.artifact("lda"):
+        learned = LearnedTopics(PipelineModel.load(saved))
     else:
         learned = discovery.learn_topics(tokenized, topics)
-        learned.model.save(model)
+        with store.commit() as commit:
+            learned.model.save(commit.artifact("lda"))
     return discovery.topic_mixtures(tokenized, learned)
 
 

@@ -50,7 +50,9 @@ def load_topic_catalog(spark: SparkSession, catalog: str) -> DataFrame:
     return terms.select("topic_id", "topic_index", "label", "pos", "term", "weight")
 
 
-def ingest_labelled_news(spark: SparkSession, labelled: str, catalog: str, output: str) -> DataFrame:
+def ingest_labelled_news(
+    spark: SparkSession, labelled: str, catalog: str, output: str
+) -> DataFrame:
     """Type the years of labelled headlines and resolve their labels to topic ids.
 
     All rows go to ``labelled_news``. Those with a missing or unknown label or an unusable year are

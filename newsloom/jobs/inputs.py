@@ -1,7 +1,8 @@
 """Input steps that several jobs share."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from newsloom.sources import readers
 from newsloom.sources.scratch import materialize
 from newsloom.sources.store import Commit, Store
 
-FILES_PER_COMMIT = 2_000
+FILES_PER_COMMIT = 10_000
 
 
 def load_topics(spark: SparkSession, path: str) -> DataFrame:
@@ -41,20 +42,17 @@ def take_deliveries(store: Store, path: str, accept: Callable[[DataFrame, Commit
     The other records go to the table ``quarantine``. The names of the files go to ``files`` in the
     same commit, so a rerun neither skips nor repeats one.
     """
-    spark = store.spark
-    while True:
-        new = readers.read_file_names(spark, path)
-        is_first = "files" not in store.tables()
-        if not is_first:
-            new = new.join(store.read("files"), "file_name", "left_anti")
-        names = [name for (name,) in new.orderBy("file_name").take(FILES_PER_COMMIT)]
-        if names or is_first:
-            _commit_delivery(store, path, names, accept)
-        if len(names) < FILES_PER_COMMIT:
-            return
+    new = readers.read_file_names(store.spark, path)
+    if "files" in store.tables():
+        new = new.join(store.read("files"), "file_name", "left_anti")
+    names = (name for (name,) in new.orderBy("file_name").toLocalIterator())
+    for batch in batched(names, FILES_PER_COMMIT):
+        _commit_delivery(store, path, batch, accept)
+    if "files" not in store.tables():
+        _commit_delivery(store, path, (), accept)
 
 
-def _commit_delivery(store: Store, path: str, names: list[str], accept: Callable) -> None:
+def _commit_delivery(store: Store, path: str, names: Sequence[str], accept: Callable) -> None:
     last_id = store.note("last_line_id", 0)
     lines = readers.read_lines(store.spark, path, names, first_id=last_id + 1)
     records = parse_deliveries(lines)
@@ -64,4 +62,4 @@ def _commit_delivery(store: Store, path: str, names: list[str], accept: Callable
         commit.append("quarantine", records.where(~is_sound).drop("content"))
         ends = lines.groupBy("file_name").agg(F.max("line_id").alias("last_line_id"))
         finished = commit.append("files", ends)
-        commit.note("last_line_id", finished.agg(F.max("last_line_id")).collect()[0][0] or last_id)
+        commit.note("last_line_id", finished.agg(F.max("last_line_id")).first()[0] or last_id)

@@ -1,15 +1,12 @@
 """Jobs that label articles with the topics of a catalog."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.dates import utc_period
 from newsloom.jobs.inputs import load_corpus, load_topics, take_deliveries
 from newsloom.operators import evaluation, scoring
 from newsloom.operators.catalog import to_catalog
-from newsloom.operators.corpus import clean_articles, count_all_terms, count_listed_terms
+from newsloom.operators.corpus import count_all_terms, count_listed_terms
 from newsloom.operators.curation import refine_topics
 from newsloom.operators.model import (
     catalog_terms,
@@ -62,7 +59,7 @@ def assign_topics(
 def fit_idf_model(
     spark: SparkSession, corpus: str, catalog: str, model: str, *, stop_words: str | None = None
 ) -> DataFrame:
-    """Fit the scoring model and save it, so that new articles can be labelled without the corpus."""
+    """Fit the scoring model and save it, so that articles can be labelled without the corpus."""
     fitted = fit_model(
         load_corpus(spark, corpus),
         load_topics(spark, catalog),
@@ -76,7 +73,9 @@ def fit_idf_model(
     return saved.terms.select("topic_id", "pos", "term", n_docs, "df", "idf", "unit_weight")
 
 
-def label_csv_deliveries(spark: SparkSession, model: str, deliveries: str, output: str) -> DataFrame:
+def label_csv_deliveries(
+    spark: SparkSession, model: str, deliveries: str, output: str
+) -> DataFrame:
     """Label newly delivered article files with a saved model and append them to ``assignments``.
 
     A rerun takes only the files that are not finished yet.
@@ -92,63 +91,6 @@ def label_csv_deliveries(spark: SparkSession, model: str, deliveries: str, outpu
     return store.read("assignments")
 
 
-def backfill_assignments(
-    spark: SparkSession,
-    corpus: str,
-    catalog: str,
-    output: str,
-    *,
-    stop_words: str | None = None,
-    redo: Sequence[str] = (),
-    months_per_commit: int = 24,
-) -> DataFrame:
-    """Label the archive into a table partitioned by month, and return what each month holds.
-
-    The model is fitted on the whole archive once and kept. A later run labels only the months that
-    are missing and those named in ``redo``. An article without a body gets a row with no label.
-    """
-    store = Store(spark, output)
-    month = F.col("news_month")
-    articles = readers.read_corpus(spark, corpus).select(
-        "doc_id", "title", utc_period("published_at", "yyyy-MM").alias("news_month"), "content"
-    )
-    months = {name for (name,) in articles.select(month).distinct().collect()}
-    pending = sorted(months.difference(store.partitions("assignments")).union(redo))
-
-    if "model" in store.tables():
-        model = load_model(store)
-        docs = materialize(model.count_terms(clean_articles(articles.where(month.isin(pending)))))
-    else:
-        words = readers.read_stop_words(spark, stop_words)
-        docs, model = fit_corpus(clean_articles(articles), load_topics(spark, catalog), words)
-        with store.commit() as commit:
-            save_model(commit, model)
-
-    bodiless = articles.where(F.col("content").isNull()).drop("content")
-    for first in range(0, max(len(pending), 1), months_per_commit):
-        batch = pending[first : first + months_per_commit]
-        rows = scoring.assign(docs.where(month.isin(batch)), model).unionByName(
-            bodiless.where(month.isin(batch)), allowMissingColumns=True
-        )
-        with store.commit() as commit:
-            # Rebalancing gathers a month's rows into few files and splits a month that is too big.
-            rows = rows.hint("rebalance", "news_month")
-            commit.replace_partitions("assignments", rows, "news_month", batch)
-
-    labelled, has_body = F.col("topic_id").isNotNull(), F.col("label").isNotNull()
-    return (
-        store.read("assignments")
-        .groupBy(month)
-        .agg(
-            F.count("*").alias("n_articles"),
-            F.count_if(~has_body).alias("n_no_content"),
-            F.count_if(labelled).alias("n_labelled"),
-            F.count_if(has_body & ~labelled).alias("n_unlabelled"),
-            F.avg(F.when(labelled, F.col("score"))).alias("mean_score"),
-        )
-    )
-
-
 def catalog_migration(
     spark: SparkSession,
     corpus: str,
@@ -161,7 +103,8 @@ def catalog_migration(
     """Write each article's topic under two catalogs as Parquet, and report where articles move."""
     filesystem.require_absent(spark, output)
     words = readers.read_stop_words(spark, stop_words)
-    old, new = (catalog_terms(load_topics(spark, path), words) for path in (old_catalog, new_catalog))
+    old = catalog_terms(load_topics(spark, old_catalog), words)
+    new = catalog_terms(load_topics(spark, new_catalog), words)
     either = matchable(old).unionByName(matchable(new))
     docs = materialize(count_listed_terms(load_corpus(spark, corpus), either))
 

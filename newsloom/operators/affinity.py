@@ -169,7 +169,7 @@ def _grow(baskets: DataFrame, pairs: DataFrame, min_count: int) -> list[DataFram
             .groupBy("itemset", "last")
             .agg(F.sum("count").alias("n_baskets"))
         )
-        levels.append(checkpoint(grown.where(F.col("n_baskets") >= min_count)))
+        levels.append(materialize(grown.where(F.col("n_baskets") >= min_count)))
 
 
 def _containing(baskets: DataFrame, sets: DataFrame) -> DataFrame:

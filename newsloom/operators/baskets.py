@@ -58,7 +58,7 @@ def named_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
     Lines are counted per product first, so an order gathers one entry per product however many
     lines it has.
     """
-    quantities = lines.where(F.col("order_id").isNotNull()).groupBy("order_id", "product_id").count()
+    quantities = lines.dropna(subset="order_id").groupBy("order_id", "product_id").count()
     named = lookup_join(quantities, products.where(F.col("product_name").isNotNull()), "product_id")
     entries = F.sort_array(F.collect_list(F.struct("product_name", "count")))
     runs = F.transform(entries, lambda e: F.array_repeat(e["product_name"], e["count"].cast("int")))
@@ -97,7 +97,7 @@ def parse_legacy_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.min("product_id").alias("product_id"))
     )
     name_spans = F.collect_set(F.size(F.split("product_name", LEGACY_SEPARATOR)))
-    spans = sorted({1, *names.agg(name_spans).collect()[0][0]})
+    spans = sorted({1, *names.agg(name_spans).first()[0]})
 
     line = F.col("raw_line")
     inner_length = F.length(line) - len(LEGACY_OPENING) - len(LEGACY_CLOSING)
@@ -111,7 +111,8 @@ def parse_legacy_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("pieces") - F.col("span") + 1)))
         .select("line_id", "start", "span", run.alias("product_name"))
     )
-    candidate = F.struct("start", (-F.col("span")).alias("minus_span"), "product_name", "product_id")
+    longest_first = (-F.col("span")).alias("minus_span")
+    candidate = F.struct("start", longest_first, "product_name", "product_id")
     return (
         lookup_join(runs, names, "product_name", "left")
         .where(F.col("product_id").isNotNull() | (F.col("span") == 1))

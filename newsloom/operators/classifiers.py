@@ -21,6 +21,8 @@ from newsloom.operators.corpus import clean_articles, tokenize
 from newsloom.operators.labelled_news import class_votes
 from newsloom.sources.scratch import materialize
 
+_EXAMPLE = ("tokens", "true_topic_id", "n")
+
 _ESTIMATORS = {
     "logistic_regression": LogisticRegression,
     "naive_bayes": NaiveBayes,
@@ -76,7 +78,7 @@ def headline_classes(labelled: DataFrame, topics: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame, recipe: Recipe) -> PipelineModel | None:
     """Fit a classifier, or return None if there is no example."""
-    examples = materialize(_with_constant_token(examples.select("tokens", "true_topic_id", "n")))
+    examples = materialize(_with_constant_token(examples.select(*_EXAMPLE)))
     n_examples = examples.count()
     if n_examples == 0:
         return None
@@ -84,7 +86,7 @@ def train(examples: DataFrame, recipe: Recipe) -> PipelineModel | None:
 
 
 def predict(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Replace ``tokens`` by the predicted ``topic_id`` and its ``probability``, null if no model."""
+    """Replace ``tokens`` by the predicted ``topic_id`` and ``probability``, null if no model."""
     topic_id = probability = F.lit(None)
     kept = [name for name in rows.columns if name != "tokens"]
     if model is not None:
@@ -106,7 +108,7 @@ def cross_validate(
     Folds follow a hash of the tokens, so copies of a headline are never on both sides.
     """
     fold = F.pmod(F.xxhash64("tokens"), F.lit(folds)).cast("int").alias("fold")
-    examples = materialize(_with_constant_token(examples.select("tokens", "true_topic_id", "n", fold)))
+    examples = materialize(_with_constant_token(examples.select(*_EXAMPLE, fold)))
     fold_sizes = [size for _, size in examples.groupBy("fold").count().collect()]
     if len(fold_sizes) < folds:
         raise ValueError(f"There are too few different examples for {folds} folds")

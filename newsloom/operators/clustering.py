@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from newsloom.functions.arrays import sum_by_key
 from newsloom.functions.vectors import l2_normalize
-from newsloom.operators.joins import lookup_join
+from newsloom.operators.joins import head_tail_join, lookup_join
 from newsloom.operators.vocabulary import weigh_terms
 from newsloom.sources.scratch import checkpoint, materialize
 
@@ -32,12 +32,17 @@ def cluster_docs(
         "doc_id", (F.col("prediction") + 1).alias("cluster_id"), "term", "unit"
     ).select("doc_id", "cluster_id", F.inline(F.arrays_zip("term", "unit")))
 
-    centres = checkpoint(entries.groupBy("cluster_id", "term").agg(F.sum("unit").alias("centre")))
+    centres = materialize(
+        entries.groupBy("cluster_id", "term").agg(
+            F.sum("unit").alias("centre"), F.count("*").alias("holders")
+        )
+    )
     lengths = centres.groupBy("cluster_id").agg(F.sqrt(F.sum(F.col("centre") ** 2)).alias("length"))
+    # Where only one article of a cluster holds a term, the sum is its own value and needs no join.
     dots = (
-        lookup_join(entries, centres, ["cluster_id", "term"])
+        head_tail_join(entries, centres.where("holders > 1"), ["cluster_id", "term"], "holders")
         .groupBy("doc_id", "cluster_id")
-        .agg(F.sum(F.col("unit") * F.col("centre")).alias("dot"))
+        .agg(F.sum(F.col("unit") * F.coalesce("centre", "unit")).alias("dot"))
     )
     similarities = lookup_join(dots, checkpoint(lengths), "cluster_id").select(
         "doc_id", "cluster_id", (F.col("dot") / F.col("length")).alias("similarity")
@@ -64,7 +69,7 @@ def _unit_vectors(docs: DataFrame, dimensions: int) -> DataFrame:
         weigh_terms(docs)
         .where(F.col("weight") > 0)
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries"))
+        .agg(F.collect_list(F.struct("term", "weight")).alias("entries"))
         .withColumn("hashed", sum_by_key(hashed))
         .select(
             "doc_id",

@@ -3,13 +3,14 @@
 Every node merges into the member of its closed neighbourhood with the lowest hash. That shrinks
 any graph, even a long chain, by a constant factor in expectation, so the number of passes is
 logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+Following each merge one step further halves that number.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.joins import fits_broadcast, lookup_join
-from newsloom.sources.scratch import checkpoint
+from newsloom.sources.scratch import checkpoint, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,28 +20,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = checkpoint(links.select(F.inline(both_ways)).distinct())
+    edges = materialize(links.select(F.inline(both_ways)).distinct())
 
     merges, fits = [], False
     while not merges or not edges.isEmpty():
         lowest = F.least(F.min(_priority("b", len(merges))), _priority("a", len(merges)))
-        merge = checkpoint(edges.groupBy("a").agg(lowest["node"]).toDF("node", "component"))
+        step = checkpoint(edges.groupBy("a").agg(lowest["node"]).toDF("node", "component"))
         # The tables only shrink, so once one fits a broadcast, all later ones do.
-        fits = fits or fits_broadcast(merge)
+        fits = fits or fits_broadcast(step)
+        merge = checkpoint(_relabel(step, "component", step, fits))
         merges.append((merge, fits))
-        for end in ("a", "b"):
-            edges = lookup_join(edges, merge.toDF(end, "merged"), end, fits=fits)
-            edges = edges.drop(end).withColumnRenamed("merged", end)
-        edges = checkpoint(edges.where(F.col("a") != F.col("b")).distinct())
+        edges = _relabel(_relabel(edges, "a", merge, fits), "b", merge, fits)
+        edges = materialize(edges.where(F.col("a") != F.col("b")).distinct())
 
     labels, fits = merges.pop()
     for merge, merge_fits in reversed(merges):
-        final = labels.toDF("component", "final")
-        joined = lookup_join(merge, final if fits else checkpoint(final), "component", "left", fits)
-        labels = joined.select("node", F.coalesce("final", "component").alias("component"))
+        labels = _relabel(merge, "component", labels if fits else materialize(labels), fits)
         fits = merge_fits
     return labels
 
 
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, fits: bool) -> DataFrame:
+    """Replace the nodes in ``column`` by their component in ``labels``, where they have one."""
+    joined = lookup_join(rows, labels.toDF(column, "merged"), column, "left", fits)
+    return joined.withColumn(column, F.coalesce("merged", column)).select(*rows.columns)
+
+
 def _priority(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))

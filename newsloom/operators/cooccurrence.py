@@ -46,7 +46,7 @@ def count_together(
         .where(F.col("n_item").between(min_count, max_item_count))
     )
     fits = fits_broadcast(items)
-    shards = shard_count(sets.sparkSession, items.agg(F.sum("work")).collect()[0][0] or 0, budget)
+    shards = shard_count(sets.sparkSession, items.agg(F.sum("work")).first()[0] or 0, budget)
 
     slices = F.ceil(F.col("work") / budget)
     shard = F.pmod(F.hash("item") + F.pmod(F.xxhash64("set_id"), slices), F.lit(shards))
@@ -81,10 +81,10 @@ def count_together(
 
 def _count_rows(shard: pa.Table, min_count: int, top: int | None) -> pa.Table:
     """The co-occurrence rows of the items that one shard owns."""
-    values = pc.list_flatten(shard["items"]).to_numpy()
+    ids, codes = np.unique(pc.list_flatten(shard["items"]).to_numpy(), return_inverse=True)
     sizes = pc.list_value_length(shard["items"]).to_numpy().astype(np.int64)
     starts = np.cumsum(sizes) - sizes
-    weights = shard["n"].to_numpy()
+    weights = shard["n"].to_numpy().astype(np.float64)
 
     owned = pc.list_flatten(shard["owned"]).combine_chunks()
     holder = pc.list_parent_indices(shard["owned"].combine_chunks()).to_numpy()
@@ -96,12 +96,28 @@ def _count_rows(shard: pa.Table, min_count: int, top: int | None) -> pa.Table:
     for entries in np.split(by_owner, np.flatnonzero(np.diff(owner[by_owner])) + 1):
         item, held_by = owner[entries[0]], holder[entries]
         lengths = sizes[held_by]
-        shifts = np.repeat(starts[held_by] - (np.cumsum(lengths) - lengths), lengths)
-        others, slot = np.unique(values[shifts + np.arange(len(shifts))], return_inverse=True)
-        counts = np.bincount(slot, np.repeat(weights[held_by], lengths)).astype(np.int64)
-        keep = np.flatnonzero(others != item)
+        members = codes[_ranges(starts[held_by], lengths)]
+        others, counts = _add_up(members, np.repeat(weights[held_by], lengths), len(ids))
+        keep = np.flatnonzero(ids[others] != item)
+        # The row of a slice is only part of a sum, so nothing in it can be ruled out yet.
         if whole[entries[0]]:
             keep = keep[counts[keep] >= min_count]
             keep = keep[np.argsort(-counts[keep], kind="stable")[:top]]
-        found.append((np.full(len(keep), item), others[keep], counts[keep]))
+        found.append((np.full(len(keep), item), ids[others[keep]], counts[keep].astype(np.int64)))
     return pa.table([np.concatenate(part) for part in zip(*found)], ["item", "other", "n_both"])
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions in several ranges, one range after the other."""
+    shifts = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    return shifts + np.arange(len(shifts))
+
+
+def _add_up(codes: np.ndarray, weights: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in order, with their total weights. Only a sparse row is sorted."""
+    if 16 * len(codes) < n_codes:
+        distinct, slots = np.unique(codes, return_inverse=True)
+        return distinct, np.bincount(slots, weights)
+    totals = np.bincount(codes, weights)
+    distinct = np.flatnonzero(totals > 0)
+    return distinct, totals[distinct]

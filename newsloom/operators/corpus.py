@@ -79,12 +79,12 @@ def find_substrings(tokenized: DataFrame, terms: DataFrame) -> DataFrame:
     few = _short_list(terms, SEARCHED_TERMS.of(tokenized.sparkSession))
     if few is not None:
         found = bind(
-            F.array_join("tokens", " "),
+            F.array_join(F.array_distinct("tokens"), " "),
             lambda text: F.filter(string_array(few), lambda t: (text != "") & text.contains(t)),
         )
         return tokenized.withColumn("contained", found)
 
-    shortest, longest = terms.agg(F.min(F.length("term")), F.max(F.length("term"))).collect()[0]
+    shortest, longest = terms.agg(F.min(F.length("term")), F.max(F.length("term"))).first()
 
     def substrings(token: Column) -> Column:
         def of_length(length: Column) -> Column:

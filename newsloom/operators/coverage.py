@@ -6,7 +6,7 @@ windows then run over those counts, never over articles.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import utc_day, utc_month, utc_period, utc_year
@@ -175,7 +175,7 @@ def _labelled(assignments: DataFrame) -> DataFrame:
     return assignments.where(F.col("topic_id").isNotNull())
 
 
-def _as_array(periods: DataFrame):
+def _as_array(periods: DataFrame) -> Column:
     """All rows of a table of calendar periods, whose number the calendar bounds, as one value."""
     return periods.agg(F.collect_list(F.struct(*periods.columns))).scalar()
 

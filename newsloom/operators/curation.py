@@ -1,7 +1,7 @@
 """Checking a catalog against the corpus, and improving it."""
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import bind
@@ -71,7 +71,7 @@ def coherence(docs: DataFrame, terms: DataFrame) -> DataFrame:
     # A term is its own partner too, which counts its articles in the same pass.
     wanted = F.array_append(F.collect_set("other"), F.col("term")).alias("partners")
     partners = checkpoint(pairs.groupBy("term").agg(wanted))
-    held = docs.select(F.col("term_counts.term").alias("held")).withColumn("term", F.explode("held"))
+    held = docs.selectExpr("term_counts.term AS held").withColumn("term", F.explode("held"))
     counts = checkpoint(
         lookup_join(held, partners, "term")
         .select("term", F.explode(F.array_intersect("held", "partners")).alias("other"))
@@ -122,7 +122,7 @@ def substring_gap(tokenized: DataFrame, terms: DataFrame) -> DataFrame:
     """Each term's frequency as a token and as a substring, and the word that inflates it most."""
     terms = checkpoint(terms.select("term").distinct())
 
-    def containers(tokens):
+    def containers(tokens: Column) -> Column:
         return F.transform(
             "contained",
             lambda term: F.struct(
@@ -130,8 +130,8 @@ def substring_gap(tokenized: DataFrame, terms: DataFrame) -> DataFrame:
             ),
         )
 
-    searched = find_substrings(tokenized, terms)
-    found = materialize(searched.select(bind(F.array_distinct("tokens"), containers).alias("found")))
+    by_term = bind(F.array_distinct("tokens"), containers).alias("found")
+    found = materialize(find_substrings(tokenized, terms).select(by_term))
     by_token = (
         found.select(F.inline("found"))
         .select("term", F.posexplode("tokens").alias("pos", "token"))
@@ -155,7 +155,9 @@ def substring_gap(tokenized: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def suggest_terms(docs: DataFrame, terms: DataFrame, k: int = 10, min_articles: int = 2):
+def suggest_terms(
+    docs: DataFrame, terms: DataFrame, k: int = 10, min_articles: int = 2
+) -> DataFrame:
     """For each topic, and for unlabelled articles, the most typical tokens that no topic holds.
 
     ``docs`` count all tokens, and ``terms`` comes from ``catalog_terms``.
@@ -189,7 +191,7 @@ def refine_topics(docs: DataFrame, terms: DataFrame, passes: int = 5, k: int = 5
             idle = model.terms.join(chosen, "topic_id", "left_anti")
             previous = model.terms.select("topic_id", "pos", "term")
             revised = chosen.unionByName(idle, allowMissingColumns=True)
-            model = build_model(revised, vocabulary, n_docs)
+            model = build_model(materialize(revised), vocabulary, n_docs)
             if _same_rows(previous, model.terms.select(*previous.columns)):
                 break
         wins = winners(by_doc, model).groupBy("topic_id").agg(F.count("*").alias("n_articles"))
@@ -204,7 +206,7 @@ def _typical_terms(won: DataFrame, vocabulary: DataFrame, min_articles: int = 1)
     """Weigh each token of a topic's articles by the share of them that hold it, times its IDF."""
     # Every article also holds the empty term, whose count is then the topic's size.
     held = F.explode(F.array_append("term_counts.term", "")).alias("term")
-    counts = checkpoint(
+    counts = materialize(
         won.select(F.struct("topic_id").alias("group"), held)
         .groupBy("group", "term")
         .agg(F.count("*").alias("n_articles"))

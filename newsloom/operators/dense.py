@@ -15,7 +15,7 @@ from newsloom.functions.vectors import (
     unpack_vector,
     vector_defect,
 )
-from newsloom.functions.weights import comparable, ratio_or_zero
+from newsloom.functions.weights import candidate
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.ranking import number_few_rows
 from newsloom.reporting import report
@@ -86,7 +86,9 @@ def class_directions(units: DataFrame) -> DataFrame:
     return checkpoint(means.select("label", l2_normalize("mean").alias("direction")))
 
 
-def nearest_class(units: DataFrame, classes: DataFrame, per_row: int = CLASSES_PER_ROW) -> DataFrame:
+def nearest_class(
+    units: DataFrame, classes: DataFrame, per_row: int = CLASSES_PER_ROW
+) -> DataFrame:
     """``vec_id, best_label, score``: the class with the highest positive cosine, else null and 0.
 
     With up to ``per_row`` classes every vector is decided where it is read, without a shuffle.
@@ -102,12 +104,7 @@ def nearest_class(units: DataFrame, classes: DataFrame, per_row: int = CLASSES_P
     candidates = F.zip_with(
         scores,
         "classes.label",
-        lambda score, label: F.struct(
-            comparable(score).alias("rank"),
-            F.bitwise_not(label).alias("tie_break"),
-            label.alias("label"),
-            score.alias("score"),
-        ),
+        lambda score, label: candidate(score, label, label.alias("label"), score.alias("score")),
     )
     best = lookup_join(visits, groups, "group", "left").select(
         "vec_id", F.array_max(candidates).alias("best")

@@ -4,19 +4,17 @@ Online variational inference keeps only the topic-term matrix in memory. The voc
 that matrix, so the corpus itself may be of any size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import once, string_array
-from newsloom.functions.dates import utc_year
 from newsloom.functions.labels import topic_label
 from newsloom.functions.vectors import dot, from_ml_vector
 from newsloom.operators.corpus import count_listed_tokens
@@ -143,81 +141,19 @@ def compare_topic_counts(
     vectorizer = choose_vocabulary(training, settings)
     models = {count: learn_topics(training, count, settings, vectorizer) for count in counts}
 
-    terms = _stack({count: model.terms(LABEL_TERMS) for count, model in models.items()}, "n_topics")
-    terms = checkpoint(terms.select("n_topics", "topic_id", "term"))
-    docs = materialize(count_listed_tokens(held_out, terms.select("term")))
-    coherences = coherence(docs, terms).groupBy("n_topics").agg(F.avg("coherence").alias("coherence"))
-    fits = _stack({count: _perplexity(held_out, m) for count, m in models.items()}, "n_topics")
-    ratings = checkpoint(fits.join(coherences, "n_topics"))
+    def of_each(table: Callable[[LearnedTopics], DataFrame]) -> DataFrame:
+        tables = (table(m).select(F.lit(n).alias("n_topics"), "*") for n, m in models.items())
+        return reduce(DataFrame.unionByName, tables)
+
+    terms = checkpoint(of_each(lambda model: model.terms(LABEL_TERMS).select("topic_id", "term")))
+    by_topic = coherence(materialize(count_listed_tokens(held_out, terms.select("term"))), terms)
+    coherences = by_topic.groupBy("n_topics").agg(F.avg("coherence").alias("coherence"))
+    perplexities = of_each(lambda model: _perplexity(held_out, model))
+    ratings = checkpoint(perplexities.join(coherences, "n_topics"))
     best = ratings.orderBy(F.asc_nulls_last("perplexity"), "n_topics").first()["n_topics"]
     return ratings.withColumn("is_best", F.col("n_topics") == best), models[best]
 
 
-def yearly_topics(
-    tokenized: DataFrame, n_topics: int = 20, settings: LdaSettings = LdaSettings()
-) -> dict[int, LearnedTopics]:
-    """A model for each UTC year that has at least as many articles as topics, on one vocabulary."""
-    dated = tokenized.where(F.size("tokens") > 0).withColumn("year", utc_year("published_at"))
-    sizes = dated.where(F.col("year").isNotNull()).groupBy("year").count().collect()
-    vectorizer = choose_vocabulary(tokenized, settings)
-    return {
-        year: learn_topics(dated.where(F.col("year") == year), n_topics, settings, vectorizer)
-        for year, size in sorted(sizes)
-        if size >= n_topics
-    }
-
-
-def yearly_terms(models: dict[int, LearnedTopics], per_topic: int = 50) -> DataFrame:
-    """``year, topic_id, pos, term, weight`` of the models from :func:`yearly_topics`."""
-    if not models:
-        raise ValueError("No year has enough articles to learn topics from")
-    return checkpoint(_stack({year: m.terms(per_topic) for year, m in models.items()}, "year"))
-
-
-def link_years(terms: DataFrame, min_similarity: float = 0.35) -> DataFrame:
-    """Link the topics of consecutive years whose term weights have a high enough cosine.
-
-    A link's ``event`` is ``split`` if its earlier topic has several successors, ``merge`` if its
-    later topic has several predecessors, ``split_and_merge`` if both, and else ``continue``. A
-    topic without successor or predecessor gets a row that says ``vanish`` or ``appear``.
-    """
-    years = sorted(row.year for row in terms.select("year").distinct().collect())
-    of_topic = Window.partitionBy("year", "topic_id")
-    leading = F.collect_list(F.when(F.col("pos") < LABEL_TERMS, F.struct("pos", "term")))
-    units = terms.withColumns(
-        {
-            "label": topic_label(F.sort_array(leading.over(of_topic))["term"]),
-            "unit": F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(of_topic)),
-        }
-    )
-    steps = (F.struct(F.lit(earlier), F.lit(later)) for earlier, later in pairwise(years))
-    units = units.select("*", F.inline(F.array(*steps).cast(_YEAR_STEPS)))
-
-    def side(name: str) -> DataFrame:
-        columns = (F.col(c).alias(f"{name}_{c}") for c in ("topic_id", "label", "unit"))
-        return units.where(F.col("year") == F.col(f"{name}_year")).select(*_STEP, "term", *columns)
-
-    source, target = [*_STEP, "from_topic_id", "from_label"], [*_STEP, "to_topic_id", "to_label"]
-    links = checkpoint(
-        side("from")
-        .join(side("to"), [*_STEP, "term"])
-        .groupBy(*source, "to_topic_id", "to_label")
-        .agg(F.sum(F.col("from_unit") * F.col("to_unit")).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-    )
-    splits, merges = (F.count("*").over(Window.partitionBy(*end)) > 1 for end in (source, target))
-    event = F.when(splits & merges, "split_and_merge").when(splits, "split").when(merges, "merge")
-    events = links.withColumn("event", event.otherwise("continue"))
-    for name, end, lone_event in (("from", source, "vanish"), ("to", target, "appear")):
-        alone = side(name).select(*end).distinct().join(links, end, "left_anti")
-        events = events.unionByName(alone.withColumn("event", F.lit(lone_event)), True)
-    return events
-
-
-_STEP = ("from_year", "to_year")
-_YEAR_STEPS = "array<struct<from_year: int, to_year: int>>"
-
-
 def _perplexity(held_out: DataFrame, learned: LearnedTopics) -> DataFrame:
     """Infer each article's mixture from every other token, and predict the tokens in between."""
 
@@ -232,8 +168,3 @@ def _perplexity(held_out: DataFrame, learned: LearnedTopics) -> DataFrame:
         F.count("*").alias("n_held_out_tokens"),
         F.exp(-F.avg(F.log(dot("mixture", "by_topic")))).alias("perplexity"),
     )
-
-
-def _stack(tables: dict[int, DataFrame], key: str) -> DataFrame:
-    keyed = (table.select(F.lit(value).alias(key), "*") for value, table in tables.items())
-    return reduce(DataFrame.unionByName, keyed)

@@ -1,6 +1,7 @@
 """Joins of a large, possibly skewed table with a lookup table of unknown size."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +28,16 @@ def lookup_join(
     ``left_semi`` or ``left_anti``. ``fits`` passes on an earlier answer of :func:`fits_broadcast`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table) if fits is None else fits:
+    if fits is None:
+        fits = fits_broadcast(table)
+    if fits:
         return facts.join(F.broadcast(table), keys, how)
     return salted_join(facts, table, keys, how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's uncompressed rows are within the broadcast limit."""
-    row_bytes = sum((_bytes(F.col(f"`{f.name}`"), f.dataType) for f in table.schema), F.lit(16))
-    size = table.agg(F.sum(row_bytes)).collect()[0][0] or 0
+    size = table.agg(F.sum(_row_bytes(table))).first()[0] or 0
     return size <= BROADCAST_BYTES.of(table.sparkSession)
 
 
@@ -49,12 +51,13 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    key_types = [facts.schema[key].dataType for key in keys]
+    key_types = [facts.schema[key].dataType.simpleString() for key in keys]
     typed_keys = (F.col(key).cast(key_type) for key, key_type in zip(keys, key_types))
     slot = F.pmod(F.xxhash64(*typed_keys), F.lit(KEY_SLOTS)).alias("_slot")
 
     load = checkpoint(facts.groupBy(slot).count())
-    fair_load = (load.agg(F.sum("count")).collect()[0][0] or 1) / (4 * tasks)
+    fair_load = (load.agg(F.sum("count")).first()[0] or 1) / (4 * tasks)
+    # Fewer than 4 * tasks slots can be above the fair load, which bounds the broadcast.
     hot_slots = load.where(F.col("count") > fair_load).select(
         "_slot", F.ceil(F.col("count") / fair_load).cast("int").alias("_salts")
     )
@@ -70,16 +73,37 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def head_tail_join(facts: DataFrame, table: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Left-join a table, such as a vocabulary, whose ``count`` column says how hot each key is.
+
+    As many of the hottest keys as fit are broadcast. Under Zipf's law they cover nearly all facts.
+    Only the others are shuffled, with salt in case a key that the table lacks is hot.
+    """
+    band = F.floor(F.log2(count))
+    sizes = sorted(table.groupBy(band).agg(F.sum(_row_bytes(table))).collect(), reverse=True)
+    limit, totals = BROADCAST_BYTES.of(table.sparkSession), accumulate(size for _, size in sizes)
+    too_much = [number for (number, _), total in zip(sizes, totals) if total > limit]
+    if not too_much:
+        return facts.join(F.broadcast(table), keys, "left")
+    head, tail = F.broadcast(table.where(band > too_much[0])), table.where(band <= too_much[0])
+    rare = salted_join(facts.join(head, keys, "left_anti"), tail, keys, "left")
+    return facts.join(head, keys).unionByName(rare)
+
+
 def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large stored table whose key occurs in ``wanted``.
 
     The range of the wanted keys is pushed into the scan, so files outside it are skipped.
     """
-    low, high = wanted.agg(F.min(key), F.max(key)).collect()[0]
+    low, high = wanted.agg(F.min(key), F.max(key)).first()
     in_range = stored.where(F.col(key).between(F.lit(low), F.lit(high)))
     return lookup_join(in_range, wanted.select(key), key, "left_semi")
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    return sum((_bytes(F.col(f"`{f.name}`"), f.dataType) for f in table.schema), F.lit(16))
+
+
 def _bytes(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType | T.BinaryType):
         payload = F.octet_length(value)

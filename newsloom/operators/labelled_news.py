@@ -15,7 +15,7 @@ from newsloom.functions.weights import or_zero
 from newsloom.operators.catalog import number_topics
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.ranking import number_few_rows
-from newsloom.sources.scratch import checkpoint
+from newsloom.sources.scratch import checkpoint, materialize
 
 TREND_YEARS = (2016, 2017)
 
@@ -60,7 +60,7 @@ def rank_topics(
     """Each topic's counts in two years side by side, its share of all rows, growth and place."""
     earlier, later = (F.col(f"n_{year}") for year in years)
     label_counts = checkpoint(count_labels(labelled, years))
-    n_rows = label_counts.agg(F.sum("total")).collect()[0][0] or 0
+    n_rows = label_counts.agg(F.sum("total")).first()[0] or 0
     counts = checkpoint(attach_counts(topics, label_counts))
     return number_few_rows(counts, [F.desc("total"), "topic_id"], "ahead").select(
         "topic_id",
@@ -178,7 +178,7 @@ def class_votes(labelled: DataFrame, topics: DataFrame) -> DataFrame:
 
 def with_true_topic(articles: DataFrame, labelled: DataFrame, topics: DataFrame) -> DataFrame:
     """Add ``true_topic_id``: the majority class of the headline equal to ``title``, else null."""
-    truth = checkpoint(
+    truth = materialize(
         class_votes(labelled.where(F.col("news") != ""), topics)
         .groupBy(F.col("news").alias("title"))
         .agg(_most_voted("topic_id").alias("true_topic_id"))

@@ -1,6 +1,7 @@
 """Fitting the scoring model: the IDF and unit topic weight of every catalog term."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from newsloom.operators.corpus import (
     find_substrings,
     tokenize,
 )
+from newsloom.operators.joins import fits_broadcast
 from newsloom.sources.scratch import checkpoint, materialize
 
 
@@ -60,6 +62,11 @@ class ScoringModel:
     n_docs: int
     profile: Profile = STANDARD
 
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether ``terms``, and so any summary of it, may be broadcast."""
+        return fits_broadcast(self.terms)
+
     @property
     def topics(self) -> DataFrame:
         """``topic_id, label`` of every topic."""
@@ -73,9 +80,8 @@ class ScoringModel:
 
 def catalog_terms(topics: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The topics' terms, with a flag on the stop words among them, which can equal no token."""
-    flags = stop_words.select(F.col("word").alias("term"), F.lit(True).alias("is_stop_word"))
-    flagged = topic_terms(topics).join(flags.distinct(), "term", "left")
-    return checkpoint(flagged.fillna({"is_stop_word": False}))
+    is_stop_word = stop_words.where(F.col("word") == F.col("term").outer()).exists()
+    return checkpoint(topic_terms(topics).select("*", is_stop_word.alias("is_stop_word")))
 
 
 def matchable(terms: DataFrame) -> DataFrame:
@@ -133,7 +139,7 @@ def fit_model(corpus: DataFrame, topics: DataFrame, stop_words: DataFrame) -> Sc
     # Every article also holds the null term, whose frequency is then the size of the corpus.
     held = F.array_append("term_counts.term", F.lit(None).cast("string"))
     counts = checkpoint(document_frequency(docs, held))
-    return build_model(terms, counts, counts.agg(F.max("df")).collect()[0][0] or 0)
+    return build_model(terms, counts, counts.agg(F.max("df")).first()[0] or 0)
 
 
 def adjust_model(model: ScoringModel, revisions: DataFrame) -> ScoringModel:
@@ -148,6 +154,6 @@ def adjust_model(model: ScoringModel, revisions: DataFrame) -> ScoringModel:
 
     counts = model.terms.select("term", "df").distinct()
     counts = counts.unionByName(steps("terms", 1)).unionByName(steps("old_terms", -1))
-    growth = revisions.agg(F.count("terms") - F.count("old_terms")).collect()[0][0]
+    growth = revisions.agg(F.count("terms") - F.count("old_terms")).first()[0]
     frequencies = counts.groupBy("term").agg(F.sum("df").alias("df"))
     return build_model(model.terms, frequencies, model.n_docs + growth)

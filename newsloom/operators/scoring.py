@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.labels import NO_TOPIC
 from newsloom.functions.vectors import l2_normalize, multiply
-from newsloom.functions.weights import comparable, log_tf, or_zero, ratio_or_zero
+from newsloom.functions.weights import candidate, comparable, log_tf, ratio_or_zero
 from newsloom.operators.catalog import number_topics
 from newsloom.operators.corpus import clean_articles
-from newsloom.operators.joins import lookup_join
+from newsloom.operators.joins import head_tail_join, lookup_join
 from newsloom.operators.model import STANDARD, Profile, ScoringModel, fit_corpus
 from newsloom.operators.ranking import top_per_group
 from newsloom.sources.scratch import checkpoint, materialize
@@ -38,18 +38,14 @@ def label_with_model(corpus: DataFrame, model: ScoringModel, key: str = "doc_id"
 
 
 def assign(docs: DataFrame, model: ScoringModel, key: str = "doc_id") -> DataFrame:
-    """Replace each doc's counts by its winner's ``topic_id``, ``label`` and ``score``.
-
-    A doc with no positive score gets a null ``topic_id``, the label ``none`` and the score 0.
-    """
-    best = winners(docs, model, key)
-    return with_labels(docs.drop("term_counts"), best, model.topics, key)
+    """Replace each doc's counts by its winner's ``topic_id``, ``label`` and ``score``."""
+    won = lookup_join(winners(docs, model, key), model.topics, "topic_id", fits=model.is_small)
+    return with_winners(docs.drop("term_counts"), won, key)
 
 
-def with_labels(rows: DataFrame, best: DataFrame, topics: DataFrame, key: str) -> DataFrame:
-    """Attach winners and their labels to ``rows``, which all stay."""
-    labelled = lookup_join(best, topics.select("topic_id", "label"), "topic_id")
-    return rows.join(labelled, key, "left").select(
+def with_winners(rows: DataFrame, won: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Attach labelled winners. A row without one gets no topic, the label ``none`` and score 0."""
+    return rows.join(won, key, "left").select(
         *rows.columns,
         "topic_id",
         F.coalesce("label", F.lit(NO_TOPIC)).alias("label"),
@@ -59,7 +55,12 @@ def with_labels(rows: DataFrame, best: DataFrame, topics: DataFrame, key: str) -
 
 def topic_scores(docs: DataFrame, model: ScoringModel, key: str = "doc_id") -> DataFrame:
     """``key, topic_id, n_matched, score`` for each doc and topic that share a term."""
-    return _scores(docs, model.terms, model.profile.absent_tf, key, "topic_id")
+    score = _cosine(F.col("unit_weight"), F.col("blank_score"), model.profile.absent_tf)
+    return (
+        lookup_join(_entries(docs, key), model.terms, "term", fits=model.is_small)
+        .groupBy(key, "topic_id")
+        .agg(F.count("*").cast("int").alias("n_matched"), score.alias("score"))
+    )
 
 
 def winners(docs: DataFrame, model: ScoringModel, key: str = "doc_id") -> DataFrame:
@@ -71,18 +72,17 @@ def winners(docs: DataFrame, model: ScoringModel, key: str = "doc_id") -> DataFr
 
 def best_topic(scores: DataFrame, key: str = "doc_id") -> DataFrame:
     """Each key's row with the highest positive score to nine decimals, then the lowest topic."""
-    others = [name for name in scores.columns if name not in (key, "topic_id", "score")]
-    candidate = _ranked(F.col("topic_id"), F.col("score"), *map(F.col, others))
-    best = scores.where(F.col("score") > 0).groupBy(key).agg(F.max(candidate).alias("best"))
-    fields = (f"best.{name}" for name in (*others, "score"))
-    return best.select(key, F.col("best.topic").alias("topic_id"), *fields)
+    values = [name for name in scores.columns if name != key]
+    best = F.max(candidate(F.col("score"), F.col("topic_id"), *values)).alias("best")
+    chosen = scores.where(F.col("score") > 0).groupBy(key).agg(best)
+    return chosen.select(key, *(f"best.{name}" for name in values))
 
 
 def top_topics(docs: DataFrame, model: ScoringModel, k: int = 3) -> DataFrame:
     """Each doc's ``k`` best topics among those it shares a term with, by ``place``."""
     positive = topic_scores(docs, model).where(F.col("score") > 0)
     best = top_per_group(positive, ["doc_id"], [comparable("score").desc(), "topic_id"], k)
-    labelled = lookup_join(best, model.topics, "topic_id")
+    labelled = lookup_join(best, model.topics, "topic_id", fits=model.is_small)
     return labelled.select("doc_id", "place", "topic_id", "label", "score")
 
 
@@ -92,26 +92,19 @@ def score_matrix(docs: DataFrame, models: dict[str, ScoringModel]) -> DataFrame:
     The models share a catalog. Only matched topics are scored and shuffled; the other rows are
     filled in afterwards, inside the task that holds the doc.
     """
-    terms = checkpoint(
-        reduce(
-            lambda left, right: left.join(right, ["topic_id", "pos", "term"]),
-            (
-                model.terms.select(
-                    "topic_id", "pos", "term", F.struct("unit_weight", "blank_score").alias(name)
-                )
-                for name, model in models.items()
-            ),
-        )
-    )
+    place = ["topic_id", "pos", "term"]
+    weights = F.struct("unit_weight", "blank_score")
+    of_each = (model.terms.select(*place, weights.alias(name)) for name, model in models.items())
+    terms = checkpoint(reduce(lambda left, right: left.join(right, place), of_each))
     blank_scores = (F.col(name)["blank_score"].alias(name) for name in models)
     topics = checkpoint(number_topics(terms.where("pos = 0").select("topic_id", *blank_scores)))
 
     def score(name: str) -> Column:
-        weights, absent_tf = F.col(name), models[name].profile.absent_tf
-        return _cosine(weights["unit_weight"], weights["blank_score"], absent_tf).alias(name)
+        own, absent_tf = F.col(name), models[name].profile.absent_tf
+        return _cosine(own["unit_weight"], own["blank_score"], absent_tf).alias(name)
 
     matched = (
-        _matches(docs, terms, "doc_id")
+        lookup_join(_entries(docs, "doc_id"), terms, "term")
         .groupBy("doc_id", "topic_id")
         .agg(F.count("*").cast("int").alias("n_matched"), *map(score, models))
         .select("doc_id", F.struct("topic_id", F.struct("n_matched", *models)).alias("entry"))
@@ -132,8 +125,8 @@ def score_matrix(docs: DataFrame, models: dict[str, ScoringModel]) -> DataFrame:
 def explain_winners(docs: DataFrame, model: ScoringModel) -> DataFrame:
     """The two unit vectors behind each doc's winning cosine, one row per term of the topic."""
     vector = F.sort_array(F.collect_list(F.struct("pos", "term", "idf", "unit_weight")))
-    vectors = checkpoint(model.terms.groupBy("topic_id").agg(vector.alias("vector")))
-    won = lookup_join(docs.join(winners(docs, model), "doc_id"), vectors, "topic_id")
+    vectors = model.terms.groupBy("topic_id").agg(vector.alias("vector"))
+    won = docs.join(winners(docs, model), "doc_id")
 
     def occurrences(term: Column) -> Column:
         place = F.array_position("term_counts.term", term).cast("int")
@@ -143,7 +136,8 @@ def explain_winners(docs: DataFrame, model: ScoringModel) -> DataFrame:
         return F.when(count > 0, log_tf(count)).otherwise(model.profile.absent_tf)
 
     arrays = (
-        won.withColumn("occurrences", F.transform("vector.term", occurrences))
+        lookup_join(won, vectors, "topic_id", fits=model.is_small)
+        .withColumn("occurrences", F.transform("vector.term", occurrences))
         .withColumn("tfidf", multiply(F.transform("occurrences", tf), "vector.idf"))
         .withColumn("article_unit", l2_normalize("tfidf"))
     )
@@ -162,8 +156,9 @@ def explain_winners(docs: DataFrame, model: ScoringModel) -> DataFrame:
 
 def term_weights(docs: DataFrame, model: ScoringModel) -> DataFrame:
     """``doc_id, term, occurrences, tf, tfidf`` for each catalog term that a doc holds."""
-    idf = checkpoint(model.terms.select("term", "idf").distinct())
-    return lookup_join(docs.select("doc_id", F.inline("term_counts")), idf, "term").select(
+    entries = docs.select("doc_id", F.inline("term_counts"))
+    idf = model.terms.select("term", "idf").distinct()
+    return lookup_join(entries, idf, "term", fits=model.is_small).select(
         "doc_id",
         "term",
         F.col("occurrences").cast("bigint"),
@@ -184,23 +179,13 @@ def share_by_title(assignments: DataFrame) -> DataFrame:
         .groupBy("title")
         .agg(F.max(own).alias("last"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
-        .drop("n")
     )
-    shared = lookup_join(assignments, recurring, "title", "left")
+    shared = head_tail_join(assignments, recurring, ["title"], "n")
     return shared.withColumn("last", F.coalesce("last", own)).select("doc_id", "title", "last.*")
 
 
-def _matches(docs: DataFrame, terms: DataFrame, key: str) -> DataFrame:
-    return lookup_join(docs.repartition(key).select(key, F.inline("term_counts")), terms, "term")
-
-
-def _scores(docs: DataFrame, terms: DataFrame, absent_tf: float, key: str, topic: str) -> DataFrame:
-    score = _cosine(F.col("unit_weight"), F.col("blank_score"), absent_tf)
-    return (
-        _matches(docs, terms.select("term", topic, "unit_weight", "blank_score"), key)
-        .groupBy(key, topic)
-        .agg(F.count("*").cast("int").alias("n_matched"), score.alias("score"))
-    )
+def _entries(docs: DataFrame, key: str) -> DataFrame:
+    return docs.repartition(key).select(key, F.inline("term_counts"))
 
 
 def _cosine(unit_weight: Column, blank_score: Column, absent_tf: float) -> Column:
@@ -210,35 +195,28 @@ def _cosine(unit_weight: Column, blank_score: Column, absent_tf: float) -> Colum
     return ratio_or_zero(dot, F.sqrt(squared_length))
 
 
-def _ranked(topic: Column, score: Column, *others: Column) -> Column:
-    """A value that is greater for the better candidate."""
-    return F.struct(
-        comparable(score).alias("rank"),
-        F.bitwise_not(topic).alias("tie_break"),
-        topic.alias("topic"),
-        score.alias("score"),
-        *others,
-    )
-
-
 def _winners_among_all_topics(docs: DataFrame, model: ScoringModel, key: str) -> DataFrame:
     """Unmatched topics all score 1, so only the first of them competes with the matched ones."""
-    competing = model.terms.where(F.col("blank_score") > 0)
-    topics = checkpoint(number_topics(competing.where(F.col("pos") == 0).select("topic_id")))
-    terms = checkpoint(competing.join(topics, "topic_id"))
-    candidate = _ranked(F.col("topic_index"), F.col("score"), F.col("n_matched"))
+    competing = model.terms.where("pos = 0 AND blank_score > 0").select("topic_id")
+    topics = checkpoint(number_topics(competing))
+
+    def entry(score: Column, index: Column, n_matched: Column) -> Column:
+        values = index.alias("topic_index"), n_matched.alias("n_matched"), score.alias("score")
+        return candidate(score, index, *values)
+
+    best_match = F.max(entry(F.col("score"), F.col("topic_index"), F.col("n_matched")))
     matched = (
-        _scores(docs, terms, model.profile.absent_tf, key, "topic_index")
+        lookup_join(topic_scores(docs, model, key), topics, "topic_id", fits=model.is_small)
         .groupBy(key)
-        .agg(F.max(candidate).alias("best"), F.collect_list("topic_index").alias("taken"))
+        .agg(best_match.alias("best"), F.collect_list("topic_index").alias("taken"))
     )
     taken = F.coalesce("taken", F.array())
-    free = F.array_min(F.array_except(F.sequence(F.lit(0), F.size(taken)), taken))
-    blank = F.when(free < topics.count(), _ranked(free, F.lit(1.0), F.lit(0).alias("n_matched")))
+    first_free = F.array_min(F.array_except(F.sequence(F.lit(0), F.size(taken)), taken))
+    unmatched = F.when(first_free < topics.count(), entry(F.lit(1.0), first_free, F.lit(0)))
     best = (
         docs.select(key)
         .join(matched, key, "left")
-        .select(key, F.greatest("best", blank).alias("best"))
-        .select(key, F.col("best.topic").alias("topic_index"), "best.n_matched", "best.score")
+        .select(key, F.inline(F.array(F.greatest("best", unmatched))))
     )
-    return lookup_join(best, topics, "topic_index").select(key, "topic_id", "n_matched", "score")
+    won = lookup_join(best, topics, "topic_index", fits=model.is_small)
+    return won.select(key, "topic_id", "n_matched", "score")

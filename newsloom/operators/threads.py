@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from newsloom.operators.components import connected_components
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.vocabulary import keywords
-from newsloom.sources.scratch import checkpoint, materialize
+from newsloom.sources.scratch import materialize
 
 
 def story_threads(
@@ -29,13 +29,13 @@ def story_threads(
     )
     links = _spanning_links(described, n_keywords, n_shared, gap // timedelta(microseconds=1))
     linked = connected_components(links).withColumnRenamed("node", "doc_id")
-    members = checkpoint(linked.join(articles, "doc_id"))
+    members = materialize(linked.join(articles, "doc_id"))
     threads = members.groupBy("component").agg(
         F.min("doc_id").alias("thread_id"),
         F.count("*").alias("thread_size"),
         F.min("published_at").alias("started_at"),
     )
-    threaded = lookup_join(members.drop("published_at"), checkpoint(threads), "component")
+    threaded = lookup_join(members.drop("published_at"), materialize(threads), "component")
     return articles.join(threaded, "doc_id", "left").select(
         "doc_id",
         F.coalesce("thread_id", "doc_id").alias("thread_id"),
@@ -73,7 +73,7 @@ def _spanning_links(described: DataFrame, n_keywords: int, n_shared: int, gap: i
     )
     in_time = Window.partitionBy("shared").orderBy("slot")
     is_close = F.col("first") - F.lag("last").over(in_time) <= gap
-    slots = checkpoint(
+    slots = materialize(
         slots.withColumn("earlier", F.when(is_close, F.lag("anchor").over(in_time)))
         .where(F.col("crowded") | F.col("earlier").isNotNull())
         .drop("first", "last")

@@ -25,8 +25,8 @@ def product_reorder_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by their orders, with reorder rate and usual place in the cart."""
     data = Tables(spark, data_dir)
     products = data.read("products")
-    entries = baskets.merge_order_lines(baskets.check_order_lines(data.read("order_lines"), products))
-    return baskets.reorder_rates(entries, products)
+    checked = baskets.check_order_lines(data.read("order_lines"), products)
+    return baskets.reorder_rates(baskets.merge_order_lines(checked), products)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

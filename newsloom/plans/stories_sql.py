@@ -4,7 +4,9 @@ from newsloom.plans.archive_sql import CORPUS
 
 STORY_THREADS = f"""
 WITH RECURSIVE {CORPUS},
-dated AS (SELECT doc_id, term, epoch_us(published_at) AS t FROM keywords JOIN corpus USING (doc_id)),
+dated AS (
+    SELECT doc_id, term, epoch_us(published_at) AS t FROM keywords JOIN corpus USING (doc_id)
+),
 links AS MATERIALIZED (
     SELECT x.doc_id AS a, y.doc_id AS b
     FROM dated x JOIN dated y ON x.term = y.term AND abs(x.t - y.t) <= 72 * 3600000000

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.jobs import labelling, updates
+from newsloom.jobs import backfill, updates
 from newsloom.plans.archive import Archive
 
 
@@ -27,4 +27,4 @@ def refresh_idf_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month holds after the whole archive was labelled into a monthly table."""
-    return Archive(spark, data_dir).run(labelling.backfill_assignments, "articles", "topic_catalog")
+    return Archive(spark, data_dir).run(backfill.backfill_assignments, "articles", "topic_catalog")

@@ -16,6 +16,11 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Recording a call site for every column expression triples the time to build a plan.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # An iterative job has more stages per pass than the default cache of 100 holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from newsloom.functions.arrays import string_array
+from newsloom.functions.text import lower_case
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.ranking import number_rows
 from newsloom.sources import filesystem, schemas
@@ -16,7 +18,16 @@ from newsloom.sources.store import Store
 
 # Quotes inside a field are doubled, and a backslash is an ordinary character. Every file's header
 # is checked against the schema. Naming another null marker keeps "" apart from a missing field.
-CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "nullValue": "\0"}
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "enforceSchema": False,
+    "nullValue": "\0",
+}
+
+# The options that the setting spark.newsloom.csv.<option> changes for every reader.
+CSV_DIALECT = ("encoding", "escape", "multiLine", "sep")
 
 _MIN_BYTES_PER_TASK = 256 * 1024
 _MAX_BYTES_PER_TASK = 128 * 1024 * 1024
@@ -41,7 +52,7 @@ def read_corpus(spark: SparkSession, path: str, **csv_options) -> DataFrame:
     if "articles" in store.tables():
         names = StructType.fromDDL(schemas.ARTICLES).names
         return store.read("articles").where(~F.col("removed")).select(*names)
-    return _read_corpus_csv(spark, path, {**CSV_OPTIONS, "multiLine": True, **csv_options})
+    return _read_corpus_csv(spark, path, _csv_options(spark, csv_options))
 
 
 def read_catalog(spark: SparkSession, path: str, **csv_options) -> DataFrame:
@@ -78,7 +89,7 @@ def read_stop_words(spark: SparkSession, path: str | None) -> DataFrame:
         return spark.range(0, 1, 1, 1).select(F.explode(string_array(english)).alias("word"))
     if is_parquet(spark, path):
         return spark.read.schema(schemas.STOP_WORDS).parquet(path)
-    return spark.read.text(path).select(F.lower(F.trim("value")).alias("word"))
+    return spark.read.text(path).select(lower_case(F.trim("value")).alias("word"))
 
 
 def read_file_names(spark: SparkSession, path: str) -> DataFrame:
@@ -97,7 +108,7 @@ def read_lines(
     Text lines are numbered from ``first_id`` in file order. A Parquet table brings its own ids.
     """
     parquet = is_parquet(spark, path)
-    lines = spark.read.schema(schemas.FILE_LINES).parquet(path) if parquet else spark.read.text(path)
+    lines = _read(spark, path, schemas.FILE_LINES) if parquet else spark.read.text(path)
     file_name = F.col("file_name" if parquet else "_metadata.file_path")
     if files is not None:
         lines = lines.where(file_name.isin(list(files)))
@@ -125,7 +136,7 @@ def read_stream(
         source = f"{folder}{slash}{{{name}}}"
     if is_parquet(spark, path):
         return reader.schema(schema).parquet(source)
-    return _load_csv(reader, source, schema, header, {})
+    return _load_csv(reader, source, schema, header, _csv_options(spark, {}))
 
 
 def _read(
@@ -133,16 +144,26 @@ def _read(
 ) -> DataFrame:
     if is_parquet(spark, path):
         return spark.read.schema(schema).parquet(path)
-    return _load_csv(spark.read, path, schema, header, csv_options)
+    return _load_csv(spark.read, path, schema, header, _csv_options(spark, csv_options))
 
 
-def _load_csv(reader, path: str, schema: str, header: Sequence[str] | None, options: dict):
+def _load_csv(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    schema: str,
+    header: Sequence[str] | None,
+    options: dict,
+) -> DataFrame:
     columns = StructType.fromDDL(schema)
     in_file = StructType(
         [StructField(name, field.dataType) for name, field in zip(header or columns.names, columns)]
     )
-    reader = reader.schema(in_file).options(**{**CSV_OPTIONS, "multiLine": True, **options})
-    return reader.csv(path).toDF(*columns.names)
+    return reader.schema(in_file).options(**options).csv(path).toDF(*columns.names)
+
+
+def _csv_options(spark: SparkSession, given: dict) -> dict:
+    dialect = {name: spark.conf.get(f"spark.newsloom.csv.{name}", None) for name in CSV_DIALECT}
+    return {**CSV_OPTIONS, **{name: value for name, value in dialect.items() if value}, **given}
 
 
 def _read_corpus_csv(spark: SparkSession, path: str, options: dict) -> DataFrame:

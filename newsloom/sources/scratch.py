@@ -38,7 +38,11 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute a summary now. This starts faster than :func:`materialize` but stores whole rows."""
+    """Compute a small summary now. This starts faster than :func:`materialize`.
+
+    The result inherits the optimiser's size estimate. In a loop with joins that estimate would grow
+    until planning stalls, so each pass of a loop must materialise what it hands to the next.
+    """
     spark = rows.sparkSession
     root = _shared_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:

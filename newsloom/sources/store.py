@@ -26,7 +26,7 @@ _COMMIT = "commit"
 class Store:
     """The tables in one folder, as of the newest finished commit."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
 
@@ -37,6 +37,11 @@ class Store:
         """A small value that a commit left with :meth:`Commit.note`."""
         return self._manifest()["notes"].get(name, default)
 
+    def artifact(self, name: str) -> str | None:
+        """The path of what a commit saved at :meth:`Commit.artifact`, if any did."""
+        folder = self.note(f"artifact {name}")
+        return folder and f"{self.path}/{name}/{folder}"
+
     def partitions(self, table: str) -> list[str]:
         """The values of the partition column that a partitioned table holds."""
         entry = self._manifest()["tables"].get(table, {"folders": []})
@@ -66,9 +71,12 @@ class Store:
         filesystem.publish_text(self.spark, path, json.dumps(manifest, indent=1))
 
     def compact(self, table: str) -> DataFrame:
-        """Rewrite a table that has grown by many appends or upserts as a single folder."""
+        """Rewrite a table's appends and upserts as one folder. A partitioned table has none."""
+        rows = self.read(table)
+        if "partition_column" in self._manifest()["tables"][table]:
+            return rows
         with self.commit() as commit:
-            return commit.replace(table, self.read(table))
+            return commit.replace(table, rows)
 
     def _manifest(self) -> dict:
         newest = filesystem.last_name(self.spark, f"{self.path}/{_MANIFESTS}/*.json")
@@ -88,7 +96,7 @@ class Store:
 class Commit:
     """The writes of one commit, one per table. They return their rows as read back from disk."""
 
-    def __init__(self, store: Store, manifest: dict):
+    def __init__(self, store: Store, manifest: dict) -> None:
         self._store = store
         self._manifest = manifest
         self._folder = f"{_COMMIT}={manifest['number']:010d}-{uuid.uuid4().hex[:12]}"
@@ -115,9 +123,15 @@ class Commit:
         rows.write.partitionBy(column).parquet(self._target(table))
         written = filesystem.names(self._store.spark, f"{self._target(table)}/{column}=*")
         entry = self._entry(table, rows)
+        entry["partition_column"] = column
         kept = [folder for folder in entry["folders"] if _partition_value(folder) not in values]
         entry["folders"] = kept + [f"{self._folder}/{name}" for name in written]
 
+    def artifact(self, name: str) -> str:
+        """A new path at which to save something that is not a table, such as an MLlib model."""
+        self.note(f"artifact {name}", self._folder)
+        return self._target(name)
+
     def note(self, name: str, value: Any) -> None:
         """Keep a small JSON value with the tables, such as the last batch they include."""
         self._manifest["notes"][name] = value

@@ -1,4 +1,4 @@
-"""Writers for the CSV and text formats that other programs read. All refuse an existing folder."""
+"""Writers for the CSV and text formats that other programs read. None overwrites anything."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +8,17 @@ from newsloom.sources import schemas
 _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
+def write_csv(rows: DataFrame, path: str, header: bool = True, append: bool = False) -> None:
     """Write CSV with doubled quotes and untrimmed fields, as the readers expect it."""
-    rows.write.options(**_CSV_OPTIONS).csv(path, header=header)
+    mode = "append" if append else "errorifexists"
+    rows.write.options(**_CSV_OPTIONS).csv(path, mode=mode, header=header)
 
 
-def write_assignments(assignments: DataFrame, path: str, header: bool = False) -> None:
+def write_assignments(
+    assignments: DataFrame, path: str, header: bool = False, append: bool = False
+) -> None:
     """Write each article's ``title`` and ``label``."""
-    write_csv(assignments.select("title", "label"), path, header)
+    write_csv(assignments.select("title", "label"), path, header, append)
 
 
 def write_labelled_news(news: DataFrame, path: str) -> None:

@@ -33,6 +33,6 @@ def stream_baskets(
             changed = extend_baskets(additions, earlier)
         commit.upsert("baskets", changed, "order_id")
 
-    arriving = readers.read_stream(spark, lines, schemas.ORDER_LINES, files_per_batch=files_per_batch)
-    run_stream(arriving, store, complete, interval=interval)
+    stream = readers.read_stream(spark, lines, schemas.ORDER_LINES, files_per_batch=files_per_batch)
+    run_stream(stream, store, complete, interval=interval)
     return describe_baskets(store.read("baskets"))

@@ -73,7 +73,7 @@ def stream_document_frequency(
         touched = materialize(touched)
         tokens = lookup_join(touched.where(F.col("term") != ""), unwanted, "term", "left_anti")
         commit.upsert("frequencies", tokens, "term")
-        commit.note("n_docs", touched.agg(F.max("df")).collect()[0][0] or store.note("n_docs", 0))
+        commit.note("n_docs", touched.agg(F.max("df")).first()[0] or store.note("n_docs", 0))
 
     run_stream(running, store, publish, "update", interval)
     n_docs = F.lit(store.note("n_docs")).cast("bigint")

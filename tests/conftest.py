@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from newsloom import settings
+from newsloom.plans.archive import Archive
 from newsloom.session import build_session
+from tests.odd_tables import NOTHING_DELIVERED, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +32,21 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> Path:
+    return write_folder(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def odd(spark, odd_folder) -> Archive:
+    return Archive(spark, str(odd_folder))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> Path:
+    return write_folder(tmp_path_factory.mktemp("empty"), **NOTHING_DELIVERED)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""

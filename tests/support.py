@@ -1,14 +1,22 @@
-"""Helpers that run DuckDB over a data folder and compare tables."""
+"""Helpers that build small inputs, run DuckDB, stop jobs and compare tables."""
 
-import importlib
+import csv
+import importlib.util
+import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from newsloom.sources import filesystem
 from newsloom.sources.schemas import TABLES
 
 
@@ -27,6 +35,51 @@ def sql_of(query: Callable) -> str | None:
     return getattr(importlib.import_module(beside), query.__name__.upper(), None)
 
 
+def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame that is held by the JVM, so that reading it starts no Python worker."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.names, row)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns))
+
+
+def csv_records(folder: Path) -> list[list[str]]:
+    """The records of all CSV files in a folder, read without Spark."""
+    records = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records.extend(csv.reader(lines))
+    return records
+
+
+def write_file(path: Path, text: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_at_commit(number: int, *, published: bool = False) -> Iterator[None]:
+    """Expect the job in the block to be killed just before or after its nth commit shows."""
+    publish, commits = filesystem.publish_text, itertools.count(1)
+
+    def publish_or_stop(*arguments) -> None:
+        is_last = next(commits) == number
+        if published or not is_last:
+            publish(*arguments)
+        if is_last:
+            raise Stopped("stopped on purpose")
+
+    with (
+        mock.patch.object(filesystem, "publish_text", publish_or_stop),
+        pytest.raises(Exception, match="stopped on purpose"),
+    ):
+        yield
+
+
 def rows(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first, with doubles to six decimals."""
     collected = (table.select(*columns) if columns else table).collect()
