@@ -27,6 +27,13 @@ def candidate(score: Column, number: Column, *values: Column | str) -> Column:
     return F.struct(comparable(score).alias("rank"), F.bitwise_not(number).alias("tie"), *values)
 
 
+def leader(value: Column | str, merit: Column) -> Column:
+    """An aggregate: the non-null ``value`` with the highest ``merit``, then the lowest value."""
+    value = F.col(value) if isinstance(value, str) else value
+    entry = F.struct((-merit).alias("deficit"), value.alias("value"))
+    return F.min(F.when(value.isNotNull(), entry))["value"]
+
+
 def ratio_or_zero(dividend: Column | str, divisor: Column | str) -> Column:
     """``dividend / divisor``, or 0 if the divisor is 0 or either is null."""
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))

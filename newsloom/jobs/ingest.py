@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from newsloom.functions.dates import utc_day, utc_midnight
 from newsloom.jobs.inputs import load_topics, take_deliveries
 from newsloom.operators import baskets, dense
-from newsloom.operators.catalog import number_topics, topic_terms
+from newsloom.operators.catalog import number_topics, rejected_topics, topic_terms
 from newsloom.operators.changes import current, unchanged
 from newsloom.operators.labelled_news import resolve_labels, unusable_labels
-from newsloom.sources import readers
+from newsloom.sources import readers, writers
 from newsloom.sources.store import Commit, Store
 
 
@@ -44,8 +44,15 @@ def ingest_corpus_csv(spark: SparkSession, deliveries: str, output: str) -> Data
     return accepted.unionByName(set_aside, allowMissingColumns=True)
 
 
-def load_topic_catalog(spark: SparkSession, catalog: str) -> DataFrame:
-    """Validate a catalog, log its rejected topics, and list the terms of the others."""
+def load_topic_catalog(
+    spark: SparkSession, catalog: str, *, rejected: str | None = None
+) -> DataFrame:
+    """Validate a catalog and list the terms of its usable topics.
+
+    The other topics are logged with the reason, and written as CSV to ``rejected`` if it is given.
+    """
+    if rejected:
+        writers.write_csv(rejected_topics(readers.read_catalog(spark, catalog)), rejected)
     terms = topic_terms(number_topics(load_topics(spark, catalog)))
     return terms.select("topic_id", "topic_index", "label", "pos", "term", "weight")
 

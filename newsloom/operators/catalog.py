@@ -67,6 +67,13 @@ def number_topics(topics: DataFrame) -> DataFrame:
     return numbered.withColumn("topic_index", F.col("topic_index").cast("int"))
 
 
+def original_topics(terms: DataFrame) -> DataFrame:
+    """``topic_id, original``: the lowest topic with the same set of terms, which may be itself."""
+    sets = terms.groupBy("topic_id").agg(F.sort_array(F.collect_list("term")).alias("term_set"))
+    lowest = sets.groupBy("term_set").agg(F.min("topic_id").alias("original"))
+    return sets.join(lowest, "term_set").drop("term_set")
+
+
 def with_no_topic(topics: DataFrame) -> DataFrame:
     """``topic_id, label`` of every topic, plus the row for articles without a winner."""
     unlabelled = topics.sparkSession.range(0, 1, 1, 1).select(

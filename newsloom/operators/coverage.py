@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import utc_day, utc_month, utc_period, utc_year
-from newsloom.functions.weights import comparable, or_zero
+from newsloom.functions.weights import comparable, leader, or_zero
 from newsloom.operators.catalog import with_no_topic
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.model import ScoringModel
@@ -88,7 +88,7 @@ def bursts(
     assignments: DataFrame, days: int = 28, factor: int = 3, min_articles: int = 3
 ) -> DataFrame:
     """The days on which a topic had ``factor`` times its mean of the ``days`` before."""
-    lead = F.min(F.struct((-comparable("score")).alias("deficit"), "doc_id"))["doc_id"]
+    lead = leader("doc_id", comparable("score"))
     daily = checkpoint(
         _labelled(assignments)
         .where(F.col("published_at").isNotNull())

@@ -5,7 +5,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import bind
-from newsloom.functions.weights import SCORE_SCALE, comparable, or_zero, smooth_idf
+from newsloom.functions.dates import utc_year
+from newsloom.functions.weights import SCORE_SCALE, comparable, leader, or_zero, smooth_idf
+from newsloom.operators.catalog import original_topics
 from newsloom.operators.cooccurrence import count_together
 from newsloom.operators.corpus import find_substrings
 from newsloom.operators.joins import lookup_join
@@ -19,17 +21,15 @@ from newsloom.sources.scratch import checkpoint, materialize
 def audit_topics(docs: DataFrame, model: ScoringModel) -> DataFrame:
     """Per topic: shared and dead terms, the topic it copies, and the articles it meets and wins."""
     holders = model.terms.groupBy("term").agg(F.count("*").alias("holders"))
-    topics = checkpoint(
+    topics = (
         model.terms.join(holders, "term")
         .groupBy("topic_id")
         .agg(
             F.count("*").cast("int").alias("n_terms"),
             F.count_if(F.col("holders") > 1).cast("int").alias("n_shared"),
             F.count_if(F.col("df") == 0).cast("int").alias("n_dead"),
-            F.sort_array(F.collect_list("term")).alias("term_set"),
         )
     )
-    originals = topics.groupBy("term_set").agg(F.min("topic_id").alias("original"))
     scores = topic_scores(docs, model)
     matching = scores.groupBy("topic_id").agg(F.count("*").alias("n_matching"))
     won = (
@@ -38,7 +38,7 @@ def audit_topics(docs: DataFrame, model: ScoringModel) -> DataFrame:
         .agg(F.count("*").alias("n_won"), F.avg("score").alias("mean_score"))
     )
     return (
-        topics.join(originals, "term_set")
+        topics.join(original_topics(model.terms), "topic_id")
         .join(matching, "topic_id", "left")
         .join(won, "topic_id", "left")
         .select(
@@ -54,6 +54,25 @@ def audit_topics(docs: DataFrame, model: ScoringModel) -> DataFrame:
     )
 
 
+def term_use_by_year(docs: DataFrame, model: ScoringModel) -> DataFrame:
+    """For each topic, UTC year and term: the ``share`` of the topic's articles that hold the term.
+
+    Years in which a topic wins no dated article have no rows.
+    """
+    dated = docs.where(F.col("published_at").isNotNull())
+    own_terms = F.sort_array(F.collect_list("term")).alias("own_terms")
+    topics = model.terms.groupBy("topic_id").agg(own_terms)
+    won = dated.join(winners(dated, model), "doc_id")
+    is_held = F.array_contains("term_counts.term", F.col("term"))
+    return (
+        lookup_join(won, topics, "topic_id", fits=model.is_small)
+        .withColumn("term", F.explode("own_terms"))
+        .groupBy("topic_id", utc_year("published_at").alias("news_year"), "term")
+        .agg(F.count("*").alias("n_won"), F.count_if(is_held).alias("n_holding"))
+        .withColumn("share", F.col("n_holding") / F.col("n_won"))
+    )
+
+
 def coherence(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Each topic's mean normalised pointwise mutual information over the pairs of its terms.
 
@@ -139,11 +158,10 @@ def substring_gap(tokenized: DataFrame, terms: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("df"), F.count_if(F.col("pos") == 0).alias("first_in"))
     )
     is_term = F.col("token") == F.col("term")
-    commonest = F.min(F.when(~is_term, F.struct((-F.col("df")).alias("deficit"), "token")))
     counts = by_token.groupBy("term").agg(
         F.sum(F.when(is_term, F.col("df"))).alias("df_token"),
         F.sum("first_in").alias("df_substring"),
-        commonest["token"].alias("top_container"),
+        leader(F.nullif("token", "term"), F.col("df")).alias("top_container"),
     )
     return terms.join(counts, "term", "left").select(
         "term",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.weights import or_zero
+from newsloom.functions.weights import SCORE_SCALE, comparable, or_zero
 
 
 def transitions(labels: DataFrame, source: str, target: str, *extra: Column) -> DataFrame:
@@ -34,6 +34,39 @@ def accuracy(confusion: DataFrame) -> DataFrame:
     )
 
 
+def cutoff_curve(assignments: DataFrame, step_pct: int = 5) -> DataFrame:
+    """What each score cut-off keeps of a topic's articles, and how precise the kept labels are.
+
+    ``assignments`` have a ``true_topic_id`` where it is known. They are counted once by the highest
+    cut-off that they reach, and only those counts are repeated for the lower ones.
+    """
+    reached = F.floor(comparable("score") * 100 / SCORE_SCALE).alias("reached")
+    is_correct = F.col("true_topic_id") == F.col("topic_id")
+    bands = (
+        assignments.where(F.col("topic_id").isNotNull())
+        .groupBy("topic_id", reached)
+        .agg(
+            F.count("*").alias("n_kept"),
+            F.count("true_topic_id").alias("n_checked"),
+            F.count_if(is_correct).alias("n_correct"),
+        )
+    )
+
+    def kept(count: str) -> Column:
+        return F.sum(F.when(F.col("reached") >= F.col("cutoff_pct"), F.col(count)).otherwise(0))
+
+    cutoffs = F.sequence(F.lit(0), F.lit(100), F.lit(step_pct))
+    return (
+        bands.withColumn("cutoff_pct", F.explode(cutoffs))
+        .groupBy("topic_id", "cutoff_pct")
+        .agg(
+            *(kept(count).alias(count) for count in ("n_kept", "n_checked", "n_correct")),
+            (kept("n_kept") / F.sum("n_kept")).alias("kept_share"),
+            F.try_divide(kept("n_correct"), kept("n_checked")).alias("precision_rate"),
+        )
+    )
+
+
 def class_metrics(confusion: DataFrame, topics: DataFrame) -> DataFrame:
     """Counts, precision, recall and F1 of every topic. A rate with a divisor of 0 is null."""
 

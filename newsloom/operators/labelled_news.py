@@ -6,12 +6,12 @@ holds most of the rows costs one row per task in the shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import parse_year
 from newsloom.functions.labels import NO_TOPIC, bare_label, label_spellings, label_terms, term_set
-from newsloom.functions.weights import or_zero
+from newsloom.functions.weights import leader, or_zero
 from newsloom.operators.catalog import number_topics
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.ranking import number_few_rows
@@ -157,7 +157,7 @@ def conflicting_labels(labelled: DataFrame) -> DataFrame:
         .agg(
             F.sum("n").alias("n_rows"),
             F.count("*").alias("n_labels"),
-            _most_voted("label").alias("majority_label"),
+            leader("label", F.col("n")).alias("majority_label"),
             F.max("n").alias("n_majority"),
         )
         .where(F.col("n_labels") > 1)
@@ -181,14 +181,10 @@ def with_true_topic(articles: DataFrame, labelled: DataFrame, topics: DataFrame)
     truth = materialize(
         class_votes(labelled.where(F.col("news") != ""), topics)
         .groupBy(F.col("news").alias("title"))
-        .agg(_most_voted("topic_id").alias("true_topic_id"))
+        .agg(leader("topic_id", F.col("n")).alias("true_topic_id"))
     )
     return lookup_join(articles, truth, "title", "left")
 
 
 def _spellings(topics: DataFrame) -> DataFrame:
     return topics.withColumn("topic", F.explode(label_spellings(F.col("label"))))
-
-
-def _most_voted(choice: str) -> Column:
-    return F.min(F.struct((-F.col("n")).alias("deficit"), choice))[choice]

@@ -1,7 +1,6 @@
 """Ranking and numbering rows without sorting a whole table in one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,21 +21,25 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, size: Column | None = None) -> DataFrame:
-    """Add the number of earlier rows in ``order``, or the sum of their ``size``, as ``name``.
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add the number of earlier rows in ``order`` as ``name``.
 
-    Rows are numbered within sorted ranges, and each range is shifted by the total of the ranges
-    before it. Only those totals, one for each task, are collected.
+    Rows are numbered within sorted ranges, and each range is shifted by the size of the ranges
+    before it. Only those sizes, one for each task, are collected.
     """
-    size = F.lit(1) if size is None else size
     ranged = materialize(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    totals = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())
-    starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})[_range]")
-    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.withColumn(name, start + F.sum(size).over(earlier) - size).drop("_range")
+    shifts, n_earlier = {}, 0
+    for number, first_id, size in sorted(
+        ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
+    ):
+        shifts[number] = n_earlier - first_id
+        n_earlier += size
+    by_range = ", ".join(f"{shifts.get(n, 0)}L" for n in range(max(shifts, default=0) + 1))
+    return ranged.withColumn(name, F.expr(f"_id + array({by_range})[_range]")).drop("_range", "_id")
 
 
 def number_few_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:

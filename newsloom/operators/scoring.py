@@ -9,6 +9,7 @@ The sums run only over the terms that the article holds. The work therefore grow
 not with articles times topics, and all of it follows one shuffle of the compact docs by their key.
 """
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.labels import NO_TOPIC
 from newsloom.functions.vectors import l2_normalize, multiply
 from newsloom.functions.weights import candidate, comparable, log_tf, ratio_or_zero
-from newsloom.operators.catalog import number_topics
+from newsloom.operators.catalog import number_topics, original_topics
 from newsloom.operators.corpus import clean_articles
 from newsloom.operators.joins import head_tail_join, lookup_join
 from newsloom.operators.model import STANDARD, Profile, ScoringModel, fit_corpus
@@ -86,6 +87,26 @@ def top_topics(docs: DataFrame, model: ScoringModel, k: int = 3) -> DataFrame:
     return labelled.select("doc_id", "place", "topic_id", "label", "score")
 
 
+def close_calls(docs: DataFrame, model: ScoringModel, max_margin: float = 0.02) -> DataFrame:
+    """The docs whose winner leads the runner-up by ``max_margin`` or less.
+
+    A topic that only repeats an earlier topic's terms is no rival, so it is left out.
+    """
+    originals = original_topics(model.terms).where("topic_id = original").select("topic_id")
+    rivals = replace(model, terms=checkpoint(model.terms.join(originals, "topic_id")))
+    ranked = F.sort_array(F.collect_list(F.struct("place", "topic_id", "score")))
+    first, second = F.get("ranked", 0), F.get("ranked", 1)
+    lead = comparable(first["score"]) - comparable(second["score"])
+    return (
+        top_topics(docs, rivals, k=2)
+        .groupBy("doc_id")
+        .agg(ranked.alias("ranked"))
+        .where(lead <= comparable(F.lit(max_margin)))
+        .select("doc_id", first["topic_id"], first["score"], second["topic_id"], second["score"])
+        .toDF("doc_id", "topic_id", "score", "rival_topic_id", "rival_score")
+    )
+
+
 def score_matrix(docs: DataFrame, models: dict[str, ScoringModel]) -> DataFrame:
     """One row for every doc and topic, with ``n_matched`` and a score column for each model.
 

@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.functions.weights import leader
 from newsloom.operators.components import connected_components
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.vocabulary import keywords
@@ -44,6 +45,33 @@ def story_threads(
     )
 
 
+def summarize_threads(threads: DataFrame, assignments: DataFrame) -> DataFrame:
+    """One row per thread of two articles or more: its span, first article and commonest topic.
+
+    ``assignments`` carry ``title``, ``publication`` and ``published_at``. The topic is null only if
+    no article of the thread has one.
+    """
+    members = threads.where("thread_size > 1").select("doc_id", "thread_id")
+    opening = F.struct("published_at", "doc_id", "title", "publication")
+    by_topic = (
+        members.join(assignments, "doc_id")
+        .groupBy("thread_id", "topic_id")
+        .agg(
+            F.count("*").alias("n"),
+            F.min(opening).alias("opening"),
+            F.max("published_at").alias("ended_at"),
+        )
+    )
+    first = F.min("opening")
+    return by_topic.groupBy("thread_id").agg(
+        F.sum("n").alias("n_articles"),
+        first["published_at"].alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *(first[name].alias(f"first_{name}") for name in ("doc_id", "title", "publication")),
+        leader("topic_id", F.col("n")).alias("topic_id"),
+    )
+
+
 def _spanning_links(described: DataFrame, n_keywords: int, n_shared: int, gap: int) -> DataFrame:
     """A linear number of links that connect the same articles as all links would.
 

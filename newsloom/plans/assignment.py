@@ -46,6 +46,11 @@ def top_topics_per_article(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.top_topics(*Archive(spark, data_dir).fit(), k=3)
 
 
+def ambiguous_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles whose two best topics are within 0.02 of each other, for an editor to decide."""
+    return scoring.close_calls(*Archive(spark, data_dir).fit(), max_margin=0.02)
+
+
 def article_topic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's score for every topic, under the standard and the legacy rules."""
     data = Archive(spark, data_dir)

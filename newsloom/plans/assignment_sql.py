@@ -58,6 +58,22 @@ WHERE score > 0
 QUALIFY place <= 3
 """
 
+AMBIGUOUS_ARTICLES = f"""
+WITH {ASSIGNED},
+originals AS (
+    SELECT min(topic_id) AS topic_id
+    FROM (SELECT topic_id, list(term ORDER BY term) AS term_set FROM terms GROUP BY topic_id)
+    GROUP BY term_set
+)
+SELECT doc_id, topic_id, score,
+       lead(topic_id) OVER best_first AS rival_topic_id, lead(score) OVER best_first AS rival_score
+FROM scores JOIN originals USING (topic_id)
+WHERE score > 0
+WINDOW best_first AS (PARTITION BY doc_id ORDER BY round(score, 9) DESC, topic_id)
+QUALIFY row_number() OVER best_first = 1
+    AND round(round(score, 9) - round(rival_score, 9), 9) <= 0.02
+"""
+
 ARTICLE_TOPIC_MATRIX = f"""
 WITH {ASSIGNED}, {COMPAT_ASSIGNED}
 SELECT scores.*, compat_scores.score AS compat_score

@@ -44,6 +44,11 @@ def audit_topic_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.audit_topics(*Archive(spark, data_dir).fit())
 
 
+def topic_term_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a topic's articles use each of its terms, by year, to spot terms that fade."""
+    return curation.term_use_by_year(*Archive(spark, data_dir).fit("published_at"))
+
+
 def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the terms of each topic of both catalogs occur together in articles."""
     data = Archive(spark, data_dir)
@@ -71,14 +76,20 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assignment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the cosine assignment against the labelled headlines."""
-    return evaluation.class_metrics(
-        assignment_confusion(spark, data_dir), Archive(spark, data_dir).topics()
-    )
+    data = Archive(spark, data_dir)
+    return evaluation.class_metrics(evaluation.confusion_matrix(_with_truth(data)), data.topics())
 
 
 def assignment_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which topics the cosine assignment gives to the articles of each hand-labelled topic."""
-    data = Archive(spark, data_dir)
-    assignments, news = data.assignments("title"), data.read("labelled_news")
-    checked = labelled_news.with_true_topic(assignments, news, data.topics())
-    return evaluation.confusion_matrix(checked)
+    return evaluation.confusion_matrix(_with_truth(Archive(spark, data_dir)))
+
+
+def score_cutoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a topic's labels each score cut-off would keep, and how precise they are."""
+    return evaluation.cutoff_curve(_with_truth(Archive(spark, data_dir)))
+
+
+def _with_truth(data: Archive) -> DataFrame:
+    news = data.read("labelled_news")
+    return labelled_news.with_true_topic(data.assignments("title"), news, data.topics())

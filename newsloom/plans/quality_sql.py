@@ -7,6 +7,7 @@ from newsloom.plans.archive_sql import (
     FINE_ASSIGNED,
     model,
     scores,
+    utc,
     winners,
 )
 
@@ -63,6 +64,15 @@ SELECT topic_id, n_terms, n_shared, n_dead,
 FROM sets t
 """
 
+TOPIC_TERM_DRIFT = f"""
+WITH {ASSIGNED}
+SELECT topic_id, year({utc("published_at")})::INT AS news_year, term, count(*) AS n_won,
+       count(occurrences) AS n_holding, n_holding / n_won AS share
+FROM assigned JOIN terms USING (topic_id) LEFT JOIN counts USING (doc_id, term)
+WHERE published_at IS NOT NULL
+GROUP BY topic_id, news_year, term
+"""
+
 TOPIC_COHERENCE = f"""
 WITH {ASSIGNED}, {FINE_ASSIGNED},
 members AS (
@@ -148,7 +158,7 @@ votes AS (
     GROUP BY ALL
 ),
 evaluated AS (
-    SELECT doc_id, true_topic_id, topic_id, score
+    SELECT doc_id, true_topic_id, topic_id
     FROM assigned JOIN (
         SELECT title, first(class ORDER BY n DESC, class) AS true_topic_id FROM votes GROUP BY title
     ) USING (title)
@@ -164,6 +174,22 @@ WITH {_EVALUATED}
 SELECT true_topic_id, topic_id, count(*) AS n FROM evaluated GROUP BY ALL
 """
 
+SCORE_CUTOFF_CURVE = f"""
+WITH {_EVALUATED},
+trials AS (
+    SELECT assigned.topic_id, true_topic_id, pct::INT AS cutoff_pct,
+           round(assigned.score, 9) >= pct / 100 AS kept
+    FROM assigned LEFT JOIN evaluated USING (doc_id), range(0, 101, 5) cutoffs(pct)
+    WHERE assigned.topic_id IS NOT NULL
+)
+SELECT topic_id, cutoff_pct, count(*) FILTER (kept) AS n_kept,
+       count(true_topic_id) FILTER (kept) AS n_checked,
+       count(*) FILTER (kept AND true_topic_id = topic_id) AS n_correct,
+       n_kept / count(*) AS kept_share, n_correct / nullif(n_checked, 0) AS precision_rate
+FROM trials
+GROUP BY topic_id, cutoff_pct
+"""
+
 ASSIGNMENT_ACCURACY = f"""
 WITH {_EVALUATED},
 tallies AS (

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in :mod:`newsloom.plans.stories`."""
 
-from newsloom.plans.archive_sql import CORPUS
+from newsloom.plans.archive_sql import ASSIGNED, CORPUS
 
 STORY_THREADS = f"""
 WITH RECURSIVE {CORPUS},
@@ -25,6 +25,23 @@ FROM threads JOIN corpus USING (doc_id)
 WINDOW thread AS (PARTITION BY thread_id)
 """
 
+STORY_SUMMARIES = f"""
+WITH {ASSIGNED},
+members AS (
+    SELECT *, count(topic_id) OVER (PARTITION BY thread_id, topic_id) AS votes
+    FROM ({STORY_THREADS}) JOIN assigned USING (doc_id)
+    WHERE thread_size > 1
+)
+SELECT thread_id, count(*) AS n_articles,
+       min(published_at) AS started_at, max(published_at) AS ended_at,
+       first(doc_id ORDER BY published_at, doc_id) AS first_doc_id,
+       first(title ORDER BY published_at, doc_id) AS first_title,
+       first(publication ORDER BY published_at, doc_id) AS first_publication,
+       first(topic_id ORDER BY votes DESC, topic_id) AS topic_id
+FROM members
+GROUP BY thread_id
+"""
+
 # Every pair that related_articles may return. The true neighbours have a place of 5 or less.
 SIMILAR_ARTICLE_PAIRS = f"""
 WITH {CORPUS},

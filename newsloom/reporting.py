@@ -11,7 +11,8 @@ def report(heading: str, rows: DataFrame, limit: int = 100, level: int = logging
     """Log the first ``limit`` rows untruncated. Nothing is computed if nobody listens."""
     if not log.isEnabledFor(level):
         return
-    shown = rows.take(limit)
-    if shown:
-        lines = (" | ".join(str(value) for value in row) for row in [rows.columns, *shown])
-        log.log(level, "%s\n%s", heading, "\n".join(lines))
+    head = rows.take(limit + 1)
+    if head:
+        lines = [" | ".join(map(str, row)) for row in [rows.columns, *head[:limit]]]
+        more = f"\n(only the first {limit} rows are shown)" if len(head) > limit else ""
+        log.log(level, "%s\n%s%s", heading, "\n".join(lines), more)

@@ -1,11 +1,14 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` objects of a path."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
@@ -43,37 +46,39 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return entries[-1].getPath().getName() if len(entries) else None
 
 
-def size_if_few_files(spark: SparkSession, path: str, few: int) -> int | None:
-    """The bytes in a file, or in a flat folder of fewer than ``few`` files; else None."""
+def few_files(spark: SparkSession, path: str, few: int) -> dict[str, int]:
+    """The paths and sizes of a file or flat folder's files, if there are fewer than ``few``."""
     entries = _glob(spark, path if is_file(spark, path) else f"{path}/[^_.]*")
-    if not 0 < len(entries) < few or any(entry.isDirectory() for entry in entries):
-        return None
-    return sum(entry.getLen() for entry in entries)
+    if len(entries) >= few or any(entry.isDirectory() for entry in entries):
+        return {}
+    return {entry.getPath().toString(): entry.getLen() for entry in entries}
+
+
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, and so of tasks that can read it."""
+    system, location = resolve(spark, path)
+    reader = spark.sparkContext._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    with closing(reader.open(system.getConf(), location)) as file:
+        return len(file.getRowGroups())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = resolve(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
     system, location = resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
-    try:
+    with closing(system.create(draft, False)) as stream:
         stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"Another writer has created {path}")
 
 
-def _glob(spark: SparkSession, pattern: str):
+def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     system, location = resolve(spark, pattern)
     entries = system.globStatus(location)
     return [] if entries is None else entries

@@ -1,4 +1,8 @@
-"""Readers for every input. Each accepts Parquet as well as the input's CSV or text format."""
+"""Readers for every input.
+
+Besides the input's own CSV or text format, a path may hold Parquet. A batch input may also be a
+table that another job has stored, named as ``STORE/TABLE``.
+"""
 
 from collections.abc import Sequence
 
@@ -11,7 +15,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from newsloom.functions.arrays import string_array
 from newsloom.functions.text import lower_case
 from newsloom.operators.joins import lookup_join
-from newsloom.operators.ranking import number_rows
 from newsloom.sources import filesystem, schemas
 from newsloom.sources.scratch import checkpoint, materialize
 from newsloom.sources.store import Store
@@ -29,8 +32,10 @@ CSV_OPTIONS = {
 # The options that the setting spark.newsloom.csv.<option> changes for every reader.
 CSV_DIALECT = ("encoding", "escape", "multiLine", "sep")
 
+# Tokenising is slow enough to deserve a task for much less input than Spark's splits hold.
 _MIN_BYTES_PER_TASK = 256 * 1024
-_MAX_BYTES_PER_TASK = 128 * 1024 * 1024
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
+_MAX_SPLIT_BYTES = 128 * 1024 * 1024
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
@@ -40,7 +45,7 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def read_corpus(spark: SparkSession, path: str, **csv_options) -> DataFrame:
-    """Articles from Parquet, from a stored corpus table, or from headed CSV files.
+    """Raw articles.
 
     CSV columns are found by name, and only ``title`` and ``content`` are required. Without a
     ``doc_id`` column, articles are numbered from 1 in file order.
@@ -48,10 +53,9 @@ def read_corpus(spark: SparkSession, path: str, **csv_options) -> DataFrame:
     if is_parquet(spark, path):
         articles = spark.read.schema(schemas.ARTICLES).parquet(path)
         return _use_every_core(articles, path, "doc_id")
-    store = Store(spark, path)
-    if "articles" in store.tables():
-        names = StructType.fromDDL(schemas.ARTICLES).names
-        return store.read("articles").where(~F.col("removed")).select(*names)
+    stored = _read_stored(spark, path, schemas.ARTICLES)
+    if stored is not None:
+        return stored
     return _read_corpus_csv(spark, path, _csv_options(spark, csv_options))
 
 
@@ -144,9 +148,24 @@ def _read(
 ) -> DataFrame:
     if is_parquet(spark, path):
         return spark.read.schema(schema).parquet(path)
+    stored = _read_stored(spark, path, schema)
+    if stored is not None:
+        return stored
     return _load_csv(spark.read, path, schema, header, _csv_options(spark, csv_options))
 
 
+def _read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The current rows of the table that a path ``STORE/TABLE`` names; None for other paths."""
+    folder, _, table = path.rstrip("/").rpartition("/")
+    store = Store(spark, folder or ".")
+    if table not in store.tables():
+        return None
+    rows = store.read(table)
+    if "removed" in rows.columns:
+        rows = rows.where(~F.col("removed"))
+    return rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)))
+
+
 def _load_csv(
     reader: DataFrameReader | DataStreamReader,
     path: str,
@@ -195,16 +214,29 @@ def _number_in_file_order(records: DataFrame, name: str, first_id: int) -> DataF
             F.monotonically_increasing_id().alias("_row"),
         )
     )
-    splits = placed.groupBy(*split).agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
-    splits = checkpoint(number_rows(splits, split, "_before", size=F.col("_rows")))
-    number = first_id + F.col("_before") + F.col("_row") - F.col("_first")
-    return lookup_join(placed, splits, split).select(number.alias(name), "_file", *records.columns)
+    # One row per input split is collected, which is no more than Spark holds to plan the scan.
+    sizes = placed.groupBy(*split).agg(F.min("_row"), F.count("*")).collect()
+    shifts, next_id = [], first_id
+    for file, start, first_row, n_rows in sorted(sizes):
+        shifts.append((file, start, next_id - first_row))
+        next_id += n_rows
+    shifts = records.sparkSession.createDataFrame(shifts, "_file string, _split long, _shift long")
+    number = (F.col("_row") + F.col("_shift")).alias(name)
+    return lookup_join(placed, checkpoint(shifts), split).select(number, "_file", *records.columns)
 
 
 def _use_every_core(texts: DataFrame, path: str, key: str) -> DataFrame:
-    """Spread a few small files over the cores. An input that fills them is never shuffled."""
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    size = filesystem.size_if_few_files(texts.sparkSession, path, cores)
-    if size is None or not 2 * _MIN_BYTES_PER_TASK <= size < cores * _MAX_BYTES_PER_TASK:
-        return texts
-    return texts.repartition(min(cores, size // _MIN_BYTES_PER_TASK), key)
+    """Spread a small input that too few tasks can read. Any other input is never shuffled."""
+    spark = texts.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = filesystem.few_files(spark, path, cores)
+    total = sum(files.values())
+    wanted = min(cores, total // _MIN_BYTES_PER_TASK)
+    pieces = sum(
+        min(filesystem.row_groups(spark, file), 1 + size // _MIN_SPLIT_BYTES)
+        if file.endswith(".parquet")
+        else 1
+        for file, size in files.items()
+    )
+    is_cramped = pieces < wanted and total < cores * _MAX_SPLIT_BYTES
+    return texts.repartition(wanted, key) if is_cramped else texts

@@ -83,13 +83,14 @@ def test_related_articles(spark, folder):
     assert neighbour_recall(stories.related_articles(spark, str(folder)), folder) >= 0.95
 
 
-def test_the_search_widens_until_it_finds_enough(spark, tmp_path):
+@pytest.mark.parametrize("max_block_size", [8, 64])
+def test_the_search_widens_until_it_finds_enough(spark, tmp_path, max_block_size):
     # Made-up articles on one subject, with no rare word to tell them apart, and many reprints.
     rng = random.Random(4)
     bodies = [" ".join(f"w{n}" for n in rng.choices(range(40), k=15)) for _ in range(200)]
     bodies += ["a reprint"] * 100
     articles = [(doc_id, None, body, None, None) for doc_id, body in enumerate(bodies)]
     folder = write_folder(tmp_path, articles=articles)
-    narrow = NeighbourSearch(keywords=1, block_size=8, audit_size=60)
+    narrow = NeighbourSearch(keywords=1, block_size=8, max_block_size=max_block_size, audit_size=60)
     found = nearest_articles(Archive(spark, str(folder)).all_term_counts(), narrow)
     assert neighbour_recall(found, folder) >= 0.9

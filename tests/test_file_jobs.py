@@ -164,7 +164,7 @@ def test_deliveries_keep_their_ids_and_are_loaded_once(spark, tmp_path):
     records = ingest.ingest_corpus_csv(spark, str(folder), output)
 
     assert rows(records, "line_id", "status") == [(2, "ok"), (3, "malformed"), (5, "ok")]
-    articles = readers.read_corpus(spark, output)
+    articles = readers.read_corpus(spark, f"{output}/articles")
     assert rows(articles, "doc_id", "title") == [(2, "First"), (5, "Second")]
     (set_aside,) = Store(spark, output).read("quarantine").collect()
     assert set_aside.file_name.endswith("b.csv")

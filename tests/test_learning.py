@@ -15,6 +15,7 @@ from newsloom.operators.clustering import cluster_docs
 from newsloom.operators.evolution import link_years, yearly_terms
 from newsloom.plans import archive_sql, learning, quality_sql
 from newsloom.plans.archive import Archive
+from newsloom.sources.readers import read_catalog
 from newsloom.sources.scratch import materialize
 from tests.odd_tables import at, write_folder, write_table
 from tests.support import csv_records, frame, rows, run_sql, stop_at_commit
@@ -77,6 +78,7 @@ def test_a_finished_catalog_is_reused_after_a_stop(spark, planted, tmp_path, mon
     monkeypatch.delattr(lda, "learn_topics")
     assigned = {doc_id: rest for doc_id, *rest in rows(discovery.discover_and_assign(*arguments))}
     assert len(assigned) == 363
+    assert read_catalog(spark, str(tmp_path / "out" / "catalog")).count() == 3
     assert assigned[1003] == assigned[0]
     assert assigned[1001] == assigned[1002] == [None, "none", 0]
 

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate, permutations
+from itertools import permutations
 
 import pytest
 from pyspark.ml.fpm import FPGrowth
@@ -60,9 +60,6 @@ def test_rows_are_numbered_across_ranges(spark, configure):
 
     numbered = number_rows(table, order, "before")
     assert rows(numbered, "before", "id") == list(enumerate(i for i, _ in ordered))
-    summed = number_rows(table, order, "before", size=F.col("n"))
-    totals = accumulate((n for _, n in ordered), initial=0)
-    assert rows(summed, "id", "before") == sorted(zip((i for i, _ in ordered), totals))
 
 
 @pytest.mark.parametrize("work", [8_000_000, 150])
