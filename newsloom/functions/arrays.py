@@ -1,5 +1,6 @@
 """Array helpers that keep per-document work inside the row, so that it needs no shuffle."""
 
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -32,8 +33,8 @@ def filter_listed(column: str, listed: Iterable[str], *, keep: bool) -> Column:
 
 
 def string_array(values: Iterable[str]) -> Column:
-    """A literal ``array<string>``, which may be empty."""
-    return F.expr(f"CAST(array({', '.join(map(_quoted, values))}) AS array<string>)")
+    """A constant ``array<string>`` of any length, built in a single JVM call."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
 def count_terms(tokens: Column | str) -> Column:

@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +25,8 @@ from newsloom.sources.scratch import checkpoint, materialize
 
 LABEL_TERMS = 5
 
+_FEWEST_TERMS = 100
+
 
 @dataclass(frozen=True)
 class LdaSettings:
@@ -34,7 +36,7 @@ class LdaSettings:
     ``max_share`` of them. Each iteration learns from a fresh ``batch_share`` of the articles.
     """
 
-    vocabulary_size: int = 4096
+    vocabulary_size: int = 10_000
     max_share: float = 0.25
     iterations: int = 20
     batch_share: float = 0.15
@@ -84,15 +86,16 @@ class LearnedTopics:
 
 def choose_vocabulary(tokenized: DataFrame, settings: LdaSettings) -> CountVectorizerModel:
     """The vocabulary stage. A tiny corpus keeps all its terms, so that topics can be filled."""
-    frequencies = checkpoint(document_frequency(tokenized, F.array_distinct("tokens")))
-    useful = F.col("df").between(2, settings.max_share * tokenized.count())
-    for candidates in (frequencies.where(useful), frequencies):
-        chosen = candidates.orderBy(F.desc("df"), "term").take(settings.vocabulary_size)
-        if len(chosen) >= min(100, settings.vocabulary_size):
-            break
-    if not chosen:
+    frequencies = materialize(document_frequency(tokenized, F.array_distinct("tokens")))
+    if frequencies.isEmpty():
         raise ValueError("Topics cannot be learned from a corpus without tokens")
-    return CountVectorizerModel.from_vocabulary([row.term for row in chosen], "tokens", "features")
+    useful = frequencies.where(F.col("df").between(2, settings.max_share * tokenized.count()))
+    candidates = useful if len(useful.take(_FEWEST_TERMS)) == _FEWEST_TERMS else frequencies
+    chosen = candidates.orderBy(F.desc("df"), "term").limit(settings.vocabulary_size)
+    vectorizer = CountVectorizer(
+        inputCol="tokens", outputCol="features", vocabSize=settings.vocabulary_size
+    )
+    return vectorizer.fit(chosen.select(F.array("term").alias("tokens")))
 
 
 def learn_topics(

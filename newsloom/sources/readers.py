@@ -226,17 +226,14 @@ def _number_in_file_order(records: DataFrame, name: str, first_id: int) -> DataF
 
 
 def _use_every_core(texts: DataFrame, path: str, key: str) -> DataFrame:
-    """Spread a small input that too few tasks can read. Any other input is never shuffled."""
+    """Spread a small input that Spark cannot split evenly. A large input is never shuffled."""
     spark = texts.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = filesystem.few_files(spark, path, cores)
-    total = sum(files.values())
-    wanted = min(cores, total // _MIN_BYTES_PER_TASK)
-    pieces = sum(
-        min(filesystem.row_groups(spark, file), 1 + size // _MIN_SPLIT_BYTES)
-        if file.endswith(".parquet")
-        else 1
-        for file, size in files.items()
-    )
-    is_cramped = pieces < wanted and total < cores * _MAX_SPLIT_BYTES
-    return texts.repartition(wanted, key) if is_cramped else texts
+    size = sum(files.values())
+    if not 2 * _MIN_BYTES_PER_TASK <= size < cores * _MAX_SPLIT_BYTES:
+        return texts
+    pieces = sum(filesystem.row_groups(spark, f) if f.endswith(".parquet") else 1 for f in files)
+    if size >= cores * _MIN_SPLIT_BYTES and pieces >= 4 * cores:
+        return texts
+    return texts.repartition(min(cores, size // _MIN_BYTES_PER_TASK), key)

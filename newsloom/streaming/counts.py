@@ -10,7 +10,7 @@ from newsloom.functions.weights import smooth_idf
 from newsloom.jobs.inputs import load_topics
 from newsloom.operators import labelled_news
 from newsloom.operators.corpus import clean_articles
-from newsloom.operators.joins import lookup_join
+from newsloom.operators.joins import fits_broadcast, lookup_join
 from newsloom.sources import readers, schemas
 from newsloom.sources.scratch import materialize
 from newsloom.sources.store import Commit, Store
@@ -29,13 +29,18 @@ def stream_topic_trends(
 ) -> DataFrame:
     """Keep the yearly ``trends`` table current as files of labelled headlines arrive.
 
-    The state holds one row of counts per label text, so a new catalog needs no new count.
+    The state holds one row of counts per label, so its size does not grow with the headlines.
     """
     topics, store = load_topics(spark, catalog), Store(spark, output)
     news = readers.read_stream(
         spark, labelled, schemas.LABELLED_NEWS, schemas.LABELLED_NEWS_HEADER, files_per_batch
     )
 
+    known = labelled_news.label_classes(topics).select("topic")
+    if fits_broadcast(known):
+        # Other labels count nowhere, so they need not enter the state.
+        news = news.join(F.broadcast(known), "topic", "left_semi")
+
     def publish(label_counts: DataFrame, commit: Commit) -> None:
         series = labelled_news.trend_series(topics, materialize(label_counts), years)
         commit.replace("trends", series.select("topic_id", "label", "news_year", "n", "total"))
