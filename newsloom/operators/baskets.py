@@ -56,10 +56,11 @@ def named_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
     """``order_id, items``: the sorted product names of each order's lines, repeats included.
 
     Lines are counted per product first, so an order gathers one entry per product however many
-    lines it has.
+    lines it has. Names are attached last, so only numbers are shuffled.
     """
     quantities = lines.dropna(subset="order_id").groupBy("order_id", "product_id").count()
-    named = lookup_join(quantities, products.where(F.col("product_name").isNotNull()), "product_id")
+    by_order = quantities.repartition("order_id")
+    named = lookup_join(by_order, products.dropna(subset="product_name"), "product_id")
     entries = F.sort_array(F.collect_list(F.struct("product_name", "count")))
     runs = F.transform(entries, lambda e: F.array_repeat(e["product_name"], e["count"].cast("int")))
     return named.groupBy("order_id").agg(F.flatten(runs).alias("items"))

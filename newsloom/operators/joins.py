@@ -76,8 +76,8 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -
 def head_tail_join(facts: DataFrame, table: DataFrame, keys: list[str], count: str) -> DataFrame:
     """Left-join a table, such as a vocabulary, whose ``count`` column says how hot each key is.
 
-    As many of the hottest keys as fit are broadcast. Under Zipf's law they cover nearly all facts.
-    Only the others are shuffled, with salt in case a key that the table lacks is hot.
+    As many of the hottest keys as fit are broadcast. Under Zipf's law they cover most facts, and
+    only the others are shuffled. Every hot key of ``facts`` must be in the table.
     """
     band = F.floor(F.log2(count))
     sizes = sorted(table.groupBy(band).agg(F.sum(_row_bytes(table))).collect(), reverse=True)
@@ -86,7 +86,7 @@ def head_tail_join(facts: DataFrame, table: DataFrame, keys: list[str], count: s
     if not too_much:
         return facts.join(F.broadcast(table), keys, "left")
     head, tail = F.broadcast(table.where(band > too_much[0])), table.where(band <= too_much[0])
-    rare = salted_join(facts.join(head, keys, "left_anti"), tail, keys, "left")
+    rare = facts.join(head, keys, "left_anti").join(tail, keys, "left")
     return facts.join(head, keys).unionByName(rare)
 
 

@@ -19,6 +19,8 @@ def build_session(
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording a call site for every column expression triples the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # With one session per application, isolating it only slows down generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
             # An iterative job has more stages per pass than the default cache of 100 holds.
             "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
