@@ -31,7 +31,7 @@ def utc_midnight(day: Column | str) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """A real date written exactly ``yyyy-mm-dd``; null for anything else."""
-    return F.when(text.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))
+    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))
 
 
 def parse_year(text: Column) -> Column:

@@ -13,6 +13,9 @@ ARTEFACTS = ("Äö", "Äî", "Äú", "Ä√©", "Äù")
 # A word is a run of ASCII letters, digits and underscores.
 WORD_PATTERN = r"\w+"
 
+# No word is empty. Given to every article as one more term, this counts articles along with terms.
+EVERY_ARTICLE = ""
+
 
 def clean_text(text: Column | str, artefacts: Sequence[str] = ARTEFACTS) -> Column:
     """Delete the artefacts in one pass. One that only arises through a deletion stays."""

@@ -7,7 +7,6 @@ from newsloom.jobs.inputs import load_corpus, load_topics, take_deliveries
 from newsloom.operators import evaluation, scoring
 from newsloom.operators.catalog import to_catalog
 from newsloom.operators.corpus import count_all_terms, count_listed_terms
-from newsloom.operators.curation import refine_topics
 from newsloom.operators.model import (
     catalog_terms,
     fit_corpus,
@@ -16,6 +15,7 @@ from newsloom.operators.model import (
     matchable,
     named_profile,
 )
+from newsloom.operators.refinement import refine_topics
 from newsloom.reporting import report
 from newsloom.sources import filesystem, readers, writers
 from newsloom.sources.models import load_model, save_model

@@ -1,20 +1,16 @@
-"""Checking a catalog against the corpus, and improving it."""
+"""Checking a catalog's topics and terms against the corpus."""
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import bind
 from newsloom.functions.dates import utc_year
-from newsloom.functions.weights import SCORE_SCALE, comparable, leader, or_zero, smooth_idf
+from newsloom.functions.weights import leader, or_zero, smooth_idf
 from newsloom.operators.catalog import original_topics
-from newsloom.operators.cooccurrence import count_together
 from newsloom.operators.corpus import find_substrings
 from newsloom.operators.joins import lookup_join
-from newsloom.operators.model import COMPAT, ScoringModel, build_model
-from newsloom.operators.ranking import top_per_group
+from newsloom.operators.model import COMPAT, ScoringModel
 from newsloom.operators.scoring import best_topic, topic_scores, winners
-from newsloom.operators.vocabulary import build_vocabulary
 from newsloom.sources.scratch import checkpoint, materialize
 
 
@@ -76,7 +72,7 @@ def term_use_by_year(docs: DataFrame, model: ScoringModel) -> DataFrame:
 def coherence(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Each topic's mean normalised pointwise mutual information over the pairs of its terms.
 
-    ``terms`` has ``term`` and the columns that identify a topic. ``docs`` is read three times. Only
+    ``terms`` has ``term`` and the columns that identify a topic. ``docs`` are materialised. Only
     pairs that some topic holds are looked for in an article, not all pairs of its words.
     """
     topic = [name for name in terms.columns if name != "term"]
@@ -119,24 +115,6 @@ def coherence(docs: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def covered_together(docs: DataFrame, model: ScoringModel, min_score: float = 0.5) -> DataFrame:
-    """The pairs of topics for which some article scores ``min_score`` on both, with their lift."""
-    covered = topic_scores(docs, model).where(comparable("score") >= min_score * SCORE_SCALE)
-    sets = checkpoint(
-        covered.groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("topic_id")).alias("items"))
-        .groupBy("items")
-        .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("n"))
-    )
-    lift = F.col("n_both") / F.col("n_item") * docs.count() / F.col("n_other")
-    return (
-        count_together(sets)
-        .where(F.col("item") < F.col("other"))
-        .select("item", "other", "n_both", "n_item", "n_other", lift)
-        .toDF("topic_a", "topic_b", "n_both", "n_a", "n_b", "lift")
-    )
-
-
 def substring_gap(tokenized: DataFrame, terms: DataFrame) -> DataFrame:
     """Each term's frequency as a token and as a substring, and the word that inflates it most."""
     terms = checkpoint(terms.select("term").distinct())
@@ -151,6 +129,7 @@ def substring_gap(tokenized: DataFrame, terms: DataFrame) -> DataFrame:
 
     by_term = bind(F.array_distinct("tokens"), containers).alias("found")
     found = materialize(find_substrings(tokenized, terms).select(by_term))
+    # Counting an article only under its first container makes those counts add up to the df.
     by_token = (
         found.select(F.inline("found"))
         .select("term", F.posexplode("tokens").alias("pos", "token"))
@@ -171,76 +150,3 @@ def substring_gap(tokenized: DataFrame, terms: DataFrame) -> DataFrame:
         smooth_idf(or_zero("df_substring"), COMPAT.corpus_size).alias("idf_compat"),
         "top_container",
     )
-
-
-def suggest_terms(
-    docs: DataFrame, terms: DataFrame, k: int = 10, min_articles: int = 2
-) -> DataFrame:
-    """For each topic, and for unlabelled articles, the most typical tokens that no topic holds.
-
-    ``docs`` count all tokens, and ``terms`` comes from ``catalog_terms``.
-    """
-    vocabulary = build_vocabulary(docs)
-    model = build_model(terms, vocabulary, docs.count())
-    by_doc = docs.repartition("doc_id")
-    won = by_doc.join(winners(by_doc, model), "doc_id", "left")
-    candidates = _typical_terms(won, vocabulary, min_articles)
-    candidates = lookup_join(candidates, terms.select("term"), "term", "left_anti")
-    return _most_typical(candidates, k).select("topic_id", "place", "term", "n_articles", "weight")
-
-
-def refine_topics(docs: DataFrame, terms: DataFrame, passes: int = 5, k: int = 5) -> DataFrame:
-    """Alternately label the docs and give each topic the ``k`` tokens most typical of its own.
-
-    Returns ``topic_id, pos, term, weight, n_articles``. A topic that wins nothing keeps its terms.
-    The docs are partitioned once, so a pass shuffles only counts per topic and term.
-    """
-    vocabulary, n_docs = build_vocabulary(docs), docs.count()
-    model = build_model(terms, vocabulary, n_docs)
-    by_doc = docs.repartition("doc_id").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for _ in range(passes):
-            won = by_doc.join(winners(by_doc, model), "doc_id")
-            chosen = checkpoint(
-                _most_typical(_typical_terms(won, vocabulary), k)
-                .select("topic_id", (F.col("place") - 1).alias("pos"), "term", "weight")
-                .withColumn("is_stop_word", F.lit(False))
-            )
-            idle = model.terms.join(chosen, "topic_id", "left_anti")
-            previous = model.terms.select("topic_id", "pos", "term")
-            revised = chosen.unionByName(idle, allowMissingColumns=True)
-            model = build_model(materialize(revised), vocabulary, n_docs)
-            if _same_rows(previous, model.terms.select(*previous.columns)):
-                break
-        wins = winners(by_doc, model).groupBy("topic_id").agg(F.count("*").alias("n_articles"))
-        refined = model.terms.join(wins, "topic_id", "left")
-        columns = ("topic_id", "pos", "term", or_zero("weight"), or_zero("n_articles"))
-        return checkpoint(refined.select(*columns))
-    finally:
-        by_doc.unpersist()
-
-
-def _typical_terms(won: DataFrame, vocabulary: DataFrame, min_articles: int = 1) -> DataFrame:
-    """Weigh each token of a topic's articles by the share of them that hold it, times its IDF."""
-    # Every article also holds the empty term, whose count is then the topic's size.
-    held = F.explode(F.array_append("term_counts.term", "")).alias("term")
-    counts = materialize(
-        won.select(F.struct("topic_id").alias("group"), held)
-        .groupBy("group", "term")
-        .agg(F.count("*").alias("n_articles"))
-        .where(F.col("n_articles") >= min_articles)
-    )
-    sizes = counts.where(F.col("term") == "").select("group", F.col("n_articles").alias("size"))
-    weight = F.col("n_articles") / F.col("size") * F.col("idf")
-    return lookup_join(counts.join(vocabulary, "term"), sizes, "group").select(
-        "group.topic_id", "term", "n_articles", weight.alias("weight")
-    )
-
-
-def _most_typical(candidates: DataFrame, k: int) -> DataFrame:
-    return top_per_group(candidates, ["topic_id"], [comparable("weight").desc(), "term"], k)
-
-
-def _same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two tables without repeated rows are equal."""
-    return left.unionByName(right).groupBy(*left.columns).count().where("count = 1").isEmpty()

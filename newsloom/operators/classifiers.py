@@ -10,18 +10,24 @@ from dataclasses import dataclass, field, replace
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import string_array
+from newsloom.functions.text import EVERY_ARTICLE
 from newsloom.functions.vectors import from_ml_vector
 from newsloom.operators.corpus import clean_articles, tokenize
 from newsloom.operators.labelled_news import class_votes
+from newsloom.operators.model import document_frequency
+from newsloom.operators.vocabulary import fit_vectorizer
 from newsloom.sources.scratch import materialize
 
-_EXAMPLE = ("tokens", "true_topic_id", "n")
+_RATINGS = (
+    "candidate int, kind string, settings string, accuracy double, accuracy_sd double, "
+    "is_best boolean"
+)
 
 _ESTIMATORS = {
     "logistic_regression": LogisticRegression,
@@ -78,11 +84,10 @@ def headline_classes(labelled: DataFrame, topics: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame, recipe: Recipe) -> PipelineModel | None:
     """Fit a classifier, or return None if there is no example."""
-    examples = materialize(_with_constant_token(examples.select(*_EXAMPLE)))
-    n_examples = examples.count()
-    if n_examples == 0:
+    examples, frequencies = _prepare(examples)
+    if examples.isEmpty():
         return None
-    return Pipeline(stages=[_class_indexer(), *_stages(recipe, n_examples)]).fit(examples)
+    return Pipeline(stages=[_class_indexer(), *_stages(recipe, frequencies)]).fit(examples)
 
 
 def predict(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -90,8 +95,9 @@ def predict(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
     topic_id = probability = F.lit(None)
     kept = [name for name in rows.columns if name != "tokens"]
     if model is not None:
-        rows = PipelineModel(model.stages[1:]).transform(_with_constant_token(rows))
-        topic_id = string_array(model.stages[0].labels)[F.col("prediction").cast("int")]
+        classes, *stages = model.stages
+        rows = PipelineModel(stages).transform(_with_constant_token(rows))
+        topic_id = string_array(classes.labels)[F.col("prediction").cast("int")]
         probability = F.array_max(from_ml_vector(F.col("probability")))
     return rows.select(
         *kept,
@@ -105,16 +111,16 @@ def cross_validate(
 ) -> tuple[DataFrame, PipelineModel]:
     """Rate recipes by cross-validated accuracy, and return the best fitted on all examples too.
 
-    Folds follow a hash of the tokens, so copies of a headline are never on both sides.
+    Folds follow a hash of the tokens, so copies of a headline are never on both sides. The folds
+    share the vocabulary, which is chosen without the labels.
     """
-    fold = F.pmod(F.xxhash64("tokens"), F.lit(folds)).cast("int").alias("fold")
-    examples = materialize(_with_constant_token(examples.select(*_EXAMPLE, fold)))
-    fold_sizes = [size for _, size in examples.groupBy("fold").count().collect()]
-    if len(fold_sizes) < folds:
+    examples, frequencies = _prepare(examples)
+    examples = examples.withColumn("fold", F.pmod(F.xxhash64("tokens"), F.lit(folds)).cast("int"))
+    if examples.select("fold").distinct().count() < folds:
         raise ValueError(f"There are too few different examples for {folds} folds")
 
     classes, steps = _class_indexer().fit(examples), Pipeline(stages=[])
-    choices = [_stages(recipe, min(fold_sizes)) for recipe in recipes]
+    choices = [_stages(recipe, frequencies) for recipe in recipes]
     validated = CrossValidator(
         estimator=steps,
         estimatorParamMaps=ParamGridBuilder().addGrid(steps.stages, choices).build(),
@@ -126,39 +132,44 @@ def cross_validate(
         parallelism=len(recipes),
     ).fit(classes.transform(examples))
 
-    means = [float(mean) for mean in validated.avgMetrics]
+    means, spreads = list(map(float, validated.avgMetrics)), list(map(float, validated.stdMetrics))
     best = means.index(max(means))
     ratings = [
-        (place, recipe.kind, _describe(recipe), means[place - 1], float(spread), place - 1 == best)
-        for place, (recipe, spread) in enumerate(zip(recipes, validated.stdMetrics), start=1)
+        (index + 1, recipe.kind, _describe(recipe), means[index], spreads[index], index == best)
+        for index, recipe in enumerate(recipes)
     ]
-    schema = (
-        "candidate int, kind string, settings string, accuracy double, accuracy_sd double, "
-        "is_best boolean"
-    )
     best_model = PipelineModel([classes, *validated.bestModel.stages])
-    return examples.sparkSession.createDataFrame(ratings, schema), best_model
+    return examples.sparkSession.createDataFrame(ratings, _RATINGS), best_model
+
+
+def _prepare(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct examples in a repeatable order, and the df of the terms that may be features."""
+    distinct = materialize(
+        _with_constant_token(examples)
+        .groupBy("tokens", "true_topic_id")
+        .agg(F.sum("n").alias("n"))
+        .sortWithinPartitions(F.xxhash64("tokens"), "true_topic_id")
+    )
+    frequencies = document_frequency(distinct, F.array_distinct("tokens"))
+    is_useful = (F.col("df") > 1) | (F.col("term") == EVERY_ARTICLE)
+    return distinct, materialize(frequencies.where(is_useful))
 
 
 def _class_indexer() -> StringIndexer:
     return StringIndexer(inputCol="true_topic_id", outputCol="class")
 
 
-def _stages(recipe: Recipe, n_examples: int) -> list:
-    vectorizer = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        vocabSize=recipe.vocabulary_size,
-        minDF=min(2, n_examples),
-        binary=recipe.kind != "naive_bayes",
-    )
-    estimator = _ESTIMATORS[recipe.kind](labelCol="class", weightCol="n", **recipe.parameters)
-    return [vectorizer, estimator]
+def _stages(recipe: Recipe, frequencies: DataFrame) -> list:
+    presence_only = recipe.kind != "naive_bayes"
+    return [
+        fit_vectorizer(frequencies, recipe.vocabulary_size, binary=presence_only),
+        _ESTIMATORS[recipe.kind](labelCol="class", weightCol="n", **recipe.parameters),
+    ]
 
 
 def _with_constant_token(rows: DataFrame) -> DataFrame:
-    """MLlib cannot fit without features. The empty token, given to all rows, is always one."""
-    return rows.withColumn("tokens", F.array_append("tokens", ""))
+    """MLlib cannot fit without features. A token that all rows share is always one."""
+    return rows.withColumn("tokens", F.array_append("tokens", EVERY_ARTICLE))
 
 
 def _describe(recipe: Recipe) -> str:

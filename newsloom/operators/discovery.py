@@ -10,17 +10,18 @@ from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import once, string_array
 from newsloom.functions.labels import topic_label
 from newsloom.functions.vectors import dot, from_ml_vector
+from newsloom.operators.audit import coherence
 from newsloom.operators.corpus import count_listed_tokens
-from newsloom.operators.curation import coherence
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.model import document_frequency
+from newsloom.operators.vocabulary import fit_vectorizer
 from newsloom.sources.scratch import checkpoint, materialize
 
 LABEL_TERMS = 5
@@ -91,11 +92,7 @@ def choose_vocabulary(tokenized: DataFrame, settings: LdaSettings) -> CountVecto
         raise ValueError("Topics cannot be learned from a corpus without tokens")
     useful = frequencies.where(F.col("df").between(2, settings.max_share * tokenized.count()))
     candidates = useful if len(useful.take(_FEWEST_TERMS)) == _FEWEST_TERMS else frequencies
-    chosen = candidates.orderBy(F.desc("df"), "term").limit(settings.vocabulary_size)
-    vectorizer = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=settings.vocabulary_size
-    )
-    return vectorizer.fit(chosen.select(F.array("term").alias("tokens")))
+    return fit_vectorizer(candidates, settings.vocabulary_size)
 
 
 def learn_topics(

@@ -22,6 +22,7 @@ records AS (
            {cleaned("field[1]")} AS title,
            field[2] AS publication,
            CASE WHEN regexp_full_match(field[3], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                     AND field[3] >= '0001'
                 THEN TRY_CAST(field[3] AS DATE) END AS published_on,
            {cleaned("field[4]")} AS content
     FROM fields

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.jobs import labelling
-from newsloom.operators import curation, evaluation, labelled_news
+from newsloom.operators import audit, evaluation, labelled_news, refinement
 from newsloom.operators.catalog import topic_terms
 from newsloom.operators.corpus import count_listed_terms
 from newsloom.operators.model import COMPAT, fit_corpus, fit_docs, matchable
@@ -16,7 +16,7 @@ from newsloom.sources.scratch import materialize
 def substring_frequency_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which catalog terms longer words inflate when frequencies are counted by substring."""
     data = Archive(spark, data_dir)
-    return curation.substring_gap(data.tokens(), topic_terms(data.topics()))
+    return audit.substring_gap(data.tokens(), topic_terms(data.topics()))
 
 
 def profile_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +41,12 @@ def catalog_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_topic_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate topics, dead terms and topics that never win."""
-    return curation.audit_topics(*Archive(spark, data_dir).fit())
+    return audit.audit_topics(*Archive(spark, data_dir).fit())
 
 
 def topic_term_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a topic's articles use each of its terms, by year, to spot terms that fade."""
-    return curation.term_use_by_year(*Archive(spark, data_dir).fit("published_at"))
+    return audit.term_use_by_year(*Archive(spark, data_dir).fit("published_at"))
 
 
 def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +55,13 @@ def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     main, fine = (data.terms(t).withColumn("catalog_name", F.lit(n)) for n, t in CATALOGS.items())
     terms = main.unionByName(fine)
     docs = materialize(count_listed_terms(data.corpus(), matchable(terms)))
-    return curation.coherence(docs, terms.select("catalog_name", "topic_id", "term"))
+    return audit.coherence(docs, terms.select("catalog_name", "topic_id", "term"))
 
 
 def suggest_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new terms for each topic, and for the unlabelled articles."""
     data = Archive(spark, data_dir)
-    return curation.suggest_terms(data.all_term_counts(), data.terms(), k=10)
+    return refinement.suggest_terms(data.all_term_counts(), data.terms(), k=10)
 
 
 def refine_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

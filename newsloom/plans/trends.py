@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.jobs import trends
 from newsloom.operators import coverage, labelled_news
-from newsloom.operators.curation import covered_together
 from newsloom.operators.model import fit_docs
 from newsloom.operators.scoring import winners
 from newsloom.plans.archive import Archive
@@ -57,7 +56,7 @@ def publication_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which topics are covered together in the same articles."""
-    return covered_together(*Archive(spark, data_dir).fit(), min_score=0.5)
+    return coverage.covered_together(*Archive(spark, data_dir).fit(), min_score=0.5)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

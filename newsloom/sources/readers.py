@@ -7,56 +7,31 @@ table that another job has stored, named as ``STORE/TABLE``.
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from newsloom.functions.arrays import string_array
 from newsloom.functions.text import lower_case
-from newsloom.operators.joins import lookup_join
-from newsloom.sources import filesystem, schemas
-from newsloom.sources.scratch import checkpoint, materialize
+from newsloom.sources import csv_format, filesystem, schemas
+from newsloom.sources.splits import number_in_file_order, use_every_core
 from newsloom.sources.store import Store
 
-# Quotes inside a field are doubled, and a backslash is an ordinary character. Every file's header
-# is checked against the schema. Naming another null marker keeps "" apart from a missing field.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "enforceSchema": False,
-    "nullValue": "\0",
-}
-
-# The options that the setting spark.newsloom.csv.<option> changes for every reader.
-CSV_DIALECT = ("encoding", "escape", "multiLine", "sep")
-
-# Tokenising is slow enough to deserve a task for much less input than Spark's splits hold.
-_MIN_BYTES_PER_TASK = 256 * 1024
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
-_MAX_SPLIT_BYTES = 128 * 1024 * 1024
-
-
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether the path is named ``*.parquet`` or is a folder of files that are."""
-    named = path.rstrip("/").endswith(".parquet")
-    return named or filesystem.matches_any(spark, f"{path}/*.parquet")
-
 
 def read_corpus(spark: SparkSession, path: str, **csv_options) -> DataFrame:
     """Raw articles.
 
-    CSV columns are found by name, and only ``title`` and ``content`` are required. Without a
-    ``doc_id`` column, articles are numbered from 1 in file order.
+    Columns are found by name, and only ``title`` and ``content`` are required. Without a ``doc_id``
+    column, articles are numbered from 1 in file order.
     """
-    if is_parquet(spark, path):
-        articles = spark.read.schema(schemas.ARTICLES).parquet(path)
-        return _use_every_core(articles, path, "doc_id")
-    stored = _read_stored(spark, path, schemas.ARTICLES)
-    if stored is not None:
-        return stored
-    return _read_corpus_csv(spark, path, _csv_options(spark, csv_options))
+    articles = _read_table(spark, path)
+    if articles is None:
+        options = csv_format.reader_options(spark, **csv_options)
+        articles = csv_format.load_by_name(spark, path, schemas.ARTICLES, options)
+    _require(articles, ("title", "content"), path)
+    if "doc_id" not in articles.columns:
+        articles = number_in_file_order(articles.drop("file_name"), "doc_id")
+    return use_every_core(_conform(articles, schemas.ARTICLES), path, "doc_id")
 
 
 def read_catalog(spark: SparkSession, path: str, **csv_options) -> DataFrame:
@@ -74,7 +49,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Order lines. A field that is not a whole number is read as null."""
+    """Order lines. A CSV field that is not a whole number is read as null."""
     return _read(spark, path, schemas.ORDER_LINES, multiLine=False)
 
 
@@ -91,15 +66,15 @@ def read_stop_words(spark: SparkSession, path: str | None) -> DataFrame:
     if path is None:
         english = StopWordsRemover.loadDefaultStopWords("english")
         return spark.range(0, 1, 1, 1).select(F.explode(string_array(english)).alias("word"))
-    if is_parquet(spark, path):
-        return spark.read.schema(schemas.STOP_WORDS).parquet(path)
+    if _is_parquet(spark, path):
+        return _read(spark, path, schemas.STOP_WORDS)
     return spark.read.text(path).select(lower_case(F.trim("value")).alias("word"))
 
 
 def read_file_names(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` values that :func:`read_lines` gives, without reading any line."""
-    if is_parquet(spark, path):
-        return spark.read.schema(schemas.FILE_LINES).parquet(path).select("file_name").distinct()
+    if _is_parquet(spark, path):
+        return _read(spark, path, schemas.FILE_LINES).select("file_name").distinct()
     listing = spark.read.format("binaryFile").load(path)
     return listing.select(F.col("_metadata.file_path").alias("file_name"))
 
@@ -111,15 +86,18 @@ def read_lines(
 
     Text lines are numbered from ``first_id`` in file order. A Parquet table brings its own ids.
     """
-    parquet = is_parquet(spark, path)
-    lines = _read(spark, path, schemas.FILE_LINES) if parquet else spark.read.text(path)
-    file_name = F.col("file_name" if parquet else "_metadata.file_path")
-    if files is not None:
-        lines = lines.where(file_name.isin(list(files)))
-    if not parquet:
-        lines = _number_in_file_order(lines, "line_id", first_id)
-        lines = lines.select("line_id", F.col("_file").alias("file_name"), "value")
-    return _use_every_core(lines.withColumnRenamed("value", "raw_line"), path, "line_id")
+
+    def in_files(lines: DataFrame, file_name: str) -> DataFrame:
+        return lines if files is None else lines.where(F.col(file_name).isin(list(files)))
+
+    if _is_parquet(spark, path):
+        table = spark.read.parquet(path)
+        _require(table, ("line_id", "raw_line"), path)
+        numbered = in_files(_conform(table, schemas.FILE_LINES), "file_name")
+    else:
+        text = in_files(spark.read.schema("raw_line string").text(path), "_metadata.file_path")
+        numbered = number_in_file_order(text, "line_id", first_id)
+    return use_every_core(numbered, path, "line_id")
 
 
 def read_stream(
@@ -129,7 +107,10 @@ def read_stream(
     header: Sequence[str] | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The Parquet or headed CSV files that arrive in a folder, as a stream."""
+    """The Parquet or headed CSV files that arrive in a folder, as a stream.
+
+    A folder that is still empty is taken to be for CSV, unless it is named ``*.parquet``.
+    """
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -138,102 +119,48 @@ def read_stream(
         # A stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         source = f"{folder}{slash}{{{name}}}"
-    if is_parquet(spark, path):
+    if _is_parquet(spark, path):
         return reader.schema(schema).parquet(source)
-    return _load_csv(reader, source, schema, header, _csv_options(spark, {}))
+    reader = reader.options(**csv_format.reader_options(spark))
+    return csv_format.load_by_position(reader, source, schema, header)
 
 
 def _read(
     spark: SparkSession, path: str, schema: str, header: Sequence[str] | None = None, **csv_options
 ) -> DataFrame:
-    if is_parquet(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    stored = _read_stored(spark, path, schema)
-    if stored is not None:
-        return stored
-    return _load_csv(spark.read, path, schema, header, _csv_options(spark, csv_options))
-
-
-def _read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The current rows of the table that a path ``STORE/TABLE`` names; None for other paths."""
+    table = _read_table(spark, path)
+    if table is None:
+        reader = spark.read.options(**csv_format.reader_options(spark, **csv_options))
+        return csv_format.load_by_position(reader, path, schema, header)
+    _require(table, StructType.fromDDL(schema).names, path)
+    return _conform(table, schema)
+
+
+def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """Parquet files, or the current rows of a stored table. None for any other path."""
+    if _is_parquet(spark, path):
+        return spark.read.parquet(path)
     folder, _, table = path.rstrip("/").rpartition("/")
     store = Store(spark, folder or ".")
     if table not in store.tables():
         return None
     rows = store.read(table)
-    if "removed" in rows.columns:
-        rows = rows.where(~F.col("removed"))
-    return rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)))
+    return rows.where(~F.col("removed")) if "removed" in rows.columns else rows
 
 
-def _load_csv(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    schema: str,
-    header: Sequence[str] | None,
-    options: dict,
-) -> DataFrame:
-    columns = StructType.fromDDL(schema)
-    in_file = StructType(
-        [StructField(name, field.dataType) for name, field in zip(header or columns.names, columns)]
-    )
-    return reader.schema(in_file).options(**options).csv(path).toDF(*columns.names)
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    named = path.rstrip("/").endswith(".parquet")
+    return named or filesystem.matches_any(spark, f"{path}/*.parquet")
 
 
-def _csv_options(spark: SparkSession, given: dict) -> dict:
-    dialect = {name: spark.conf.get(f"spark.newsloom.csv.{name}", None) for name in CSV_DIALECT}
-    return {**CSV_OPTIONS, **{name: value for name, value in dialect.items() if value}, **given}
+def _require(table: DataFrame, columns: Sequence[str], path: str) -> None:
+    missing = [name for name in columns if name not in table.columns]
+    if missing:
+        raise ValueError(f"The table at {path} has no column {' or '.join(missing)}")
 
 
-def _read_corpus_csv(spark: SparkSession, path: str, options: dict) -> DataFrame:
-    types = {field.name: field.dataType for field in StructType.fromDDL(schemas.ARTICLES)}
-    header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
-    missing = [name for name in ("title", "content") if name not in header]
-    if missing:
-        raise ValueError(f"The corpus at {path} has no column {' or '.join(missing)}")
-    if any(name == f"_c{position}" for position, name in enumerate(header)):
-        # Spark made up the name of a column that has none, so no header would match it.
-        options = {**options, "enforceSchema": True}
-    in_file = StructType([StructField(name, types.get(name, StringType())) for name in header])
-    articles = spark.read.schema(in_file).options(**options).csv(path)
-    articles = articles.select(*(name for name in types if name in header))
-    if "doc_id" not in header:
-        articles = _number_in_file_order(articles, "doc_id", 1)
-    absent = {name: F.lit(None).cast(types[name]) for name in types if name not in articles.columns}
-    return _use_every_core(articles.withColumns(absent).select(*types), path, "doc_id")
-
-
-def _number_in_file_order(records: DataFrame, name: str, first_id: int) -> DataFrame:
-    """Number the records of a file scan without gaps, however Spark splits the files."""
-    split = ["_file", "_split"]
-    placed = materialize(
-        records.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-    )
-    # One row per input split is collected, which is no more than Spark holds to plan the scan.
-    sizes = placed.groupBy(*split).agg(F.min("_row"), F.count("*")).collect()
-    shifts, next_id = [], first_id
-    for file, start, first_row, n_rows in sorted(sizes):
-        shifts.append((file, start, next_id - first_row))
-        next_id += n_rows
-    shifts = records.sparkSession.createDataFrame(shifts, "_file string, _split long, _shift long")
-    number = (F.col("_row") + F.col("_shift")).alias(name)
-    return lookup_join(placed, checkpoint(shifts), split).select(number, "_file", *records.columns)
-
-
-def _use_every_core(texts: DataFrame, path: str, key: str) -> DataFrame:
-    """Spread a small input that Spark cannot split evenly. A large input is never shuffled."""
-    spark = texts.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = filesystem.few_files(spark, path, cores)
-    size = sum(files.values())
-    if not 2 * _MIN_BYTES_PER_TASK <= size < cores * _MAX_SPLIT_BYTES:
-        return texts
-    pieces = sum(filesystem.row_groups(spark, f) if f.endswith(".parquet") else 1 for f in files)
-    if size >= cores * _MIN_SPLIT_BYTES and pieces >= 4 * cores:
-        return texts
-    return texts.repartition(min(cores, size // _MIN_BYTES_PER_TASK), key)
+def _conform(table: DataFrame, schema: str) -> DataFrame:
+    """Exactly the schema's columns and types, with nulls for a column that the table lacks."""
+    fields = StructType.fromDDL(schema)
+    values = (F.col(name) if name in table.columns else F.lit(None) for name in fields.names)
+    return table.select(*(v.cast(f.dataType).alias(f.name) for v, f in zip(values, fields)))

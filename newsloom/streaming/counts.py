@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import split_words
+from newsloom.functions.text import EVERY_ARTICLE, split_words
 from newsloom.functions.weights import smooth_idf
 from newsloom.jobs.inputs import load_topics
 from newsloom.operators import labelled_news
@@ -65,19 +65,18 @@ def stream_document_frequency(
     store = Store(spark, output)
     unwanted = readers.read_stop_words(spark, stop_words).toDF("term")
     articles = readers.read_stream(spark, corpus, schemas.ARTICLES, files_per_batch=files_per_batch)
-    # No word is empty. Every article also holds the empty term, which thus counts the articles.
-    terms = F.explode(F.array_union(split_words("content"), F.array(F.lit("")))).alias("term")
+    words = F.array_union(split_words("content"), F.array(F.lit(EVERY_ARTICLE)))
     running = (
         clean_articles(articles)
-        .select("published_at", terms)
+        .select("published_at", F.explode(words).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("df"), F.min("published_at").alias("first_seen"))
     )
 
     def publish(touched: DataFrame, commit: Commit) -> None:
         touched = materialize(touched)
-        tokens = lookup_join(touched.where(F.col("term") != ""), unwanted, "term", "left_anti")
-        commit.upsert("frequencies", tokens, "term")
+        real = touched.where(F.col("term") != EVERY_ARTICLE)
+        commit.upsert("frequencies", lookup_join(real, unwanted, "term", "left_anti"), "term")
         commit.note("n_docs", touched.agg(F.max("df")).first()[0] or store.note("n_docs", 0))
 
     run_stream(running, store, publish, "update", interval)

@@ -106,6 +106,8 @@ DELIVERED_LINES = [
     ',"",2016-1-1,Äö',
     "No body,Post, 2016-01-01,",
     'Quoted nothing,Post,"2016-01-01",""',
+    "Ancient,Post,1066-10-14,army",
+    "Too ancient,Post,0000-01-01,army",
     "",
     "too,few,fields",
     "one,too,many,fields,here",

@@ -146,6 +146,18 @@ def test_the_trend_job_reads_what_the_corpus_job_writes(spark, odd, tmp_path):
     assert len(csv_records(output / "trends")) == direct.count() + 1
 
 
+def test_rejected_topics_can_be_written_out(spark, catalog, tmp_path):
+    terms = ingest.load_topic_catalog(spark, catalog, rejected=str(tmp_path / "out"))
+    assert rows(terms.where("pos = 1"), "topic_id", "weight") == [(1, 0.25), (2, 0.1), (3, 0.25)]
+    assert csv_records(tmp_path / "out")[1:] == [["4", '["cut', "", "not_json"]]
+
+
+def test_a_migration_records_both_topics_of_each_article(spark, odd, corpus, catalog, tmp_path):
+    output = str(tmp_path / "out")
+    labelling.catalog_migration(spark, corpus, catalog, odd.path("fine_catalog"), output)
+    assert rows(spark.read.parquet(output)) == [(1, 1, 1), (2, 2, 2), (3, None, None)]
+
+
 def test_a_refined_catalog_can_be_read_again(spark, odd, tmp_path):
     inputs, output = odd.paths("articles", "topic_catalog"), str(tmp_path / "out")
     refined = labelling.refine_catalog(spark, *inputs, output, passes=1)

@@ -41,6 +41,16 @@ def test_words_are_ascii_runs(evaluate):
     assert words == ["u", "s", "e", "mail", "in", "2016", "caf", "_x"]
 
 
+def test_words_do_not_depend_on_the_locale(spark, evaluate):
+    locales = spark.sparkContext._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        assert evaluate(text.split_words(X), "string", "INDIA é") == [["india"]]
+    finally:
+        locales.setDefault(usual)
+
+
 def test_tokens_equal_those_of_the_mllib_stages(spark, data_root):
     articles = spark.read.parquet(str(data_root / "sf0.001" / "articles.parquet"))
     corpus = articles.select("doc_id", "content").dropna()

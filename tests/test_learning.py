@@ -168,6 +168,15 @@ def test_headline_classifiers_on_the_held_out_year(spark, planted, tmp_path, kin
     assert sum(int(record[2]) for record in csv_records(output / "confusion")[1:]) == 150
 
 
+def test_predictions_ignore_row_order_and_the_labels_of_other_years(spark, planted, tmp_path):
+    news = planted.read("labelled_news").collect()
+    changed = [(text, label if year == "2016" else "a0,a1", year) for text, label, year in news]
+    catalog = planted.read("topic_catalog").collect()
+    folder = write_folder(tmp_path, labelled_news=changed[::-1], topic_catalog=catalog)
+    expected = rows(learning.classify_headlines_forest(spark, planted.folder))
+    assert rows(learning.classify_headlines_forest(spark, str(folder))) == expected
+
+
 def test_without_training_rows_nothing_is_predicted(spark, tmp_path):
     folder = write_folder(tmp_path, labelled_news=[("War", "news", "2017")])
     assert rows(learning.classify_headlines_linear(spark, str(folder))) == [("War", None, None)]

@@ -10,7 +10,7 @@ from newsloom.sources import readers, schemas, writers
 from newsloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from newsloom.sources.store import Store
 from tests.odd_tables import LABELLED_NEWS, at
-from tests.support import Stopped, frame, rows, write_file
+from tests.support import Stopped, csv_records, frame, rows, write_file
 
 PAIRS = "key bigint, value string"
 
@@ -42,6 +42,31 @@ def test_a_corpus_needs_title_and_content(spark, tmp_path):
         readers.read_corpus(spark, write_file(tmp_path / "a.csv", "title,body\nA,text\n"))
 
 
+def test_parquet_columns_are_checked_and_ids_added(spark, tmp_path):
+    path = str(tmp_path / "plain")
+    frame(spark, "content string, title string", [("body", "A")]).write.parquet(path)
+    assert rows(readers.read_corpus(spark, path)) == [(1, "A", "body", None, None)]
+    with pytest.raises(ValueError, match="no column product_id or product_name"):
+        readers.read_products(spark, path)
+
+
+def test_another_csv_dialect_is_a_setting(spark, configure, tmp_path):
+    configure("spark.newsloom.csv.sep", ";")
+    configure("spark.newsloom.csv.escape", "\\")
+    path = write_file(tmp_path / "products.csv", 'product_id;product_name\n1;"6\\"; a,b"\n')
+    assert rows(readers.read_products(spark, path)) == [(1, '6"; a,b')]
+
+
+def test_assignments_are_appended_only_on_request(spark, tmp_path):
+    assignments = frame(spark, "title string, label string", [("A", "a,b")])
+    folder = tmp_path / "out"
+    writers.write_assignments(assignments, str(folder))
+    with pytest.raises(Exception, match="already exists"):
+        writers.write_assignments(assignments, str(folder))
+    writers.write_assignments(assignments, str(folder), append=True)
+    assert csv_records(folder) == [["A", "a,b"]] * 2
+
+
 def test_a_catalog_file_with_doubled_quotes_and_crlf(spark, tmp_path):
     header = "[topic],[terms],[termWeights]"
     text = f'{header}\r\n1,"[""aa"",""b\\""b""]","[0.5,0.25]"\r\n2,"[""c""]",[1]'
