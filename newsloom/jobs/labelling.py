@@ -108,10 +108,11 @@ def catalog_migration(
     either = matchable(old).unionByName(matchable(new))
     docs = materialize(count_listed_terms(load_corpus(spark, corpus), either))
 
-    moves = docs.select("doc_id")
+    moves = docs
     for name, terms in (("old_topic_id", old), ("new_topic_id", new)):
-        won = scoring.winners(docs, fit_docs(docs, terms))
-        moves = moves.join(won.select("doc_id", F.col("topic_id").alias(name)), "doc_id", "left")
+        won = scoring.with_winner(moves, fit_docs(docs, terms))
+        moves = won.select(*moves.columns, F.col("topic_id").alias(name))
+    moves = moves.drop("term_counts")
     moves.write.parquet(output)
 
     written = spark.read.schema(moves.schema).parquet(output)

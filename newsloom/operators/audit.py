@@ -10,7 +10,7 @@ from newsloom.operators.catalog import original_topics
 from newsloom.operators.corpus import find_substrings
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.model import COMPAT, ScoringModel
-from newsloom.operators.scoring import best_topic, topic_scores, winners
+from newsloom.operators.scoring import rankings, with_winner
 from newsloom.sources.scratch import checkpoint, materialize
 
 
@@ -26,17 +26,20 @@ def audit_topics(docs: DataFrame, model: ScoringModel) -> DataFrame:
             F.count_if(F.col("df") == 0).cast("int").alias("n_dead"),
         )
     )
-    scores = topic_scores(docs, model)
-    matching = scores.groupBy("topic_id").agg(F.count("*").alias("n_matching"))
-    won = (
-        best_topic(scores)
-        .groupBy("topic_id")
-        .agg(F.count("*").alias("n_won"), F.avg("score").alias("mean_score"))
+    is_won = (F.col("ahead") == 0) & (F.col("topic.score") > 0)
+    outcomes = (
+        rankings(docs, model)
+        .select(F.posexplode("ranking").alias("ahead", "topic"))
+        .groupBy("topic.topic_id")
+        .agg(
+            F.count("*").alias("n_matching"),
+            F.count_if(is_won).alias("n_won"),
+            F.avg(F.when(is_won, F.col("topic.score"))).alias("mean_score"),
+        )
     )
     return (
         topics.join(original_topics(model.terms), "topic_id")
-        .join(matching, "topic_id", "left")
-        .join(won, "topic_id", "left")
+        .join(outcomes, "topic_id", "left")
         .select(
             "topic_id",
             "n_terms",
@@ -58,10 +61,9 @@ def term_use_by_year(docs: DataFrame, model: ScoringModel) -> DataFrame:
     dated = docs.where(F.col("published_at").isNotNull())
     own_terms = F.sort_array(F.collect_list("term")).alias("own_terms")
     topics = model.terms.groupBy("topic_id").agg(own_terms)
-    won = dated.join(winners(dated, model), "doc_id")
     is_held = F.array_contains("term_counts.term", F.col("term"))
     return (
-        lookup_join(won, topics, "topic_id", fits=model.is_small)
+        lookup_join(with_winner(dated, model), topics, "topic_id", fits=model.is_small)
         .withColumn("term", F.explode("own_terms"))
         .groupBy("topic_id", utc_year("published_at").alias("news_year"), "term")
         .agg(F.count("*").alias("n_won"), F.count_if(is_held).alias("n_holding"))

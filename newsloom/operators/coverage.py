@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import utc_day, utc_month, utc_period, utc_year
-from newsloom.functions.weights import SCORE_SCALE, comparable, leader, or_zero
+from newsloom.functions.weights import comparable, leader, or_zero
 from newsloom.operators.catalog import with_no_topic
 from newsloom.operators.cooccurrence import count_together
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.model import ScoringModel
 from newsloom.operators.ranking import top_per_group
-from newsloom.operators.scoring import assign, topic_scores
+from newsloom.operators.scoring import assign, rankings
 from newsloom.sources.scratch import checkpoint, materialize
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
@@ -137,11 +137,10 @@ def publication_mix(assignments: DataFrame) -> DataFrame:
 
 def covered_together(docs: DataFrame, model: ScoringModel, min_score: float = 0.5) -> DataFrame:
     """The pairs of topics for which some article scores ``min_score`` on both, with their lift."""
-    covered = topic_scores(docs, model).where(comparable("score") >= min_score * SCORE_SCALE)
+    covered = F.filter("ranking", lambda topic: topic["rank"] >= comparable(F.lit(min_score)))
     sets = materialize(
-        covered.groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("topic_id")).alias("items"))
-        .groupBy("items")
+        rankings(docs, model)
+        .groupBy(F.sort_array(covered["topic_id"]).alias("items"))
         .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("n"))
     )
     lift = F.col("n_both") / F.col("n_item") * docs.count() / F.col("n_other")
@@ -153,11 +152,13 @@ def covered_together(docs: DataFrame, model: ScoringModel, min_score: float = 0.
     )
 
 
-def score_quantiles(won: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+def score_quantiles(
+    assignments: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)
+) -> DataFrame:
     """Approximate quantiles of each topic's winning scores, from mergeable summaries."""
     quantiles = F.percentile_approx("score", [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
     return (
-        _labelled(won)
+        _labelled(assignments)
         .groupBy("topic_id")
         .agg(F.count("*").alias("n"), quantiles.alias("approx_score"))
         .withColumn("pct", F.lit(list(percents)))

@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.weights import or_zero, ratio_or_zero, smooth_idf
@@ -15,6 +15,7 @@ from newsloom.operators.corpus import (
     tokenize,
 )
 from newsloom.operators.joins import fits_broadcast
+from newsloom.settings import ROW_SCORED_TERMS
 from newsloom.sources.scratch import checkpoint, materialize
 
 
@@ -62,6 +63,13 @@ class ScoringModel:
     n_docs: int
     profile: Profile = STANDARD
 
+    @cached_property
+    def few_terms(self) -> list[Row] | None:
+        """The rows of ``terms`` in topic order if they may be embedded in a plan, else None."""
+        limit = ROW_SCORED_TERMS.of(self.terms.sparkSession)
+        head = self.terms.take(limit + 1)
+        return sorted(head, key=lambda row: row.topic_id) if len(head) <= limit else None
+
     @cached_property
     def is_small(self) -> bool:
         """Whether ``terms``, and so any summary of it, may be broadcast."""

@@ -3,7 +3,6 @@
 ``docs`` are materialised and count all tokens, and ``terms`` comes from ``catalog_terms``.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from newsloom.functions.weights import comparable, or_zero
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.model import build_model
 from newsloom.operators.ranking import top_per_group
-from newsloom.operators.scoring import winners
+from newsloom.operators.scoring import assign, with_winner
 from newsloom.operators.vocabulary import build_vocabulary
 from newsloom.sources.scratch import checkpoint, materialize
 
@@ -23,9 +22,7 @@ def suggest_terms(
     """For each topic, and for unlabelled articles, the most typical tokens that no topic has."""
     vocabulary = build_vocabulary(docs)
     model = build_model(terms, vocabulary, docs.count())
-    by_doc = docs.repartition("doc_id")
-    won = by_doc.join(winners(by_doc, model), "doc_id", "left")
-    candidates = _typical_terms(won, vocabulary, min_articles)
+    candidates = _typical_terms(with_winner(docs, model), vocabulary, min_articles)
     candidates = lookup_join(candidates, terms.select("term"), "term", "left_anti")
     return _most_typical(candidates, k).select("topic_id", "place", "term", "n_articles", "weight")
 
@@ -34,31 +31,25 @@ def refine_topics(docs: DataFrame, terms: DataFrame, passes: int = 5, k: int = 5
     """Alternately label the docs and give each topic the ``k`` tokens most typical of its own.
 
     Returns ``topic_id, pos, term, weight, n_articles``. A topic that wins nothing keeps its terms.
-    The docs are partitioned once, so a pass shuffles only counts per topic and term.
     """
     vocabulary, n_docs = build_vocabulary(docs), docs.count()
     model = build_model(terms, vocabulary, n_docs)
-    by_doc = docs.repartition("doc_id").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for _ in range(passes):
-            won = by_doc.join(winners(by_doc, model), "doc_id")
-            chosen = checkpoint(
-                _most_typical(_typical_terms(won, vocabulary), k)
-                .select("topic_id", (F.col("place") - 1).alias("pos"), "term", "weight")
-                .withColumn("is_stop_word", F.lit(False))
-            )
-            idle = model.terms.join(chosen, "topic_id", "left_anti")
-            previous = model.terms.select("topic_id", "pos", "term")
-            revised = chosen.unionByName(idle, allowMissingColumns=True)
-            model = build_model(materialize(revised), vocabulary, n_docs)
-            if _same_rows(previous, model.terms.select(*previous.columns)):
-                break
-        wins = winners(by_doc, model).groupBy("topic_id").agg(F.count("*").alias("n_articles"))
-        refined = model.terms.join(wins, "topic_id", "left")
-        columns = ("topic_id", "pos", "term", or_zero("weight"), or_zero("n_articles"))
-        return checkpoint(refined.select(*columns))
-    finally:
-        by_doc.unpersist()
+    for _ in range(passes):
+        won = with_winner(docs, model).where(F.col("topic_id").isNotNull())
+        chosen = checkpoint(
+            _most_typical(_typical_terms(won, vocabulary), k)
+            .select("topic_id", (F.col("place") - 1).alias("pos"), "term", "weight")
+            .withColumn("is_stop_word", F.lit(False))
+        )
+        idle = model.terms.join(chosen, "topic_id", "left_anti")
+        previous = model.terms.select("topic_id", "pos", "term")
+        revised = materialize(chosen.unionByName(idle, allowMissingColumns=True))
+        model = build_model(revised, vocabulary, n_docs)
+        if _same_rows(previous, revised.select(*previous.columns)):
+            break
+    wins = assign(docs, model).groupBy("topic_id").agg(F.count("*").alias("n_articles"))
+    columns = ("topic_id", "pos", "term", or_zero("weight"), or_zero("n_articles"))
+    return checkpoint(model.terms.join(wins, "topic_id", "left").select(*columns))
 
 
 def _typical_terms(won: DataFrame, vocabulary: DataFrame, min_articles: int = 1) -> DataFrame:

@@ -5,24 +5,24 @@ topic's terms alone. With ``u`` the topic's unit vector and ``a`` the TF of an a
 
     score = (a + sum((tf - a) * u**2)) / sqrt(a**2 + sum((tf**2 - a**2) * u**2))
 
-The sums run only over the terms that the article holds. The work therefore grows with the matches,
-not with articles times topics, and all of it follows one shuffle of the compact docs by their key.
+The sums run only over the terms that the article holds. The highest positive score to nine
+decimals wins, then the lowest topic id. A small catalog is scored inside each row, without any
+shuffle (``row_scoring``), and a large one by a join (``join_scoring``).
 """
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.labels import NO_TOPIC
 from newsloom.functions.vectors import l2_normalize, multiply
-from newsloom.functions.weights import candidate, comparable, log_tf, ratio_or_zero
-from newsloom.operators.catalog import number_topics, original_topics
+from newsloom.functions.weights import comparable, log_tf
+from newsloom.operators import join_scoring, row_scoring
+from newsloom.operators.catalog import original_topics
 from newsloom.operators.corpus import clean_articles
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.model import STANDARD, Profile, ScoringModel, fit_corpus
-from newsloom.operators.ranking import top_per_group
 from newsloom.sources.scratch import checkpoint, materialize
 
 
@@ -35,56 +35,55 @@ def label_articles(
 
 def label_with_model(corpus: DataFrame, model: ScoringModel, key: str = "doc_id") -> DataFrame:
     """:func:`assign` for cleaned articles that the model was not fitted on."""
-    return assign(materialize(model.count_terms(corpus)), model, key)
+    docs = model.count_terms(corpus)
+    return assign(materialize(docs) if model.few_terms is None else docs, model, key)
 
 
 def assign(docs: DataFrame, model: ScoringModel, key: str = "doc_id") -> DataFrame:
     """Replace each doc's counts by its winner's ``topic_id``, ``label`` and ``score``."""
-    won = lookup_join(winners(docs, model, key), model.topics, "topic_id", fits=model.is_small)
-    return with_winners(docs.drop("term_counts"), won, key)
+    return or_no_topic(with_winner(docs, model, key).drop("term_counts", "n_matched"))
 
 
-def with_winners(rows: DataFrame, won: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Attach labelled winners. A row without one gets no topic, the label ``none`` and score 0."""
-    return rows.join(won, key, "left").select(
-        *rows.columns,
-        "topic_id",
-        F.coalesce("label", F.lit(NO_TOPIC)).alias("label"),
-        F.coalesce("score", F.lit(0.0)).alias("score"),
-    )
+def or_no_topic(assignments: DataFrame) -> DataFrame:
+    """Give the rows without a winner the label ``none`` and the score 0."""
+    return assignments.fillna({"label": NO_TOPIC, "score": 0.0})
 
 
-def topic_scores(docs: DataFrame, model: ScoringModel, key: str = "doc_id") -> DataFrame:
-    """``key, topic_id, n_matched, score`` for each doc and topic that share a term."""
-    score = _cosine(F.col("unit_weight"), F.col("blank_score"), model.profile.absent_tf)
-    return (
-        lookup_join(_entries(docs, key), model.terms, "term", fits=model.is_small)
-        .groupBy(key, "topic_id")
-        .agg(F.count("*").cast("int").alias("n_matched"), score.alias("score"))
-    )
+def with_winner(docs: DataFrame, model: ScoringModel, key: str = "doc_id") -> DataFrame:
+    """Add the winner's ``topic_id``, ``label``, ``n_matched`` terms and ``score``, or nulls."""
+    if model.few_terms is None:
+        return join_scoring.with_winner(docs, model, key)
+    return row_scoring.with_winner(docs, model)
 
 
-def winners(docs: DataFrame, model: ScoringModel, key: str = "doc_id") -> DataFrame:
-    """``key, topic_id, n_matched, score`` for the docs that have a winner."""
-    if model.profile.absent_tf:
-        return _winners_among_all_topics(docs, model, key)
-    return best_topic(topic_scores(docs, model, key), key)
+def score_matrix(docs: DataFrame, models: dict[str, ScoringModel]) -> DataFrame:
+    """``doc_id, topic_id, n_matched`` for every doc and topic, and its score under each model.
+
+    The models share a catalog, and their keys name the score columns.
+    """
+    is_large = any(model.few_terms is None for model in models.values())
+    return (join_scoring if is_large else row_scoring).score_matrix(docs, models)
 
 
-def best_topic(scores: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Each key's row with the highest positive score to nine decimals, then the lowest topic."""
-    values = [name for name in scores.columns if name != key]
-    best = F.max(candidate(F.col("score"), F.col("topic_id"), *values)).alias("best")
-    chosen = scores.where(F.col("score") > 0).groupBy(key).agg(best)
-    return chosen.select(key, *(f"best.{name}" for name in values))
+def rankings(docs: DataFrame, model: ScoringModel) -> DataFrame:
+    """``doc_id, ranking``: the topics that share a term with a doc, best first.
+
+    An element has ``topic_id``, ``label``, ``score``, and that score as a comparable ``rank``. Docs
+    that share no term with any topic may be left out.
+    """
+    return (join_scoring if model.few_terms is None else row_scoring).rankings(docs, model)
 
 
 def top_topics(docs: DataFrame, model: ScoringModel, k: int = 3) -> DataFrame:
     """Each doc's ``k`` best topics among those it shares a term with, by ``place``."""
-    positive = topic_scores(docs, model).where(F.col("score") > 0)
-    best = top_per_group(positive, ["doc_id"], [comparable("score").desc(), "topic_id"], k)
-    labelled = lookup_join(best, model.topics, "topic_id", fits=model.is_small)
-    return labelled.select("doc_id", "place", "topic_id", "label", "score")
+    best = F.posexplode(F.slice("ranking", 1, k)).alias("ahead", "topic")
+    place = (F.col("ahead") + 1).alias("place")
+    return (
+        rankings(docs, model)
+        .select("doc_id", best)
+        .select("doc_id", place, "topic.topic_id", "topic.label", "topic.score")
+        .where(F.col("score") > 0)
+    )
 
 
 def close_calls(docs: DataFrame, model: ScoringModel, max_margin: float = 0.02) -> DataFrame:
@@ -94,60 +93,21 @@ def close_calls(docs: DataFrame, model: ScoringModel, max_margin: float = 0.02)
     """
     originals = original_topics(model.terms).where("topic_id = original").select("topic_id")
     rivals = replace(model, terms=checkpoint(model.terms.join(originals, "topic_id")))
-    ranked = F.sort_array(F.collect_list(F.struct("place", "topic_id", "score")))
-    first, second = F.get("ranked", 0), F.get("ranked", 1)
-    lead = comparable(first["score"]) - comparable(second["score"])
+    first, second = F.get("ranking", 0), F.get("ranking", 1)
+    is_close = first["rank"] - second["rank"] <= comparable(F.lit(max_margin))
     return (
-        top_topics(docs, rivals, k=2)
-        .groupBy("doc_id")
-        .agg(ranked.alias("ranked"))
-        .where(lead <= comparable(F.lit(max_margin)))
+        rankings(docs, rivals)
+        .where(is_close & (second["score"] > 0))
         .select("doc_id", first["topic_id"], first["score"], second["topic_id"], second["score"])
         .toDF("doc_id", "topic_id", "score", "rival_topic_id", "rival_score")
     )
 
 
-def score_matrix(docs: DataFrame, models: dict[str, ScoringModel]) -> DataFrame:
-    """One row for every doc and topic, with ``n_matched`` and a score column for each model.
-
-    The models share a catalog. Only matched topics are scored and shuffled; the other rows are
-    filled in afterwards, inside the task that holds the doc.
-    """
-    place = ["topic_id", "pos", "term"]
-    weights = F.struct("unit_weight", "blank_score")
-    of_each = (model.terms.select(*place, weights.alias(name)) for name, model in models.items())
-    terms = checkpoint(reduce(lambda left, right: left.join(right, place), of_each))
-    blank_scores = (F.col(name)["blank_score"].alias(name) for name in models)
-    topics = checkpoint(number_topics(terms.where("pos = 0").select("topic_id", *blank_scores)))
-
-    def score(name: str) -> Column:
-        own, absent_tf = F.col(name), models[name].profile.absent_tf
-        return _cosine(own["unit_weight"], own["blank_score"], absent_tf).alias(name)
-
-    matched = (
-        lookup_join(_entries(docs, "doc_id"), terms, "term")
-        .groupBy("doc_id", "topic_id")
-        .agg(F.count("*").cast("int").alias("n_matched"), *map(score, models))
-        .select("doc_id", F.struct("topic_id", F.struct("n_matched", *models)).alias("entry"))
-        .groupBy("doc_id")
-        .agg(F.map_from_entries(F.collect_list("entry")).alias("matched"))
-    )
-    every_index = F.explode(F.sequence(F.lit(0), F.lit(topics.count() - 1))).alias("topic_index")
-    cells = docs.select("doc_id").join(matched, "doc_id", "left").select("*", every_index)
-    cells = lookup_join(cells, topics, "topic_index")
-    return cells.withColumn("cell", F.try_element_at("matched", "topic_id")).select(
-        "doc_id",
-        "topic_id",
-        F.coalesce("cell.n_matched", F.lit(0)).alias("n_matched"),
-        *(F.coalesce(f"cell.{name}", name).alias(name) for name in models),
-    )
-
-
 def explain_winners(docs: DataFrame, model: ScoringModel) -> DataFrame:
     """The two unit vectors behind each doc's winning cosine, one row per term of the topic."""
     vector = F.sort_array(F.collect_list(F.struct("pos", "term", "idf", "unit_weight")))
     vectors = model.terms.groupBy("topic_id").agg(vector.alias("vector"))
-    won = docs.join(winners(docs, model), "doc_id")
+    won = with_winner(docs, model)
 
     def occurrences(term: Column) -> Column:
         place = F.array_position("term_counts.term", term).cast("int")
@@ -203,41 +163,3 @@ def share_by_title(assignments: DataFrame) -> DataFrame:
     )
     shared = lookup_join(assignments, recurring, "title", "left")
     return shared.withColumn("last", F.coalesce("last", own)).select("doc_id", "title", "last.*")
-
-
-def _entries(docs: DataFrame, key: str) -> DataFrame:
-    return docs.repartition(key).select(key, F.inline("term_counts"))
-
-
-def _cosine(unit_weight: Column, blank_score: Column, absent_tf: float) -> Column:
-    tf, share, blank = log_tf("occurrences"), unit_weight * unit_weight, F.max(blank_score)
-    dot = absent_tf * blank + F.sum((tf - absent_tf) * share)
-    squared_length = absent_tf**2 * blank + F.sum((tf * tf - absent_tf**2) * share)
-    return ratio_or_zero(dot, F.sqrt(squared_length))
-
-
-def _winners_among_all_topics(docs: DataFrame, model: ScoringModel, key: str) -> DataFrame:
-    """Unmatched topics all score 1, so only the first of them competes with the matched ones."""
-    competing = model.terms.where("pos = 0 AND blank_score > 0").select("topic_id")
-    topics = checkpoint(number_topics(competing))
-
-    def entry(score: Column, index: Column, n_matched: Column) -> Column:
-        values = index.alias("topic_index"), n_matched.alias("n_matched"), score.alias("score")
-        return candidate(score, index, *values)
-
-    best_match = F.max(entry(F.col("score"), F.col("topic_index"), F.col("n_matched")))
-    matched = (
-        lookup_join(topic_scores(docs, model, key), topics, "topic_id", fits=model.is_small)
-        .groupBy(key)
-        .agg(best_match.alias("best"), F.collect_list("topic_index").alias("taken"))
-    )
-    taken = F.coalesce("taken", F.array())
-    first_free = F.array_min(F.array_except(F.sequence(F.lit(0), F.size(taken)), taken))
-    unmatched = F.when(first_free < topics.count(), entry(F.lit(1.0), first_free, F.lit(0)))
-    best = (
-        docs.select(key)
-        .join(matched, key, "left")
-        .select(key, F.inline(F.array(F.greatest("best", unmatched))))
-    )
-    won = lookup_join(best, topics, "topic_index", fits=model.is_small)
-    return won.select(key, "topic_id", "n_matched", "score")

@@ -8,7 +8,7 @@ from newsloom.operators import audit, evaluation, labelled_news, refinement
 from newsloom.operators.catalog import topic_terms
 from newsloom.operators.corpus import count_listed_terms
 from newsloom.operators.model import COMPAT, fit_corpus, fit_docs, matchable
-from newsloom.operators.scoring import winners
+from newsloom.operators.scoring import assign, with_winner
 from newsloom.plans.archive import CATALOGS, Archive
 from newsloom.sources.scratch import materialize
 
@@ -23,14 +23,12 @@ def profile_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where articles move when the legacy scoring rules give way to the standard ones."""
     data = Archive(spark, data_dir)
     docs, compat = fit_corpus(data.corpus(), data.topics(), data.read("stop_words"), COMPAT)
-    before = winners(docs, compat).select("doc_id", "topic_id", "n_matched")
-    after = winners(docs, fit_docs(docs, compat.terms)).select("doc_id", "topic_id")
-    both = (
-        docs.select("doc_id")
-        .join(before.withColumnRenamed("topic_id", "compat_topic_id"), "doc_id", "left")
-        .join(after.withColumnRenamed("topic_id", "standard_topic_id"), "doc_id", "left")
+    before = with_winner(docs, compat).selectExpr(
+        *docs.columns, "topic_id AS compat_topic_id", "n_matched = 0 AS is_unsupported"
     )
-    unsupported = F.count_if(F.col("n_matched") == 0).alias("n_unsupported")
+    both = assign(before, fit_docs(docs, compat.terms))
+    both = both.withColumnRenamed("topic_id", "standard_topic_id")
+    unsupported = F.count_if("is_unsupported").alias("n_unsupported")
     return evaluation.transitions(both, "compat_topic_id", "standard_topic_id", unsupported)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsloom.jobs import trends
 from newsloom.operators import coverage, labelled_news
 from newsloom.operators.model import fit_docs
-from newsloom.operators.scoring import winners
+from newsloom.operators.scoring import with_winner
 from newsloom.plans.archive import Archive
 
 
@@ -61,16 +61,14 @@ def topic_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of each topic's winning scores, from which to choose a cut-off for weak labels."""
-    return coverage.score_quantiles(winners(*Archive(spark, data_dir).fit()))
+    return coverage.score_quantiles(Archive(spark, data_dir).assignments())
 
 
 def approx_topic_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different words each topic's articles use, by year and overall."""
     data = Archive(spark, data_dir)
     docs = data.all_term_counts("published_at")
-    model = fit_docs(docs, data.terms())
-    by_doc = docs.repartition("doc_id")
-    return coverage.vocabulary_sizes(by_doc.join(winners(by_doc, model), "doc_id"))
+    return coverage.vocabulary_sizes(with_winner(docs, fit_docs(docs, data.terms())))
 
 
 def estimate_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,9 @@ BROADCAST_BYTES = Limit("spark.newsloom.broadcastBytes", 64 * 1024 * 1024)
 # The longest word list that is embedded in a plan as a hash set. Longer ones are joined.
 INLINE_WORDS = Limit("spark.newsloom.inlineWords", 20_000)
 
+# The most catalog terms that are scored inside each row. A larger catalog is joined.
+ROW_SCORED_TERMS = Limit("spark.newsloom.rowScoredTerms", 250)
+
 # The most terms that are searched for one by one in each text. More are joined with substrings.
 SEARCHED_TERMS = Limit("spark.newsloom.searchedTerms", 256)
 

@@ -70,6 +70,7 @@ def beyond_limits(configure) -> None:
     for limit in (
         settings.BROADCAST_BYTES,
         settings.INLINE_WORDS,
+        settings.ROW_SCORED_TERMS,
         settings.SEARCHED_TERMS,
         settings.SINGLE_TASK_ROWS,
     ):

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from newsloom import settings
 from newsloom.operators import labelled_news, scoring
 from newsloom.operators.corpus import count_all_terms
 from newsloom.operators.deliveries import parse_deliveries
@@ -33,7 +34,15 @@ def test_text_is_tokenised_once_where_it_is_read(odd, plan_of):
     assert "ReadSchema: struct<doc_id:bigint,content:string>" in plan
 
 
-def test_scoring_shuffles_no_text_and_only_by_article(odd, plan_of):
+def test_a_small_catalog_is_scored_without_any_shuffle(odd, plan_of):
+    _, model = odd.fit()
+    plan = plan_of(scoring.label_with_model(odd.corpus("title"), model).where("score > 0.5"))
+    assert "Exchange" not in plan
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_a_large_catalog_shuffles_no_text_and_only_by_article(odd, configure, plan_of):
+    configure(settings.ROW_SCORED_TERMS.key, 0)
     plan = plan_of(scoring.assign(*odd.fit("title")))
     assert shuffle_keys(plan) == {"doc_id"}
     assert "content" not in plan

@@ -43,7 +43,9 @@ def test_on_empty_tables(spark, empty_folder, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "article_keywords",
         "assign_topics_compat",
+        "audit_topic_catalog",
         "import_legacy_baskets",
         "ingest_labelled_news",
         "products_bought_together",

@@ -9,6 +9,7 @@ from newsloom.operators import dense, scoring
 from newsloom.operators.catalog import parse_catalog, rejected_topics, topic_terms
 from newsloom.operators.corpus import clean_articles, tokenize
 from newsloom.operators.model import COMPAT, STANDARD, fit_corpus, fit_model, named_profile
+from newsloom.settings import ROW_SCORED_TERMS
 from newsloom.sources import schemas
 from newsloom.sources.readers import read_stop_words
 from tests.support import frame, rows
@@ -37,13 +38,20 @@ def inputs(spark):
     )
 
 
+@pytest.fixture(scope="module", params=[250, 0], ids=["in_the_row", "by_join"])
+def either_way(spark, request):
+    spark.conf.set(ROW_SCORED_TERMS.key, str(request.param))
+    yield
+    spark.conf.unset(ROW_SCORED_TERMS.key)
+
+
 @pytest.fixture(scope="module")
-def standard(inputs):
+def standard(inputs, either_way):
     return fit_corpus(*inputs, STANDARD)
 
 
 @pytest.fixture(scope="module")
-def compat(inputs):
+def compat(inputs, either_way):
     return fit_corpus(*inputs, COMPAT)
 
 
@@ -94,7 +102,7 @@ def test_legacy_rules_favour_the_first_topic_that_is_not_mentioned(compat):
     assert rows(scoring.assign(*compat)) == [(1, 2, f"{WAR},", 1), *later]
 
 
-def test_a_topic_whose_idfs_are_all_zero_never_wins_under_legacy_rules(spark, inputs):
+def test_a_topic_whose_idfs_are_all_zero_never_wins_under_legacy_rules(spark, inputs, either_way):
     corpus, _, stop_words = inputs
     catalog = [(1, '["court"]', None), (2, '["war","army"]', None)]
     topics = parse_catalog(frame(spark, schemas.CATALOG, catalog))
