@@ -106,6 +106,7 @@ def read_stream(
     schema: str,
     header: Sequence[str] | None = None,
     files_per_batch: int | None = None,
+    **csv_options,
 ) -> DataFrame:
     """The Parquet or headed CSV files that arrive in a folder, as a stream.
 
@@ -121,7 +122,7 @@ def read_stream(
         source = f"{folder}{slash}{{{name}}}"
     if _is_parquet(spark, path):
         return reader.schema(schema).parquet(source)
-    reader = reader.options(**csv_format.reader_options(spark))
+    reader = reader.options(**csv_format.reader_options(spark, **csv_options))
     return csv_format.load_by_position(reader, source, schema, header)
 
 

@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
@@ -23,6 +24,27 @@ _MANIFESTS = "_manifests"
 _COMMIT = "commit"
 
 
+@dataclass
+class _Table:
+    """A table's rows are those of ``folders``, overridden by ``key`` with those of ``upserts``.
+
+    Both map a folder to the number of commits whose rows it holds, oldest folder first.
+    """
+
+    schema: dict
+    folders: dict[str, int] = field(default_factory=dict)
+    upserts: dict[str, int] = field(default_factory=dict)
+    key: str | None = None
+    is_partitioned: bool = False
+
+
+@dataclass
+class _Manifest:
+    number: int = 0
+    tables: dict[str, _Table] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
 class Store:
     """The tables in one folder, as of the newest finished commit."""
 
@@ -31,64 +53,85 @@ class Store:
         self.path = path.rstrip("/")
 
     def tables(self) -> list[str]:
-        return list(self._manifest()["tables"])
+        return list(self._manifest().tables)
 
     def note(self, name: str, default: Any = None) -> Any:
         """A small value that a commit left with :meth:`Commit.note`."""
-        return self._manifest()["notes"].get(name, default)
+        return self._manifest().notes.get(name, default)
 
     def artifact(self, name: str) -> str | None:
         """The path of what a commit saved at :meth:`Commit.artifact`, if any did."""
         folder = self.note(f"artifact {name}")
         return folder and f"{self.path}/{name}/{folder}"
 
-    def partitions(self, table: str) -> list[str]:
+    def partitions(self, name: str) -> list[str]:
         """The values of the partition column that a partitioned table holds."""
-        entry = self._manifest()["tables"].get(table, {"folders": []})
-        return sorted(map(_partition_value, entry["folders"]))
+        table = self._manifest().tables.get(name)
+        return sorted(map(_partition_value, table.folders)) if table else []
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """A table's current rows. Later commits do not change the returned DataFrame."""
-        entry = self._manifest()["tables"].get(table)
-        if entry is None:
-            raise FileNotFoundError(f"There is no table '{table}' in {self.path}")
-        base = self._scan(table, entry["schema"], entry["folders"]).drop(_COMMIT)
-        if not entry["upserts"]:
+        table = self._manifest().tables.get(name)
+        if table is None:
+            raise FileNotFoundError(f"There is no table '{name}' in {self.path}")
+        base = self._scan(name, table, list(table.folders)).drop(_COMMIT)
+        if not table.upserts:
             return base
-        # Only upserted rows are sorted by key. A key has at most one row in each commit.
-        key, upserts = entry["key"], self._scan(table, entry["schema"], entry["upserts"])
-        age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(_COMMIT)))
-        newest = upserts.withColumn("_age", age).where("_age = 1").select(*base.columns)
-        return newest.unionByName(base.join(upserts.select(key), key, "left_anti"))
+        upserts = self._scan(name, table, list(table.upserts))
+        untouched = base.join(upserts.select(table.key), table.key, "left_anti")
+        return _newest(upserts, table.key).unionByName(untouched)
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Make the writes of the block visible together, or not at all if it fails."""
         manifest = self._manifest()
-        manifest["number"] += 1
+        manifest.number += 1
         yield Commit(self, manifest)
-        path = f"{self.path}/{_MANIFESTS}/{manifest['number']:010d}.json"
-        filesystem.publish_text(self.spark, path, json.dumps(manifest, indent=1))
+        path = f"{self.path}/{_MANIFESTS}/{manifest.number:010d}.json"
+        filesystem.publish_text(self.spark, path, json.dumps(asdict(manifest), indent=1))
 
-    def compact(self, table: str) -> DataFrame:
+    def compact(self, name: str) -> DataFrame:
         """Rewrite a table's appends and upserts as one folder. A partitioned table has none."""
-        rows = self.read(table)
-        if "partition_column" in self._manifest()["tables"][table]:
+        rows = self.read(name)
+        if self._manifest().tables[name].is_partitioned:
             return rows
         with self.commit() as commit:
-            return commit.replace(table, rows)
+            return commit.replace(name, rows)
+
+    def merge_recent(self, fan_in: int = 16) -> None:
+        """Merge a table's newest ``fan_in`` folders whenever they hold equally many commits.
+
+        Called after every commit, this keeps the number of folders, and of times that a row is
+        rewritten, logarithmic in the number of commits.
+        """
+        for name in self.tables():
+            while self._merge_newest(name, fan_in):
+                pass
+
+    def _merge_newest(self, name: str, fan_in: int) -> bool:
+        table = self._manifest().tables[name]
+        newest = dict(list((table.upserts or table.folders).items())[-fan_in:])
+        if table.is_partitioned or len(newest) < fan_in or len(set(newest.values())) > 1:
+            return False
+        rows = self._scan(name, table, list(newest))
+        merged = _newest(rows, table.key) if table.upserts else rows.drop(_COMMIT)
+        with self.commit() as commit:
+            commit.substitute(name, merged, list(newest))
+        return True
 
-    def _manifest(self) -> dict:
+    def _manifest(self) -> _Manifest:
         newest = filesystem.last_name(self.spark, f"{self.path}/{_MANIFESTS}/*.json")
         if newest is None:
-            return {"number": 0, "tables": {}, "notes": {}}
-        return json.loads(filesystem.read_text(self.spark, f"{self.path}/{_MANIFESTS}/{newest}"))
+            return _Manifest()
+        saved = json.loads(filesystem.read_text(self.spark, f"{self.path}/{_MANIFESTS}/{newest}"))
+        tables = {name: _Table(**table) for name, table in saved["tables"].items()}
+        return _Manifest(saved["number"], tables, saved["notes"])
 
-    def _scan(self, table: str, schema: dict, folders: Sequence[str]) -> DataFrame:
-        columns = StructType.fromJson(schema).add(_COMMIT, "string")
+    def _scan(self, name: str, table: _Table, folders: Sequence[str]) -> DataFrame:
+        columns = StructType.fromJson(table.schema).add(_COMMIT, "string")
         if not folders:
             return self.spark.createDataFrame([], columns)
-        root = f"{self.path}/{table}"
+        root = f"{self.path}/{name}"
         reader = self.spark.read.schema(columns).option("basePath", root)
         return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*columns.names)
 
@@ -96,36 +139,43 @@ class Store:
 class Commit:
     """The writes of one commit, one per table. They return their rows as read back from disk."""
 
-    def __init__(self, store: Store, manifest: dict) -> None:
+    def __init__(self, store: Store, manifest: _Manifest) -> None:
         self._store = store
         self._manifest = manifest
-        self._folder = f"{_COMMIT}={manifest['number']:010d}-{uuid.uuid4().hex[:12]}"
+        self._folder = f"{_COMMIT}={manifest.number:010d}-{uuid.uuid4().hex[:12]}"
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        self._entry(table, rows).update(folders=[self._folder], upserts=[])
-        return self._write(table, rows)
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        self._manifest.tables[name] = _Table(rows.schema.jsonValue(), {self._folder: 1})
+        return self._write(name, rows)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        self._entry(table, rows)["folders"].append(self._folder)
-        return self._write(table, rows)
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        self._table(name, rows).folders[self._folder] = 1
+        return self._write(name, rows)
 
-    def upsert(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Add ``rows``, one per key, in the place of the stored rows with the same key."""
-        entry = self._entry(table, rows)
-        entry["key"] = key
-        entry["upserts" if entry["folders"] else "folders"].append(self._folder)
-        return self._write(table, rows)
+        table = self._table(name, rows)
+        table.key = key
+        (table.upserts if table.folders else table.folders)[self._folder] = 1
+        return self._write(name, rows)
+
+    def substitute(self, name: str, rows: DataFrame, newest: Sequence[str]) -> DataFrame:
+        """Let ``rows`` stand for the ``newest`` folders of a table, whose rows they are."""
+        table = self._table(name, rows)
+        listed = table.upserts or table.folders
+        listed[self._folder] = sum(listed.pop(folder) for folder in newest)
+        return self._write(name, rows)
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, column: str, values: Sequence[str]
+        self, name: str, rows: DataFrame, column: str, values: Sequence[str]
     ) -> None:
         """Make ``rows`` the content of the given partitions and leave all others alone."""
-        rows.write.partitionBy(column).parquet(self._target(table))
-        written = filesystem.names(self._store.spark, f"{self._target(table)}/{column}=*")
-        entry = self._entry(table, rows)
-        entry["partition_column"] = column
-        kept = [folder for folder in entry["folders"] if _partition_value(folder) not in values]
-        entry["folders"] = kept + [f"{self._folder}/{name}" for name in written]
+        rows.write.partitionBy(column).parquet(self._target(name))
+        written = filesystem.names(self._store.spark, f"{self._target(name)}/{column}=*")
+        table = self._table(name, rows)
+        kept = [folder for folder in table.folders if _partition_value(folder) not in values]
+        table.folders = dict.fromkeys([*kept, *(f"{self._folder}/{part}" for part in written)], 1)
+        table.is_partitioned = True
 
     def artifact(self, name: str) -> str:
         """A new path at which to save something that is not a table, such as an MLlib model."""
@@ -134,19 +184,23 @@ class Commit:
 
     def note(self, name: str, value: Any) -> None:
         """Keep a small JSON value with the tables, such as the last batch they include."""
-        self._manifest["notes"][name] = value
+        self._manifest.notes[name] = value
+
+    def _table(self, name: str, rows: DataFrame) -> _Table:
+        return self._manifest.tables.setdefault(name, _Table(rows.schema.jsonValue()))
+
+    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(self._target(name))
+        return self._store.spark.read.schema(rows.schema).parquet(self._target(name))
 
-    def _entry(self, table: str, rows: DataFrame) -> dict:
-        entry = self._manifest["tables"].setdefault(table, {"folders": [], "upserts": []})
-        entry["schema"] = rows.schema.jsonValue()
-        return entry
+    def _target(self, name: str) -> str:
+        return f"{self._store.path}/{name}/{self._folder}"
 
-    def _write(self, table: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(self._target(table))
-        return self._store.spark.read.schema(rows.schema).parquet(self._target(table))
 
-    def _target(self, table: str) -> str:
-        return f"{self._store.path}/{table}/{self._folder}"
+def _newest(upserts: DataFrame, key: str) -> DataFrame:
+    """Each key's row from the latest commit. No key is hot: it has at most one row per folder."""
+    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(_COMMIT)))
+    return upserts.withColumn("_age", age).where("_age = 1").drop("_age", _COMMIT)
 
 
 def _partition_value(folder: str) -> str:

@@ -33,6 +33,8 @@ def stream_baskets(
             changed = extend_baskets(additions, earlier)
         commit.upsert("baskets", changed, "order_id")
 
-    stream = readers.read_stream(spark, lines, schemas.ORDER_LINES, files_per_batch=files_per_batch)
+    stream = readers.read_stream(
+        spark, lines, schemas.ORDER_LINES, files_per_batch=files_per_batch, multiLine=False
+    )
     run_stream(stream, store, complete, interval=interval)
     return describe_baskets(store.read("baskets"))

@@ -26,13 +26,15 @@ def run_stream(
     spark = store.spark
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.note(_LAST_BATCH, -2):
+        last_applied = store.note(_LAST_BATCH)
+        if last_applied is not None and batch_id <= last_applied:
             # Stateful operators save their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(spark), store.commit() as commit:
             apply_batch(batch, commit)
             commit.note(_LAST_BATCH, batch_id)
+        store.merge_recent()
 
     writer = (
         stream.writeStream.outputMode(output_mode)
@@ -46,4 +48,4 @@ def run_stream(
     finally:
         query.stop()
     if store.note(_LAST_BATCH) is None:
-        process(spark.createDataFrame([], stream.schema), -1)
+        process(spark.createDataFrame([], stream.schema), batch_id=-1)

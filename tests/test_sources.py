@@ -103,6 +103,10 @@ def test_stop_words_from_a_text_file(spark, tmp_path):
     assert rows(readers.read_stop_words(spark, path)) == [("of",), ("the",)]
 
 
+def folders_of(store, table):
+    return len({Path(file).parent for file in store.read(table).inputFiles()})
+
+
 def test_a_store_appends_upserts_and_compacts(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     for values in ([(1, "a"), (2, "a")], [(2, "b"), (3, "b")], [], [(3, "c")]):
@@ -114,7 +118,21 @@ def test_a_store_appends_upserts_and_compacts(spark, tmp_path):
 
     store.compact("latest")
     assert rows(store.read("latest")) == [(1, "a"), (2, "b"), (3, "c")]
-    assert len({Path(file).parent for file in store.read("latest").inputFiles()}) == 1
+    assert folders_of(store, "latest") == 1
+
+
+def test_merging_recent_commits_keeps_the_rows_and_few_folders(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    changes = [(number % 3, str(number)) for number in range(8)]
+    for change in changes:
+        with store.commit() as commit:
+            commit.upsert("latest", frame(spark, PAIRS, [change]), "key")
+            commit.append("history", frame(spark, PAIRS, [change]))
+        store.merge_recent(fan_in=2)
+    assert rows(store.read("latest")) == sorted(dict(changes).items())
+    assert rows(store.read("history")) == sorted(changes)
+    # The first folder of a keyed table stays, and seven upserts make folders of 4, 2 and 1.
+    assert (folders_of(store, "latest"), folders_of(store, "history")) == (4, 1)
 
 
 def test_a_failed_commit_shows_none_of_its_writes(spark, tmp_path):
