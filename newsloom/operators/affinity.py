@@ -134,6 +134,41 @@ def recommend(baskets: DataFrame, rules: DataFrame, k: int = 3) -> DataFrame:
     return best.select("order_id", "place", "product_id", "confidence")
 
 
+def hit_rates(baskets: DataFrame, k: int = 3, held_out_share: float = 0.25) -> DataFrame:
+    """How often ``k`` suggestions include a product hidden from a held-out basket, by ``method``.
+
+    Rules are mined from the other baskets, and compared with offering their ``k`` best sellers to
+    everyone. Hashes of the ids choose the baskets and the hidden products, so a rerun agrees.
+    """
+    order = F.col("order_id").cast("string")
+    is_held_out = F.md5(order) < f"{int(held_out_share * 16**4):04x}"
+    training = baskets.where(~is_held_out)
+    draws = F.transform(
+        "items", lambda item: F.struct(F.md5(F.concat_ws(":", order, item)), item.alias("id"))
+    )
+    trials = materialize(
+        baskets.where(is_held_out & (F.size("items") > 1))
+        .withColumn("hidden", F.array_min(draws)["id"])
+        .withColumn("items", F.array_remove("items", F.col("hidden")))
+    )
+    sales = training.select(F.explode("items").alias("item")).groupBy("item").count()
+    best_sellers = [row.item for row in sales.orderBy(F.desc("count"), "item").take(k)]
+    by_rules = recommend(trials, derive_rules(frequent_sets(training)), k)
+    offers = by_rules.groupBy("order_id").agg(F.collect_list("product_id").alias("rules"))
+    return (
+        trials.join(offers, "order_id", "left")
+        .withColumn("best_sellers", F.lit(best_sellers).cast("array<bigint>"))
+        .unpivot("hidden", ["rules", "best_sellers"], "method", "offered")
+        .groupBy("method")
+        .agg(
+            F.count("*").alias("n_baskets"),
+            F.count_if(F.size("offered") > 0).alias("n_offered"),
+            F.count_if(F.array_contains("offered", F.col("hidden"))).alias("n_hits"),
+        )
+        .withColumn("hit_rate", F.col("n_hits") / F.col("n_baskets"))
+    )
+
+
 def set_text(itemset: Column | str) -> Column:
     """A set of product ids in ascending order, joined by commas."""
     return F.array_join(F.sort_array(itemset).cast("array<string>"), ",")

@@ -61,5 +61,10 @@ def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.recommend(sets, affinity.derive_rules(affinity.frequent_sets(sets)), k=3)
 
 
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the rules guess a product hidden from held-out baskets, beside the best sellers."""
+    return affinity.hit_rates(_baskets(spark, data_dir), k=3)
+
+
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.product_sets(Tables(spark, data_dir).read("order_lines"))

@@ -145,3 +145,43 @@ SELECT order_id,
 FROM candidates
 QUALIFY place <= 3
 """
+
+RECOMMENDATION_HIT_RATE = f"""
+WITH held_out AS (
+    SELECT DISTINCT order_id, product_id FROM order_lines
+    WHERE md5(order_id::VARCHAR) < '4' AND product_id IS NOT NULL
+),
+training AS (SELECT * FROM order_lines WHERE md5(order_id::VARCHAR) >= '4'),
+trials AS (
+    SELECT order_id, hidden, list_filter(products, lambda p: p <> hidden) AS items
+    FROM (
+        SELECT order_id, list(product_id) AS products,
+               arg_min(product_id, md5(order_id || ':' || product_id)) AS hidden
+        FROM held_out
+        GROUP BY order_id
+        HAVING count(*) > 1
+    )
+),
+learned AS (WITH RECURSIVE {_RULES.replace("order_lines", "training")} SELECT * FROM rules),
+offers AS (
+    SELECT 'rules' AS method, order_id, consequent_id AS product_id
+    FROM trials JOIN learned
+      ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent_id)
+    GROUP BY order_id, consequent_id
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY max(confidence) DESC, consequent_id
+    ) <= 3
+    UNION ALL
+    SELECT 'best_sellers', order_id, product_id
+    FROM trials, (
+        SELECT product_id FROM training WHERE product_id IS NOT NULL
+        GROUP BY product_id ORDER BY count(DISTINCT order_id) DESC, product_id LIMIT 3
+    )
+)
+SELECT method, count(DISTINCT order_id) AS n_baskets,
+       count(DISTINCT order_id) FILTER (product_id IS NOT NULL) AS n_offered,
+       count(*) FILTER (product_id = hidden) AS n_hits, n_hits / n_baskets AS hit_rate
+FROM (SELECT *, unnest(['rules', 'best_sellers']) AS method FROM trials)
+LEFT JOIN offers USING (method, order_id)
+GROUP BY method
+"""

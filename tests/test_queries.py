@@ -1,5 +1,7 @@
 """Every query with an exact result equals its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from newsloom.plans.registry import QUERIES
@@ -13,15 +15,29 @@ def check(spark, name, folder):
     assert_same_table(query(spark, str(folder)), run_sql(sql_of(query), folder))
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.001")
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, odd_folder):
+    """Run the selected comparisons side by side, as tiny tables leave most cores idle.
 
+    Their session is far from UTC, which must change no result.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Honolulu")
+    folders = {"sample": data_root / "sf0.01", "odd": odd_folder}
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(check, session, case[0], folders[case[1]]) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", EXACT)
-def test_on_odd_rows_in_another_time_zone(spark, configure, odd_folder, name):
-    configure("spark.sql.session.timeZone", "Pacific/Honolulu")
-    check(spark, name, odd_folder)
+def test_on_sample_and_odd_tables(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize(
