@@ -54,7 +54,10 @@ def rankings(docs: DataFrame, model: ScoringModel) -> DataFrame:
 
 
 def score_matrix(docs: DataFrame, models: dict[str, ScoringModel]) -> DataFrame:
-    """Only matched topics are scored and shuffled. Each doc's task fills in the other rows."""
+    """A row for every doc and topic, with a score column for each of the models.
+
+    Only matched topics are scored and shuffled. The task that holds a doc fills in its other rows.
+    """
     place = ["topic_id", "pos", "term"]
     weights = F.struct("unit_weight", "blank_score")
     of_each = (model.terms.select(*place, weights.alias(name)) for name, model in models.items())

@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from newsloom.operators import neighbours
 from newsloom.operators.neighbours import NeighbourSearch, nearest_articles
+from newsloom.operators.shards import apply_to_shards
 from newsloom.plans import assignment_sql, stories, stories_sql, text, text_sql, trends, trends_sql
 from newsloom.plans.archive import Archive
 from tests.odd_tables import write_folder
@@ -83,14 +85,32 @@ def test_related_articles(spark, folder):
     assert neighbour_recall(stories.related_articles(spark, str(folder)), folder) >= 0.95
 
 
-@pytest.mark.parametrize("max_block_size", [8, 64])
-def test_the_search_widens_until_it_finds_enough(spark, tmp_path, max_block_size):
+@pytest.fixture(scope="module")
+def one_subject(tmp_path_factory):
     # Made-up articles on one subject, with no rare word to tell them apart, and many reprints.
     rng = random.Random(4)
     bodies = [" ".join(f"w{n}" for n in rng.choices(range(40), k=15)) for _ in range(200)]
     bodies += ["a reprint"] * 100
     articles = [(doc_id, None, body, None, None) for doc_id, body in enumerate(bodies)]
-    folder = write_folder(tmp_path, articles=articles)
+    return write_folder(tmp_path_factory.mktemp("one_subject"), articles=articles)
+
+
+@pytest.mark.parametrize("max_block_size", [8, 64])
+def test_the_search_widens_until_it_finds_enough(spark, one_subject, max_block_size):
     narrow = NeighbourSearch(keywords=1, block_size=8, max_block_size=max_block_size, audit_size=60)
-    found = nearest_articles(Archive(spark, str(folder)).all_term_counts(), narrow)
-    assert neighbour_recall(found, folder) >= 0.9
+    found = nearest_articles(Archive(spark, str(one_subject)).all_term_counts(), narrow)
+    assert neighbour_recall(found, one_subject) >= 0.9
+
+
+def test_the_last_resort_is_exact_and_keeps_blocks_small(spark, one_subject, monkeypatch):
+    largest_blocks = []
+
+    def measured(visits, *arguments):
+        largest_blocks.append(max(n for _, n in visits.groupBy("block").count().collect()))
+        return apply_to_shards(visits, *arguments)
+
+    monkeypatch.setattr(neighbours, "apply_to_shards", measured)
+    never_enough = NeighbourSearch(block_size=16, max_block_size=16, audit_size=20, target_recall=2)
+    found = nearest_articles(Archive(spark, str(one_subject)).all_term_counts(), never_enough)
+    assert neighbour_recall(found, one_subject) == 1
+    assert max(largest_blocks) <= 4 * 16
