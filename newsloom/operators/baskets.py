@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.arrays import bind
 from newsloom.functions.weights import or_zero
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.ranking import number_rows
@@ -112,28 +113,41 @@ def parse_legacy_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("pieces") - F.col("span") + 1)))
         .select("line_id", "start", "span", run.alias("product_name"))
     )
-    longest_first = (-F.col("span")).alias("minus_span")
-    candidate = F.struct("start", longest_first, "product_name", "product_id")
+    longest_first = (-F.col("span")).alias("precedence")
+    candidate = F.struct("start", longest_first, "span", "product_name", "product_id")
     return (
         lookup_join(runs, names, "product_name", "left")
         .where(F.col("product_id").isNotNull() | (F.col("span") == 1))
         .groupBy("line_id")
         .agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
-        .select("line_id", _longest_runs(F.col("candidates")).alias("items"))
+        .select("line_id", _choose_items(F.col("candidates")).alias("items"))
     )
 
 
-def _longest_runs(candidates: Column) -> Column:
-    """Walk runs sorted by start, longest first, and take each that starts where the last ended."""
-    no_items = F.array().cast("array<struct<product_name: string, product_id: bigint>>")
+def _choose_items(candidates: Column) -> Column:
+    """Pick a line's items from its runs, which are sorted by start and then longest first.
 
-    def step(state: Column, run: Column) -> Column:
-        item = F.struct(*(run[name].alias(name) for name in ("product_name", "product_id")))
-        taken = F.struct(
-            (run["start"] - run["minus_span"]).alias("next"),
-            F.array_append(state["items"], item).alias("items"),
+    A run of several pieces is taken unless the last one taken covers its start. Every piece that
+    none of them covers is an item of its own.
+    """
+
+    def last_piece(run: Column) -> Column:
+        return run["start"] + run["span"] - 1
+
+    def take_if_free(taken: Column, run: Column) -> Column:
+        is_covered = run["start"] <= last_piece(F.try_element_at(taken, F.lit(-1)))
+        return F.when(is_covered, taken).otherwise(F.array_append(taken, run))
+
+    def with_free_pieces(taken: Column) -> Column:
+        covered = F.flatten(F.transform(taken, lambda r: F.sequence(r["start"], last_piece(r))))
+        free = bind(
+            F.filter(candidates, lambda run: run["span"] == 1),
+            lambda pieces: F.transform(
+                F.array_except(pieces["start"], covered), lambda start: pieces[start - 1]
+            ),
         )
-        return F.when(run["start"] == state["next"], taken).otherwise(state)
+        return F.sort_array(F.concat(taken, free))
 
-    start = F.struct(F.lit(1).alias("next"), no_items.alias("items"))
-    return F.aggregate(candidates, start, step, lambda state: state["items"])
+    longer = F.filter(candidates, lambda run: run["span"] > 1)
+    chosen = F.aggregate(longer, F.slice(candidates, 1, 0), take_if_free, with_free_pieces)
+    return F.transform(chosen, lambda run: run.dropFields("start", "precedence", "span"))

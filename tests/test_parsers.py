@@ -41,6 +41,7 @@ def test_delivered_lines(spark):
 
 
 def longest_matches(text, names):
+    """The items of a line, for names of up to four pieces."""
     pieces, items = text.split(", "), []
     while pieces:
         spans = (n for n in (4, 3, 2) if ", ".join(pieces[:n]) in names)
