@@ -10,12 +10,13 @@ The ordinary one takes the ordinary words that those would shorten too, and the
 the same bytes, so that a harmless window comes out equally long under both.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ _CALIBRATION_ONE_IN = 4
 _MIN_RATIO = 10
 _MIN_EVIDENCE = 12
 # Where the curve's intercept and its slopes for suspect and all windows lie without any example.
-_PRIOR_CURVE = (-2.0, 4.0, 0.0)
+_PRIOR_CURVE = (-3.0, 7.0, 0.0)
 _PRIOR_STRENGTH = 0.05
 # Without compressible margins, zstandard stores a short window raw and ignores its last bytes.
 _MARGIN = bytes(24)
@@ -49,19 +50,20 @@ class Dictionaries:
     @classmethod
     def of(cls, toxic: Sequence[str], ordinary: Sequence[str], window_words: int) -> "Dictionaries":
         def content(words: Sequence[str]) -> bytes:
-            return _MARGIN + "".join(f" {word} " for word in words).encode()
+            return _MARGIN + b"".join(_closed_words(" ".join(words)))
 
         return cls(content([*toxic, *ordinary]), content(ordinary), window_words)
 
     def savings(self, plain_texts: Sequence[str]) -> list[list[int]]:
         """For each window of each text, how much shorter the toxic dictionary makes it."""
         toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
-        windows = re.compile(rb"(?:[^ ]++ ){1,%d}" % self.window_words).findall
-        frame = (_MARGIN + b" %b" + _MARGIN).__mod__
-        return [
-            [len(ordinary(w)) - len(toxic(w)) for w in map(frame, windows(f"{text} ".encode()))]
-            for text in plain_texts
-        ]
+
+        def saving(words: tuple[bytes, ...]) -> int:
+            window = b"".join((_MARGIN, *words, _MARGIN))
+            return len(ordinary(window)) - len(toxic(window))
+
+        windows = (batched(_closed_words(text), self.window_words) for text in plain_texts)
+        return [list(map(saving, of_text)) for of_text in windows]
 
     def evidence(self, plain: Column) -> Column:
         """An array of the number of windows, then of those that reach each threshold."""
@@ -138,10 +140,16 @@ def _plain(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(lowered, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
+def _closed_words(plain: str) -> Iterator[bytes]:
+    """Each word with its checksum as a separator, so that a whole word saves more than its stem."""
+    words = plain.encode().split()
+    return map(bytes.__add__, words, map(xxhash.xxh32_digest, words))
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY2,
-        min_match=5,
+        min_match=6,
         search_log=6,
         hash_log=16,
         chain_log=16,
