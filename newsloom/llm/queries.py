@@ -5,9 +5,11 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm import mixing, sharding, simhash
+from newsloom.llm import approximation_file, hash_forest, mixing, sharding, simhash
 from newsloom.llm.columns import in_fold
+from newsloom.llm.extraction import extract_text
 from newsloom.llm.language_id import fit_languages
+from newsloom.llm.language_model import fit_language_model
 from newsloom.llm.tokenizer import Tokenizer
 from newsloom.llm.toxicity import fit_toxicity, labelled_examples
 from newsloom.sources.splits import use_every_core
@@ -45,6 +47,12 @@ def sentencepiece_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoded(read_table(spark, sf_dir, "documents"))
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for each one whose id is a multiple of 100."""
+    vectors = spark.read.parquet(Tables(spark, sf_dir).path("embeddings"))
+    return hash_forest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from each document."""
     plan = mixing.plan_mix(read_table(spark, sf_dir, "documents"), **MIX)
@@ -52,6 +60,12 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article on every web page, as plain text."""
+    texts = extract_text(read_table(spark, sf_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be toxic. A fifth of the labels is held out."""
     docs, held_out = read_table(spark, sf_dir, "documents"), in_fold("doc_id", 0, 5)
@@ -68,6 +82,17 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is under a model of the corpus. A tenth of it is held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold("doc_id", 0, 10)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.smoothing.train_tokens).cast("bigint").alias("train_tokens")
+    counts = "n_tokens", "n_known", train_tokens
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), *counts, "base_score", "score"
+    )
+
+
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents as 16 shards of nearly equal bytes, and list what the files hold."""
     docs = read_table(spark, sf_dir, "documents")
@@ -89,3 +114,10 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), verdict).select(
         "doc_id", "held_out", F.col("verdict.lang").alias("lang_pred"), "verdict.score"
     )
+
+
+def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five highest integer inner products of each embedding whose id is a multiple of 50."""
+    vectors = spark.read.parquet(Tables(spark, sf_dir).path("embeddings"))
+    queries = vectors.where(F.col("vec_id") % 50 == 0)
+    return approximation_file.top_inner_products(vectors, queries, k=5, scale=256)
