@@ -3,7 +3,6 @@
 Each writes ``model`` and its reports, as CSV folders, under an output folder that must not exist.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +46,7 @@ def classify_headlines(
     model = classifiers.train(examples, _HEADLINE_RECIPES[kind])
     if model is not None:
         model.save(f"{output}/model")
-        model = PipelineModel.load(f"{output}/model")
+        model = classifiers.Classifier.load(spark, f"{output}/model")
     headlines = classifiers.headline_tokens(later.select("news").distinct(), words)
     predictions = materialize(classifiers.predict(headlines, model))
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.jobs.inputs import load_tokens
@@ -25,12 +24,16 @@ def discover_topics(
     stop_words: str | None = None,
     topics: int = 20,
     terms_per_topic: int = 5,
-    vocabulary_size: int = LdaSettings.vocabulary_size,
-    iterations: int = LdaSettings.iterations,
+    min_share: float = LdaSettings.min_share,
+    max_share: float = LdaSettings.max_share,
+    passes: int = LdaSettings.passes,
 ) -> DataFrame:
-    """Learn topics by LDA and write their most probable terms as a catalog file."""
+    """Learn topics by LDA and write their most probable terms as a catalog file.
+
+    Terms are used if between ``min_share`` and about ``max_share`` of the articles hold them.
+    """
     filesystem.require_absent(spark, output)
-    settings = LdaSettings(vocabulary_size=vocabulary_size, iterations=iterations)
+    settings = LdaSettings(min_share=min_share, max_share=max_share, passes=passes)
     learned = discovery.learn_topics(load_tokens(spark, corpus, stop_words), topics, settings)
     terms = learned.terms(terms_per_topic)
     writers.write_catalog(to_catalog(terms), output)
@@ -72,13 +75,10 @@ def article_topic_mixtures(
     model, to the same articles or to new ones.
     """
     tokenized, store = load_tokens(spark, corpus, stop_words), Store(spark, model)
-    if saved := store.artifact("lda"):
-        learned = LearnedTopics(PipelineModel.load(saved))
-    else:
-        learned = discovery.learn_topics(tokenized, topics)
+    if "topics" not in store.tables():
         with store.commit() as commit:
-            learned.model.save(commit.artifact("lda"))
-    return discovery.topic_mixtures(tokenized, learned)
+            commit.replace("topics", discovery.learn_topics(tokenized, topics).table())
+    return discovery.topic_mixtures(tokenized, LearnedTopics.from_table(store.read("topics")))
 
 
 def choose_topic_count(

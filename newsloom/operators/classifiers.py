@@ -1,27 +1,31 @@
 """Text classifiers that learn topics from labelled examples and see only their tokens.
 
-An example has ``tokens``, its ``true_topic_id`` and the number ``n`` of rows that it stands for.
-Repeated rows thus cost one example, and the vocabulary size bounds every model.
+An example has ``tokens``, its ``true_topic_id`` and the number ``n`` of rows that it stands for, so
+repeated rows cost one example.
+
+Every token counts, however large the vocabulary. A table holds each term's occurrences by class,
+and a text's *evidence* for a class is the sum over its tokens of how much likelier, in logs, they
+are in that class. Naive Bayes decides by the evidence itself. The other kinds take it as their
+features, so their size depends only on the number of classes.
 """
 
+import json
+import math
+import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.arrays import string_array
-from newsloom.functions.text import EVERY_ARTICLE
-from newsloom.functions.vectors import from_ml_vector
+from newsloom.functions.arrays import bind, count_terms, once
+from newsloom.functions.vectors import from_ml_vector, to_ml_vector
 from newsloom.operators.corpus import clean_articles, tokenize
+from newsloom.operators.joins import head_tail_join
 from newsloom.operators.labelled_news import class_votes
-from newsloom.operators.model import document_frequency
-from newsloom.operators.vocabulary import fit_vectorizer
+from newsloom.sources import filesystem
 from newsloom.sources.scratch import materialize
 
 _RATINGS = (
@@ -29,49 +33,63 @@ _RATINGS = (
     "is_best boolean"
 )
 
-_ESTIMATORS = {
-    "logistic_regression": LogisticRegression,
-    "naive_bayes": NaiveBayes,
-    "random_forest": RandomForestClassifier,
-}
+_ESTIMATORS = {"logistic_regression": LogisticRegression, "random_forest": RandomForestClassifier}
+
+# Each term is taken to have this many more occurrences, spread like all tokens over the classes.
+_SMOOTHING = 5.0
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """A kind of classifier, the most terms that it may use, and its MLlib parameters."""
+    """A kind of classifier and its MLlib parameters."""
 
     kind: str
-    vocabulary_size: int
     parameters: Mapping[str, object] = field(default_factory=dict)
 
     def with_parameters(self, **parameters: object) -> "Recipe":
         return replace(self, parameters={**self.parameters, **parameters})
 
 
-LINEAR = Recipe(
-    "logistic_regression",
-    1 << 15,
-    {"family": "multinomial", "maxIter": 20, "regParam": 1e-4, "standardization": False},
-)
-
-# A split on one word peels off few headlines, so the trees are deep and thin.
+LINEAR = Recipe("logistic_regression", {"family": "multinomial", "maxIter": 20, "regParam": 1e-3})
 FOREST = Recipe(
-    "random_forest",
-    256,
-    {"numTrees": 20, "maxDepth": 30, "maxBins": 2, "minWeightFractionPerNode": 5e-4, "seed": 7},
+    "random_forest", {"numTrees": 20, "maxDepth": 12, "minWeightFractionPerNode": 2e-3, "seed": 7}
 )
-
-BAYES = Recipe("naive_bayes", 1 << 15, {"smoothing": 0.5})
+BAYES = Recipe("naive_bayes")
 
 CANDIDATES = (
     LINEAR,
-    LINEAR.with_parameters(regParam=1e-3),
+    LINEAR.with_parameters(regParam=0.03),
     BAYES,
-    BAYES.with_parameters(modelType="complement"),
     FOREST,
+    FOREST.with_parameters(maxDepth=6),
 )
 
 
+@dataclass(frozen=True)
+class Classifier:
+    """``terms`` has the ``counts`` of each term by class. The lists are by class too."""
+
+    terms: DataFrame
+    classes: list[int]
+    row_counts: list[int]
+    token_counts: list[int]
+    decider: PipelineModel | None = None
+
+    def save(self, path: str) -> None:
+        self.terms.write.parquet(f"{path}/terms")
+        if self.decider:
+            self.decider.save(f"{path}/decider")
+        lists = json.dumps([self.classes, self.row_counts, self.token_counts])
+        filesystem.publish_text(self.terms.sparkSession, f"{path}/classes.json", lists)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        lists = json.loads(filesystem.read_text(spark, f"{path}/classes.json"))
+        has_decider = filesystem.exists(spark, f"{path}/decider")
+        decider = PipelineModel.load(f"{path}/decider") if has_decider else None
+        return cls(spark.read.parquet(f"{path}/terms"), *lists, decider)
+
+
 def headline_tokens(headlines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Add the ``tokens`` of ``news``, formed as those of an article body are."""
     return tokenize(clean_articles(headlines.withColumn("content", F.col("news"))), stop_words)
@@ -82,96 +100,139 @@ def headline_classes(labelled: DataFrame, topics: DataFrame) -> DataFrame:
     return class_votes(labelled, topics).withColumnRenamed("topic_id", "true_topic_id")
 
 
-def train(examples: DataFrame, recipe: Recipe) -> PipelineModel | None:
+def train(examples: DataFrame, recipe: Recipe) -> Classifier | None:
     """Fit a classifier, or return None if there is no example."""
-    examples, frequencies = _prepare(examples)
-    if examples.isEmpty():
-        return None
-    return Pipeline(stages=[_class_indexer(), *_stages(recipe, frequencies)]).fit(examples)
+    return _train_each(examples, [recipe])[0]
 
 
-def predict(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
+def predict(rows: DataFrame, model: Classifier | None) -> DataFrame:
     """Replace ``tokens`` by the predicted ``topic_id`` and ``probability``, null if no model."""
-    topic_id = probability = F.lit(None)
     kept = [name for name in rows.columns if name != "tokens"]
-    if model is not None:
-        classes, *stages = model.stages
-        rows = PipelineModel(stages).transform(_with_constant_token(rows))
-        topic_id = string_array(classes.labels)[F.col("prediction").cast("int")]
-        probability = F.array_max(from_ml_vector(F.col("probability")))
-    return rows.select(
-        *kept,
-        topic_id.cast("bigint").alias("topic_id"),
-        probability.cast("double").alias("probability"),
-    )
+    if model is None:
+        topic_id, probability = F.lit(None).cast("bigint"), F.lit(None).cast("double")
+        return rows.select(*kept, topic_id.alias("topic_id"), probability.alias("probability"))
+    texts = materialize(rows.withColumn("text_id", F.monotonically_increasing_id()))
+    return _decide(_with_evidence(texts, model), model).select(*kept, "topic_id", "probability")
 
 
 def cross_validate(
     examples: DataFrame, recipes: Sequence[Recipe] = CANDIDATES, folds: int = 3
-) -> tuple[DataFrame, PipelineModel]:
+) -> tuple[DataFrame, Classifier]:
     """Rate recipes by cross-validated accuracy, and return the best fitted on all examples too.
 
-    Folds follow a hash of the tokens, so copies of a headline are never on both sides. The folds
-    share the vocabulary, which is chosen without the labels.
+    Folds follow a hash of the tokens, so copies of a headline are never on both sides.
     """
-    examples, frequencies = _prepare(examples)
-    examples = examples.withColumn("fold", F.pmod(F.xxhash64("tokens"), F.lit(folds)).cast("int"))
-    if examples.select("fold").distinct().count() < folds:
+    examples = materialize(examples.withColumn("text_id", F.monotonically_increasing_id()))
+    fold = F.pmod(F.xxhash64("tokens"), F.lit(folds))
+    if examples.select(fold).distinct().count() < folds:
         raise ValueError(f"There are too few different examples for {folds} folds")
 
-    classes, steps = _class_indexer().fit(examples), Pipeline(stages=[])
-    choices = [_stages(recipe, frequencies) for recipe in recipes]
-    validated = CrossValidator(
-        estimator=steps,
-        estimatorParamMaps=ParamGridBuilder().addGrid(steps.stages, choices).build(),
-        evaluator=MulticlassClassificationEvaluator(
-            labelCol="class", weightCol="n", metricName="accuracy"
-        ),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=len(recipes),
-    ).fit(classes.transform(examples))
-
-    means, spreads = list(map(float, validated.avgMetrics)), list(map(float, validated.stdMetrics))
+    right = F.when(F.col("topic_id") == F.col("true_topic_id"), F.col("n")).otherwise(0)
+    by_fold = []
+    for number in range(folds):
+        models = _train_each(examples.where(fold != number), recipes)
+        tested = materialize(_with_evidence(examples.where(fold == number), models[0]))
+        decided = (_decide(tested, model) for model in models)
+        by_fold.append([rows.agg(F.sum(right) / F.sum("n")).first()[0] for rows in decided])
+
+    means = [statistics.fmean(accuracies) for accuracies in zip(*by_fold)]
+    spreads = [statistics.pstdev(accuracies) for accuracies in zip(*by_fold)]
     best = means.index(max(means))
     ratings = [
         (index + 1, recipe.kind, _describe(recipe), means[index], spreads[index], index == best)
         for index, recipe in enumerate(recipes)
     ]
-    best_model = PipelineModel([classes, *validated.bestModel.stages])
-    return examples.sparkSession.createDataFrame(ratings, _RATINGS), best_model
-
-
-def _prepare(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct examples in a repeatable order, and the df of the terms that may be features."""
-    distinct = materialize(
-        _with_constant_token(examples)
-        .groupBy("tokens", "true_topic_id")
-        .agg(F.sum("n").alias("n"))
-        .sortWithinPartitions(F.xxhash64("tokens"), "true_topic_id")
+    return examples.sparkSession.createDataFrame(ratings, _RATINGS), train(examples, recipes[best])
+
+
+def _train_each(examples: DataFrame, recipes: Sequence[Recipe]) -> list[Classifier | None]:
+    examples = materialize(examples.select("tokens", "true_topic_id", "n"))
+    sizes = examples.groupBy("true_topic_id").agg(F.sum("n"), F.sum(F.col("n") * F.size("tokens")))
+    lists = [list(column) for column in zip(*sorted(sizes.collect()))]
+    if not lists:
+        return [None] * len(recipes)
+    classes = lists[0]
+
+    own = (F.sum(F.when(F.col("true_topic_id") == c, F.col("n")).otherwise(0)) for c in classes)
+    texts = materialize(
+        examples.groupBy("tokens")
+        .agg(F.array(*own).alias("votes"))
+        .withColumn("text_id", F.monotonically_increasing_id())
+    )
+    counts = F.array(*(F.sum(F.col("votes")[index]) for index in range(len(classes))))
+    terms = (
+        texts.select("votes", F.explode("tokens").alias("term"))
+        .groupBy("term")
+        .agg(counts.alias("counts"), F.count("*").alias("holders"))
+    )
+    model = Classifier(materialize(terms), *lists)
+    if all(recipe.kind not in _ESTIMATORS for recipe in recipes):
+        return [model] * len(recipes)
+
+    # A repeatable order makes the forest's random draws repeatable.
+    training = materialize(
+        _with_evidence(texts, model, F.col("votes"))
+        .select(F.xxhash64("tokens").alias("order"), "evidence", F.posexplode("votes"))
+        .toDF("order", "evidence", "label", "n")
+        .where(F.col("n") > 0)
+        .repartition("order")
+        .sortWithinPartitions("order", "label")
+    ).withColumn("features", to_ml_vector(F.col("evidence")))
+
+    def decider(recipe: Recipe) -> PipelineModel | None:
+        if recipe.kind not in _ESTIMATORS:
+            return None
+        estimator = _ESTIMATORS[recipe.kind](weightCol="n", **recipe.parameters)
+        return Pipeline(stages=[estimator]).fit(training)
+
+    return [replace(model, decider=decider(recipe)) for recipe in recipes]
+
+
+def _with_evidence(texts: DataFrame, model: Classifier, votes: Column | None = None) -> DataFrame:
+    """Add the ``evidence`` for each class to texts with a unique ``text_id``.
+
+    A text that was learned from passes its ``votes`` by class. They are taken out of the counts, so
+    that its evidence looks like that of a new text.
+    """
+    counts = [F.coalesce(F.col("counts")[n], F.lit(0)) for n in range(len(model.classes))]
+    if votes is not None:
+        counts = [count - F.col("occurrences") * votes[n] for n, count in enumerate(counts)]
+    total = sum(model.token_counts) + len(model.classes)
+    shares = [(size + 1) / total for size in model.token_counts]
+    ratios = ((count / share + _SMOOTHING) / F.col("all") for count, share in zip(counts, shares))
+    sums = (F.sum(F.col("occurrences") * F.log(ratio)) for ratio in ratios)
+    carried = [] if votes is None else [votes]
+    entries = texts.select("text_id", *carried, F.inline(count_terms("tokens")))
+    found = (
+        head_tail_join(entries, model.terms, ["term"], "holders")
+        .withColumn("all", F.aggregate(F.array(*counts), F.lit(_SMOOTHING), lambda a, b: a + b))
+        .groupBy("text_id")
+        # Rounding hides the order of summation, so equal texts get equal evidence.
+        .agg(F.transform(F.array(*sums), lambda value: F.round(value, 9)).alias("evidence"))
+    )
+    evidence = F.coalesce("evidence", F.array_repeat(F.lit(0.0), len(model.classes)))
+    return texts.join(found, "text_id", "left").withColumn("evidence", evidence)
+
+
+def _decide(rows: DataFrame, model: Classifier) -> DataFrame:
+    if model.decider:
+        described = rows.withColumn("features", to_ml_vector(F.col("evidence")))
+        decided, odds = model.decider.transform(described), from_ml_vector(F.col("probability"))
+    else:
+        priors = F.lit([math.log(count) for count in model.row_counts])
+        decided, odds = rows, bind(F.zip_with("evidence", priors, lambda a, b: a + b), _odds)
+    best = F.array_max("odds")
+    topic_id = F.element_at(F.lit(model.classes), F.array_position("odds", best).cast("int"))
+    return decided.select(*rows.columns, once(odds=odds)).select(
+        *rows.columns,
+        topic_id.cast("bigint").alias("topic_id"),
+        (best / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)).alias("probability"),
     )
-    frequencies = document_frequency(distinct, F.array_distinct("tokens"))
-    is_useful = (F.col("df") > 1) | (F.col("term") == EVERY_ARTICLE)
-    return distinct, materialize(frequencies.where(is_useful))
-
-
-def _class_indexer() -> StringIndexer:
-    return StringIndexer(inputCol="true_topic_id", outputCol="class")
-
-
-def _stages(recipe: Recipe, frequencies: DataFrame) -> list:
-    presence_only = recipe.kind != "naive_bayes"
-    return [
-        fit_vectorizer(frequencies, recipe.vocabulary_size, binary=presence_only),
-        _ESTIMATORS[recipe.kind](labelCol="class", weightCol="n", **recipe.parameters),
-    ]
 
 
-def _with_constant_token(rows: DataFrame) -> DataFrame:
-    """MLlib cannot fit without features. A token that all rows share is always one."""
-    return rows.withColumn("tokens", F.array_append("tokens", EVERY_ARTICLE))
+def _odds(logs: Column) -> Column:
+    return bind(F.array_max(logs), lambda best: F.transform(logs, lambda log: F.exp(log - best)))
 
 
 def _describe(recipe: Recipe) -> str:
-    settings = {"vocabSize": recipe.vocabulary_size, **recipe.parameters}
-    return ", ".join(f"{name}={value}" for name, value in settings.items())
+    return ", ".join(f"{name}={value}" for name, value in recipe.parameters.items())

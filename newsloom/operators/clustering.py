@@ -1,81 +1,83 @@
 """Grouping articles by the cosine of their TF-IDF vectors, without a catalog."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from newsloom.functions.arrays import sum_by_key
 from newsloom.functions.vectors import l2_normalize
-from newsloom.operators.joins import head_tail_join, lookup_join
+from newsloom.functions.weights import candidate, ratio_or_zero
+from newsloom.operators.joins import head_tail_join
 from newsloom.operators.vocabulary import weigh_terms
-from newsloom.sources.scratch import checkpoint, materialize
+from newsloom.sources.scratch import materialize
 
+# The first centres are chosen among this many articles for each cluster.
+_CANDIDATES = 8
 
-def cluster_docs(
-    docs: DataFrame, k: int = 20, dimensions: int = 1 << 15, iterations: int = 10, seed: int = 7
-) -> DataFrame:
+
+def cluster_docs(docs: DataFrame, k: int = 20, iterations: int = 5, seed: int = 7) -> DataFrame:
     """``doc_id, cluster_id, similarity`` for materialised docs that count all their tokens.
 
-    Spherical k-means runs on vectors hashed into ``dimensions``, so its centres have a fixed size.
-    ``similarity`` is the exact cosine, over the real vocabulary, of an article and the mean of its
-    cluster. Both are null for an article whose vector is zero.
+    Spherical k-means runs over the whole vocabulary, with the centres in a table by term.
+    ``similarity`` is the cosine of an article and the mean of its cluster. Both are null for an
+    article whose vector is zero.
     """
-    vectors = _unit_vectors(docs, dimensions)
-    if vectors.isEmpty():
-        clustered = vectors.withColumn("prediction", F.lit(0))
-    else:
-        k_means = KMeans(k=k, distanceMeasure="cosine", maxIter=iterations, seed=seed)
-        clustered = k_means.fit(vectors).transform(vectors)
-    entries = clustered.select(
-        "doc_id", (F.col("prediction") + 1).alias("cluster_id"), "term", "unit"
-    ).select("doc_id", "cluster_id", F.inline(F.arrays_zip("term", "unit")))
+    vectors = _unit_vectors(docs)
+    seeds = _seeds(vectors, k, seed)
+    first = F.array_position(F.lit(seeds).cast("array<bigint>"), F.col("doc_id")).cast("int")
+    members = vectors.where(F.col("doc_id").isin(seeds)).withColumn("cluster_id", first)
 
-    centres = materialize(
-        entries.groupBy("cluster_id", "term").agg(
-            F.sum("unit").alias("centre"), F.count("*").alias("holders")
-        )
-    )
-    lengths = centres.groupBy("cluster_id").agg(F.sqrt(F.sum(F.col("centre") ** 2)).alias("length"))
-    # Where only one article of a cluster holds a term, the sum is its own value and needs no join.
-    dots = (
-        head_tail_join(entries, centres.where("holders > 1"), ["cluster_id", "term"], "holders")
-        .groupBy("doc_id", "cluster_id")
-        .agg(F.sum(F.col("unit") * F.coalesce("centre", "unit")).alias("dot"))
-    )
-    similarities = lookup_join(dots, checkpoint(lengths), "cluster_id").select(
-        "doc_id", "cluster_id", (F.col("dot") / F.col("length")).alias("similarity")
-    )
-    return docs.select("doc_id").join(similarities, "doc_id", "left")
+    def of_cluster(cosine: Column, index: Column) -> Column:
+        return candidate(cosine, index, (index + 1).alias("cluster_id"))
 
+    nearest = F.array_max(F.transform("cosines", of_cluster))["cluster_id"].alias("cluster_id")
+    for _ in range(iterations):
+        chosen = _cosines(vectors, members, k).select("doc_id", nearest)
+        members = materialize(vectors.join(chosen, "doc_id"))
 
-def _unit_vectors(docs: DataFrame, dimensions: int) -> DataFrame:
-    """Each non-zero vector as the arrays ``term`` and ``unit``, and hashed as ``features``."""
-    hashed = F.transform(
-        "entries",
-        lambda e: F.struct(
-            F.pmod(F.hash(e["term"]), F.lit(dimensions)).alias("key"), e["weight"].alias("value")
-        ),
-    )
-    # The fields of a sparse MLlib vector. Read back as one, it needs no Python function to build.
-    sparse = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(dimensions).alias("size"),
-        F.col("hashed.key").alias("indices"),
-        F.col("hashed.value").alias("values"),
-    )
-    vectors = (
+    similarity = F.element_at("cosines", F.col("cluster_id")).alias("similarity")
+    rated = members.select("doc_id", "cluster_id").join(_cosines(vectors, members, k), "doc_id")
+    return docs.join(rated, "doc_id", "left").select("doc_id", "cluster_id", similarity)
+
+
+def _unit_vectors(docs: DataFrame) -> DataFrame:
+    """Each non-zero vector as the arrays ``term`` and ``unit``, in term order."""
+    return materialize(
         weigh_terms(docs)
         .where(F.col("weight") > 0)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("term", "weight")).alias("entries"))
-        .withColumn("hashed", sum_by_key(hashed))
-        .select(
-            "doc_id",
-            "entries.term",
-            l2_normalize("entries.weight").alias("unit"),
-            sparse.alias("features"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries"))
+        .select("doc_id", "entries.term", l2_normalize("entries.weight").alias("unit"))
+    )
+
+
+def _seeds(vectors: DataFrame, k: int, seed: int) -> list[int]:
+    """The ids of up to ``k`` random articles, each as unlike those before it as possible."""
+    drawn = vectors.orderBy(F.xxhash64("doc_id", F.lit(seed))).take(_CANDIDATES * k)
+    waiting = {row.doc_id: dict(zip(row.term, row.unit)) for row in drawn}
+    closeness, seeds = dict.fromkeys(waiting, 0.0), []
+    while waiting and len(seeds) < k:
+        seeds.append(min(waiting, key=closeness.get))
+        chosen = waiting.pop(seeds[-1])
+        for doc_id, vector in waiting.items():
+            cosine = sum(unit * chosen.get(term, 0) for term, unit in vector.items())
+            closeness[doc_id] = max(closeness[doc_id], cosine)
+    return seeds
+
+
+def _cosines(vectors: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """``doc_id, cosines``: each vector's cosine with the mean of the members of each cluster."""
+    entries, names = F.inline(F.arrays_zip("term", "unit")), [f"centre_{n}" for n in range(k)]
+    sums = (F.sum(F.when(F.col("cluster_id") == n + 1, F.col("unit"))) for n in range(k))
+    centres = materialize(
+        members.select("cluster_id", entries)
+        .groupBy("term")
+        .agg(F.count("*"), *sums)
+        .toDF("term", "holders", *names)
+    )
+    lengths = centres.agg(*(F.sqrt(F.sum(F.col(name) ** 2)) for name in names)).first()
+    dots = (F.sum(F.col("unit") * F.col(name)) for name in names)
+    cosines = F.zip_with(F.array(*dots), F.lit([n or 0.0 for n in lengths]), ratio_or_zero)
+    return (
+        head_tail_join(vectors.select("doc_id", entries), centres, ["term"], "holders")
+        .groupBy("doc_id")
+        .agg(cosines.alias("cosines"))
     )
-    return materialize(vectors, StructType(vectors.schema.fields[:-1]).add("features", VectorUDT()))

@@ -1,128 +1,142 @@
-"""Learning topics from a corpus by latent Dirichlet allocation (LDA).
+"""Learning topics from every article of a corpus by latent Dirichlet allocation (LDA).
 
-Online variational inference keeps only the topic-term matrix in memory. The vocabulary size bounds
-that matrix, so the corpus itself may be of any size.
+Only the topic-term matrix is kept in memory. A term must be in a fixed share of the articles, so
+there are at most as many as an average article's terms divided by that share, whatever the size of
+the corpus.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.arrays import once, string_array
-from newsloom.functions.labels import topic_label
-from newsloom.functions.vectors import dot, from_ml_vector
+from newsloom.functions.arrays import string_array
+from newsloom.functions.vectors import dot
+from newsloom.operators import lda
 from newsloom.operators.audit import coherence
 from newsloom.operators.corpus import count_listed_tokens
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.model import document_frequency
-from newsloom.operators.vocabulary import fit_vectorizer
 from newsloom.sources.scratch import checkpoint, materialize
 
 LABEL_TERMS = 5
 
-_FEWEST_TERMS = 100
+# A larger vocabulary is refused, not cut.
+MAX_TERMS = 2_000_000
 
 
 @dataclass(frozen=True)
 class LdaSettings:
     """How topics are learned.
 
-    The vocabulary holds the most widespread terms that are in two articles or more and in at most
-    ``max_share`` of them. Each iteration learns from a fresh ``batch_share`` of the articles.
+    A term is too rare if it is in less than ``min_share`` of the articles. It is too common if it
+    is in more than ``max_share`` of them and ``slack`` articles besides. All other terms are used.
+    Each of the ``passes`` learns from every article.
     """
 
-    vocabulary_size: int = 10_000
+    min_share: float = 0.0002
     max_share: float = 0.25
-    iterations: int = 20
-    batch_share: float = 0.15
+    slack: int = 20
+    passes: int = 3
     seed: int = 7
 
 
 @dataclass(frozen=True)
 class LearnedTopics:
-    """A fitted LDA model together with the vocabulary stage that feeds it."""
-
-    model: PipelineModel
-
-    @property
-    def n_topics(self) -> int:
-        return self.model.stages[1].getK()
-
-    def terms(self, per_topic: int | None = None) -> DataFrame:
-        """``topic_id, pos, term, weight``: each topic's most probable terms, or all of them."""
-        vectorizer, lda = self.model.stages
-        vocabulary = vectorizer.vocabulary
-        entries = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "entry")
-        return (
-            lda.describeTopics(per_topic or len(vocabulary))
-            .select((F.col("topic") + 1).cast("bigint").alias("topic_id"), entries)
-            .select(
-                "topic_id",
-                "pos",
-                string_array(vocabulary)[F.col("entry.termIndices")].alias("term"),
-                F.col("entry.termWeights").alias("weight"),
-            )
-        )
-
-    def labels(self) -> DataFrame:
-        """``topic_id, label`` with each topic's five most probable terms."""
-        terms = F.sort_array(F.collect_list(F.struct("pos", "term")))["term"]
-        labels = self.terms(LABEL_TERMS).groupBy("topic_id").agg(topic_label(terms).alias("label"))
-        return checkpoint(labels)
+    """A vocabulary, and for each topic a row of the terms' expected ``counts``."""
+
+    spark: SparkSession
+    vocabulary: pa.Array
+    counts: np.ndarray
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "LearnedTopics":
+        """The topics that :meth:`table` was called on."""
+        terms, counts = table.select("term", "counts").toArrow().sort_by("term").columns
+        return cls(table.sparkSession, terms.combine_chunks(), np.stack(counts.to_numpy(), axis=1))
+
+    def table(self) -> DataFrame:
+        """Each ``term`` with arrays, by topic, of its expected ``counts`` and ``probabilities``."""
+        offsets = np.arange(0, self.counts.size + 1, len(self.counts), np.int32)
+        matrices = self.counts, lda.probabilities(self.counts)
+        arrays = (pa.ListArray.from_arrays(offsets, matrix.T.ravel()) for matrix in matrices)
+        names = ["term", "counts", "probabilities"]
+        return self.spark.createDataFrame(pa.table([self.vocabulary, *arrays], names))
+
+    def leading_terms(self, per_topic: int) -> list[list[tuple[str, float]]]:
+        """For each topic, its most probable terms with their probabilities."""
+        return [
+            [(self.vocabulary[n].as_py(), row[n]) for n in (-row).argsort(stable=True)[:per_topic]]
+            for row in lda.probabilities(self.counts)
+        ]
+
+    def labels(self) -> list[str]:
+        """Each topic's five most probable terms, joined by commas."""
+        return [",".join(term for term, _ in terms) for terms in self.leading_terms(LABEL_TERMS)]
+
+    def terms(self, per_topic: int) -> DataFrame:
+        """``topic_id, pos, term, weight``: :meth:`leading_terms`, with topics numbered from 1."""
+        rows = [
+            {"topic_id": topic_id, "pos": np.int32(pos), "term": term, "weight": weight}
+            for topic_id, terms in enumerate(self.leading_terms(per_topic), start=1)
+            for pos, (term, weight) in enumerate(terms)
+        ]
+        return self.spark.createDataFrame(pa.Table.from_pylist(rows))
 
     def with_mixture(self, tokenized: DataFrame) -> DataFrame:
         """Add ``mixture``, the topics' proportions. They are even if no token is known."""
-        inferred = self.model.transform(tokenized)
-        inferred = inferred.select("*", once(inferred=from_ml_vector(F.col("topicDistribution"))))
-        even = F.array_repeat(F.lit(1 / self.n_topics), self.n_topics)
-        mixture = F.when(F.array_max("inferred") > 0, F.col("inferred")).otherwise(even)
-        return inferred.select(*tokenized.columns, mixture.alias("mixture"))
+        mixture = lda.mixture(self.spark, self.vocabulary, self.counts)
+        return tokenized.withColumn("mixture", mixture)
 
 
-def choose_vocabulary(tokenized: DataFrame, settings: LdaSettings) -> CountVectorizerModel:
-    """The vocabulary stage. A tiny corpus keeps all its terms, so that topics can be filled."""
-    frequencies = materialize(document_frequency(tokenized, F.array_distinct("tokens")))
-    if frequencies.isEmpty():
-        raise ValueError("Topics cannot be learned from a corpus without tokens")
-    useful = frequencies.where(F.col("df").between(2, settings.max_share * tokenized.count()))
-    candidates = useful if len(useful.take(_FEWEST_TERMS)) == _FEWEST_TERMS else frequencies
-    return fit_vectorizer(candidates, settings.vocabulary_size)
+def choose_vocabulary(tokenized: DataFrame, settings: LdaSettings) -> pa.Array:
+    """The terms that are neither too rare nor too common, in order."""
+    n_docs = tokenized.count()
+    least, most = settings.min_share * n_docs, settings.max_share * n_docs + settings.slack
+    frequencies = document_frequency(tokenized, F.array_distinct("tokens"))
+    terms = frequencies.where(F.col("df").between(least, most)).limit(MAX_TERMS + 1).toArrow()
+    if not terms.num_rows:
+        raise ValueError("Topics cannot be learned from a corpus without usable tokens")
+    if terms.num_rows > MAX_TERMS:
+        raise ValueError(f"There are over {MAX_TERMS} terms. Raise their least share of articles.")
+    return terms["term"].sort().combine_chunks()
 
 
 def learn_topics(
     tokenized: DataFrame,
     n_topics: int = 20,
     settings: LdaSettings = LdaSettings(),
-    vectorizer: CountVectorizerModel | None = None,
+    vocabulary: pa.Array | None = None,
 ) -> LearnedTopics:
     """Fit LDA on materialised ``tokens``, with their own vocabulary unless one is given."""
-    vectorizer = vectorizer or choose_vocabulary(tokenized, settings)
-    lda = LDA(
-        k=n_topics,
-        maxIter=settings.iterations,
-        subsamplingRate=settings.batch_share,
-        # Spark's default of 1024 damps the updates so much that it takes hundreds of iterations.
-        learningOffset=8.0,
-        seed=settings.seed,
-    )
-    return LearnedTopics(PipelineModel([vectorizer, lda.fit(vectorizer.transform(tokenized))]))
+    return _learn_each(tokenized, [n_topics], settings, vocabulary)[n_topics]
+
+
+def _learn_each(
+    tokenized: DataFrame,
+    sizes: Sequence[int],
+    settings: LdaSettings,
+    vocabulary: pa.Array | None = None,
+) -> dict[int, LearnedTopics]:
+    terms = choose_vocabulary(tokenized, settings) if vocabulary is None else vocabulary
+    bags = lda.bags_of_terms(tokenized, terms)
+    fitted = (lda.fit_counts(bags, len(terms), n, settings.passes, settings.seed) for n in sizes)
+    return {len(counts): LearnedTopics(tokenized.sparkSession, terms, counts) for counts in fitted}
 
 
 def topic_mixtures(tokenized: DataFrame, learned: LearnedTopics) -> DataFrame:
     """``doc_id, topic_id, label, proportion`` for every topic and every article with a token."""
-    proportions = (
+    topic_id, label = F.col("index") + 1, string_array(learned.labels())[F.col("index")]
+    return (
         learned.with_mixture(tokenized.where(F.size("tokens") > 0))
-        .select("doc_id", F.posexplode("mixture").alias("index", "proportion"))
-        .withColumn("topic_id", (F.col("index") + 1).cast("bigint"))
+        .select("doc_id", F.posexplode_outer("mixture").alias("index", "proportion"))
+        .select("doc_id", topic_id.cast("bigint"), label, "proportion")
+        .toDF("doc_id", "topic_id", "label", "proportion")
     )
-    labelled = lookup_join(proportions, learned.labels(), "topic_id")
-    return labelled.select("doc_id", "topic_id", "label", "proportion")
 
 
 def compare_topic_counts(
@@ -138,8 +152,7 @@ def compare_topic_counts(
     """
     is_held_out = F.pmod(F.xxhash64("tokens"), F.lit(10_000)) < held_out_share * 10_000
     training, held_out = tokenized.where(~is_held_out), tokenized.where(is_held_out)
-    vectorizer = choose_vocabulary(training, settings)
-    models = {count: learn_topics(training, count, settings, vectorizer) for count in counts}
+    models = _learn_each(training, counts, settings)
 
     def of_each(table: Callable[[LearnedTopics], DataFrame]) -> DataFrame:
         tables = (table(m).select(F.lit(n).alias("n_topics"), "*") for n, m in models.items())
@@ -160,11 +173,10 @@ def _perplexity(held_out: DataFrame, learned: LearnedTopics) -> DataFrame:
     def half(parity: int) -> Column:
         return F.filter("tokens", lambda _, position: position % 2 == parity)
 
-    by_topic = F.sort_array(F.collect_list(F.struct("topic_id", "weight")))["weight"]
-    probabilities = checkpoint(learned.terms().groupBy("term").agg(by_topic.alias("by_topic")))
+    probabilities = checkpoint(learned.table().drop("counts"))
     halves = held_out.select(half(0).alias("tokens"), half(1).alias("hidden"))
     hidden = learned.with_mixture(halves).select("mixture", F.explode("hidden").alias("term"))
     return lookup_join(hidden, probabilities, "term").agg(
         F.count("*").alias("n_held_out_tokens"),
-        F.exp(-F.avg(F.log(dot("mixture", "by_topic")))).alias("perplexity"),
+        F.exp(-F.avg(F.log(dot("mixture", "probabilities")))).alias("perplexity"),
     )

@@ -1,78 +1,76 @@
 """Following learned topics from one year to the next."""
 
+from collections.abc import Iterator, Mapping
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import utc_year
-from newsloom.functions.labels import topic_label
-from newsloom.operators.discovery import LABEL_TERMS, LdaSettings, choose_vocabulary, learn_topics
-from newsloom.reporting import log
-from newsloom.sources.scratch import checkpoint
+from newsloom.operators.discovery import (
+    LdaSettings,
+    LearnedTopics,
+    choose_vocabulary,
+    learn_topics,
+)
 
-_YEARLY_TERMS = "topic_id bigint, pos int, term string, weight double, year int"
-_STEP = ("from_year", "to_year")
+_EVENTS = (
+    "from_year int, to_year int, from_topic_id bigint, from_label string, "
+    "to_topic_id bigint, to_label string, similarity double, event string"
+)
+# What a link is called, by whether its earlier and its later topic have other links too.
+_LINKS = {
+    (False, False): "continue",
+    (True, False): "split",
+    (False, True): "merge",
+    (True, True): "split_and_merge",
+}
 
 
-def yearly_terms(
-    tokenized: DataFrame,
-    n_topics: int = 20,
-    per_topic: int = 50,
-    settings: LdaSettings = LdaSettings(),
-) -> DataFrame:
-    """Learn topics for each UTC year on one vocabulary, and list their most probable terms.
+def yearly_topics(
+    tokenized: DataFrame, n_topics: int = 20, settings: LdaSettings = LdaSettings()
+) -> dict[int, LearnedTopics]:
+    """Learn topics, on one vocabulary, for each UTC year that has an article with a token.
 
-    A year with fewer articles than topics cannot fill them. It is logged and left out.
+    A year gets no more topics than it has such articles.
     """
     dated = tokenized.where(F.size("tokens") > 0).withColumn("year", utc_year("published_at"))
     sizes = dict(dated.where(F.col("year").isNotNull()).groupBy("year").count().collect())
-    years = sorted(year for year, size in sizes.items() if size >= n_topics)
-    if len(years) < len(sizes):
-        log.warning("Too few articles to learn topics for %s", sorted(sizes.keys() - years))
-
-    terms = tokenized.sparkSession.createDataFrame([], _YEARLY_TERMS)
-    vectorizer = choose_vocabulary(tokenized, settings) if years else None
-    for year in years:
-        learned = learn_topics(dated.where(F.col("year") == year), n_topics, settings, vectorizer)
-        terms = terms.unionByName(learned.terms(per_topic).withColumn("year", F.lit(year)))
-    return checkpoint(terms)
+    terms = choose_vocabulary(tokenized, settings) if sizes else None
+    return {
+        year: learn_topics(dated.where(F.col("year") == year), min(n_topics, size), settings, terms)
+        for year, size in sizes.items()
+    }
 
 
-def link_years(terms: DataFrame, min_similarity: float = 0.5) -> DataFrame:
-    """Link the topics of consecutive years whose term weights have a high enough cosine.
+def link_years(
+    spark: SparkSession, topics: Mapping[int, LearnedTopics], min_similarity: float = 0.5
+) -> DataFrame:
+    """Link the topics of successive years whose counts of all terms have a high enough cosine.
 
     A link's ``event`` is ``split`` if its earlier topic has several successors, ``merge`` if its
     later topic has several predecessors, ``split_and_merge`` if both, and else ``continue``. A
     topic without successor or predecessor gets a row that says ``vanish`` or ``appear``.
     """
-    of_topic = Window.partitionBy("year", "topic_id")
-    leading = F.collect_list(F.when(F.col("pos") < LABEL_TERMS, F.struct("pos", "term")))
-    label = topic_label(F.sort_array(leading.over(of_topic))["term"])
-    unit = F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(of_topic))
-    steps = list(pairwise(sorted(year for (year,) in terms.select("year").distinct().collect())))
+    rows = [
+        (earlier, later, *event)
+        for earlier, later in pairwise(sorted(topics))
+        for event in _events(topics[earlier], topics[later], min_similarity)
+    ]
+    return spark.createDataFrame(rows, _EVENTS)
 
-    def side(name: str, end: int) -> DataFrame:
-        """The topics that are at one end of a step between two years."""
-        step = F.lit(None).cast("array<int>")
-        for years in steps:
-            step = F.when(F.col("year") == years[end], F.lit(list(years))).otherwise(step)
-        topics = terms.select(step[0], step[1], "term", "topic_id", label, unit)
-        own_columns = (f"{name}_{column}" for column in ("topic_id", "label", "unit"))
-        return topics.toDF(*_STEP, "term", *own_columns).dropna(subset=_STEP)
 
-    earlier, later = side("from", 0), side("to", 1)
-    source, target = [*_STEP, "from_topic_id", "from_label"], [*_STEP, "to_topic_id", "to_label"]
-    links = checkpoint(
-        earlier.join(later, [*_STEP, "term"])
-        .groupBy(*source, "to_topic_id", "to_label")
-        .agg(F.sum(F.col("from_unit") * F.col("to_unit")).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-    )
-    splits, merges = (F.count("*").over(Window.partitionBy(*end)) > 1 for end in (source, target))
-    event = F.when(splits & merges, "split_and_merge").when(splits, "split").when(merges, "merge")
-    events = links.withColumn("event", event.otherwise("continue"))
-    for topics, end, name in ((earlier, source, "vanish"), (later, target, "appear")):
-        marked = topics.select(*end, F.lit(name).alias("event")).distinct()
-        events = events.unionByName(marked.join(links, end, "left_anti"), allowMissingColumns=True)
-    return events
+def _events(earlier: LearnedTopics, later: LearnedTopics, least: float) -> Iterator[tuple]:
+    lengths = np.outer(*(np.linalg.norm(side.counts, axis=1) for side in (earlier, later)))
+    cosines = earlier.counts @ later.counts.T / np.where(lengths > 0, lengths, 1)
+    is_linked = cosines >= least
+    successors, predecessors = is_linked.sum(axis=1), is_linked.sum(axis=0)
+    sources, targets = (list(enumerate(side.labels(), start=1)) for side in (earlier, later))
+    for source, target in np.argwhere(is_linked):
+        event = _LINKS[successors[source] > 1, predecessors[target] > 1]
+        yield *sources[source], *targets[target], float(cosines[source, target]), event
+    for source in np.flatnonzero(successors == 0):
+        yield *sources[source], None, None, None, "vanish"
+    for target in np.flatnonzero(predecessors == 0):
+        yield None, None, *targets[target], None, "appear"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.jobs import classifiers, discovery
 from newsloom.operators.clustering import cluster_docs
-from newsloom.operators.evolution import link_years, yearly_terms
+from newsloom.operators.evolution import link_years, yearly_topics
 from newsloom.plans.archive import Archive
 from newsloom.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def choose_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of each year's learned topics continue, split, merge, appear or vanish."""
     tokenized = materialize(Archive(spark, data_dir).tokens("published_at"))
-    return link_years(yearly_terms(tokenized))
+    return link_years(spark, yearly_topics(tokenized))
 
 
 def cluster_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from newsloom.sources import filesystem
 
@@ -29,12 +28,12 @@ def scratch_folder(spark: SparkSession, purpose: str = "table") -> str:
     return folder
 
 
-def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute a large table now, as Parquet, so that later steps read only what they need."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
-    return spark.read.schema(read_as or rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.ml import PipelineModel
 
 from newsloom.jobs import classifiers, discovery, labelling
 from newsloom.operators import classifiers as training
 from newsloom.operators import discovery as lda
 from newsloom.operators.clustering import cluster_docs
-from newsloom.operators.evolution import link_years, yearly_terms
+from newsloom.operators.evolution import link_years, yearly_topics
 from newsloom.plans import archive_sql, learning, quality_sql
 from newsloom.plans.archive import Archive
 from newsloom.sources.readers import read_catalog
@@ -106,28 +107,42 @@ def test_too_few_topics_lose_on_held_out_articles(spark, planted, tmp_path):
     assert len(csv_records(output)) == 1 + 4
 
 
-def test_planted_subjects_continue_from_year_to_year(planted):
-    links = link_years(yearly_terms(materialize(planted.tokens("published_at")), n_topics=3))
+@pytest.mark.parametrize("collected_tasks", [16, 2])
+def test_every_article_and_every_eligible_term_is_learned_from(spark, monkeypatch, collected_tasks):
+    monkeypatch.setattr("newsloom.operators.lda._COLLECTED_TASKS", collected_tasks)
+    texts = [(["everywhere", *(f"t{doc}x{n}" for n in range(60))],) for doc in range(200)]
+    tokenized = frame(spark, "tokens array<string>", texts)
+    learned = lda.learn_topics(tokenized, 2, lda.LdaSettings(passes=1))
+    assert learned.counts.sum(axis=0) == pytest.approx(np.ones(12_000), abs=1e-4)
+
+
+def test_planted_subjects_continue_from_year_to_year(spark, planted):
+    topics = yearly_topics(materialize(planted.tokens("published_at")), n_topics=3)
+    links = link_years(spark, topics)
     found = {(row.from_label[0], row.to_label[0], row.event) for row in links.collect()}
     assert found == {(subject, subject, "continue") for subject in SUBJECTS.values()}
 
 
+def test_a_year_of_three_articles_is_not_left_out(spark):
+    texts = [([f"old{n}"], at("2015-06-01")) for n in range(3)] + [(["new"], at("2016-06-01"))]
+    tokenized = frame(spark, "tokens array<string>, published_at timestamp", texts)
+    events = link_years(spark, yearly_topics(tokenized, 20, lda.LdaSettings(passes=1)))
+    assert rows(events, "from_year", "event") == [(2015, "appear"), *[(2015, "vanish")] * 3]
+
+
 def test_events_between_years(spark):
-    topics = {2015: ["ab", "c", "d", "e"], 2017: ["a", "b", "cd", "f"]}
-    terms = [
-        (year, topic_id, pos, term, 0.1)
-        for year, listed in topics.items()
-        for topic_id, letters in enumerate(listed)
-        for pos, term in enumerate(letters)
-    ]
-    table = frame(spark, "year int, topic_id bigint, pos int, term string, weight double", terms)
-    assert rows(link_years(table), "from_label", "to_label", "event") == [
-        (None, "f", "appear"),
-        ("a,b", "a", "split"),
-        ("a,b", "b", "split"),
-        ("c", "c,d", "merge"),
-        ("d", "c,d", "merge"),
-        ("e", None, "vanish"),
+    def topics(*listed):
+        counts = np.array([[letter in letters for letter in "abcdef"] for letters in listed], float)
+        return lda.LearnedTopics(spark, pa.array(list("abcdef")), counts)
+
+    years = {2015: topics("ab", "c", "d", "e"), 2017: topics("a", "b", "cd", "f")}
+    assert rows(link_years(spark, years), "from_topic_id", "to_topic_id", "event") == [
+        (None, 4, "appear"),
+        (1, 1, "split"),
+        (1, 2, "split"),
+        (2, 3, "merge"),
+        (3, 3, "merge"),
+        (4, None, "vanish"),
     ]
 
 
@@ -139,8 +154,7 @@ def test_cluster_similarity_is_the_exact_cosine_with_the_mean(planted, planted_f
         doc_id: {term: weight / math.hypot(*vector.values()) for term, weight in vector.items()}
         for doc_id, vector in vectors.items()
     }
-    # So few dimensions that terms collide, which must not affect the similarity.
-    clustered = cluster_docs(planted.all_term_counts(), k=6, dimensions=128).collect()
+    clustered = cluster_docs(planted.all_term_counts(), k=6).collect()
     assert {row.doc_id for row in clustered if row.cluster_id is None} == {1001, 1002}
 
     centres, subjects = defaultdict(Counter), defaultdict(set)
@@ -189,13 +203,25 @@ def test_a_single_example_without_tokens_is_enough(spark, recipe):
     assert rows(training.predict(unseen, training.train(example, recipe))) == [(2**40, 1.0)]
 
 
+@pytest.mark.parametrize("recipe", [training.LINEAR, training.FOREST, training.BAYES])
+def test_the_rarest_words_of_a_large_vocabulary_still_decide(spark, recipe):
+    filler = [f"common{n}" for n in range(34_000)]
+    texts = [([*filler, str(n)], topic_id, 1) for n in range(4) for topic_id in (1, 2)]
+    texts += [([f"rare{n // 3}", f"own{n}"], 1 + n // 3 % 2, 1) for n in range(120)]
+    examples = frame(spark, "tokens array<string>, true_topic_id bigint, n bigint", texts)
+    unseen = frame(spark, "id int, tokens array<string>", [(1, ["rare0"]), (2, ["rare1"])])
+    predicted = training.predict(unseen, training.train(examples, recipe))
+    assert rows(predicted, "id", "topic_id") == [(1, 1), (2, 2)]
+
+
 def test_cross_validation_saves_its_best_model(spark, planted, tmp_path):
     inputs, output = planted.paths("labelled_news", "topic_catalog"), tmp_path / "out"
     ratings = classifiers.tune_headline_classifier(spark, *inputs, str(output), folds=2).collect()
     (best,) = (row for row in ratings if row.is_best)
     assert best.accuracy == max(row.accuracy for row in ratings) > 0.9
     headline = frame(spark, "tokens array<string>", [(["c1", "c2", "c3"],)])
-    assert training.predict(headline, PipelineModel.load(str(output / "model"))).first()[0] == 30
+    saved = training.Classifier.load(spark, str(output / "model"))
+    assert training.predict(headline, saved).first()[0] == 30
 
 
 def test_the_article_classifier_beats_a_thin_catalog(spark, planted, planted_folder, tmp_path):
