@@ -1,12 +1,13 @@
 """Compact tables from unsigned 64-bit hashes to counts. An absent hash counts zero.
 
 A table is built in *blocks*, each for one range of the hashes. A block can answer for its range on
-its own, and the blocks side by side are the whole table.
+its own, and the 64-bit ``words`` of all blocks, one after the other, are the whole table.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -36,7 +37,17 @@ def quantise(counts: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class LogFrequencyFilter:
+class _Table:
+    words: np.ndarray
+    block_starts: np.ndarray
+
+    @classmethod
+    def unpack(cls, blocks: Sequence[bytes]) -> Self:
+        starts = np.cumsum([0, *map(len, blocks)]) // 8
+        return cls(np.frombuffer(b"".join(blocks), np.uint64), starts)
+
+
+class LogFrequencyFilter(_Table):
     """A Bloom filter that holds a hash once for each level up to that of its quantised count.
 
     A count is read by probing level after level until one is absent, so it is never too low. About
@@ -44,9 +55,6 @@ class LogFrequencyFilter:
     2007). All bits of an entry lie in one machine word, which makes a probe one memory access.
     """
 
-    words: np.ndarray
-    block_starts: np.ndarray
-
     @staticmethod
     def pack(hashes: np.ndarray, counts: np.ndarray) -> bytes:
         """One block, sized for its entries."""
@@ -57,15 +65,10 @@ class LogFrequencyFilter:
             np.bitwise_or.at(words, *_entries(hashes, level, len(words)))
         return words.tobytes()
 
-    @classmethod
-    def unpack(cls, blocks: Sequence[bytes]) -> "LogFrequencyFilter":
-        parts = [np.frombuffer(block or bytes(8), np.uint64) for block in blocks]
-        return cls(np.concatenate(parts), np.cumsum([0, *map(len, parts)]))
-
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         block = block_of(hashes, len(self.block_starts) - 1)
         starts, sizes = self.block_starts[block], np.diff(self.block_starts)[block]
-        counts, present = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
+        counts, present = np.zeros(len(hashes), np.int64), np.flatnonzero(sizes)
         for level in range(1, len(_CODEBOOK)):
             place, bits = _entries(hashes[present], level, sizes[present])
             present = present[self.words[starts[present] + place] & bits == bits]
@@ -75,28 +78,22 @@ class LogFrequencyFilter:
         return counts
 
 
-@dataclass(frozen=True)
-class ExactCounts:
-    """Ascending hashes and their counts."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
+class ExactCounts(_Table):
+    """Ascending hashes, each followed by its count."""
 
     @staticmethod
     def pack(hashes: np.ndarray, counts: np.ndarray) -> bytes:
-        return hashes.tobytes() + counts.astype(np.uint64).tobytes()
+        return np.column_stack([hashes, counts.astype(np.uint64)]).tobytes()
 
-    @classmethod
-    def unpack(cls, blocks: Sequence[bytes]) -> "ExactCounts":
-        hashes, counts = zip(*(np.frombuffer(b, np.uint64).reshape(2, -1) for b in [b"", *blocks]))
-        narrow = [part.astype(np.min_scalar_type(part.max(initial=0))) for part in counts]
-        return cls(np.concatenate(hashes), np.concatenate(narrow))
+    def entries(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.words[::2], self.words[1::2]
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
+        known, counts = self.entries()
+        if not len(known):
             return np.zeros(len(hashes), np.int64)
-        place = np.minimum(self.hashes.searchsorted(hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[place] == hashes, self.counts[place], 0).astype(np.int64)
+        place = np.minimum(known.searchsorted(hashes), len(known) - 1)
+        return np.where(known[place] == hashes, counts[place], 0).astype(np.int64)
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:

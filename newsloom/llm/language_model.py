@@ -32,7 +32,7 @@ from newsloom.llm.ngram_counts import (
     split_by_block,
     tokenize,
 )
-from newsloom.llm.workers import map_texts
+from newsloom.llm.workers import SharedArray, map_texts
 from newsloom.operators.shards import shard_count
 from newsloom.settings import Limit
 from newsloom.sources.scratch import materialize
@@ -107,20 +107,23 @@ class LanguageModel:
         return scored.select("doc_id", "scores.*")
 
     def _score_in_place(self, docs: DataFrame) -> DataFrame:
-        arrays = {}
-        for name, kind in TABLES.items():
-            packed = [b""] * self.n_blocks
-            for row in self.blocks.where(F.col("table") == name).toLocalIterator():
-                packed[row.shard] = row.packed
-            arrays[name] = docs.sparkSession.sparkContext.broadcast(vars(kind.unpack(packed)))
-        smoothing = self.smoothing
+        smoothing, shared = self.smoothing, {name: self._broadcast(name) for name in TABLES}
 
         def score_slice(texts: pa.Array) -> pa.Array:
-            tables = {name: kind(**arrays[name].value) for name, kind in TABLES.items()}
+            tables = {n: TABLES[n](array.words, starts) for n, (array, starts) in shared.items()}
             return smoothing.score(texts, tables)
 
         return docs.select("doc_id", map_texts("text", score_slice, _SCORES).alias("scores"))
 
+    def _broadcast(self, table: str) -> tuple[SharedArray, np.ndarray]:
+        """A table's words, and where each block starts among them."""
+        blocks, sizes = self.blocks.where(F.col("table") == table), np.zeros(self.n_blocks + 1, int)
+        for block, size in blocks.select("shard", F.length("packed")).collect():
+            sizes[block + 1] = size
+        offsets = sizes.cumsum()
+        parts = ((offsets[row.shard], row.packed) for row in blocks.toLocalIterator())
+        return SharedArray(blocks.sparkSession, offsets[-1], parts), offsets // 8
+
     def _score_by_exchange(self, docs: DataFrame) -> DataFrame:
         smoothing, n_blocks, n_chunks = self.smoothing, self.n_blocks, _block_count(docs)
 
@@ -172,7 +175,7 @@ def fit_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = ExactCounts.unpack(batch["packed"].to_pylist()).counts
+            _, counts = ExactCounts.unpack(batch["packed"].to_pylist()).entries()
             yield pa.record_batch({"tokens": [int(counts.sum())], "words": [len(counts)]})
 
     n_blocks = _block_count(docs, order - 1)

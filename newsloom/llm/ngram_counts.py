@@ -140,7 +140,7 @@ def _merge_contexts(rows: pa.Table) -> pa.Table:
     seen, _, counts = _sum_by(*_unpack(packed_parts(rows, "occurrences"), np.uint64, np.int64))
     sums = _unpack(packed_parts(rows, "repeat_sums"), np.uint64, np.int64, np.int64)
     contexts, _, repeats, stored = _sum_by(*sums)
-    successors = ExactCounts(seen, counts).look_up(contexts) - repeats
+    successors = ExactCounts.unpack([ExactCounts.pack(seen, counts)]).look_up(contexts) - repeats
     # The stand-ins for long contexts before the start of a text never occur themselves.
     occurs = successors > 0
     tables = {"context_repeats": stored[occurs], "successors": successors[occurs]}

@@ -1,7 +1,9 @@
 """Running Python on texts inside Spark tasks, with bounded memory."""
 
+import mmap
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import cached_property
 from typing import Iterator
 
 import numpy as np
@@ -13,6 +15,9 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
+# Marks where an array starts in a pickle. Its length puts a large array on a word boundary.
+_ARRAY_MARK = b"shared array:"
+
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, each exceeding ``slice_bytes`` by one text at most."""
@@ -44,6 +49,32 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_Parcel(cloudpickle.dumps(model)))
 
 
+class SharedArray:
+    """A large broadcast array of unsigned 64-bit words, put together from parts at byte offsets.
+
+    The Python workers of an executor map the broadcast's file, so they hold one copy between them.
+    """
+
+    def __init__(self, spark: SparkSession, size: int, parts: Iterable[tuple[int, bytes]]) -> None:
+        content = bytearray(_ARRAY_MARK).ljust(len(_ARRAY_MARK) + size, b"\0")
+        for offset, part in parts:
+            start = len(_ARRAY_MARK) + offset
+            content[start : start + len(part)] = part
+        self._broadcast, self._size = spark.sparkContext.broadcast(content), size
+
+    @cached_property
+    def words(self) -> np.ndarray:
+        # An encrypted broadcast has no file.
+        if path := getattr(self._broadcast, "_path", None):
+            with open(path, "rb") as file:
+                content = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+        else:
+            content = self._broadcast.value
+        start = content.find(_ARRAY_MARK) + len(_ARRAY_MARK)
+        words = np.frombuffer(content, np.uint64, self._size // 8, start)
+        return np.require(words, requirements=["ALIGNED"])
+
+
 class _Parcel:
     """Unpickles as the object that it holds."""
 
