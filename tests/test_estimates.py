@@ -85,32 +85,36 @@ def test_related_articles(spark, folder):
     assert neighbour_recall(stories.related_articles(spark, str(folder)), folder) >= 0.95
 
 
-@pytest.fixture(scope="module")
-def one_subject(tmp_path_factory):
-    # Made-up articles on one subject, with no rare word to tell them apart, and many reprints.
+def test_articles_on_one_subject_with_many_reprints(spark, tmp_path):
+    # Made-up articles with no rare word to tell them apart.
     rng = random.Random(4)
     bodies = [" ".join(f"w{n}" for n in rng.choices(range(40), k=15)) for _ in range(200)]
-    bodies += ["a reprint"] * 100
-    articles = [(doc_id, None, body, None, None) for doc_id, body in enumerate(bodies)]
-    return write_folder(tmp_path_factory.mktemp("one_subject"), articles=articles)
-
+    folder = corpus_of(bodies + ["a reprint"] * 100, tmp_path)
+    assert neighbour_recall(stories.related_articles(spark, str(folder)), folder) >= 0.9
 
-@pytest.mark.parametrize("max_block_size", [8, 64])
-def test_the_search_widens_until_it_finds_enough(spark, one_subject, max_block_size):
-    narrow = NeighbourSearch(keywords=1, block_size=8, max_block_size=max_block_size, audit_size=60)
-    found = nearest_articles(Archive(spark, str(one_subject)).all_term_counts(), narrow)
-    assert neighbour_recall(found, one_subject) >= 0.9
 
-
-def test_the_last_resort_is_exact_and_keeps_blocks_small(spark, one_subject, monkeypatch):
-    largest_blocks = []
+def test_near_copies_keep_the_recall_and_cost_in_proportion(spark, tmp_path, monkeypatch):
+    search, block_sizes = NeighbourSearch(block_size=32, champions=16), []
 
     def measured(visits, *arguments):
-        largest_blocks.append(max(n for _, n in visits.groupBy("block").count().collect()))
+        block_sizes.append([n for _, n in visits.groupBy("block").count().collect()])
         return apply_to_shards(visits, *arguments)
 
     monkeypatch.setattr(neighbours, "apply_to_shards", measured)
-    never_enough = NeighbourSearch(block_size=16, max_block_size=16, audit_size=20, target_recall=2)
-    found = nearest_articles(Archive(spark, str(one_subject)).all_term_counts(), never_enough)
-    assert neighbour_recall(found, one_subject) == 1
-    assert max(largest_blocks) <= 4 * 16
+    for size in (600, 1200):
+        # Made-up stories of four articles each, and one that makes up a third of the corpus.
+        rng, bodies = random.Random(size), []
+        for number in range(size):
+            story = number // 4 if number >= size // 3 else "hot"
+            changes = [f"v{rng.randrange(2 * size)}" for _ in range(rng.randint(1, 4))]
+            bodies.append(" ".join([*(f"s{story}x{n}" for n in range(60)), *changes]))
+        folder = corpus_of(bodies, tmp_path / str(size))
+        found = nearest_articles(Archive(spark, str(folder)).all_term_counts(), search)
+        assert neighbour_recall(found, folder) >= 0.9
+    assert max(block_sizes[1]) <= 32 + 16
+    assert sum(block_sizes[1]) <= 2.2 * sum(block_sizes[0])
+
+
+def corpus_of(bodies, folder):
+    articles = [(doc_id, None, body, None, None) for doc_id, body in enumerate(bodies)]
+    return write_folder(folder, articles=articles)
