@@ -75,10 +75,10 @@ def ingest_labelled_news(
 def ingest_order_lines(spark: SparkSession, lines: str, products: str, output: str) -> DataFrame:
     """Merge order lines into ``order_entries``, and put bad lines in ``quarantine``.
 
-    A rerun replaces both tables.
+    A rejected line keeps its text and file name. A rerun replaces both tables.
     """
     checked = baskets.check_order_lines(
-        readers.read_order_lines(spark, lines), readers.read_products(spark, products)
+        readers.read_raw_order_lines(spark, lines), readers.read_products(spark, products)
     )
     with Store(spark, output).commit() as commit:
         commit.replace("quarantine", checked.where(F.col("reason").isNotNull()))

@@ -21,8 +21,10 @@ def merge_article_feed(spark: SparkSession, corpus: str, feed: str, output: str)
     store = Store(spark, output)
     if "articles" not in store.tables():
         with store.commit() as commit:
-            commit.replace("articles", changes.unchanged(readers.read_corpus(spark, corpus)))
-    revised = changes.corpus_changes(readers.read_feed(spark, feed), store.read("articles"))
+            archive = changes.unchanged(readers.read_corpus(spark, corpus))
+            commit.replace("articles", archive, "doc_id")
+    messages = readers.read_feed(spark, feed)
+    revised = changes.corpus_changes(messages, store.read("articles", around=messages))
     with store.commit() as commit:
         commit.upsert("articles", revised, "doc_id")
     return changes.current(store.read("articles")).drop("changed_at", "removed")
@@ -37,7 +39,7 @@ def start_assignments(store: Store, corpus: str, catalog: str, stop_words: str |
     docs, model = fit_corpus(load_corpus(spark, corpus), load_topics(spark, catalog), words)
     with store.commit() as commit:
         save_model(commit, model)
-        commit.replace("assignments", changes.starting_assignments(assign(docs, model)))
+        commit.replace("assignments", changes.starting_assignments(assign(docs, model)), "doc_id")
 
 
 def upsert_assignments(
@@ -52,9 +54,9 @@ def upsert_assignments(
     """Relabel only the articles that the feed changed, with the archive's model kept frozen."""
     store = Store(spark, output)
     start_assignments(store, corpus, catalog, stop_words)
-    revised = changes.assignment_changes(
-        readers.read_feed(spark, feed), store.read("assignments"), load_model(store)
-    )
+    messages = readers.read_feed(spark, feed)
+    stored = store.read("assignments", around=messages)
+    revised = changes.assignment_changes(messages, stored, load_model(store))
     with store.commit() as commit:
         commit.upsert("assignments", revised.drop("stored"), "doc_id")
     return changes.current(store.read("assignments")).select(

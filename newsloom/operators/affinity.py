@@ -137,8 +137,8 @@ def recommend(baskets: DataFrame, rules: DataFrame, k: int = 3) -> DataFrame:
 def hit_rates(baskets: DataFrame, k: int = 3, held_out_share: float = 0.25) -> DataFrame:
     """How often ``k`` suggestions include a product hidden from a held-out basket, by ``method``.
 
-    Rules are mined from the other baskets, and compared with offering their ``k`` best sellers to
-    everyone. Hashes of the ids choose the baskets and the hidden products, so a rerun agrees.
+    Rules are mined from the other baskets, and compared with offering the ``k`` best sellers that
+    a basket lacks. Hashes of the ids choose the baskets and the hidden products, so a rerun agrees.
     """
     order = F.col("order_id").cast("string")
     is_held_out = F.md5(order) < f"{int(held_out_share * 16**4):04x}"
@@ -151,13 +151,11 @@ def hit_rates(baskets: DataFrame, k: int = 3, held_out_share: float = 0.25) -> D
         .withColumn("hidden", F.array_min(draws)["id"])
         .withColumn("items", F.array_remove("items", F.col("hidden")))
     )
-    sales = training.select(F.explode("items").alias("item")).groupBy("item").count()
-    best_sellers = [row.item for row in sales.orderBy(F.desc("count"), "item").take(k)]
     by_rules = recommend(trials, derive_rules(frequent_sets(training)), k)
     offers = by_rules.groupBy("order_id").agg(F.collect_list("product_id").alias("rules"))
     return (
         trials.join(offers, "order_id", "left")
-        .withColumn("best_sellers", F.lit(best_sellers).cast("array<bigint>"))
+        .join(_missing_best_sellers(trials, training, k), "order_id", "left")
         .unpivot("hidden", ["rules", "best_sellers"], "method", "offered")
         .groupBy("method")
         .agg(
@@ -174,16 +172,27 @@ def set_text(itemset: Column | str) -> Column:
     return F.array_join(F.sort_array(itemset).cast("array<string>"), ",")
 
 
+def _missing_best_sellers(baskets: DataFrame, sold: DataFrame, k: int) -> DataFrame:
+    """``order_id, best_sellers``: the first ``k`` products, by sales, that each basket lacks."""
+    sales = sold.select(F.explode("items").alias("item")).groupBy("item").count()
+    ranking = number_rows(sales, [F.desc("count"), "item"], "rank").drop("count")
+    enough = F.explode(F.sequence(F.lit(0), F.size("items") + k - 1)).alias("rank")
+    leaders = (
+        lookup_join(baskets.select("order_id", enough), ranking, "rank")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "item")))["item"].alias("leaders"))
+    )
+    missing = F.slice(F.array_except("leaders", "items"), 1, k).alias("best_sellers")
+    return leaders.join(baskets, "order_id").select("order_id", missing)
+
+
 def _grow(baskets: DataFrame, pairs: DataFrame, min_count: int) -> list[DataFrame]:
     """The frequent sets of three products and more, a table of ``itemset, last`` per size."""
     partners = checkpoint(
         pairs.groupBy(F.col("itemset")[0]).agg(F.collect_list("last")).toDF("last", "partners")
     )
     fits = fits_broadcast(partners)
-    paired = partners.select(F.explode(F.array_append("partners", F.col("last"))))
-    distinct_baskets = materialize(
-        _keep_products(baskets, paired).where(F.size("items") > 2).groupBy("items").count()
-    )
+    baskets = baskets.withColumn("count", F.lit(1))
     levels = [pairs]
     while True:
         siblings = levels[-1].groupBy("itemset").agg(F.collect_list("last").alias("siblings"))
@@ -198,8 +207,16 @@ def _grow(baskets: DataFrame, pairs: DataFrame, min_count: int) -> list[DataFram
         )
         if growing.isEmpty():
             return levels[1:]
+        # Baskets shrink to the products still in play, and those that become equal are merged.
+        in_play = growing.select(F.explode(F.concat("itemset", "extensions")))
+        baskets = materialize(
+            _keep_products(baskets, in_play, "count")
+            .where(F.size("items") >= len(levels) + 2)
+            .groupBy("items")
+            .agg(F.min("order_id").alias("order_id"), F.sum("count").alias("count"))
+        )
         grown = (
-            _containing(distinct_baskets, growing)
+            _containing(baskets, growing)
             .withColumn("last", F.explode(F.array_intersect("extensions", "items")))
             .groupBy("itemset", "last")
             .agg(F.sum("count").alias("n_baskets"))
@@ -214,10 +231,11 @@ def _containing(baskets: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.where(F.forall("itemset", lambda item: F.array_contains("items", item)))
 
 
-def _keep_products(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
-    members = baskets.select("order_id", F.explode("items").alias("item"))
+def _keep_products(baskets: DataFrame, wanted: DataFrame, *carried: str) -> DataFrame:
+    members = baskets.select("order_id", *carried, F.explode("items").alias("item"))
     kept = lookup_join(members, wanted.toDF("item").distinct(), "item", "left_semi")
-    return kept.groupBy("order_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    return kept.groupBy("order_id", *carried).agg(items)
 
 
 def _as_sets(baskets: DataFrame) -> DataFrame:

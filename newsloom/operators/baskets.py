@@ -16,11 +16,20 @@ LEGACY_SEPARATOR = ", "
 
 
 def check_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the ``reason`` for which a line is rejected, or null."""
+    """Add the ``reason`` for which a line is rejected, or null.
+
+    Lines from a file may list their ``unparsable`` fields, which then give a reason of their own.
+    """
     known = products.select("product_id", F.lit(True).alias("known"))
+    unparsable = F.col("unparsable") if "unparsable" in lines.columns else F.array()
+
+    def lacking(name: str) -> Column:
+        is_garbled = F.array_contains(unparsable, name)
+        return F.when(is_garbled, f"unparsable_{name}").otherwise(f"missing_{name}")
+
     reason = (
-        F.when(F.col("order_id").isNull(), "missing_order_id")
-        .when(F.col("product_id").isNull(), "missing_product_id")
+        F.when(F.col("order_id").isNull(), lacking("order_id"))
+        .when(F.col("product_id").isNull(), lacking("product_id"))
         .when(F.col("known").isNull(), "unknown_product")
     )
     checked = lookup_join(lines, known, "product_id", "left")
@@ -56,15 +65,12 @@ def reorder_rates(entries: DataFrame, products: DataFrame) -> DataFrame:
 def named_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
     """``order_id, items``: the sorted product names of each order's lines, repeats included.
 
-    Lines are counted per product first, so an order gathers one entry per product however many
-    lines it has. Names are attached last, so only numbers are shuffled.
+    Lines are shuffled once, as two numbers each, and get their names afterwards.
     """
-    quantities = lines.dropna(subset="order_id").groupBy("order_id", "product_id").count()
-    by_order = quantities.repartition("order_id")
+    by_order = lines.select("order_id", "product_id").dropna().repartition("order_id")
     named = lookup_join(by_order, products.dropna(subset="product_name"), "product_id")
-    entries = F.sort_array(F.collect_list(F.struct("product_name", "count")))
-    runs = F.transform(entries, lambda e: F.array_repeat(e["product_name"], e["count"].cast("int")))
-    return named.groupBy("order_id").agg(F.flatten(runs).alias("items"))
+    items = F.sort_array(F.collect_list("product_name")).alias("items")
+    return named.groupBy("order_id").agg(items)
 
 
 def extend_baskets(additions: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,29 +1,19 @@
-"""Exact counts of how often two items are in the same set, without a row for each pair in a set.
+"""Exact counts of how often two items are in the same set.
 
-The counts of one item are a row of a sparse matrix product. A task computes such a row by adding
-up the sets that hold the item, and lets only the entries that can be in the result leave. A set
-travels once to each shard that owns some of its items, so a huge set is shared out among all
-tasks. An item that is in too many sets for one shard is cut into slices whose rows are added up.
+Items that cannot be in the result are removed first. Each pair is then generated once, inside the
+task that holds its set, and added up there before the shuffle. A huge set is cut into blocks, and
+its pairs of blocks are shared out among all tasks.
 """
 
 import math
-import sys
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.joins import fits_broadcast, lookup_join
 from newsloom.operators.ranking import top_per_group
-from newsloom.operators.shards import apply_to_shards, shard_count
-from newsloom.settings import COOCCURRENCE_WORK
-from newsloom.sources.scratch import checkpoint
-
-# Tasks then carry the counting function with them and need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from newsloom.settings import PAIRED_ITEMS
+from newsloom.sources.scratch import checkpoint, materialize
 
 
 def count_together(
@@ -36,88 +26,48 @@ def count_together(
     stands for. Items in more than ``max_item_count`` sets are left out. With ``top``, the result is
     each item's most frequent partners, numbered by ``place``; ties go to the lowest partner.
     """
-    budget = COOCCURRENCE_WORK.of(sets.sparkSession)
-    members = sets.select("set_id", "n", F.size("items").alias("size"), "items").select(
-        "set_id", "n", "size", F.explode("items").alias("item")
-    )
-    items = checkpoint(
+    members = sets.select("set_id", "n", F.explode("items").alias("item"))
+    counts = checkpoint(
         members.groupBy("item")
-        .agg(F.sum("n").alias("n_item"), F.sum("size").alias("work"))
+        .agg(F.sum("n").alias("n_item"))
         .where(F.col("n_item").between(min_count, max_item_count))
     )
-    fits = fits_broadcast(items)
-    shards = shard_count(sets.sparkSession, items.agg(F.sum("work")).first()[0] or 0, budget)
-
-    slices = F.ceil(F.col("work") / budget)
-    shard = F.pmod(F.hash("item") + F.pmod(F.xxhash64("set_id"), slices), F.lit(shards))
-    member = F.struct("item", shard.alias("shard"), (slices == 1).alias("whole"))
-    copies = (
-        lookup_join(members, items, "item", fits=fits)
+    fits = fits_broadcast(counts)
+    pruned = materialize(
+        lookup_join(members, counts, "item", "left_semi", fits)
         .groupBy("set_id", "n")
-        .agg(F.collect_list(member).alias("members"))
-        .where(F.size("members") > 1)
-        .withColumn("shard", F.explode(F.array_distinct("members.shard")))
-        .select(
-            "shard",
-            "n",
-            F.col("members.item").alias("items"),
-            F.filter("members", lambda m: m["shard"] == F.col("shard")).alias("owned"),
-        )
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where(F.size("items") > 1)
     )
-    rows = apply_to_shards(
-        copies,
-        lambda table: _count_rows(table, min_count, top),
-        "item bigint, other bigint, n_both bigint",
-        shards,
+    reverse = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+    pairs = (
+        _block_pairs(pruned, PAIRED_ITEMS.of(sets.sparkSession))
+        .select("n", "upper", F.explode("lower").alias("item"))
+        .select("n", "item", F.explode("upper").alias("other"))
+        .where(F.col("item") < F.col("other"))
+        .groupBy("item", "other")
+        .agg(F.sum("n").alias("n_both"))
+        .where(F.col("n_both") >= min_count)
+        .select(F.inline(F.array(F.struct("item", "other"), reverse)), "n_both")
     )
-    pairs = rows.groupBy("item", "other").agg(F.sum("n_both").alias("n_both"))
-    pairs = pairs.where(F.col("n_both") >= min_count)
     if top is not None:
         pairs = top_per_group(pairs, ["item"], [F.desc("n_both"), "other"], top)
-    counts = items.select("item", "n_item")
     pairs = lookup_join(pairs, counts, "item", fits=fits)
     return lookup_join(pairs, counts.toDF("other", "n_other"), "other", fits=fits)
 
 
-def _count_rows(shard: pa.Table, min_count: int, top: int | None) -> pa.Table:
-    """The co-occurrence rows of the items that one shard owns."""
-    ids, codes = np.unique(pc.list_flatten(shard["items"]).to_numpy(), return_inverse=True)
-    sizes = pc.list_value_length(shard["items"]).to_numpy().astype(np.int64)
-    starts = np.cumsum(sizes) - sizes
-    weights = shard["n"].to_numpy().astype(np.float64)
-
-    owned = pc.list_flatten(shard["owned"]).combine_chunks()
-    holder = pc.list_parent_indices(shard["owned"].combine_chunks()).to_numpy()
-    owner = owned.field("item").to_numpy()
-    whole = owned.field("whole").to_numpy(zero_copy_only=False)
-    by_owner = np.argsort(owner, kind="stable")
-
-    found = []
-    for entries in np.split(by_owner, np.flatnonzero(np.diff(owner[by_owner])) + 1):
-        item, held_by = owner[entries[0]], holder[entries]
-        lengths = sizes[held_by]
-        members = codes[_ranges(starts[held_by], lengths)]
-        others, counts = _add_up(members, np.repeat(weights[held_by], lengths), len(ids))
-        keep = np.flatnonzero(ids[others] != item)
-        # The row of a slice is only part of a sum, so nothing in it can be ruled out yet.
-        if whole[entries[0]]:
-            keep = keep[counts[keep] >= min_count]
-            keep = keep[np.argsort(-counts[keep], kind="stable")[:top]]
-        found.append((np.full(len(keep), item), ids[others[keep]], counts[keep].astype(np.int64)))
-    return pa.table([np.concatenate(part) for part in zip(*found)], ["item", "other", "n_both"])
-
-
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions in several ranges, one range after the other."""
-    shifts = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-    return shifts + np.arange(len(shifts))
-
-
-def _add_up(codes: np.ndarray, weights: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct codes in order, with their total weights. Only a sparse row is sorted."""
-    if 16 * len(codes) < n_codes:
-        distinct, slots = np.unique(codes, return_inverse=True)
-        return distinct, np.bincount(slots, weights)
-    totals = np.bincount(codes, weights)
-    distinct = np.flatnonzero(totals > 0)
-    return distinct, totals[distinct]
+def _block_pairs(sets: DataFrame, size: int) -> DataFrame:
+    """``n, lower, upper``: each block of a set's sorted items with itself and each later one."""
+    is_huge = F.size("items") > size
+    whole = sets.where(~is_huge).select("n", "items", "items").toDF("n", "lower", "upper")
+    starts = F.sequence(F.lit(1), F.size("items"), F.lit(size))
+    blocks = F.transform(starts, lambda start: F.slice("items", start, size))
+    meetings = (
+        sets.where(is_huge)
+        .select("set_id", "n", F.size(starts).alias("blocks"), F.posexplode(blocks))
+        .repartition("set_id", "pos")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .groupBy("set_id", "n", F.least("pos", "partner"), F.greatest("pos", "partner"))
+        .agg(F.min("col").alias("lower"), F.max("col").alias("upper"))
+    )
+    return whole.unionByName(meetings.select(*whole.columns))

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.weights import candidate, log_tf, ratio_or_zero
 from newsloom.operators.catalog import number_topics
-from newsloom.operators.joins import lookup_join
+from newsloom.operators.joins import lookup_join, require_key
 from newsloom.operators.model import ScoringModel
 from newsloom.sources.scratch import checkpoint
 
 
 def topic_scores(docs: DataFrame, model: ScoringModel, key: str = "doc_id") -> DataFrame:
     """``key, topic_id, n_matched, score`` for each doc and topic that share a term."""
+    require_key(docs, key)
     score = _cosine(F.col("unit_weight"), F.col("blank_score"), model.profile.absent_tf)
     return (
         lookup_join(_entries(docs, key), model.terms, "term", fits=model.is_small)

@@ -100,6 +100,14 @@ def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return lookup_join(in_range, wanted.select(key), key, "left_semi")
 
 
+def require_key(rows: DataFrame, key: str) -> None:
+    """Refuse a table whose rows a join on ``key`` would lose or confuse."""
+    faulty = rows.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).first()
+    if faulty:
+        value = "is missing or not a whole number" if faulty[0] is None else f"{faulty[0]} repeats"
+        raise ValueError(f"Every row needs its own {key}, but a {key} {value}")
+
+
 def _row_bytes(table: DataFrame) -> Column:
     return sum((_bytes(F.col(f"`{f.name}`"), f.dataType) for f in table.schema), F.lit(16))
 

@@ -174,9 +174,11 @@ offers AS (
     UNION ALL
     SELECT 'best_sellers', order_id, product_id
     FROM trials, (
-        SELECT product_id FROM training WHERE product_id IS NOT NULL
-        GROUP BY product_id ORDER BY count(DISTINCT order_id) DESC, product_id LIMIT 3
+        SELECT product_id, count(DISTINCT order_id) AS sales
+        FROM training WHERE product_id IS NOT NULL GROUP BY product_id
     )
+    WHERE NOT list_contains(items, product_id)
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY sales DESC, product_id) <= 3
 )
 SELECT method, count(DISTINCT order_id) AS n_baskets,
        count(DISTINCT order_id) FILTER (product_id IS NOT NULL) AS n_offered,

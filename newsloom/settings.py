@@ -32,5 +32,8 @@ SEARCHED_TERMS = Limit("spark.newsloom.searchedTerms", 256)
 # The most rows that one task may number. More are numbered range by range.
 SINGLE_TASK_ROWS = Limit("spark.newsloom.singleTaskRows", 5_000)
 
-# How many set members one task should visit when it counts co-occurrences.
-COOCCURRENCE_WORK = Limit("spark.newsloom.cooccurrenceWork", 8_000_000)
+# The most items of one set that a task pairs with as many others. A larger set is cut into blocks.
+PAIRED_ITEMS = Limit("spark.newsloom.pairedItems", 256)
+
+# How many consecutive keys share a partition of a new stored table.
+KEYS_PER_RANGE = Limit("spark.newsloom.keysPerRange", 1 << 22)

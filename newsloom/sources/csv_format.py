@@ -3,9 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from newsloom.sources import filesystem
+from newsloom.sources.csv_records import read_records
+from newsloom.sources.splits import POSITION, with_position
+
 # Quotes inside a field are doubled, and a backslash is an ordinary character. Every file's header
 # is checked against the schema. Naming another null marker keeps "" apart from a missing field.
 DEFAULT_OPTIONS = {
@@ -26,23 +31,52 @@ def reader_options(spark: SparkSession, **given) -> dict:
     return {**DEFAULT_OPTIONS, **{name: value for name, value in dialect.items() if value}, **given}
 
 
-def load_by_position(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: str, header: Sequence[str] | None
-) -> DataFrame:
-    """Files with exactly the schema's columns, under their own names or those in ``header``."""
+def layout_by_position(schema: str, header: Sequence[str] | None) -> StructType:
+    """Exactly the schema's columns, under their own names or those in ``header``."""
     columns = StructType.fromDDL(schema)
     names = header or columns.names
-    in_file = StructType([StructField(name, field.dataType) for name, field in zip(names, columns)])
-    return reader.schema(in_file).csv(path).toDF(*columns.names)
+    return StructType([StructField(name, field.dataType) for name, field in zip(names, columns)])
 
 
-def load_by_name(spark: SparkSession, path: str, schema: str, options: dict) -> DataFrame:
-    """Those of the schema's columns that the files have, in any order or case among others."""
+def layout_by_name(spark: SparkSession, path: str, schema: str, options: dict) -> StructType:
+    """The columns of the files' header, in lower case, typed by the schema or else as text."""
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
     header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
-    if any(name == f"_c{position}" for position, name in enumerate(header)):
-        # Spark made up the name of a column that has none, so no header would match it.
+    return StructType([StructField(name, types.get(name, StringType())) for name in header])
+
+
+def scan(
+    reader: DataFrameReader | DataStreamReader, path: str, layout: StructType, options: dict
+) -> DataFrame:
+    """Spark's own scan of headed files."""
+    if _header(layout) != layout.names:
         options = {**options, "enforceSchema": True}
-    in_file = StructType([StructField(name, types.get(name, StringType())) for name in header])
-    records = spark.read.schema(in_file).options(**options).csv(path)
-    return records.select(*(name for name in types if name in header))
+    return reader.schema(layout).options(**options).csv(path)
+
+
+def load(spark: SparkSession, path: str, layout: StructType, options: dict) -> DataFrame:
+    """The records of headed files, followed by their ``POSITION``.
+
+    A file that is larger than a split is read by several tasks, if it is uncompressed UTF-8.
+    """
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    separator = options.get("sep", ",")
+    is_one_task = str(options["multiLine"]).lower() == "true"
+    can_split = options.get("encoding", "UTF-8").upper() == "UTF-8" and len(separator) == 1
+    if not (is_one_task and can_split and filesystem.has_file_over(spark, path, split_bytes)):
+        return with_position(scan(spark.read, path, layout, options))
+
+    records = read_records(spark, path, separator, options["escape"])
+    dialect = {name: str(value) for name, value in options.items() if name != "header"}
+    is_header = (F.col("_split") == 0) & (F.col("_row") == 0)
+    for file, header in records.where(is_header).select("_file", "record").collect():
+        if header.replace('"', "").lower() != separator.join(_header(layout)).lower():
+            raise ValueError(f"The CSV header does not conform to the schema in {file}: {header}")
+    unnamed = ", ".join(f"c{n} {field.dataType.simpleString()}" for n, field in enumerate(layout))
+    parsed = F.inline(F.array(F.from_csv("record", unnamed, dialect)))
+    return records.where(~is_header).select(parsed, *POSITION).toDF(*layout.names, *POSITION)
+
+
+def _header(layout: StructType) -> list[str]:
+    """The names as the files have them. Spark makes one up for a column that has none."""
+    return ["" if name == f"_c{position}" else name for position, name in enumerate(layout.names)]

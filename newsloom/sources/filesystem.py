@@ -40,10 +40,10 @@ def names(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in _glob(spark, pattern)]
 
 
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The last of :func:`names`, without fetching the others."""
-    entries = _glob(spark, pattern)
-    return entries[-1].getPath().getName() if len(entries) else None
+def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether a file, or some file of a folder or pattern, has more than ``size`` bytes."""
+    entries = _glob(spark, path if is_file(spark, path) else f"{path}/[^_.]*") or _glob(spark, path)
+    return any(entry.getLen() > size for entry in entries)
 
 
 def few_files(spark: SparkSession, path: str, few: int) -> dict[str, int]:

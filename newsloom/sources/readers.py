@@ -4,6 +4,7 @@ Besides the input's own CSV or text format, a path may hold Parquet. A batch inp
 table that another job has stored, named as ``STORE/TABLE``.
 """
 
+import time
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StopWordsRemover
@@ -11,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsloom.functions.arrays import string_array
+from newsloom.functions.arrays import once, string_array
 from newsloom.functions.text import lower_case
+from newsloom.operators.joins import require_key
 from newsloom.sources import csv_format, filesystem, schemas
-from newsloom.sources.splits import number_in_file_order, use_every_core
+from newsloom.sources.scratch import materialize
+from newsloom.sources.splits import POSITION, number_in_file_order, use_every_core, with_position
 from newsloom.sources.store import Store
 
 
@@ -22,15 +25,23 @@ def read_corpus(spark: SparkSession, path: str, **csv_options) -> DataFrame:
     """Raw articles.
 
     Columns are found by name, and only ``title`` and ``content`` are required. Without a ``doc_id``
-    column, articles are numbered from 1 in file order.
+    column, articles are numbered from 1 in file order. A CSV file is refused if one of its ids is
+    missing, repeated or not a whole number.
     """
     articles = _read_table(spark, path)
-    if articles is None:
+    is_csv = articles is None
+    if is_csv:
         options = csv_format.reader_options(spark, **csv_options)
-        articles = csv_format.load_by_name(spark, path, schemas.ARTICLES, options)
+        layout = csv_format.layout_by_name(spark, path, schemas.ARTICLES, options)
+        articles = csv_format.load(spark, path, layout, options)
     _require(articles, ("title", "content"), path)
     if "doc_id" not in articles.columns:
-        articles = number_in_file_order(articles.drop("file_name"), "doc_id")
+        known = [c for c in StructType.fromDDL(schemas.ARTICLES).names if c in articles.columns]
+        placed = articles if is_csv else with_position(articles)
+        articles = number_in_file_order(placed.select(*known, *POSITION), "doc_id")
+    elif is_csv:
+        articles = materialize(_conform(articles, schemas.ARTICLES))
+        require_key(articles, "doc_id")
     return use_every_core(_conform(articles, schemas.ARTICLES), path, "doc_id")
 
 
@@ -53,6 +64,34 @@ def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.ORDER_LINES, multiLine=False)
 
 
+def read_raw_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Order lines with the ``file_name`` and ``raw_line`` that they came from, if that was CSV.
+
+    ``unparsable`` lists the fields that hold something other than a whole number.
+    """
+    evidence = "file_name string, raw_line string, unparsable array<string>"
+    if _read_table(spark, path) is not None:
+        return _conform(read_order_lines(spark, path), f"{schemas.ORDER_LINES}, {evidence}")
+    fields, options = StructType.fromDDL(schemas.ORDER_LINES), csv_format.reader_options(spark)
+    dialect = {name: options[name] for name in ("sep", "escape") if name in options}
+    if csv_format.layout_by_name(spark, path, schemas.ORDER_LINES, options).names != fields.names:
+        raise ValueError(f"The CSV header does not conform to the schema in {path}")
+    texts = F.from_csv("raw_line", ", ".join(f"{name} string" for name in fields.names), dialect)
+    lines = spark.read.schema("raw_line string").text(path)
+    lines = lines.select("*", F.col("_metadata.file_path").alias("file_name"), once(texts=texts))
+    numbers = {field.name: F.col("texts")[field.name].try_cast(field.dataType) for field in fields}
+    failures = (
+        F.when(number.isNull() & F.col("texts")[name].isNotNull(), name)
+        for name, number in numbers.items()
+    )
+    return lines.where(~F.lower("texts.order_id").eqNullSafe("order_id")).select(
+        *(number.alias(name) for name, number in numbers.items()),
+        "file_name",
+        "raw_line",
+        F.array_compact(F.array(*failures)).alias("unparsable"),
+    )
+
+
 def read_products(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.PRODUCTS)
 
@@ -96,7 +135,7 @@ def read_lines(
         numbered = in_files(_conform(table, schemas.FILE_LINES), "file_name")
     else:
         text = in_files(spark.read.schema("raw_line string").text(path), "_metadata.file_path")
-        numbered = number_in_file_order(text, "line_id", first_id)
+        numbered = number_in_file_order(with_position(text), "line_id", first_id)
     return use_every_core(numbered, path, "line_id")
 
 
@@ -106,11 +145,13 @@ def read_stream(
     schema: str,
     header: Sequence[str] | None = None,
     files_per_batch: int | None = None,
+    by_name: bool = False,
     **csv_options,
 ) -> DataFrame:
     """The Parquet or headed CSV files that arrive in a folder, as a stream.
 
-    A folder that is still empty is taken to be for CSV, unless it is named ``*.parquet``.
+    A folder that is still empty is taken to be for CSV, unless it is named ``*.parquet``. With
+    ``by_name``, CSV files may have any columns, as long as they all have those of the first.
     """
     reader = spark.readStream
     if files_per_batch:
@@ -122,8 +163,22 @@ def read_stream(
         source = f"{folder}{slash}{{{name}}}"
     if _is_parquet(spark, path):
         return reader.schema(schema).parquet(source)
-    reader = reader.options(**csv_format.reader_options(spark, **csv_options))
-    return csv_format.load_by_position(reader, source, schema, header)
+    options = csv_format.reader_options(spark, **csv_options)
+    if by_name and _has_files(spark, path):
+        layout = csv_format.layout_by_name(spark, path, schema, options)
+        return _conform(csv_format.scan(reader, source, layout, options), schema)
+    layout = csv_format.layout_by_position(schema, header)
+    return csv_format.scan(reader, source, layout, options).toDF(*StructType.fromDDL(schema).names)
+
+
+def await_first_file(spark: SparkSession, path: str) -> None:
+    """Wait until a folder has a file, from which a stream can learn the columns."""
+    while not _has_files(spark, path):
+        time.sleep(1)
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    return filesystem.is_file(spark, path) or filesystem.matches_any(spark, f"{path}/[^_.]*")
 
 
 def _read(
@@ -131,8 +186,9 @@ def _read(
 ) -> DataFrame:
     table = _read_table(spark, path)
     if table is None:
-        reader = spark.read.options(**csv_format.reader_options(spark, **csv_options))
-        return csv_format.load_by_position(reader, path, schema, header)
+        options = csv_format.reader_options(spark, **csv_options)
+        table = csv_format.load(spark, path, csv_format.layout_by_position(schema, header), options)
+        return table.drop(*POSITION).toDF(*StructType.fromDDL(schema).names)
     _require(table, StructType.fromDDL(schema).names, path)
     return _conform(table, schema)
 

@@ -12,28 +12,31 @@ _MIN_BYTES_PER_TASK = 256 * 1024
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 _MAX_SPLIT_BYTES = 128 * 1024 * 1024
 
+# Where a record stands: its file, the start of its split, and a number that counts up within that.
+POSITION = ("_file", "_split", "_row")
+
+
+def with_position(scan: DataFrame) -> DataFrame:
+    """Add the ``POSITION`` of each record to a file scan."""
+    origin = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return scan.withColumns(dict(zip(POSITION, (*origin, F.monotonically_increasing_id()))))
+
 
 def number_in_file_order(records: DataFrame, name: str, first_id: int = 1) -> DataFrame:
-    """Add ``file_name`` to a file scan, and number its records without gaps as ``name``."""
-    split = ["file_name", "_split"]
-    placed = materialize(
-        records.select(
-            "*",
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-    )
+    """Replace the ``POSITION`` of records by their ``file_name`` and a gapless number, ``name``."""
+    split = ["_file", "_split"]
+    placed = materialize(records)
     # One row per input split is collected, which is no more than Spark holds to plan the scan.
     sizes = placed.groupBy(*split).agg(F.min("_row"), F.count("*")).collect()
     shifts, next_id = [], first_id
     for file, start, first_row, n_rows in sorted(sizes):
         shifts.append((file, start, next_id - first_row))
         next_id += n_rows
-    schema = "file_name string, _split bigint, _shift bigint"
+    schema = "_file string, _split bigint, _shift bigint"
     by_split = checkpoint(records.sparkSession.createDataFrame(shifts, schema))
     number = (F.col("_row") + F.col("_shift")).alias(name)
-    return lookup_join(placed, by_split, split).select(number, "file_name", *records.columns)
+    columns = number, F.col("_file").alias("file_name"), *records.drop(*POSITION).columns
+    return lookup_join(placed, by_split, split).select(*columns)
 
 
 def use_every_core(texts: DataFrame, path: str, key: str) -> DataFrame:

@@ -4,6 +4,9 @@ A commit writes new folders, ``<table>/commit=<number>-<token>``, and then publi
 manifest that lists the folders of every table. Readers follow the newest manifest. Nothing is
 overwritten or deleted, so the work of a stopped run is simply never listed. A store has one writer
 at a time.
+
+A table with a numeric key is partitioned by ranges of that key, so that looking up a few keys opens
+only the files of their ranges.
 """
 
 import json
@@ -14,14 +17,18 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from newsloom.settings import KEYS_PER_RANGE
 from newsloom.sources import filesystem
 
 _MANIFESTS = "_manifests"
 _COMMIT = "commit"
+_RANGE = "key_range"
+# Ranges are numbered cyclically, which bounds the partitions however sparse the keys are.
+_MAX_RANGES = 4096
 
 
 @dataclass
@@ -36,6 +43,10 @@ class _Table:
     upserts: dict[str, int] = field(default_factory=dict)
     key: str | None = None
     is_partitioned: bool = False
+    keys_per_range: int | None = None
+
+    def key_range(self) -> Column:
+        return F.pmod(F.expr(f"`{self.key}` div {self.keys_per_range}"), F.lit(_MAX_RANGES))
 
 
 @dataclass
@@ -51,6 +62,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._last_seen = 0
 
     def tables(self) -> list[str]:
         return list(self._manifest().tables)
@@ -59,25 +71,26 @@ class Store:
         """A small value that a commit left with :meth:`Commit.note`."""
         return self._manifest().notes.get(name, default)
 
-    def artifact(self, name: str) -> str | None:
-        """The path of what a commit saved at :meth:`Commit.artifact`, if any did."""
-        folder = self.note(f"artifact {name}")
-        return folder and f"{self.path}/{name}/{folder}"
-
     def partitions(self, name: str) -> list[str]:
         """The values of the partition column that a partitioned table holds."""
         table = self._manifest().tables.get(name)
         return sorted(map(_partition_value, table.folders)) if table else []
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows. Later commits do not change the returned DataFrame."""
+    def read(self, name: str, around: DataFrame | None = None) -> DataFrame:
+        """A table's current rows. Later commits do not change the returned DataFrame.
+
+        With ``around``, rows whose key is far from all keys in that table may be left out.
+        """
         table = self._manifest().tables.get(name)
         if table is None:
             raise FileNotFoundError(f"There is no table '{name}' in {self.path}")
-        base = self._scan(name, table, list(table.folders)).drop(_COMMIT)
+        ranges = None
+        if around is not None and table.keys_per_range:
+            ranges = around.agg(F.collect_set(table.key_range())).first()[0]
+        base = self._scan(name, table, list(table.folders), ranges).drop(_COMMIT)
         if not table.upserts:
             return base
-        upserts = self._scan(name, table, list(table.upserts))
+        upserts = self._scan(name, table, list(table.upserts), ranges)
         untouched = base.join(upserts.select(table.key), table.key, "left_anti")
         return _newest(upserts, table.key).unionByName(untouched)
 
@@ -87,16 +100,16 @@ class Store:
         manifest = self._manifest()
         manifest.number += 1
         yield Commit(self, manifest)
-        path = f"{self.path}/{_MANIFESTS}/{manifest.number:010d}.json"
+        path = self._manifest_path(manifest.number)
         filesystem.publish_text(self.spark, path, json.dumps(asdict(manifest), indent=1))
 
     def compact(self, name: str) -> DataFrame:
         """Rewrite a table's appends and upserts as one folder. A partitioned table has none."""
-        rows = self.read(name)
-        if self._manifest().tables[name].is_partitioned:
+        rows, table = self.read(name), self._manifest().tables[name]
+        if table.is_partitioned:
             return rows
         with self.commit() as commit:
-            return commit.replace(name, rows)
+            return commit.replace(name, rows, table.key)
 
     def merge_recent(self, fan_in: int = 16) -> None:
         """Merge a table's newest ``fan_in`` folders whenever they hold equally many commits.
@@ -120,20 +133,35 @@ class Store:
         return True
 
     def _manifest(self) -> _Manifest:
-        newest = filesystem.last_name(self.spark, f"{self.path}/{_MANIFESTS}/*.json")
-        if newest is None:
+        # Numbers have no gaps, so the newest is found by doubling steps, without any listing.
+        step = 1
+        while step:
+            if filesystem.exists(self.spark, self._manifest_path(self._last_seen + step)):
+                self._last_seen, step = self._last_seen + step, 2 * step
+            else:
+                step //= 2
+        if not self._last_seen:
             return _Manifest()
-        saved = json.loads(filesystem.read_text(self.spark, f"{self.path}/{_MANIFESTS}/{newest}"))
+        saved = json.loads(filesystem.read_text(self.spark, self._manifest_path(self._last_seen)))
         tables = {name: _Table(**table) for name, table in saved["tables"].items()}
         return _Manifest(saved["number"], tables, saved["notes"])
 
-    def _scan(self, name: str, table: _Table, folders: Sequence[str]) -> DataFrame:
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/{_MANIFESTS}/{number:010d}.json"
+
+    def _scan(
+        self, name: str, table: _Table, folders: Sequence[str], ranges: list[int] | None = None
+    ) -> DataFrame:
         columns = StructType.fromJson(table.schema).add(_COMMIT, "string")
-        if not folders:
-            return self.spark.createDataFrame([], columns)
         root = f"{self.path}/{name}"
+        paths = [f"{root}/{folder}" for folder in folders]
+        if ranges is not None:
+            patterns = (f"{path}/{_RANGE}={{{','.join(map(str, ranges))}}}" for path in paths)
+            paths = [pattern for pattern in patterns if filesystem.matches_any(self.spark, pattern)]
+        if not paths:
+            return self.spark.createDataFrame([], columns)
         reader = self.spark.read.schema(columns).option("basePath", root)
-        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*columns.names)
+        return reader.parquet(*paths).select(*columns.names)
 
 
 class Commit:
@@ -144,17 +172,18 @@ class Commit:
         self._manifest = manifest
         self._folder = f"{_COMMIT}={manifest.number:010d}-{uuid.uuid4().hex[:12]}"
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        self._manifest.tables[name] = _Table(rows.schema.jsonValue(), {self._folder: 1})
-        return self._write(name, rows)
+    def replace(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+        self._manifest.tables.pop(name, None)
+        return self.append(name, rows, key)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        self._table(name, rows).folders[self._folder] = 1
+    def append(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Add ``rows``. A new table may name the ``key`` by which its rows will be looked up."""
+        self._table(name, rows, key).folders[self._folder] = 1
         return self._write(name, rows)
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Add ``rows``, one per key, in the place of the stored rows with the same key."""
-        table = self._table(name, rows)
+        table = self._table(name, rows, key)
         table.key = key
         (table.upserts if table.folders else table.folders)[self._folder] = 1
         return self._write(name, rows)
@@ -177,21 +206,24 @@ class Commit:
         table.folders = dict.fromkeys([*kept, *(f"{self._folder}/{part}" for part in written)], 1)
         table.is_partitioned = True
 
-    def artifact(self, name: str) -> str:
-        """A new path at which to save something that is not a table, such as an MLlib model."""
-        self.note(f"artifact {name}", self._folder)
-        return self._target(name)
-
     def note(self, name: str, value: Any) -> None:
         """Keep a small JSON value with the tables, such as the last batch they include."""
         self._manifest.notes[name] = value
 
-    def _table(self, name: str, rows: DataFrame) -> _Table:
-        return self._manifest.tables.setdefault(name, _Table(rows.schema.jsonValue()))
+    def _table(self, name: str, rows: DataFrame, key: str | None = None) -> _Table:
+        new = _Table(rows.schema.jsonValue(), key=key)
+        if key and isinstance(rows.schema[key].dataType, IntegralType):
+            new.keys_per_range = KEYS_PER_RANGE.of(self._store.spark)
+        return self._manifest.tables.setdefault(name, new)
 
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(self._target(name))
-        return self._store.spark.read.schema(rows.schema).parquet(self._target(name))
+        table, target = self._manifest.tables[name], self._target(name)
+        if table.keys_per_range:
+            ranged = rows.withColumn(_RANGE, table.key_range()).hint("rebalance", _RANGE)
+            ranged.sortWithinPartitions(_RANGE, table.key).write.parquet(target, partitionBy=_RANGE)
+        else:
+            rows.write.parquet(target)
+        return self._store.spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
 
     def _target(self, name: str) -> str:
         return f"{self._store.path}/{name}/{self._folder}"

@@ -29,7 +29,7 @@ def stream_baskets(
         changed = named_baskets(batch, names)
         if "baskets" in store.tables():
             additions = materialize(changed)
-            earlier = rows_with_keys(store.read("baskets"), additions, "order_id")
+            earlier = rows_with_keys(store.read("baskets", around=additions), additions, "order_id")
             changed = extend_baskets(additions, earlier)
         commit.upsert("baskets", changed, "order_id")
 

@@ -64,7 +64,11 @@ def stream_document_frequency(
     """
     store = Store(spark, output)
     unwanted = readers.read_stop_words(spark, stop_words).toDF("term")
-    articles = readers.read_stream(spark, corpus, schemas.ARTICLES, files_per_batch=files_per_batch)
+    if interval:
+        readers.await_first_file(spark, corpus)
+    articles = readers.read_stream(
+        spark, corpus, schemas.ARTICLES, files_per_batch=files_per_batch, by_name=True
+    )
     words = F.array_union(split_words("content"), F.array(F.lit(EVERY_ARTICLE)))
     running = (
         clean_articles(articles)
@@ -79,7 +83,7 @@ def stream_document_frequency(
         commit.upsert("frequencies", lookup_join(real, unwanted, "term", "left_anti"), "term")
         commit.note("n_docs", touched.agg(F.max("df")).first()[0] or store.note("n_docs", 0))
 
-    run_stream(running, store, publish, "update", interval)
+    run_stream(running, store, publish, "update", interval, state_grows=True)
     n_docs = F.lit(store.note("n_docs")).cast("bigint")
     idf = smooth_idf(F.col("df"), n_docs)
     frequencies = store.read("frequencies")

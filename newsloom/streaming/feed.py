@@ -38,7 +38,7 @@ def stream_assign_topics(
 
     def append(batch: DataFrame, commit: Commit) -> None:
         new = _label_unseen(batch, saved, store, "assignments", "doc_id", "title")
-        commit.append("assignments", new)
+        commit.append("assignments", new, "feed_id")
 
     run_stream(_messages(spark, feed, files_per_batch), store, append, interval=interval)
     return store.read("assignments")
@@ -61,7 +61,7 @@ def stream_daily_topic_counts(
 
     def count(batch: DataFrame, commit: Commit) -> None:
         new = _label_unseen(batch, saved, store, "messages", "doc_id", "changed_at", "received_at")
-        new = commit.append("messages", new.drop("label", "score"))
+        new = commit.append("messages", new.drop("label", "score"), "feed_id")
         commit.append("late_messages", new.where(is_late))
         counts = new.select(
             utc_day("changed_at").alias("news_day"),
@@ -105,7 +105,8 @@ def stream_live_topic_totals(
         return counts.select("topic_id", F.col("n").alias("n_start"), F.col("n").alias("n_now"))
 
     def move(batch: DataFrame, commit: Commit) -> None:
-        revised = materialize(changes.assignment_changes(batch, store.read("assignments"), model))
+        stored = store.read("assignments", around=batch)
+        revised = materialize(changes.assignment_changes(batch, stored, model))
         commit.upsert("assignments", revised.drop("stored"), "doc_id")
         steps = changes.moves_between_topics(revised).withColumnRenamed("step", "n_now")
         sums = (F.sum(name).alias(name) for name in ("n_start", "n_now"))
@@ -127,6 +128,6 @@ def _label_unseen(
     versions = batch.where(~F.col("withdrawn")).select("feed_id", *carried, "content")
     docs = materialize(model.count_terms(clean_articles(versions)).dropDuplicates(["feed_id"]))
     if seen_in in store.tables():
-        seen = rows_with_keys(store.read(seen_in).select("feed_id"), docs, "feed_id")
+        seen = rows_with_keys(store.read(seen_in, around=docs).select("feed_id"), docs, "feed_id")
         docs = materialize(docs.join(seen, "feed_id", "left_anti"))
     return assign(docs, model, key="feed_id")

@@ -9,6 +9,9 @@ from newsloom.sources.store import Commit, Store
 
 _LAST_BATCH = "last_batch"
 
+_STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_stream(
     stream: DataFrame,
@@ -16,12 +19,14 @@ def run_stream(
     apply_batch: Callable[[DataFrame, Commit], None],
     output_mode: str = "append",
     interval: str | None = None,
+    state_grows: bool = False,
 ) -> None:
     """Call ``apply_batch`` on each micro-batch, until the files run out or every ``interval``.
 
     A batch's number is committed together with its writes. If Spark replays the batch after a
     stop, it is recognised and skipped. The stream's checkpoint lives inside the store, so that the
     two cannot be separated. The first commit creates the tables even if nothing has arrived.
+    With ``state_grows``, the stream's state is kept in RocksDB instead of on the executors' heap.
     """
     spark = store.spark
 
@@ -42,7 +47,13 @@ def run_stream(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(process)
     )
-    query = writer.start()
+    usual_state = spark.conf.get(_STATE_SETTING)
+    try:
+        # A query copies the session's settings when it starts, and has no option for this one.
+        spark.conf.set(_STATE_SETTING, _STATE_ON_DISK if state_grows else usual_state)
+        query = writer.start()
+    finally:
+        spark.conf.set(_STATE_SETTING, usual_state)
     try:
         query.awaitTermination()
     finally:

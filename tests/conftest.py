@@ -29,6 +29,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -75,4 +77,4 @@ def beyond_limits(configure) -> None:
         settings.SINGLE_TASK_ROWS,
     ):
         configure(limit.key, 0)
-    configure(settings.COOCCURRENCE_WORK.key, 20)
+    configure(settings.PAIRED_ITEMS.key, 2)

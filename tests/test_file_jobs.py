@@ -218,6 +218,18 @@ def test_loading_order_lines_again_adds_no_copy(spark, groceries, tmp_path):
     assert rows(store.read("quarantine"), "reason") == [("missing_order_id",), ("unknown_product",)]
 
 
+def test_a_rejected_order_line_keeps_its_text_and_file(spark, groceries, tmp_path):
+    text = "order_id,product_id,add_to_cart_order,reordered\nx7,1,1,0\n7,1.5,1,0\n7,1,?,0\n"
+    store = Store(spark, str(tmp_path / "out"))
+    ingest.ingest_order_lines(spark, write_file(tmp_path / "a.csv", text), groceries[1], store.path)
+    set_aside = store.read("quarantine").where("file_name LIKE '%/a.csv'")
+    assert rows(set_aside, "raw_line", "reason") == [
+        ("7,1.5,1,0", "unparsable_product_id"),
+        ("x7,1,1,0", "unparsable_order_id"),
+    ]
+    assert rows(store.read("order_entries")) == [(7, 1, None, 0, 1)]
+
+
 def test_basket_lines_give_back_the_names(spark, groceries, tmp_path):
     baskets.build_baskets(spark, *groceries, str(tmp_path / "out"))
     (line,) = text_lines(tmp_path / "out")

@@ -56,6 +56,12 @@ def test_no_nested_loop_or_python_row_function(spark, odd_folder, plan_of, name)
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan)
 
 
+def test_product_pairs_are_added_up_in_the_jvm_before_the_shuffle(spark, odd_folder, plan_of):
+    plan = plan_of(QUERIES["products_bought_together"](spark, str(odd_folder)))
+    assert re.search(r"keys=\[item#\w+, other#\w+\], functions=\[partial_sum", plan)
+    assert not re.search("Python|Arrow", plan)
+
+
 @pytest.mark.parametrize("name", ["corpus_vocabulary", "product_reorder_rates"])
 def test_global_numbering_uses_no_single_partition(spark, odd_folder, plan_of, name):
     assert "SinglePartition" not in plan_of(QUERIES[name](spark, str(odd_folder)))

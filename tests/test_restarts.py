@@ -139,3 +139,10 @@ def test_a_stream_of_csv_files_that_starts_empty(spark, odd, inbox, store, tmp_p
     assert set(rows(run(), "n", "total")) == {(0, 0)}
     write_file(tmp_path / "inbox" / "1.csv", 'News,Topic,Year\r\n"A, b","news,",2017\r\n')
     assert rows(run().where("n > 0")) == [(1, "news", 2017, 1, 1)]
+
+
+def test_a_corpus_stream_finds_its_columns_and_keeps_its_state_on_disk(spark, store, tmp_path):
+    write_file(tmp_path / "in" / "1.csv", 'Content,title\n"war\nand peace",A\nwar,B\n')
+    frequencies = counts.stream_document_frequency(spark, str(tmp_path / "in"), store.path)
+    assert rows(frequencies, "term", "n_docs", "df") == [("peace", 2, 1), ("war", 2, 2)]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "store/_stream/offsets/0").read_text()

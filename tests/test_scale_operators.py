@@ -62,9 +62,9 @@ def test_rows_are_numbered_across_ranges(spark, configure):
     assert rows(numbered, "before", "id") == list(enumerate(i for i, _ in ordered))
 
 
-@pytest.mark.parametrize("work", [8_000_000, 150])
-def test_cooccurrence_with_a_huge_set_and_a_hot_item(spark, configure, work):
-    configure(settings.COOCCURRENCE_WORK.key, work)
+@pytest.mark.parametrize("block", [256, 7])
+def test_cooccurrence_with_a_huge_set_and_a_hot_item(spark, configure, block):
+    configure(settings.PAIRED_ITEMS.key, block)
     rng = random.Random(2)
     sets = [(i, [-1, *rng.sample(range(40), rng.randrange(5))], 1 + i % 2) for i in range(200)]
     sets += [(200, list(range(120)), 1), (201, list(range(60, 130)), 1), (202, [], 1)]

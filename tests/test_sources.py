@@ -1,12 +1,16 @@
 """File formats, the store and scratch space. All file contents are made up for the tests."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from newsloom import settings
 from newsloom.operators.catalog import parse_catalog
-from newsloom.sources import readers, schemas, writers
+from newsloom.operators.scoring import label_articles
+from newsloom.sources import filesystem, readers, schemas, writers
 from newsloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from newsloom.sources.store import Store
 from tests.odd_tables import LABELLED_NEWS, at
@@ -37,6 +41,42 @@ def test_articles_without_ids_are_numbered_in_file_order(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("escape, line_end", [('"', "\n"), ('"', "\r\n"), ("\\", "\n")])
+def test_many_tasks_read_a_large_file_as_one_would(spark, configure, tmp_path, escape, line_end):
+    rng, quote = random.Random(6), f'{escape}"'
+
+    def field():
+        parts = rng.choices(["é ", ",", quote, line_end, f"{quote},"], k=rng.choice([0, 3, 30]))
+        return rng.choice(["", "plain", '5" disk', f'"{"".join(parts)}"'])
+
+    records = [f"{field()},{field()},{field()}" for _ in range(400)]
+    records[7:9] = ["", f'x,"{f"many splits{line_end}" * 300}",y']
+    path = write_file(tmp_path / "a.csv", line_end.join([",content,Title", *records]))
+    news = write_file(tmp_path / "b.csv", line_end.join(["News,Topic,Year", *records]))
+    configure("spark.newsloom.csv.escape", escape)
+    whole = rows(readers.read_corpus(spark, path)), rows(readers.read_labelled_news(spark, news))
+    assert len(whole[0]) == 399
+
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    headlines = readers.read_labelled_news(spark, news)
+    assert (rows(readers.read_corpus(spark, path)), rows(headlines)) == whole
+    assert headlines.select(F.spark_partition_id()).distinct().count() > 4
+
+
+@pytest.mark.parametrize("ids", [("A-1", "A-2"), ("1", "1"), ("1", "")])
+def test_a_corpus_file_with_unusable_ids_is_refused(spark, tmp_path, ids):
+    text = "doc_id,title,content\n{},A,war\n{},B,peace\n".format(*ids)
+    with pytest.raises(ValueError, match="its own doc_id"):
+        readers.read_corpus(spark, write_file(tmp_path / "a.csv", text))
+
+
+def test_scoring_by_a_join_refuses_repeated_ids(odd, configure):
+    configure(settings.ROW_SCORED_TERMS.key, 0)
+    articles = odd.articles().withColumn("doc_id", F.lit(1))
+    with pytest.raises(ValueError, match="its own doc_id"):
+        label_articles(articles, odd.topics(), odd.read("stop_words"))
+
+
 def test_a_corpus_needs_title_and_content(spark, tmp_path):
     with pytest.raises(ValueError, match="no column content"):
         readers.read_corpus(spark, write_file(tmp_path / "a.csv", "title,body\nA,text\n"))
@@ -135,6 +175,28 @@ def test_merging_recent_commits_keeps_the_rows_and_few_folders(spark, tmp_path):
     assert (folders_of(store, "latest"), folders_of(store, "history")) == (4, 1)
 
 
+def test_a_lookup_opens_only_the_ranges_of_its_keys(spark, configure, tmp_path):
+    configure(settings.KEYS_PER_RANGE.key, 10)
+    store = Store(spark, str(tmp_path / "store"))
+    for values in ([(key, "old") for key in range(100)], [(3, "new"), (55, "new")]):
+        with store.commit() as commit:
+            commit.upsert("latest", frame(spark, PAIRS, values), "key")
+    near = store.read("latest", around=frame(spark, "key bigint", [(3,), (99,), (500,)]))
+    assert rows(near) == [(k, "new" if k == 3 else "old") for k in (*range(10), *range(90, 100))]
+    assert (len(near.inputFiles()), len(store.read("latest").inputFiles())) == (3, 12)
+
+
+def test_the_newest_of_many_commits_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    store, probes, exists = Store(spark, str(tmp_path / "store")), [], filesystem.exists
+    for number in range(100):
+        with store.commit() as commit:
+            commit.note("last", number)
+    monkeypatch.delattr(filesystem, "_glob")
+    monkeypatch.setattr(filesystem, "exists", lambda *path: probes.append(path) or exists(*path))
+    assert Store(spark, store.path).note("last") == 99
+    assert len(probes) < 25
+
+
 def test_a_failed_commit_shows_none_of_its_writes(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     with store.commit() as commit:
