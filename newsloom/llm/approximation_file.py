@@ -2,24 +2,24 @@
 
 The file holds, for each component of each vector, only the number of the cell that it lies in. A
 scan of the file bounds every score from both sides, and discards a vector whose best case is below
-the k-th worst case. The exact vectors of the rest are then read in the order of their bounds, a
-growing batch at a time, until no unread one could displace the k-th result (Weber, Schek and Blott,
-"A quantitative analysis and performance study for similarity-search methods in high-dimensional
-spaces", VLDB 1998). The scan never touches the exact vectors.
+the k-th worst case. The exact vectors of the rest are then read in the order of their bounds, one
+band of bounds at a time, until no unread one could displace the k-th result (Weber, Schek and
+Blott, "A quantitative analysis and performance study for similarity-search methods in
+high-dimensional spaces", VLDB 1998). The scan never touches the exact vectors.
 """
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm import vector_search
 from newsloom.llm.vector_search import matrix
 from newsloom.operators.joins import fits_broadcast
+from newsloom.operators.ranking import top_per_group
 from newsloom.sources.scratch import materialize
 
 # The file is a table of pages. A page has its own grid, so an outlier coarsens only one page.
@@ -27,8 +27,10 @@ _PAGE = """vec_id bigint, length bigint, ids array<bigint>,
     low array<bigint>, width array<bigint>, cells binary"""
 _PAGE_COMPONENTS = 1 << 15
 _QUERIES_AT_ONCE = 32
-# After n batches, a query has read up to k times the nth power of this many vectors.
-_GROWTH = 8
+# The first band holds this many times k vectors. Each later band takes this share of the range from
+# the highest unread bound down to the k-th score.
+_FIRST_BAND = 8
+_LATER_BANDS = (1 / 3, 1 / 2)
 
 
 def top_inner_products(
@@ -115,23 +117,32 @@ def _scan(segment: pa.Table, block: pa.Table, k: int, cell_bits: int) -> pa.Tabl
 
 
 def _refine(candidates: DataFrame, exact: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    by_bound = Window.partitionBy("query_id").orderBy(F.desc("bound"), "vec_id")
-    waiting = materialize(candidates.withColumn("turn", F.row_number().over(by_bound)))
+    """Read the candidates band by band. No task has to gather all those of one query."""
     products = F.zip_with("query", "embedding", lambda a, b: a * b)
     score = F.aggregate(products, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("score")
 
-    best = None
-    for batch in itertools.count(1):
-        is_due = F.col("turn") <= k * _GROWTH**batch
-        due = waiting.where(is_due).select("query_id", "vec_id")
-        read = exact.join(F.broadcast(due) if fits_broadcast(due) else due, "vec_id")
-        scored = read.join(queries, "query_id").select("query_id", "vec_id", score)
+    def read(due: DataFrame, best: DataFrame | None = None) -> DataFrame:
+        due = due.select("query_id", "vec_id")
+        vectors = exact.join(F.broadcast(due) if fits_broadcast(due) else due, "vec_id")
+        scored = vectors.join(queries, "query_id").select("query_id", "vec_id", score)
         known = scored if best is None else scored.unionByName(best.drop("rank"))
-        best = materialize(vector_search.ranked(known, F.desc("score"), k))
+        return materialize(vector_search.ranked(known, F.desc("score"), k))
 
+    def still_possible(unread: DataFrame, best: DataFrame) -> DataFrame:
         last = best.where(F.col("rank") == k).withColumnRenamed("vec_id", "last_id")
         may_win = F.array("bound", "last_id") > F.array("score", "vec_id")
-        unread = waiting.where(~is_due).join(last, "query_id").where(may_win)
-        waiting = materialize(unread.select(*waiting.columns))
+        joined = unread.select(*candidates.columns).join(last, "query_id")
+        return materialize(joined.where(may_win))
+
+    waiting = materialize(candidates)
+    first = top_per_group(waiting, ["query_id"], [F.desc("bound"), "vec_id"], _FIRST_BAND * k)
+    best = read(first := materialize(first))
+    waiting = still_possible(waiting.join(first, ["query_id", "vec_id"], "left_anti"), best)
+    for share in _LATER_BANDS:
         if waiting.isEmpty():
             return best
+        floor = (1 - share) * F.max("bound") + share * F.max("score")
+        banded = waiting.join(waiting.groupBy("query_id").agg(floor.alias("floor")), "query_id")
+        best = read(banded.where(F.col("bound") >= F.col("floor")), best)
+        waiting = still_possible(banded.where(F.col("bound") < F.col("floor")), best)
+    return best if waiting.isEmpty() else read(waiting, best)
