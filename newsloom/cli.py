@@ -40,10 +40,12 @@ JOBS = (
     labelling.label_csv_deliveries,
     backfill.backfill_assignments,
     labelling.catalog_migration,
+    labelling.compare_text_rules,
     labelling.refine_catalog,
     trends.topic_trends,
     trends.topic_headlines,
     trends.corpus_topic_trends,
+    trends.legacy_trend_chart,
     ingest.ingest_corpus_csv,
     ingest.load_topic_catalog,
     ingest.ingest_labelled_news,
@@ -52,9 +54,12 @@ JOBS = (
     updates.merge_article_feed,
     updates.upsert_assignments,
     updates.refresh_idf_model,
+    updates.restate_topic_trends,
+    updates.update_story_threads,
     updates.compact_table,
     discovery.discover_topics,
     discovery.discover_and_assign,
+    discovery.extend_catalog,
     discovery.article_topic_mixtures,
     discovery.choose_topic_count,
     classifiers.classify_headlines,
@@ -64,6 +69,7 @@ JOBS = (
     baskets.import_legacy_baskets,
     feed.stream_assign_topics,
     feed.stream_daily_topic_counts,
+    feed.stream_topic_bursts,
     feed.stream_live_topic_totals,
     counts.stream_topic_trends,
     counts.stream_document_frequency,

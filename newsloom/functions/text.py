@@ -13,6 +13,10 @@ ARTEFACTS = ("Äö", "Äî", "Äú", "Ä√©", "Äù")
 # A word is a run of ASCII letters, digits and underscores.
 WORD_PATTERN = r"\w+"
 
+# Rules for text in any script: one more artefact, and words that keep their accents and hyphens.
+UNICODE_ARTEFACTS = (*ARTEFACTS, "Äô")
+UNICODE_WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}_]++(?:-[\p{L}\p{M}\p{Nd}_]++)*+"
+
 # No word is empty. Given to every article as one more term, this counts articles along with terms.
 EVERY_ARTICLE = ""
 

@@ -3,16 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newsloom.functions.weights import comparable, or_zero
 from newsloom.jobs.inputs import load_tokens
 from newsloom.operators import discovery
-from newsloom.operators.catalog import parse_catalog, to_catalog
+from newsloom.operators.catalog import parse_catalog, to_catalog, topic_terms
 from newsloom.operators.corpus import count_listed_tokens
 from newsloom.operators.discovery import LdaSettings, LearnedTopics
+from newsloom.operators.extension import missing_topics
+from newsloom.operators.joins import lookup_join
 from newsloom.operators.model import catalog_terms, fit_docs, matchable
 from newsloom.operators.scoring import assign
 from newsloom.sources import filesystem, readers, writers
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import checkpoint, materialize
 from newsloom.sources.store import Store
 
 
@@ -60,10 +64,45 @@ def discover_and_assign(
         with store.commit() as commit:
             commit.replace("catalog", to_catalog(learned.terms(terms_per_topic)))
     words = readers.read_stop_words(spark, stop_words)
-    terms = catalog_terms(parse_catalog(store.read("catalog")), words)
-    docs = materialize(count_listed_tokens(tokenized, matchable(terms)))
     with store.commit() as commit:
-        return commit.replace("assignments", assign(docs, fit_docs(docs, terms)))
+        return commit.replace("assignments", _label(tokenized, store.read("catalog"), words))
+
+
+def extend_catalog(
+    spark: SparkSession,
+    corpus: str,
+    catalog: str,
+    output: str,
+    *,
+    stop_words: str | None = None,
+    min_score: float = 0.5,
+    topics: int = 5,
+) -> DataFrame:
+    """Add topics for the articles that score below ``min_score``, and relabel the whole corpus.
+
+    Under ``output`` go the extended ``catalog`` as CSV and the ``assignments`` as Parquet. Returns
+    the new topics' terms, with how many of those articles and of the others each topic wins.
+    """
+    filesystem.require_absent(spark, output)
+    words, old = readers.read_stop_words(spark, stop_words), readers.read_catalog(spark, catalog)
+    tokenized = load_tokens(spark, corpus, stop_words)
+    is_weak = (comparable("score") < comparable(F.lit(min_score))).alias("is_weak")
+    rated = _label(tokenized, old, words).select("doc_id", is_weak)
+    tokenized = materialize(lookup_join(tokenized, rated, "doc_id"))
+
+    taken = topic_terms(parse_catalog(old)).select("term")
+    topic_id = F.col("number") + (old.agg(F.max("topic_id")).first()[0] or 0)
+    new = checkpoint(missing_topics(tokenized, taken, topics).withColumn("topic_id", topic_id))
+    extended = old.unionByName(to_catalog(new))
+    writers.write_catalog(extended, f"{output}/catalog")
+
+    assignments = _label(tokenized, extended, words)
+    assignments.drop("is_weak").write.parquet(f"{output}/assignments")
+    wins = assignments.groupBy("topic_id").agg(
+        F.count_if("is_weak").alias("n_weak"), F.count_if(~F.col("is_weak")).alias("n_taken")
+    )
+    counts = or_zero("n_weak"), or_zero("n_taken")
+    return new.join(wins, "topic_id", "left").select("topic_id", "pos", "term", *counts)
 
 
 def article_topic_mixtures(
@@ -95,3 +134,9 @@ def choose_topic_count(
     ratings, best = discovery.compare_topic_counts(load_tokens(spark, corpus, stop_words), counts)
     writers.write_catalog(to_catalog(best.terms(terms_per_topic)), output)
     return ratings
+
+
+def _label(tokenized: DataFrame, catalog: DataFrame, stop_words: DataFrame) -> DataFrame:
+    terms = catalog_terms(parse_catalog(catalog), stop_words)
+    docs = materialize(count_listed_tokens(tokenized, matchable(terms)))
+    return assign(docs, fit_docs(docs, terms))

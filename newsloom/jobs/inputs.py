@@ -7,6 +7,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import ARTEFACTS
 from newsloom.operators.catalog import parse_catalog, rejected_topics
 from newsloom.operators.corpus import clean_articles, tokenize
 from newsloom.operators.deliveries import parse_deliveries
@@ -25,9 +26,12 @@ def load_topics(spark: SparkSession, path: str) -> DataFrame:
     return parse_catalog(catalog)
 
 
-def load_corpus(spark: SparkSession, path: str, *carried: str) -> DataFrame:
+def load_corpus(
+    spark: SparkSession, path: str, *carried: str, artefacts: Sequence[str] = ARTEFACTS
+) -> DataFrame:
     """The cleaned articles that have a body, with the further columns named."""
-    return clean_articles(readers.read_corpus(spark, path).select("doc_id", *carried, "content"))
+    articles = readers.read_corpus(spark, path).select("doc_id", *carried, "content")
+    return clean_articles(articles, artefacts)
 
 
 def load_tokens(spark: SparkSession, path: str, stop_words: str | None, *carried: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Jobs that label articles with the topics of a catalog."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import ARTEFACTS, WORD_PATTERN
 from newsloom.jobs.inputs import load_corpus, load_topics, take_deliveries
 from newsloom.operators import evaluation, scoring
 from newsloom.operators.catalog import to_catalog
 from newsloom.operators.corpus import count_all_terms, count_listed_terms
 from newsloom.operators.model import (
+    STANDARD,
     catalog_terms,
     fit_corpus,
     fit_docs,
@@ -16,6 +20,7 @@ from newsloom.operators.model import (
     named_profile,
 )
 from newsloom.operators.refinement import refine_topics
+from newsloom.operators.text_rules import compare_rules
 from newsloom.reporting import report
 from newsloom.sources import filesystem, readers, writers
 from newsloom.sources.models import load_model, save_model
@@ -34,20 +39,24 @@ def assign_topics(
     corpus_size: int | None = None,
     by_title: bool = False,
     header: bool = False,
+    artefacts: Sequence[str] = ARTEFACTS,
+    word_pattern: str = WORD_PATTERN,
 ) -> DataFrame:
     """Label every article with its most similar topic, and write title and label as CSV.
 
     The ``compat`` profile applies the legacy scoring rules, which assume a corpus of 30 articles
     unless ``corpus_size`` is given. With ``by_title``, articles that share a title all take the
-    topic of the last one. The output folder must not exist.
+    topic of the last one. ``artefacts`` are deleted from the text, and the Java expression
+    ``word_pattern`` finds its words. The output folder must not exist.
     """
     rules = named_profile(profile, corpus_size)
     filesystem.require_absent(spark, output)
     docs, model = fit_corpus(
-        load_corpus(spark, corpus, "title"),
+        load_corpus(spark, corpus, "title", artefacts=artefacts),
         load_topics(spark, catalog),
         readers.read_stop_words(spark, stop_words),
         rules,
+        word_pattern,
     )
     assignments = scoring.assign(docs, model)
     assignments = scoring.share_by_title(assignments) if by_title else materialize(assignments)
@@ -57,14 +66,19 @@ def assign_topics(
 
 
 def fit_idf_model(
-    spark: SparkSession, corpus: str, catalog: str, model: str, *, stop_words: str | None = None
+    spark: SparkSession,
+    corpus: str,
+    catalog: str,
+    model: str,
+    *,
+    stop_words: str | None = None,
+    profile: str = "standard",
+    corpus_size: int | None = None,
 ) -> DataFrame:
     """Fit the scoring model and save it, so that articles can be labelled without the corpus."""
-    fitted = fit_model(
-        load_corpus(spark, corpus),
-        load_topics(spark, catalog),
-        readers.read_stop_words(spark, stop_words),
-    )
+    rules, words = named_profile(profile, corpus_size), readers.read_stop_words(spark, stop_words)
+    inputs = load_corpus(spark, corpus), load_topics(spark, catalog), words
+    fitted = fit_model(*inputs) if rules == STANDARD else fit_corpus(*inputs, rules)[1]
     store = Store(spark, model)
     with store.commit() as commit:
         save_model(commit, fitted)
@@ -120,6 +134,25 @@ def catalog_migration(
     return evaluation.mark_main_target(counts, "old_topic_id", "new_topic_id")
 
 
+def compare_text_rules(
+    spark: SparkSession,
+    corpus: str,
+    catalog: str,
+    output: str,
+    *,
+    stop_words: str | None = None,
+    artefacts: Sequence[str] = ARTEFACTS,
+    word_pattern: str = WORD_PATTERN,
+) -> DataFrame:
+    """Write, as Parquet, how other text rules would change each article's tokens and topic."""
+    filesystem.require_absent(spark, output)
+    articles, topics = readers.read_corpus(spark, corpus), load_topics(spark, catalog)
+    words = readers.read_stop_words(spark, stop_words)
+    compared = compare_rules(articles, topics, words, artefacts, word_pattern)
+    compared.write.parquet(output)
+    return spark.read.schema(compared.schema).parquet(output)
+
+
 def refine_catalog(
     spark: SparkSession,
     corpus: str,

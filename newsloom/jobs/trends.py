@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import utc_year
+from newsloom.functions.text import ARTEFACTS, WORD_PATTERN
 from newsloom.jobs.inputs import load_corpus, load_topics
 from newsloom.operators import labelled_news
 from newsloom.operators.coverage import yearly_shares
-from newsloom.operators.model import fit_corpus
-from newsloom.operators.scoring import assign
+from newsloom.operators.model import fit_corpus, named_profile
+from newsloom.operators.scoring import assign, share_by_title
 from newsloom.reporting import report
 from newsloom.sources import filesystem, readers, writers
+from newsloom.sources.models import save_model
 from newsloom.sources.scratch import checkpoint, materialize
+from newsloom.sources.store import Store
 
 
 def topic_trends(
@@ -47,22 +50,68 @@ def topic_headlines(
 
 
 def corpus_topic_trends(
-    spark: SparkSession, corpus: str, catalog: str, output: str, *, stop_words: str | None = None
+    spark: SparkSession,
+    corpus: str,
+    catalog: str,
+    output: str,
+    *,
+    stop_words: str | None = None,
+    profile: str = "standard",
+    corpus_size: int | None = None,
+    artefacts: Sequence[str] = ARTEFACTS,
+    word_pattern: str = WORD_PATTERN,
 ) -> DataFrame:
     """Label raw articles and count them by topic and year.
 
     Writes two CSV folders under ``output``: ``labelled_news``, which ``topic_trends`` can read, and
-    ``trends``.
+    ``trends``. The options are those of ``assign_topics``.
     """
     filesystem.require_absent(spark, output)
     docs, model = fit_corpus(
-        load_corpus(spark, corpus, "title", "published_at"),
+        load_corpus(spark, corpus, "title", "published_at", artefacts=artefacts),
         load_topics(spark, catalog),
         readers.read_stop_words(spark, stop_words),
+        named_profile(profile, corpus_size),
+        word_pattern,
     )
     assignments = materialize(assign(docs, model))
-    news = assignments.select("title", "label", utc_year("published_at"))
-    writers.write_labelled_news(news.toDF("news", "topic", "news_year"), f"{output}/labelled_news")
+    _write_labelled_news(assignments, f"{output}/labelled_news")
     trends = checkpoint(yearly_shares(assignments, model.topics))
     writers.write_csv(trends.orderBy("topic_id", "news_year"), f"{output}/trends")
     return trends
+
+
+def legacy_trend_chart(
+    spark: SparkSession,
+    corpus: str,
+    catalog: str,
+    output: str,
+    *,
+    stop_words: str | None = None,
+    profile: str = "compat",
+    corpus_size: int = 30,
+) -> DataFrame:
+    """Run the legacy chain from raw articles to the points of the trend chart.
+
+    Articles that share a title take the label of the last one. Under ``output`` go the ``model``,
+    the CSV folder ``labelled_news``, and the ``trends`` that ``topic_trends`` counts from it.
+    """
+    filesystem.require_absent(spark, output)
+    docs, model = fit_corpus(
+        load_corpus(spark, corpus, "title", "published_at"),
+        load_topics(spark, catalog),
+        readers.read_stop_words(spark, stop_words),
+        named_profile(profile, corpus_size),
+    )
+    with Store(spark, f"{output}/model").commit() as commit:
+        save_model(commit, model)
+    labelled = f"{output}/labelled_news"
+    _write_labelled_news(share_by_title(assign(docs, model), "published_at"), labelled)
+    series = topic_trends(spark, labelled, catalog)
+    writers.write_csv(series.orderBy("topic_id", "news_year"), f"{output}/trends")
+    return series
+
+
+def _write_labelled_news(assignments: DataFrame, path: str) -> None:
+    news = assignments.select("title", "label", utc_year("published_at"))
+    writers.write_labelled_news(news.toDF("news", "topic", "news_year"), path)

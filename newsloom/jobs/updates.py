@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.jobs.inputs import load_corpus, load_topics
-from newsloom.operators import changes
-from newsloom.operators.model import ScoringModel, adjust_model, fit_corpus
+from newsloom.operators import changes, restatement, thread_updates
+from newsloom.operators.corpus import count_all_terms
+from newsloom.operators.model import (
+    ScoringModel,
+    adjust_model,
+    document_frequency,
+    fit_corpus,
+    fit_docs,
+)
 from newsloom.operators.scoring import assign
 from newsloom.sources import readers
 from newsloom.sources.models import load_model, save_model
+from newsloom.sources.scratch import materialize, materialize_and_count
 from newsloom.sources.store import Store
 
 
@@ -86,6 +94,65 @@ def refresh_idf_model(
     return _frequencies(original, "before").join(_frequencies(refreshed, "after"), "term")
 
 
+def restate_topic_trends(
+    spark: SparkSession,
+    corpus: str,
+    feed: str,
+    catalog: str,
+    output: str,
+    *,
+    stop_words: str | None = None,
+) -> DataFrame:
+    """Refit and relabel after the whole feed, and explain how the yearly topic counts have moved.
+
+    One commit replaces the ``model``, the ``assignments``, the ``counts``, and the ``moves`` of the
+    articles whose topic or year changed.
+    """
+    docs, model = fit_corpus(
+        load_corpus(spark, corpus, "published_at"),
+        load_topics(spark, catalog),
+        readers.read_stop_words(spark, stop_words),
+    )
+    revised = restatement.revised_docs(docs, readers.read_feed(spark, feed), model)
+    refitted = fit_docs(revised, model.terms)
+    with Store(spark, output).commit() as commit:
+        save_model(commit, refitted)
+        relabelled = commit.replace("assignments", assign(revised, refitted))
+        moves = materialize(restatement.cell_moves(assign(docs, model), relabelled))
+        commit.replace("moves", moves.where(F.col("cause").isNotNull()))
+        return commit.replace("counts", restatement.restated_counts(moves))
+
+
+def update_story_threads(
+    spark: SparkSession, corpus: str, feed: str, output: str, *, stop_words: str | None = None
+) -> DataFrame:
+    """Apply the feed to stored story ``threads``, merging and splitting only those that it touches.
+
+    The first run threads ``corpus`` and stores its ``frequencies``. Later runs do not read it.
+    """
+    store, words = Store(spark, output), readers.read_stop_words(spark, stop_words)
+    if "threads" not in store.tables():
+        counted = count_all_terms(load_corpus(spark, corpus, "published_at"), words)
+        docs, n_docs = materialize_and_count(counted)
+        with store.commit() as commit:
+            commit.note("n_docs", n_docs)
+            frequencies = commit.replace("frequencies", document_frequency(docs))
+            starting = thread_updates.starting_threads(docs, frequencies, n_docs)
+            commit.replace("threads", starting, "doc_id")
+    revised = thread_updates.thread_changes(
+        readers.read_feed(spark, feed),
+        store.read("threads"),
+        words,
+        store.read("frequencies"),
+        store.note("n_docs"),
+    )
+    with store.commit() as commit:
+        commit.upsert("threads", revised, "doc_id")
+    history = "previous_thread_id", "n_previous_threads"
+    threads = changes.current(store.read("threads"))
+    return threads.select("doc_id", "thread_id", "thread_size", "started_at", *history)
+
+
 def compact_table(spark: SparkSession, store: str, table: str) -> DataFrame:
     """Rewrite a stored table that many commits have added to, so that it is quick to read."""
     return Store(spark, store).compact(table)

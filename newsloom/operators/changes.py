@@ -45,7 +45,7 @@ def deciding_messages(messages: DataFrame) -> DataFrame:
 def corpus_changes(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows to upsert into a stored corpus."""
     messages = feed.select("doc_id", *_ARTICLE, *VERSION, F.col("withdrawn").alias("removed"))
-    return _unapplied(messages, stored, "origin").select(
+    return unapplied(messages, stored, "origin").select(
         "doc_id", *_ARTICLE, _origin(), *VERSION, "removed"
     )
 
@@ -59,7 +59,7 @@ def starting_assignments(assignments: DataFrame) -> DataFrame:
 def assignment_changes(feed: DataFrame, stored: DataFrame, model: ScoringModel) -> DataFrame:
     """The rows to upsert into stored assignments, each with the row it replaces as ``stored``."""
     kept = ("origin", "topic_id", "previous_topic_id", "removed")
-    changes = materialize(_unapplied(_counted_messages(feed, model), stored, *kept))
+    changes = materialize(unapplied(counted_messages(feed, model), stored, *kept))
     relabelled = assign(changes, model).withColumns(
         {"origin": _origin(), "previous_topic_id": F.col("stored.previous_topic_id")}
     )
@@ -82,9 +82,9 @@ def term_revisions(
     terms come from the archive, of which only the changed articles are tokenised.
     """
     terms = F.when(~F.col("removed"), F.col("term_counts.term")).alias("terms")
-    messages = _counted_messages(feed, model).select("doc_id", *VERSION, terms)
+    messages = counted_messages(feed, model).select("doc_id", *VERSION, terms)
     applied = messages.where(F.lit(False)) if ledger is None else ledger
-    changes = materialize(_unapplied(messages, applied, "terms"))
+    changes = materialize(unapplied(messages, applied, "terms"))
 
     first_changes = changes.where(F.col("stored").isNull())
     originals = rows_with_keys(archive.select("doc_id", "content"), first_changes, "doc_id")
@@ -94,10 +94,10 @@ def term_revisions(
     return joined.select(*messages.columns, old_terms)
 
 
-def _counted_messages(feed: DataFrame, model: ScoringModel) -> DataFrame:
+def counted_messages(feed: DataFrame, model: ScoringModel, *carried: str) -> DataFrame:
     """Reduce bodies to term counts first, so that no text is shuffled."""
     removed = (F.col("withdrawn") | F.col("content").isNull()).alias("removed")
-    return _counted(feed.select("doc_id", *VERSION, removed, "content"), model)
+    return _counted(feed.select("doc_id", *VERSION, removed, *carried, "content"), model)
 
 
 def _counted(articles: DataFrame, model: ScoringModel) -> DataFrame:
@@ -105,7 +105,7 @@ def _counted(articles: DataFrame, model: ScoringModel) -> DataFrame:
     return model.count_terms(articles.withColumn("content", body))
 
 
-def _unapplied(messages: DataFrame, stored: DataFrame, *kept: str) -> DataFrame:
+def unapplied(messages: DataFrame, stored: DataFrame, *kept: str) -> DataFrame:
     """The deciding messages that are newer than the stored row, with its ``kept`` columns."""
     deciding = materialize(deciding_messages(messages))
     before = rows_with_keys(stored.select("doc_id", *VERSION, *kept), deciding, "doc_id")

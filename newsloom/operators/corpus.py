@@ -38,9 +38,11 @@ def count_all_terms(corpus: DataFrame, stop_words: DataFrame) -> DataFrame:
     return _counted(tokenize(corpus, stop_words))
 
 
-def count_listed_terms(corpus: DataFrame, terms: DataFrame) -> DataFrame:
+def count_listed_terms(
+    corpus: DataFrame, terms: DataFrame, pattern: str = WORD_PATTERN
+) -> DataFrame:
     """Docs with the counts of only the words in ``terms``, a fraction of the text's size."""
-    words = corpus.withColumn("tokens", split_words("content")).drop("content")
+    words = corpus.withColumn("tokens", split_words("content", pattern)).drop("content")
     return count_listed_tokens(words, terms)
 
 
@@ -75,7 +77,7 @@ def find_substrings(tokenized: DataFrame, terms: DataFrame) -> DataFrame:
     A few terms are searched for in the text. Otherwise the tokens' substrings are looked up, which
     costs the same for any number of terms.
     """
-    terms = terms.toDF("term").where(F.col("term").rlike(r"\A\w*\z"))
+    terms = terms.toDF("term").where(~F.col("term").contains(" "))
     few = _short_list(terms, SEARCHED_TERMS.of(tokenized.sparkSession))
     if few is not None:
         found = bind(

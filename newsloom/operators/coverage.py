@@ -96,13 +96,20 @@ def bursts(
         .groupBy("topic_id", utc_day("published_at").alias("news_day"))
         .agg(F.count("*").alias("n"), lead.alias("lead_doc_id"))
     )
-    first_day = daily.agg(F.min("news_day")).scalar()
+    found = jumps(daily, daily.agg(F.min("news_day")).scalar(), days, factor, min_articles)
+    return found.select("topic_id", "news_day", "n", "n_before", "lead_doc_id")
+
+
+def jumps(daily: DataFrame, first_day: Column, days: int, factor: int, least: int) -> DataFrame:
+    """The ``topic_id, news_day, n`` counts that are ``factor`` times the mean of the days before.
+
+    ``n_before`` is the sum of those ``days``, which must all lie on or after ``first_day``.
+    """
     before = Window.partitionBy("topic_id").orderBy(F.unix_date("news_day")).rangeBetween(-days, -1)
     return (
         daily.withColumn("n_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-        .where((F.col("n") >= min_articles) & (days * F.col("n") >= factor * F.col("n_before")))
+        .where((F.col("n") >= least) & (days * F.col("n") >= factor * F.col("n_before")))
         .where(F.datediff("news_day", first_day) >= days)
-        .select("topic_id", "news_day", "n", "n_before", "lead_doc_id")
     )
 
 

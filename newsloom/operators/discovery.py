@@ -98,12 +98,18 @@ def choose_vocabulary(tokenized: DataFrame, settings: LdaSettings) -> pa.Array:
     n_docs = tokenized.count()
     least, most = settings.min_share * n_docs, settings.max_share * n_docs + settings.slack
     frequencies = document_frequency(tokenized, F.array_distinct("tokens"))
-    terms = frequencies.where(F.col("df").between(least, most)).limit(MAX_TERMS + 1).toArrow()
+    terms = collect_terms(frequencies.where(F.col("df").between(least, most)))
     if not terms.num_rows:
         raise ValueError("Topics cannot be learned from a corpus without usable tokens")
+    return terms["term"].combine_chunks()
+
+
+def collect_terms(vocabulary: DataFrame) -> pa.Table:
+    """All rows of a vocabulary, by ``term``."""
+    terms = vocabulary.limit(MAX_TERMS + 1).toArrow()
     if terms.num_rows > MAX_TERMS:
         raise ValueError(f"There are over {MAX_TERMS} terms. Raise their least share of articles.")
-    return terms["term"].sort().combine_chunks()
+    return terms.sort_by("term")
 
 
 def learn_topics(

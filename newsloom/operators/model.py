@@ -1,11 +1,13 @@
 """Fitting the scoring model: the IDF and unit topic weight of every catalog term."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import WORD_PATTERN
 from newsloom.functions.weights import or_zero, ratio_or_zero, smooth_idf
 from newsloom.operators.catalog import topic_terms
 from newsloom.operators.corpus import (
@@ -16,7 +18,7 @@ from newsloom.operators.corpus import (
 )
 from newsloom.operators.joins import fits_broadcast
 from newsloom.settings import ROW_SCORED_TERMS
-from newsloom.sources.scratch import checkpoint, materialize
+from newsloom.sources.scratch import checkpoint, materialize_and_count
 
 
 @dataclass(frozen=True)
@@ -125,19 +127,48 @@ def fit_docs(docs: DataFrame, terms: DataFrame) -> ScoringModel:
 
 
 def fit_corpus(
-    corpus: DataFrame, topics: DataFrame, stop_words: DataFrame, profile: Profile = STANDARD
+    corpus: DataFrame,
+    topics: DataFrame,
+    stop_words: DataFrame,
+    profile: Profile = STANDARD,
+    word_pattern: str = WORD_PATTERN,
 ) -> tuple[DataFrame, ScoringModel]:
     """Read the text once, and return the docs ready for scoring and the model fitted on them."""
+    docs, (model,) = fit_profiles(corpus, topics, stop_words, [profile], word_pattern)
+    return docs, model
+
+
+def fit_profiles(
+    corpus: DataFrame,
+    topics: DataFrame,
+    stop_words: DataFrame,
+    profiles: Sequence[Profile],
+    word_pattern: str = WORD_PATTERN,
+) -> tuple[DataFrame, list[ScoringModel]]:
+    """:func:`fit_corpus` for several profiles, whose frequencies all come from one aggregate."""
     terms = catalog_terms(topics, stop_words)
-    if profile.substring_df:
-        searched = find_substrings(tokenize(corpus, stop_words), terms.select("term"))
-        docs = materialize(count_listed_tokens(searched, matchable(terms)))
-        frequencies = document_frequency(docs, "contained")
+    if any(profile.substring_df for profile in profiles):
+        searched = find_substrings(tokenize(corpus, stop_words, word_pattern), terms.select("term"))
+        counted = count_listed_tokens(searched, matchable(terms))
     else:
-        docs = materialize(count_listed_terms(corpus, matchable(terms)))
-        frequencies = document_frequency(docs)
-    n_docs = docs.count() if profile.corpus_size is None else profile.corpus_size
-    return docs.drop("contained"), build_model(terms, frequencies, n_docs, profile)
+        counted = count_listed_terms(corpus, matchable(terms), word_pattern)
+    docs, n_docs = materialize_and_count(counted)
+
+    held = F.array(*("contained" if p.substring_df else "term_counts.term" for p in profiles))
+    frequencies = (
+        docs.select(F.posexplode(held).alias("profile", "terms"))
+        .select("profile", F.explode("terms").alias("term"))
+        .groupBy("profile", "term")
+        .agg(F.count("*").alias("df"))
+    )
+    if len(profiles) > 1:
+        frequencies = checkpoint(frequencies)
+    models = []
+    for number, profile in enumerate(profiles):
+        own = frequencies.where(F.col("profile") == number)
+        size = n_docs if profile.corpus_size is None else profile.corpus_size
+        models.append(build_model(terms, own, size, profile))
+    return docs.drop("contained"), models
 
 
 def fit_model(corpus: DataFrame, topics: DataFrame, stop_words: DataFrame) -> ScoringModel:

@@ -148,7 +148,7 @@ def term_weights(docs: DataFrame, model: ScoringModel) -> DataFrame:
     )
 
 
-def share_by_title(assignments: DataFrame) -> DataFrame:
+def share_by_title(assignments: DataFrame, *carried: str) -> DataFrame:
     """Give all articles with the same title the result of the last one, ``source_doc_id``.
 
     An article with a null title keeps its own. Only recurring titles are joined back.
@@ -162,4 +162,5 @@ def share_by_title(assignments: DataFrame) -> DataFrame:
         .where(F.col("n") > 1)
     )
     shared = lookup_join(assignments, recurring, "title", "left")
-    return shared.withColumn("last", F.coalesce("last", own)).select("doc_id", "title", "last.*")
+    resolved = shared.withColumn("last", F.coalesce("last", own))
+    return resolved.select("doc_id", "title", *carried, "last.*")

@@ -1,5 +1,6 @@
 """Chaining articles that share keywords within a short time into story threads."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 from itertools import combinations
 
@@ -9,26 +10,43 @@ from pyspark.sql import functions as F
 from newsloom.functions.weights import leader
 from newsloom.operators.components import connected_components
 from newsloom.operators.joins import lookup_join
-from newsloom.operators.vocabulary import keywords
+from newsloom.operators.vocabulary import heaviest_terms, weigh_terms
 from newsloom.sources.scratch import materialize
 
 
-def story_threads(
-    docs: DataFrame, n_keywords: int = 5, n_shared: int = 3, gap: timedelta = timedelta(hours=72)
-) -> DataFrame:
+@dataclass(frozen=True)
+class LinkRule:
+    """Two articles are linked if they share ``n_shared`` keywords and are at most ``gap`` apart."""
+
+    n_keywords: int = 5
+    n_shared: int = 3
+    gap: timedelta = timedelta(hours=72)
+
+    @property
+    def gap_micros(self) -> int:
+        return self.gap // timedelta(microseconds=1)
+
+
+def story_threads(docs: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
     """``doc_id, thread_id, thread_size, started_at`` for materialised docs with ``published_at``.
 
-    Two articles are linked if they share ``n_shared`` keywords and are at most ``gap`` apart. A
-    thread is a connected set of articles, named by its lowest id.
+    A thread is a connected set of articles, named by its lowest id.
     """
     articles = docs.select("doc_id", "published_at")
-    described = materialize(
-        keywords(docs, n_keywords)
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("term")).alias("keywords"))
-        .join(articles.where(F.col("published_at").isNotNull()), "doc_id")
-    )
-    links = _spanning_links(described, n_keywords, n_shared, gap // timedelta(microseconds=1))
+    return thread_articles(materialize(with_keywords(articles, weigh_terms(docs), rule)), rule)
+
+
+def with_keywords(articles: DataFrame, weighted: DataFrame, rule: LinkRule) -> DataFrame:
+    """Add the sorted ``keywords`` among each article's weighted terms; null if it has none."""
+    listed = F.sort_array(F.collect_list("term")).alias("keywords")
+    by_article = heaviest_terms(weighted, rule.n_keywords).groupBy("doc_id").agg(listed)
+    return articles.join(by_article, "doc_id", "left")
+
+
+def thread_articles(described: DataFrame, rule: LinkRule) -> DataFrame:
+    """:func:`story_threads` for materialised articles that have their ``keywords``."""
+    articles = described.select("doc_id", "published_at")
+    links = _spanning_links(meeting_points(described, rule), rule.gap_micros)
     linked = connected_components(links).withColumnRenamed("node", "doc_id")
     members = materialize(linked.join(articles, "doc_id"))
     threads = members.groupBy("component").agg(
@@ -72,27 +90,35 @@ def summarize_threads(threads: DataFrame, assignments: DataFrame) -> DataFrame:
     )
 
 
-def _spanning_links(described: DataFrame, n_keywords: int, n_shared: int, gap: int) -> DataFrame:
-    """A linear number of links that connect the same articles as all links would.
+def meeting_points(described: DataFrame, rule: LinkRule, *carried: str) -> DataFrame:
+    """``doc_id, shared, time, slot`` for each combination of keywords that an article could share.
 
-    Time is cut into slots as long as the gap. Articles with the same keyword combination in one
-    slot are all linked, so each points at the slot's lowest id. Consecutive slots are linked if the
-    last article of the one is close enough to the first of the other.
+    Time is cut into slots as long as the gap, so links stay within a slot or reach the next.
     """
     shared = (
         F.when(
             F.size("keywords") > places[-1],
             F.concat_ws(" ", *(F.get("keywords", place) for place in places)),
         )
-        for places in combinations(range(n_keywords), n_shared)
+        for places in combinations(range(rule.n_keywords), rule.n_shared)
     )
     time = F.unix_micros("published_at")
-    entries = described.select(
+    return described.dropna(subset=["published_at", "keywords"]).select(
         "doc_id",
+        *carried,
         F.explode(F.array_compact(F.array(*shared))).alias("shared"),
         time.alias("time"),
-        (time - F.pmod(time, F.lit(gap))).alias("slot"),
+        (time - F.pmod(time, F.lit(rule.gap_micros))).alias("slot"),
     )
+
+
+def _spanning_links(entries: DataFrame, gap: int) -> DataFrame:
+    """A linear number of links that connect the same articles as all links would.
+
+    Articles with the same keyword combination in one slot are all linked, so each points at the
+    slot's lowest id. Consecutive slots are linked if the last article of the one is close enough to
+    the first of the other.
+    """
     slots = entries.groupBy("shared", "slot").agg(
         F.min("doc_id").alias("anchor"),
         F.min("time").alias("first"),

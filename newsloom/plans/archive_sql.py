@@ -13,13 +13,13 @@ def utc(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))"
 
 
-def term_counts(name: str, corpus: str) -> str:
+def term_counts(name: str, corpus: str, word: str = "[a-z0-9_]+") -> str:
     """``name(doc_id, term, occurrences)`` for the cleaned articles in ``corpus``."""
     return f"""
 {name} AS (
     SELECT doc_id, term, count(*) AS occurrences
     FROM (
-        SELECT doc_id, unnest(regexp_extract_all(lower(content), '[a-z0-9_]+')) AS term
+        SELECT doc_id, unnest(regexp_extract_all(lower(content), '{word}')) AS term
         FROM {corpus}
     )
     WHERE term NOT IN (SELECT word FROM stop_words)
@@ -115,6 +115,19 @@ def labelled_with_model(prefix: str) -> str:
 {winners(f"{prefix}assigned", f"{prefix}scores", f"{prefix}corpus")}"""
 
 
+def refitted(prefix: str) -> str:
+    """``<prefix>assigned``: ``<prefix>corpus`` under a model fitted on its ``<prefix>counts``."""
+    return f"""
+{prefix}model AS (
+    SELECT topic_id, term,
+           ln((SELECT count(*) + 1 FROM {prefix}corpus) / (count(doc_id) + 1)) AS idf
+    FROM terms LEFT JOIN {prefix}counts USING (term)
+    GROUP BY topic_id, term
+),
+{scores(f"{prefix}scores", f"{prefix}corpus", f"{prefix}counts", f"{prefix}model")},
+{winners(f"{prefix}assigned", f"{prefix}scores", f"{prefix}corpus")}"""
+
+
 # corpus, corpus_size, counts, vocabulary, tfidf and keywords
 CORPUS = f"""
 corpus AS (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsloom.jobs import labelling
 from newsloom.jobs.inputs import load_topics
 from newsloom.operators import dense, scoring
-from newsloom.operators.model import COMPAT, fit_corpus, fit_docs
+from newsloom.operators.model import COMPAT, STANDARD, fit_profiles
 from newsloom.operators.vocabulary import assign_by_weights
 from newsloom.plans.archive import Archive
 
@@ -54,9 +54,9 @@ def ambiguous_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_topic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's score for every topic, under the standard and the legacy rules."""
     data = Archive(spark, data_dir)
-    docs, compat = fit_corpus(data.corpus(), data.topics(), data.read("stop_words"), COMPAT)
-    standard = fit_docs(docs, compat.terms)
-    return scoring.score_matrix(docs, {"score": standard, "compat_score": compat})
+    inputs = data.corpus(), data.topics(), data.read("stop_words")
+    docs, models = fit_profiles(*inputs, [STANDARD, COMPAT])
+    return scoring.score_matrix(docs, dict(zip(["score", "compat_score"], models)))
 
 
 def explain_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,11 @@ def discover_and_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).run(discovery.discover_and_assign, "articles")
 
 
+def extend_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five new topics for the articles that the catalog fits badly, and how many each one wins."""
+    return Archive(spark, data_dir).run(discovery.extend_catalog, "articles", "topic_catalog")
+
+
 def article_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article as a mixture of twenty learned topics."""
     return Archive(spark, data_dir).run(discovery.article_topic_mixtures, "articles")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import UNICODE_ARTEFACTS, UNICODE_WORD_PATTERN
 from newsloom.jobs import labelling
 from newsloom.operators import audit, evaluation, labelled_news, refinement
 from newsloom.operators.catalog import topic_terms
@@ -19,6 +20,13 @@ def substring_frequency_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.substring_gap(data.tokens(), topic_terms(data.topics()))
 
 
+def compare_text_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each article's tokens and topic change if words keep their accents and hyphens."""
+    rules = {"artefacts": UNICODE_ARTEFACTS, "word_pattern": UNICODE_WORD_PATTERN}
+    job = labelling.compare_text_rules
+    return Archive(spark, data_dir).run(job, "articles", "topic_catalog", **rules)
+
+
 def profile_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where articles move when the legacy scoring rules give way to the standard ones."""
     data = Archive(spark, data_dir)

@@ -6,7 +6,9 @@ from newsloom.plans.archive_sql import (
     COMPAT_ASSIGNED,
     FINE_ASSIGNED,
     model,
+    refitted,
     scores,
+    term_counts,
     utc,
     winners,
 )
@@ -205,3 +207,24 @@ SELECT *, n_correct / nullif(n_predicted, 0) AS precision_rate,
        2 * n_correct / nullif(n_true + n_predicted, 0) AS f1
 FROM tallies
 """
+
+COMPARE_TEXT_RULES = f"""
+WITH {ASSIGNED},
+new_corpus AS (
+    SELECT doc_id, regexp_replace(content, 'Äö|Äî|Äú|Ä√©|Äù|Äô', '', 'g') AS content
+    FROM articles
+    WHERE content IS NOT NULL
+),
+{term_counts("new_counts", "new_corpus", r"[\pL\pM\p{Nd}_]+(?:-[\pL\pM\p{Nd}_]+)*")},
+{refitted("new_")},
+differences AS (
+    SELECT doc_id, count(*) - count(n.occurrences) AS n_lost,
+           count(*) - count(o.occurrences) AS n_gained
+    FROM counts o FULL JOIN new_counts n USING (doc_id, term)
+    GROUP BY doc_id
+)
+SELECT doc_id, coalesce(n_lost, 0) AS n_lost, coalesce(n_gained, 0) AS n_gained,
+       o.topic_id AS old_topic_id, o.score AS old_score,
+       n.topic_id AS new_topic_id, n.score AS new_score
+FROM assigned o JOIN new_assigned n USING (doc_id) LEFT JOIN differences USING (doc_id)
+"""

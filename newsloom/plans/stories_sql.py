@@ -2,10 +2,12 @@
 
 from newsloom.plans.archive_sql import ASSIGNED, CORPUS
 
-STORY_THREADS = f"""
-WITH RECURSIVE {CORPUS},
+
+def threads_of(corpus: str, keywords: str) -> str:
+    """The end of a recursive statement that threads the articles of ``corpus``."""
+    return f"""
 dated AS (
-    SELECT doc_id, term, epoch_us(published_at) AS t FROM keywords JOIN corpus USING (doc_id)
+    SELECT doc_id, term, epoch_us(published_at) AS t FROM {keywords} JOIN {corpus} USING (doc_id)
 ),
 links AS MATERIALIZED (
     SELECT x.doc_id AS a, y.doc_id AS b
@@ -14,17 +16,20 @@ links AS MATERIALIZED (
     HAVING count(*) >= 3
 ),
 reached(doc_id, other) AS (
-    SELECT doc_id, doc_id FROM corpus
+    SELECT doc_id, doc_id FROM {corpus}
     UNION
     SELECT b, other FROM reached JOIN links ON a = doc_id AND other < b
 ),
 threads AS (SELECT doc_id, min(other) AS thread_id FROM reached GROUP BY doc_id)
 SELECT doc_id, thread_id, count(*) OVER thread AS thread_size,
        min(published_at) OVER thread AS started_at
-FROM threads JOIN corpus USING (doc_id)
+FROM threads JOIN {corpus} USING (doc_id)
 WINDOW thread AS (PARTITION BY thread_id)
 """
 
+
+STORY_THREADS = f"WITH RECURSIVE {CORPUS}, {threads_of('corpus', 'keywords')}"
+
 STORY_SUMMARIES = f"""
 WITH {ASSIGNED},
 members AS (

@@ -20,6 +20,13 @@ def stream_daily_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.stream_daily_topic_counts(spark, model, messages, data.output())
 
 
+def stream_topic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a topic had twice its daily messages of the week before."""
+    data = Archive(spark, data_dir)
+    model, messages = data.saved_model(), data.path("article_feed")
+    return feed.stream_topic_bursts(spark, model, messages, data.output())
+
+
 def stream_live_topic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's number of articles before and after the feed."""
     data = Archive(spark, data_dir)

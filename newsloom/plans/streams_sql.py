@@ -29,6 +29,19 @@ FROM message_assigned
 GROUP BY ALL
 """
 
+STREAM_TOPIC_BURSTS = f"""
+WITH daily AS (
+    SELECT topic_id, news_day, n_on_time + n_late AS n FROM ({STREAM_DAILY_TOPIC_COUNTS})
+)
+SELECT d.*, coalesce(sum(b.n), 0)::BIGINT AS n_before
+FROM daily d LEFT JOIN daily b
+  ON b.topic_id = d.topic_id AND d.news_day - b.news_day BETWEEN 1 AND 7
+WHERE d.topic_id IS NOT NULL AND d.n >= 3
+  AND d.news_day - (SELECT min({utc("changed_at")}::DATE) FROM article_feed) >= 7
+GROUP BY ALL
+HAVING 7 * d.n >= 2 * n_before
+"""
+
 STREAM_LIVE_TOPIC_TOTALS = f"""
 WITH {ASSIGNED}, live AS ({UPSERT_ASSIGNMENTS})
 SELECT topic_id,

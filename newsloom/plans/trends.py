@@ -32,6 +32,11 @@ def corpus_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).run(trends.corpus_topic_trends, "articles", "topic_catalog")
 
 
+def legacy_trend_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend chart's points for the archive, under the legacy scoring and title rules."""
+    return Archive(spark, data_dir).run(trends.legacy_trend_chart, "articles", "topic_catalog")
+
+
 def top_articles_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty headlines most typical of each topic in each year."""
     assignments = Archive(spark, data_dir).assignments("title", "published_at")

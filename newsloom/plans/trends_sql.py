@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in :mod:`newsloom.plans.trends`."""
 
-from newsloom.plans.archive_sql import ASSIGNED, BELONGING, catalog, utc
+from newsloom.plans.archive_sql import ASSIGNED, BELONGING, COMPAT_ASSIGNED, catalog, utc
 
 TOPIC_TRENDS = f"""
 WITH {catalog()}, {BELONGING}
@@ -11,6 +11,16 @@ FROM topics LEFT JOIN belonging USING (topic_id), (VALUES (2016), (2017)) years(
 GROUP BY topic_id, topics.label, topic_index, years.y
 """
 
+LEGACY_TREND_CHART = f"""
+WITH {ASSIGNED}, {COMPAT_ASSIGNED},
+labelled_news AS (
+    SELECT title AS news, year({utc("published_at")})::VARCHAR AS news_year,
+           if(title IS NULL, label, arg_max(label, doc_id) OVER (PARTITION BY title)) AS topic
+    FROM compat_assigned
+)
+FROM ({TOPIC_TRENDS})
+"""
+
 TOPIC_TOTALS = f"""
 WITH {catalog()}, {BELONGING},
 totals AS (

@@ -25,6 +25,17 @@ def refresh_idf_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.refresh_idf_model(spark, data.saved_model(), *inputs, data.output())
 
 
+def restate_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per topic and year before and after the feed, with each difference by its cause."""
+    data = Archive(spark, data_dir)
+    return data.run(updates.restate_topic_trends, "articles", "article_feed", "topic_catalog")
+
+
+def update_story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The story threads after the feed has added to, merged and split them."""
+    return Archive(spark, data_dir).run(updates.update_story_threads, "articles", "article_feed")
+
+
 def backfill_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month holds after the whole archive was labelled into a monthly table."""
     return Archive(spark, data_dir).run(backfill.backfill_assignments, "articles", "topic_catalog")

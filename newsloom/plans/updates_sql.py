@@ -2,12 +2,15 @@
 
 from newsloom.plans.archive_sql import (
     ASSIGNED,
+    CORPUS,
     DECIDING,
     cleaned,
     labelled_with_model,
+    refitted,
     term_counts,
     utc,
 )
+from newsloom.plans.stories_sql import STORY_THREADS, threads_of
 
 MERGE_ARTICLE_FEED = f"""
 WITH {DECIDING}
@@ -35,23 +38,63 @@ SELECT doc_id, c.topic_id, c.label, c.score, if(a.label IS NULL, 'inserted', 'up
 FROM changed_assigned c LEFT JOIN assigned a USING (doc_id)
 """
 
-REFRESH_IDF_MODEL = f"""
-WITH {ASSIGNED},
-merged AS (
-    SELECT doc_id, {cleaned("content")} AS content
+_MERGED = f"""
+merged_corpus AS (
+    SELECT doc_id, {cleaned("content")} AS content, published_at, origin
     FROM ({MERGE_ARTICLE_FEED})
     WHERE content IS NOT NULL
 ),
-{term_counts("merged_counts", "merged")},
+{term_counts("merged_counts", "merged_corpus")}"""
+
+REFRESH_IDF_MODEL = f"""
+WITH {ASSIGNED}, {_MERGED},
 frequencies AS (
     SELECT DISTINCT term, n_docs AS n_before, df AS df_before, idf AS idf_before,
-           (SELECT count(*) FROM merged) AS n_after,
+           (SELECT count(*) FROM merged_corpus) AS n_after,
            (SELECT count(*) FROM merged_counts c WHERE c.term = model.term) AS df_after
     FROM model
 )
 SELECT *, ln((n_after + 1) / (df_after + 1)) AS idf_after FROM frequencies
 """
 
+RESTATE_TOPIC_TRENDS = f"""
+WITH {ASSIGNED}, {_MERGED}, {refitted("merged_")},
+ends AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) = 2 AS stays,
+           doc_id IN (SELECT doc_id FROM article_feed) AS has_message
+    FROM (
+        SELECT doc_id, topic_id, published_at, -1 AS step FROM assigned
+        UNION ALL
+        SELECT doc_id, topic_id, published_at, 1 FROM merged_assigned
+    )
+)
+SELECT topic_id, year({utc("published_at")})::INT AS news_year,
+       count(*) FILTER (step < 0) AS n_before,
+       count(*) FILTER (step > 0 AND NOT stays) AS n_added,
+       count(*) FILTER (step < 0 AND NOT stays) AS n_removed,
+       sum(if(stays AND has_message, step, 0))::BIGINT AS net_revised,
+       sum(if(stays AND NOT has_message, step, 0))::BIGINT AS net_refitted,
+       count(*) FILTER (step > 0) AS n_after
+FROM ends
+GROUP BY ALL
+"""
+
+UPDATE_STORY_THREADS = f"""
+SELECT updated.*, starting.thread_id AS previous_thread_id,
+       count(DISTINCT starting.thread_id) OVER thread AS n_previous_threads
+FROM (
+    WITH RECURSIVE {CORPUS}, {_MERGED},
+    merged_keywords AS (
+        SELECT doc_id, term,
+               (1 + ln(occurrences)) * ln((n_docs + 1) / (coalesce(df, 0) + 1)) AS weight
+        FROM merged_counts LEFT JOIN vocabulary USING (term), corpus_size
+        QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY round(weight, 9) DESC, term) <= 5
+    ),
+    {threads_of("merged_corpus", "merged_keywords")}
+) updated LEFT JOIN ({STORY_THREADS}) starting USING (doc_id)
+WINDOW thread AS (PARTITION BY updated.thread_id)
+"""
+
 BACKFILL_ASSIGNMENTS = f"""
 WITH {ASSIGNED}
 SELECT coalesce(strftime({utc("articles.published_at")}, '%Y-%m'), 'unknown') AS news_month,

@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom.sources import filesystem
 
@@ -36,6 +37,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, which also counts the rows on their way instead of in another job."""
+    written = Observation()
+    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a small summary now. This starts faster than :func:`materialize`.
 

@@ -13,7 +13,7 @@ from newsloom.functions.dates import utc_day
 from newsloom.jobs.updates import start_assignments
 from newsloom.operators import changes
 from newsloom.operators.corpus import clean_articles
-from newsloom.operators.coverage import topic_counts
+from newsloom.operators.coverage import jumps, topic_counts
 from newsloom.operators.joins import rows_with_keys
 from newsloom.operators.model import ScoringModel
 from newsloom.operators.scoring import assign
@@ -78,6 +78,43 @@ def stream_daily_topic_counts(
     return store.read("daily_counts")
 
 
+def stream_topic_bursts(
+    spark: SparkSession,
+    model: str,
+    feed: str,
+    output: str,
+    *,
+    days: int = 7,
+    factor: int = 2,
+    min_messages: int = 3,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep ``alerts`` for the days on which a topic's messages jump above their recent mean.
+
+    Every batch derives the alerts anew from the ``daily_counts``. An alert thus appears as soon as
+    its rule is met, and late messages correct or retract it.
+    """
+    saved, store = load_model(Store(spark, model)), Store(spark, output)
+    day = utc_day("changed_at").alias("news_day")
+
+    def alert(batch: DataFrame, commit: Commit) -> None:
+        new = _label_unseen(batch, saved, store, "messages", "changed_at")
+        new = commit.append("messages", new.select("feed_id", "topic_id", day), "feed_id")
+        # A message that counts nowhere still shows that the feed covers its day.
+        covered = batch.select(F.lit(None), day, F.lit(0))
+        counts = new.select("topic_id", "news_day", F.lit(1).alias("n")).union(covered)
+        if "daily_counts" in store.tables():
+            counts = counts.union(store.read("daily_counts"))
+        sums = counts.groupBy("topic_id", "news_day").agg(F.sum("n").alias("n"))
+        daily = commit.replace("daily_counts", sums)
+        first_day, labelled = daily.agg(F.min("news_day")).scalar(), daily.dropna(subset="topic_id")
+        commit.replace("alerts", jumps(labelled, first_day, days, factor, min_messages))
+
+    run_stream(_messages(spark, feed, files_per_batch), store, alert, interval=interval)
+    return store.read("alerts")
+
+
 def stream_live_topic_totals(
     spark: SparkSession,
     corpus: str,

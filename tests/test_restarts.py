@@ -38,7 +38,10 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
-@pytest.mark.parametrize("name", ["merge_article_feed", "upsert_assignments", "refresh_idf_model"])
+@pytest.mark.parametrize(
+    "name",
+    ["merge_article_feed", "upsert_assignments", "refresh_idf_model", "update_story_threads"],
+)
 def test_a_feed_applied_in_parts(spark, odd, odd_folder, model, inbox, deliver, store, name):
     corpus, catalog, words = odd.paths("articles", "topic_catalog", "stop_words")
     job = {
@@ -47,6 +50,9 @@ def test_a_feed_applied_in_parts(spark, odd, odd_folder, model, inbox, deliver,
             updates.upsert_assignments, spark, corpus, catalog, stop_words=words
         ),
         "refresh_idf_model": partial(updates.refresh_idf_model, spark, model, corpus),
+        "update_story_threads": partial(
+            updates.update_story_threads, spark, corpus, stop_words=words
+        ),
     }[name]
 
     deliver("article_feed", 0, 9)
@@ -92,6 +98,7 @@ def test_a_backfill_resumes_and_redoes_single_months(spark, odd, odd_folder, sto
 STREAMS = {
     "stream_assign_topics": "article_feed",
     "stream_daily_topic_counts": "article_feed",
+    "stream_topic_bursts": "article_feed",
     "stream_live_topic_totals": "article_feed",
     "stream_topic_trends": "labelled_news",
     "stream_document_frequency": "articles",
@@ -105,6 +112,7 @@ def test_a_stream_that_is_stopped_twice(spark, odd, odd_folder, model, inbox, de
     stream = {
         "stream_assign_topics": partial(feed.stream_assign_topics, spark, model, inbox),
         "stream_daily_topic_counts": partial(feed.stream_daily_topic_counts, spark, model, inbox),
+        "stream_topic_bursts": partial(feed.stream_topic_bursts, spark, model, inbox),
         "stream_live_topic_totals": partial(
             feed.stream_live_topic_totals, spark, corpus, catalog, inbox, stop_words=words
         ),
