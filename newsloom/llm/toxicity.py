@@ -12,7 +12,9 @@ the same bytes, so that a harmless window comes out equally long under both.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import batched
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +60,15 @@ class Dictionaries:
         """For each window of each text, how much shorter the toxic dictionary makes it."""
         toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
 
+        @cache
+        def unmatched_length(size: int) -> int:
+            return len(toxic(_MARGIN + Random(0).randbytes(size - 2 * len(_MARGIN)) + _MARGIN))
+
         def saving(words: tuple[bytes, ...]) -> int:
             window = b"".join((_MARGIN, *words, _MARGIN))
-            return len(ordinary(window)) - len(toxic(window))
+            length = len(toxic(window))
+            # Where the toxic dictionary finds no match, its ordinary part finds none either.
+            return len(ordinary(window)) - length if length < unmatched_length(len(window)) else 0
 
         windows = (batched(_closed_words(text), self.window_words) for text in plain_texts)
         return [list(map(saving, of_text)) for of_text in windows]
