@@ -14,27 +14,27 @@ from collections.abc import Mapping
 
 import ahocorasick
 
-_CACHED_PAIRS = 200_000
+_CACHED_PAIRS = 1_000_000
 
 
 class Lattice:
     """Segments strings whose characters are all pieces of their own."""
 
     def __init__(self, scores: Mapping[str, float], byte_pair: bool) -> None:
-        self._merges = _Merges(scores) if byte_pair else None
+        merges = _Merges(scores)
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), 0.0 if byte_pair else score))
+            step = (0.0, _Predecessors(piece, merges)) if byte_pair else (score, None)
+            self._automaton.add_word(piece, (piece, len(piece), *step))
         self._automaton.make_automaton()
 
     def best_path(self, text: str) -> list[str]:
         best = [0.0] + [-math.inf] * len(text)
         last = [""] * len(best)
-        adjacent = self._merges
-        for position, (piece, length, score) in self._automaton.iter(text):
+        for position, (piece, length, score, follows) in self._automaton.iter(text):
             end = position + 1
             total = best[end - length] + score
-            if total > best[end] and (adjacent is None or adjacent[last[end - length], piece]):
+            if total > best[end] and (follows is None or follows[last[end - length]]):
                 best[end], last[end] = total, piece
 
         path, end = [], len(text)
@@ -44,23 +44,38 @@ class Lattice:
         return path[::-1]
 
 
-class _Merges(dict):
-    """Maps two pieces to whether merging their characters gives those two pieces back.
+class _Predecessors(dict):
+    """Maps a piece to whether it may stand before one given piece, and remembers the answers."""
 
-    The left piece is empty at the start of a string.
-    """
+    __slots__ = ("_merges", "_piece")
 
+    def __init__(self, piece: str, merges: "_Merges") -> None:
+        self._piece, self._merges = piece, merges
+
+    def __missing__(self, left: str) -> bool:
+        answered = self._merges.answered
+        if len(answered) >= _CACHED_PAIRS:
+            while answered:
+                answered.pop().clear()
+        answered.append(self)
+        self[left] = self._merges.leaves_apart(left, self._piece)
+        return self[left]
+
+
+class _Merges:
     def __init__(self, priorities: Mapping[str, float]) -> None:
         self._priorities = priorities
         self._histories: dict[str, list[tuple[str, str, float]]] = {}
+        # The holder of each remembered answer.
+        self.answered: list[_Predecessors] = []
+
+    def leaves_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of two pieces gives those two pieces back.
 
-    def __missing__(self, pair: tuple[str, str]) -> bool:
-        if len(self) >= _CACHED_PAIRS:
-            self.clear()
-        left, right = pair
+        The left piece is empty at the start of a string.
+        """
         is_formed = self._history(right)[-1][0] == right
-        self[pair] = is_formed and not (left and self._merge_across(left, right))
-        return self[pair]
+        return is_formed and not (left and self._merge_across(left, right))
 
     def _merge_across(self, left: str, right: str) -> bool:
         """Replay both pieces' merges by priority, watching the two symbols at their border."""
