@@ -6,6 +6,8 @@ from newsloom.llm.page_tree import ARTICLE, BOX, FURNITURE, HEADLINE, TEXT
 _ATTENUATION = 0.9
 # A branch leads to the main content if it holds this share of its parent's information.
 _MAIN_SHARE = 0.6
+# So does the branch with the headline, if its other text holds this share.
+_HEADED_SHARE = 0.25
 # Beside such a branch, others stay only with this share of its importance.
 _PEER_SHARE = 0.9
 # Even text that a whole site repeats informs a little, or a site of copies would have no content.
@@ -36,9 +38,9 @@ class _Page:
                 self.children[parent].append(node)
 
         self.chars = self._totals([node["chars"] for node in site])
-        self.information = self._totals(
-            [node["chars"] * max(node["content"], _LEAST_IMPORTANCE) for node in site]
-        )
+        own = [node["chars"] * max(node["content"], _LEAST_IMPORTANCE) for node in site]
+        self.information = self._totals(own)
+        self.below_headline = self._totals([n * (r != HEADLINE) for n, r in zip(own, self.roles)])
         self.articles = self._totals([role == ARTICLE for role in self.roles])
         self.importance, self.peak = self._composite_importance()
 
@@ -98,7 +100,9 @@ class _Page:
         node = 0
         while self.roles[node] != ARTICLE and self.children[node]:
             branches = self.children[node]
-            declared = [b for b in branches if self.articles[b] and headlines[b]]
+            enough = _HEADED_SHARE * self.information[node]
+            headed = (b for b in branches if headlines[b])
+            declared = [b for b in headed if self.articles[b] or self.below_headline[b] >= enough]
             lead = max(declared or branches, key=self.information.__getitem__)
             dominates = declared or self.information[lead] >= _MAIN_SHARE * self.information[node]
             is_whole = declared or headlines[lead] == headlines[node]

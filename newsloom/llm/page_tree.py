@@ -152,7 +152,9 @@ class _Builder:
         return number
 
     def _role(self, tag: str, words: list[str]) -> int:
-        if tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
+        # An article may be a "comment", but is no furniture for being a "post with-comments".
+        telling = words[:1] if tag in ("article", "main") else words
+        if tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(telling):
             return FURNITURE
         if tag == "header" or "header" in words:
             is_in_article = self._open_tags.get("article") or self._open_tags.get("main")

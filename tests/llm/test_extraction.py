@@ -11,19 +11,22 @@ from tests.support import frame, rows
 
 PAGES = "page_id bigint, url string, html string"
 
-# Nothing but repetition gives these sites' furniture away.
+# No tag or class gives these sites' furniture away.
 TEMPLATES = {
     "bare": """<div><h1>The Daily Site</h1><p>All the news that nobody has heard of yet</p></div>
         <div><div><h1>{title}</h1>{paragraphs}<div>Tell a friend about this story</div></div>
         <div><p>{teaser}</p></div></div><div>Page {number}, all rights reserved</div>""",
     "untitled": """<div class=x1>Welcome to a site with a long and unchanging greeting</div>
         <div class=y><p>{title}</p>{paragraphs}</div><div class=z>Updated 2017-{number}</div>""",
+    "debate": """<div class=a><h1>{title}</h1>{paragraphs}</div><div class=b>{chatter}</div>""",
+    "split": """<div class=a><h1>{title}</h1></div><div class=b>{paragraphs}</div><div>Top</div>""",
     "table": """<table><tr><td><a href=/a>Home</a><br><a href=/{number}>{teaser}</a>
         <td><h1>{title}</h1>{paragraphs}<td>Weather, shares and the lottery</table>""",
 }
 MARKED_UP = """<!DOCTYPE html><html><head><title>{teaser}</title><script>a = "</p><p>b"</script>
     <body><form><div class="layout has-sidebar"><header><h1>Site</h1></header><nav>{teaser}</nav>
-    <div id="cookie-notice">{teaser}</div><main><article><header><h1>{title}</h1></header>
+    <div id="cookie-notice">{teaser}</div><main><article class="a with-ads"><header>
+    <h1>{title}</h1></header>
     {paragraphs}<div class="ad">{teaser}</div><p hidden>{teaser}</p><button>{teaser}</button>
     <section id=comments><article><p>{teaser} {teaser} {teaser}</article></section></article>
     </main><aside>{teaser}</aside><form><label>{teaser}<input></form></div><footer>{teaser}"""
@@ -34,7 +37,8 @@ def page(rng, template, number):
     blocks += ["A passage that many articles quote."] * (number % 2)
     paragraphs = "".join(f"<p>{block}</p>" for block in blocks[1:])
     parts = {"title": blocks[0], "paragraphs": paragraphs, "teaser": prose(rng, 9)}
-    return template.format(number=number, **parts), "\n".join(blocks)
+    chatter = "".join(f"<p>{prose(rng, 30)}" for _ in range(4))
+    return template.format(number=number, chatter=chatter, **parts), "\n".join(blocks)
 
 
 def extracted(spark, urls_and_html):
