@@ -62,7 +62,7 @@ def thread_changes(
 
 
 def _threads_near(others: DataFrame, changed: DataFrame, rule: LinkRule) -> DataFrame:
-    """The ``thread_id`` of the articles that share keywords with a changed one, in a slot nearby."""
+    """The ``thread_id`` of the articles that share keywords with a changed one in a near slot."""
     slots = F.array(*(F.col("slot") + step * rule.gap_micros for step in (-1, 0, 1)))
     reach = threads.meeting_points(changed, rule).select("shared", F.explode(slots).alias("slot"))
     points = threads.meeting_points(others, rule, "thread_id")

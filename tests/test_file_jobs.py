@@ -97,6 +97,24 @@ def test_missing_or_wrong_arguments_are_refused(arguments):
     assert refusal.value.code == 2
 
 
+def test_the_legacy_chain_runs_as_one_command(spark, catalog, tmp_path):
+    text = "title,content,published_at\nA,war,2016-06-01\nA,war war,2017-06-01\nB,,2016-06-01\n"
+    output = tmp_path / "out"
+    cli.main(["legacy-trend-chart", write_file(tmp_path / "a.csv", text), catalog, str(output)])
+    # Under the legacy rules, repeating a topic's term hands the article to a topic that it lacks.
+    labelled = sorted(record for record in csv_records(output / "labelled_news") if "A" in record)
+    assert labelled == [["A", "court,law,", "2016"], ["A", "court,law,", "2017"]]
+    assert ["1", "court,law", "2", "2017", "1", "7.0"] in csv_records(output / "trends")
+    assert Store(spark, str(output / "model")).note("model")["n_docs"] == 30
+
+
+def test_artefacts_and_word_pattern_are_options(spark, catalog, tmp_path):
+    corpus = write_file(tmp_path / "a.csv", "title,content\nA,co~urt\nB,war-torn\nC,other\n")
+    rules = ["--artefacts", "~", "^", "--word-pattern", "[a-z-]+"]
+    cli.main(["assign-topics", corpus, catalog, str(tmp_path / "out"), *rules])
+    assert dict(csv_records(tmp_path / "out")) == {"A": "court,law", "B": "none", "C": "none"}
+
+
 def test_options_are_typed():
     parsed = cli.build_parser().parse_args(["topic-trends", "a", "b", "--years", "2015", "2016"])
     assert (parsed.job, parsed.years) == (trends.topic_trends, [2015, 2016])

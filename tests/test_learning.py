@@ -84,6 +84,19 @@ def test_a_finished_catalog_is_reused_after_a_stop(spark, planted, tmp_path, mon
     assert assigned[1001] == assigned[1002] == [None, "none", 0]
 
 
+def test_a_catalog_is_extended_by_the_subject_that_it_lacks(spark, planted, tmp_path):
+    known = [(k, json.dumps([f"{SUBJECTS[k]}{n}" for n in range(12)]), "[]") for k in (10, 20)]
+    catalog = write_table(tmp_path / "old.parquet", "topic_catalog", [*known, (25, "broken", "[]")])
+    output = tmp_path / "out"
+    new = discovery.extend_catalog(spark, planted.path("articles"), catalog, str(output), topics=1)
+    n_missed = planted.articles().where("content LIKE 'c%'").count()
+    assert [(*row[:2], row[2][0], *row[3:]) for row in rows(new)] == [
+        (26, pos, "c", n_missed, 0) for pos in range(5)
+    ]
+    extended = rows(read_catalog(spark, str(output / "catalog")))
+    assert extended[:2] == known and [topic_id for topic_id, *_ in extended] == [10, 20, 25, 26]
+
+
 def test_a_saved_mixture_model_describes_new_articles(spark, planted, tmp_path):
     model = str(tmp_path / "model")
     learned = discovery.article_topic_mixtures(spark, planted.path("articles"), model, topics=3)
