@@ -14,7 +14,7 @@ from collections.abc import Mapping
 
 import ahocorasick
 
-_CACHED_PAIRS = 1_000_000
+_CACHED_PAIRS = 500_000
 
 
 class Lattice:

@@ -25,7 +25,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # How a model file writes a space.
 _SPACE_MARK = "▁"
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 170_000
 _LONGEST_CACHED_WORD = 32
 
 

@@ -40,6 +40,8 @@ def map_texts(
     def map_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(function, text_slices(texts, slice_bytes))
+            # Workers outlive their task, and Arrow would keep its peak for as long as they do.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(map_batches, result_type)(text)
 
