@@ -34,7 +34,7 @@ _MAX_NEWTON_STEPS = 100
 _TOLERANCE = 1e-6
 # The place in the order of further copies has this many bits, and is searched so many at a time.
 _PLACE_BITS = 48
-_DIGIT_BITS = 12
+_DIGIT_BITS = 8
 
 
 @dataclass
@@ -155,7 +155,7 @@ def _solve_tilts(cells: DataFrame, sources: list[_Source], max_copies: int) -> N
 
 def _find_cutoffs(measured: DataFrame, sources: list[_Source], max_copies: int) -> None:
     """Set each cutoff, digit by digit, to the place where the source reaches its target."""
-    unsettled = {source.name: source for source in sources if source.source_size}
+    unsettled = {s.name: s for s in sources if 0 < s.target < max_copies * s.source_size}
     so_far = Window.partitionBy("source").orderBy("digit")
     for shift in range(_PLACE_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
         if not unsettled:
