@@ -58,7 +58,7 @@ def labelled(tmp_path):
 @pytest.fixture
 def groceries(tmp_path):
     header = "order_id,product_id,add_to_cart_order,reordered"
-    lines = f"{header}\n1,2,1,0\n1,1,2,1\n1,2,3,1\nx,1,1,0\n2,9,1,0"
+    lines = f"{header}\n1,2,1,0\n1,1,2,1\n1,2,3,1\n,1,1,0\nx,1,1,0\n2,9,1,0"
     names = 'product_id,product_name\n1,"Tea, Green"\n2,"Pie 6"""'
     return write_file(tmp_path / "lines.csv", lines), write_file(tmp_path / "products.csv", names)
 
@@ -233,7 +233,8 @@ def test_loading_order_lines_again_adds_no_copy(spark, groceries, tmp_path):
     for _ in range(2):
         ingest.ingest_order_lines(spark, *groceries, store.path)
     assert rows(store.read("order_entries")) == [(1, 1, 2, 1, 1), (1, 2, 1, 1, 2)]
-    assert rows(store.read("quarantine"), "reason") == [("missing_order_id",), ("unknown_product",)]
+    reasons = [reason for (reason,) in rows(store.read("quarantine"), "reason")]
+    assert reasons == ["missing_order_id", "unknown_product", "unparsable_order_id"]
 
 
 def test_a_rejected_order_line_keeps_its_text_and_file(spark, groceries, tmp_path):
