@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,20 +97,21 @@ def _expected_counts(bags: DataFrame, counts: np.ndarray) -> np.ndarray:
                 for total, of_topic in zip(totals, expected.astype(np.float64)):
                     np.add.at(total, terms, of_topic)
         packed = [total.astype(np.float32).tobytes() for total in totals]
-        yield pa.record_batch({"topic": np.arange(len(totals)), "totals": packed})
+        task = [TaskContext.get().partitionId()] * len(totals)
+        yield pa.record_batch({"task": task, "topic": np.arange(len(totals)), "totals": packed})
 
     def add_up(rows: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(row.as_buffer(), np.float32) for row in rows["totals"])
-        return pa.table({"topic": rows["topic"][:1], "totals": [total.tobytes()]})
+        return rows[:1].select(["task", "topic"]).append_column("totals", [[total.tobytes()]])
 
-    schema, tasks = "topic bigint, totals binary", context.defaultParallelism
+    schema, tasks = "task bigint, topic bigint, totals binary", context.defaultParallelism
     partial = bags.coalesce(tasks).mapInArrow(count_in_task, schema)
     while tasks > _COLLECTED_TASKS:
         tasks //= _COLLECTED_TASKS
-        groups = partial.withColumn("group", F.pmod(F.xxhash64("totals"), F.lit(tasks)))
-        partial = groups.groupBy("topic", "group").applyInArrow(add_up, schema)
+        groups = partial.withColumn("task", F.col("task") % tasks).groupBy("task", "topic")
+        partial = groups.applyInArrow(add_up, schema)
     result = np.zeros((len(counts), n_terms))
-    for topic, totals in partial.collect():
+    for _, topic, totals in partial.collect():
         result[topic] += np.frombuffer(totals, np.float32)
     shared.destroy()
     return result
