@@ -3,6 +3,8 @@
 Each can be set like any Spark setting, for example ``--conf spark.newsloom.broadcastBytes=0``.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,20 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a session setting for which Spark has no option, until the block ends."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 # The largest lookup table that is broadcast. Larger ones go through a salted shuffle join.
 BROADCAST_BYTES = Limit("spark.newsloom.broadcastBytes", 64 * 1024 * 1024)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from newsloom.settings import changed_setting
 from newsloom.sources import filesystem
 from newsloom.sources.csv_records import read_records
 from newsloom.sources.splits import POSITION, with_position
@@ -24,6 +25,8 @@ DEFAULT_OPTIONS = {
 # The options that the setting spark.newsloom.csv.<option> changes for every reader.
 DIALECT_OPTIONS = ("encoding", "escape", "multiLine", "sep")
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 def reader_options(spark: SparkSession, **given) -> dict:
     """The defaults, overridden by the session's dialect and then by the ``given`` options."""
@@ -66,7 +69,9 @@ def load(spark: SparkSession, path: str, layout: StructType, options: dict) -> D
     if not (is_one_task and can_split and filesystem.has_file_over(spark, path, split_bytes)):
         return with_position(scan(spark.read, path, layout, options))
 
-    records = read_records(spark, path, separator, options["escape"])
+    # Both passes must see the same splits, even if executors come or go between them.
+    with changed_setting(spark, _LEAST_SPLITS, spark.sparkContext.defaultParallelism):
+        records = read_records(spark, path, separator, options["escape"])
     dialect = {name: str(value) for name, value in options.items() if name != "header"}
     is_header = (F.col("_split") == 0) & (F.col("_row") == 0)
     for file, header in records.where(is_header).select("_file", "record").collect():

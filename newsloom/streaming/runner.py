@@ -1,9 +1,11 @@
 """Running a stream into a store so that every batch takes effect exactly once."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
+from newsloom.settings import changed_setting
 from newsloom.sources.scratch import scratch_scope
 from newsloom.sources.store import Commit, Store
 
@@ -47,13 +49,8 @@ def run_stream(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(process)
     )
-    usual_state = spark.conf.get(_STATE_SETTING)
-    try:
-        # A query copies the session's settings when it starts, and has no option for this one.
-        spark.conf.set(_STATE_SETTING, _STATE_ON_DISK if state_grows else usual_state)
+    with changed_setting(spark, _STATE_SETTING, _STATE_ON_DISK) if state_grows else nullcontext():
         query = writer.start()
-    finally:
-        spark.conf.set(_STATE_SETTING, usual_state)
     try:
         query.awaitTermination()
     finally:
