@@ -20,7 +20,7 @@ from newsloom.operators.model import (
 from newsloom.operators.scoring import assign
 from newsloom.sources import readers
 from newsloom.sources.models import load_model, save_model
-from newsloom.sources.scratch import materialize, materialize_and_count
+from newsloom.sources.scratch import materialize
 from newsloom.sources.store import Store
 
 
@@ -132,8 +132,8 @@ def update_story_threads(
     """
     store, words = Store(spark, output), readers.read_stop_words(spark, stop_words)
     if "threads" not in store.tables():
-        counted = count_all_terms(load_corpus(spark, corpus, "published_at"), words)
-        docs, n_docs = materialize_and_count(counted)
+        docs = materialize(count_all_terms(load_corpus(spark, corpus, "published_at"), words))
+        n_docs = docs.count()
         with store.commit() as commit:
             commit.note("n_docs", n_docs)
             frequencies = commit.replace("frequencies", document_frequency(docs))

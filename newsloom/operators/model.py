@@ -18,7 +18,7 @@ from newsloom.operators.corpus import (
 )
 from newsloom.operators.joins import fits_broadcast
 from newsloom.settings import ROW_SCORED_TERMS
-from newsloom.sources.scratch import checkpoint, materialize_and_count
+from newsloom.sources.scratch import checkpoint, materialize
 
 
 @dataclass(frozen=True)
@@ -152,7 +152,7 @@ def fit_profiles(
         counted = count_listed_tokens(searched, matchable(terms))
     else:
         counted = count_listed_terms(corpus, matchable(terms), word_pattern)
-    docs, n_docs = materialize_and_count(counted)
+    docs = materialize(counted)
 
     held = F.array(*("contained" if p.substring_df else "term_counts.term" for p in profiles))
     frequencies = (
@@ -166,7 +166,7 @@ def fit_profiles(
     models = []
     for number, profile in enumerate(profiles):
         own = frequencies.where(F.col("profile") == number)
-        size = n_docs if profile.corpus_size is None else profile.corpus_size
+        size = docs.count() if profile.corpus_size is None else profile.corpus_size
         models.append(build_model(terms, own, size, profile))
     return docs.drop("contained"), models
 
