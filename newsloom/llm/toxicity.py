@@ -229,7 +229,10 @@ def _best_words(words: DataFrame, merit: Column, limit: int) -> list[str]:
 
 
 def _calibrate(plain: DataFrame, dictionaries: Dictionaries) -> ToxicityModel:
-    """Fit a curve for each threshold, and keep the threshold whose curve fits best."""
+    """Fit a curve for each threshold, and keep the threshold whose curve fits best.
+
+    Of thresholds that fit equally well, the highest is least open to accidental savings.
+    """
     counted = plain.select("toxic", dictionaries.evidence(F.col("plain")).alias("counts"))
     # Both counts are on a coarse log scale, which bounds this table for any number of examples.
     cells = (
@@ -244,7 +247,7 @@ def _calibrate(plain: DataFrame, dictionaries: Dictionaries) -> ToxicityModel:
     )
     table = np.array(sorted(cells), float).reshape(-1, 5)
     fits = [_fit_curve(*table[table[:, 0] == place, 1:].T) for place in range(len(_THRESHOLDS))]
-    (_, curve), threshold = min(zip(fits, _THRESHOLDS))
+    (_, curve), threshold = min(zip(fits, _THRESHOLDS), key=lambda fit: (fit[0], -fit[1]))
     return ToxicityModel(dictionaries, threshold, curve)
 
 
