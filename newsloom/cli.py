@@ -18,6 +18,7 @@ from newsloom.jobs import (
     discovery,
     ingest,
     labelling,
+    search,
     trends,
     updates,
 )
@@ -65,6 +66,8 @@ JOBS = (
     classifiers.classify_headlines,
     classifiers.tune_headline_classifier,
     classifiers.classify_articles,
+    search.index_archive,
+    search.search_archive,
     baskets.build_baskets,
     baskets.import_legacy_baskets,
     feed.stream_assign_topics,

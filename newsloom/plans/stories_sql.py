@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in :mod:`newsloom.plans.stories`."""
 
-from newsloom.plans.archive_sql import ASSIGNED, CORPUS
+from newsloom.plans.archive_sql import ASSIGNED, CORPUS, cleaned, term_counts
 
 
 def threads_of(corpus: str, keywords: str) -> str:
@@ -68,3 +68,32 @@ SELECT doc_id,
 FROM pairs
 WHERE round(cosine, 9) >= 0.3
 """
+
+SEARCH_ARCHIVE = f"""
+WITH {CORPUS},
+searches AS (SELECT DISTINCT news AS doc_id, {cleaned("news")} AS content FROM labelled_news),
+{term_counts("search_counts", "searches")},
+asked AS (
+    SELECT doc_id AS news, term,
+           (1 + ln(c.occurrences)) * ln((n_docs + 1) / (coalesce(df, 0) + 1)) AS weight
+    FROM search_counts c LEFT JOIN vocabulary USING (term), corpus_size
+),
+search_lengths AS (SELECT news, sqrt(sum(weight * weight)) AS length FROM asked GROUP BY news),
+lengths AS (SELECT doc_id, sqrt(sum(weight * weight)) AS length FROM tfidf GROUP BY doc_id),
+products AS (
+    SELECT news, doc_id, sum(asked.weight * tfidf.weight) AS product
+    FROM asked JOIN tfidf USING (term)
+    GROUP BY ALL
+),
+pairs AS (
+    SELECT news, doc_id, product / (x.length * y.length) AS cosine
+    FROM products JOIN search_lengths x USING (news) JOIN lengths y USING (doc_id)
+    WHERE product > 0
+)
+SELECT news,
+       row_number() OVER (PARTITION BY news ORDER BY round(cosine, 9) DESC, doc_id)::INT AS place,
+       doc_id, cosine
+FROM pairs
+WHERE round(cosine, 9) >= 0.2
+QUALIFY place <= 5
+"""

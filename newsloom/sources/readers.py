@@ -100,6 +100,13 @@ def read_packed_vectors(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.PACKED_VECTORS, multiLine=False)
 
 
+def read_texts(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """One column of texts, from Parquet or one to a line."""
+    if _is_parquet(spark, path):
+        return _read(spark, path, f"`{column}` string")
+    return spark.read.text(path).toDF(column)
+
+
 def read_stop_words(spark: SparkSession, path: str | None) -> DataFrame:
     """Stop words from Parquet or one to a line. Without a path, Spark's English list."""
     if path is None:
