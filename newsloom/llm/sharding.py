@@ -16,6 +16,10 @@ from newsloom.sources.scratch import materialize
 
 _MANIFEST = "shard int, file string, n_rows bigint, first_slot bigint"
 
+# Groups are hashed into this many cells, or so many for each shard if that is more.
+_CELLS = 1 << 20
+_CELLS_PER_SHARD = 64
+
 
 def stored_size(text: Column | str) -> Column:
     """The UTF-8 bytes of a text and one for its separator; 1 for null."""
@@ -28,15 +32,19 @@ def assign_shards(docs: DataFrame, shards: int, group: Column | str = "text") ->
     Rows with an equal ``group``, null included, go to one shard, even if they outweigh a fair
     share; the other shards then balance the rest. With fewer groups than shards, the last shards
     stay empty. The result does not depend on how ``docs`` is partitioned. It is read twice.
+
+    Groups that hash to one cell travel together. The table that places the texts thus stops growing
+    with the corpus, and a million items leave differencing ample choice.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    # Two groups with one hash merely travel together.
-    item = F.xxhash64(group).alias("item")
-    groups = materialize(docs.groupBy(item).agg(F.sum(stored_size("text")).alias("size")))
-    placed = materialize(balance(groups, shards))
-    rows = docs.select(item, F.struct(*_columns_but(docs, "shard")).alias("doc"))
-    return lookup_join(rows, placed, "item").select("doc.*", F.col("part").alias("shard"))
+    cells, digest = F.lit(max(_CELLS, _CELLS_PER_SHARD * shards)), F.xxhash64(group)
+    cell = F.pmod(digest, cells).alias("cell")
+    sizes = docs.groupBy(cell).agg(F.min(digest), F.sum(stored_size("text")))
+    parts = balance(materialize(sizes.drop("cell").toDF("item", "size")), shards)
+    placed = materialize(parts.select(F.pmod("item", cells).alias("cell"), "part"))
+    rows = docs.select(cell, F.struct(*_columns_but(docs, "shard")).alias("doc"))
+    return lookup_join(rows, placed, "cell").select("doc.*", F.col("part").alias("shard"))
 
 
 def write_shards(

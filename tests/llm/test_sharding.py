@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.llm.differencing import BLOCK_ITEMS, balance, largest_differencing
-from newsloom.llm.sharding import read_shards, write_shards
+from newsloom.llm.sharding import assign_shards, read_shards, write_shards
 from tests.llm import samples
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose
 from tests.support import frame, rows
@@ -74,3 +74,13 @@ def test_slots_run_on_across_files_without_a_broadcast(spark, tmp_path, configur
     assert rows(stored, "shard", "slot", "doc_id") == [(0, n, n) for n in range(40)]
     with pytest.raises(FileExistsError):
         write_shards(stored, str(tmp_path / "out"), 16)
+
+
+def test_many_groups_to_a_cell_stay_whole_and_balanced(spark, monkeypatch):
+    monkeypatch.setattr("newsloom.llm.sharding._CELLS", 1)
+    rng = random.Random(17)
+    texts = [prose(rng, rng.randint(1, 40)) for _ in range(3000)]
+    placed = rows(assign_shards(documents(spark, texts * 2), 4), "text", "shard")
+    assert len(placed) == 2 * len(texts) and len(set(placed)) == len(set(texts))
+    totals = loads([len(text.encode()) + 1 for text, _ in placed], [shard for _, shard in placed])
+    assert len(totals) == 4 and totals[-1] < 1.001 * totals[0]
