@@ -105,12 +105,26 @@ class ToxicityModel:
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, toxic`` for the documents whose ``doc_id`` has a label.
+    """``text, toxic`` for the documents whose integer ``doc_id`` has a label.
 
-    Null labels are ignored, and a document with conflicting labels counts as toxic.
+    Null labels are ignored, and a document with conflicting labels counts as toxic. The labels of
+    64 consecutive ids travel as two bitmaps, so that far more of them fit a broadcast and spare the
+    texts a shuffle.
     """
-    verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
-    return lookup_join(docs.select("doc_id", "text"), verdicts, "doc_id").drop("doc_id")
+    doc_id, toxic = F.col("doc_id").cast("bigint"), F.col("toxic").cast("boolean")
+    run, place = F.shiftright(doc_id, 6).alias("run"), doc_id.bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmaps = (
+        labels.where(toxic.isNotNull())
+        .groupBy(run)
+        .agg(F.bit_or(bit), F.bit_or(F.when(toxic, bit).otherwise(0)))
+        .toDF("run", "labelled_bits", "toxic_bits")
+    )
+    return (
+        lookup_join(docs.select("doc_id", "text", run), bitmaps, "run")
+        .where(F.getbit("labelled_bits", place) == 1)
+        .select("text", F.getbit("toxic_bits", place).cast("int").alias("toxic"))
+    )
 
 
 def fit_toxicity(

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from newsloom.llm.toxicity import drop_toxic, fit_toxicity, labelled_examples
+from newsloom.settings import BROADCAST_BYTES
 from tests.llm import samples
 from tests.llm.samples import INSULTS, ODD_TEXTS, documents, insulting, prose
 from tests.support import frame, rows
@@ -63,3 +64,23 @@ def test_repeated_conflicting_and_null_labels(spark):
     labels = [(0, 0), (0, 0), (1, 0), (1, 1), (2, None), (None, 1), (9, 1)]
     table = frame(spark, "doc_id bigint, toxic int", labels)
     assert rows(labelled_examples(documents(spark, list("abcd")), table)) == [("a", 0), ("b", 1)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_labels_reach_their_documents_at_every_bit(spark, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES.key, broadcast_bytes)
+    ids = [-(2**63), *range(-130, 130), 2**63 - 1]
+    labels = [(n, int(n % 5 < 3)) for n in ids if n % 7 != 3]
+    docs = frame(spark, "doc_id bigint, text string", [(n, str(n)) for n in [*ids, None]])
+    found = labelled_examples(docs, frame(spark, "doc_id bigint, toxic int", labels))
+    assert rows(found) == sorted((str(n), toxic) for n, toxic in labels)
+
+
+def test_a_byte_for_each_label_is_room_enough_to_leave_the_texts_in_place(spark, configure):
+    configure(BROADCAST_BYTES.key, 100_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = spark.range(100_000).selectExpr("id AS doc_id", "string(id) AS text", "id % 2 AS toxic")
+    examples = labelled_examples(table, table)
+    plan = examples._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rows(examples.groupBy("toxic").count()) == [(0, 50_000), (1, 50_000)]
