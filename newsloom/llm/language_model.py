@@ -8,7 +8,8 @@ Smoothing is interpolated absolute discounting by one::
 An n-gram that occurs once thus adds to its context's successors but takes no room in a filter. The
 shortest context is the exact unigram distribution with 0.1 added to every count.
 
-The model is broadcast if it fits. Otherwise the probes travel to the blocks, with equal results.
+The model is broadcast if it fits. Otherwise the probes travel to the blocks, with equal results:
+each chunk of texts sends its different hashes, and gets back only their counts, in the same order.
 """
 
 import math
@@ -17,6 +18,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +35,10 @@ from newsloom.llm.ngram_counts import (
     split_by_block,
     tokenize,
 )
-from newsloom.llm.workers import SharedArray, map_texts
+from newsloom.llm.workers import SharedArray, map_texts, text_slices
 from newsloom.operators.shards import shard_count
 from newsloom.settings import Limit
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import checkpoint
 
 # The largest model that is broadcast.
 MODEL_BYTES = Limit("spark.newsloom.llm.modelBytes", 256 << 20)
@@ -46,6 +49,9 @@ BLOCK_TEXT_BYTES = Limit("spark.newsloom.llm.blockTextBytes", 6 << 20)
 _ADDED_COUNT = 0.1
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
+# The tables that answer each kind of probe. A token is also the shortest context.
+_ANSWERED_BY = {"contexts": ("words", "context_repeats", "successors"), "grams": ("repeats",)}
+
 _Tables = Mapping[str, ExactCounts | LogFrequencyFilter]
 
 
@@ -57,11 +63,11 @@ class Smoothing:
     train_tokens: int
     vocabulary: int
 
-    def probes(self, texts: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
-        """For each table, the ascending hashes that :meth:`score` may look up."""
+    def probes(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        """For each kind of probe, the ascending hashes that :meth:`score` may look up."""
         tokens, starts = tokenize(texts)
-        contexts, grams = map(np.unique, zip(*ngrams(tokens, starts, self.order)))
-        return zip(TABLES, (np.unique(tokens), grams, contexts, contexts))
+        contexts, grams = zip(*ngrams(tokens, starts, self.order))
+        return {"contexts": _ascending(tokens, *contexts[1:]), "grams": _ascending(*grams)}
 
     def score(self, texts: pa.Array, tables: _Tables) -> pa.Array:
         def look_up(hashes: np.ndarray, *names: str) -> list[np.ndarray]:
@@ -126,34 +132,51 @@ class LanguageModel:
 
     def _score_by_exchange(self, docs: DataFrame) -> DataFrame:
         smoothing, n_blocks, n_chunks = self.smoothing, self.n_blocks, _block_count(docs)
-
-        def ask(chunk: pa.Table) -> pa.Table:
-            rows = [
-                (name, block, hashes[run].tobytes())
-                for name, hashes in smoothing.probes(chunk["text"].combine_chunks())
-                for block, run in split_by_block(hashes, n_blocks)
-            ]
-            return block_rows(rows).append_column("chunk", pa.repeat(chunk["chunk"][0], len(rows)))
+        chunk_bytes = BLOCK_TEXT_BYTES.of(docs.sparkSession)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                start = 0
+                for texts in text_slices(batch["text"], chunk_bytes):
+                    rows, start = batch.slice(start, len(texts)), start + len(texts)
+                    yield pa.record_batch({"content": [_pack_chunk(rows)]})
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number, content in zip(batch["chunk"], batch["content"]):
+                    probes = smoothing.probes(_open_chunk(content)["text"])
+                    rows = [
+                        (kind, block, hashes[run].tobytes())
+                        for kind, hashes in probes.items()
+                        for block, run in split_by_block(hashes, n_blocks)
+                    ]
+                    sender = pa.repeat(number, len(rows))
+                    yield from block_rows(rows).append_column("chunk", sender).to_batches()
 
         def score_chunk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-            answers = answers.sort_by("shard")
-            tables = {name: ExactCounts.unpack(packed_parts(answers, name)) for name in TABLES}
-            scores = smoothing.score(chunk["text"].combine_chunks(), tables)
-            return pa.table({"doc_id": chunk["doc_id"], "scores": scores})
-
-        # Chunks are dealt by position, which also spreads identical rows, and so must be stored.
-        number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_chunks))
-        chunks = materialize(docs.select("doc_id", "text", number.alias("chunk")))
+            rows, answers, tables = _open_chunk(chunk["content"][0]), answers.sort_by("shard"), {}
+            for kind, hashes in smoothing.probes(rows["text"]).items():
+                for name in _ANSWERED_BY[kind]:
+                    counts = b"".join(map(zstandard.decompress, packed_parts(answers, name)))
+                    entries = ExactCounts.pack(hashes, np.frombuffer(counts, np.int64))
+                    tables[name] = ExactCounts.unpack([entries])
+            scores = smoothing.score(rows["text"], tables)
+            return pa.table({"doc_id": rows["doc_id"], "scores": scores})
+
+        # Chunks are numbered by position, so they must be stored. Unlike Parquet, a checkpoint
+        # hands such large rows back one at a time.
+        packed = docs.select("doc_id", "text").mapInArrow(pack, "content binary")
+        chunks = checkpoint(packed.withColumn("chunk", F.monotonically_increasing_id()))
         exchanged = f"{BLOCKS}, chunk bigint"
-        questions = chunks.groupBy("chunk").applyInArrow(ask, exchanged)
+        questions = chunks.mapInArrow(ask, exchanged)
 
         # A corpus larger than the training corpus asks several copies of each block.
         copies = math.ceil(n_chunks / n_blocks)
         blocks = self.blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         answers = (
-            questions.withColumn("copy", (F.col("chunk") % copies).cast("int"))
-            .groupBy("table", "shard", "copy")
-            .cogroup(blocks.groupBy("table", "shard", "copy"))
+            questions.withColumn("copy", F.pmod(F.hash("chunk"), F.lit(copies)))
+            .groupBy("shard", "copy")
+            .cogroup(blocks.groupBy("shard", "copy"))
             .applyInArrow(_answer, exchanged)
         )
         id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -192,13 +215,33 @@ def _block_count(docs: DataFrame, grams_per_token: int = 1) -> int:
     return shard_count(spark, grams_per_token * text_bytes, BLOCK_TEXT_BYTES.of(spark))
 
 
+def _ascending(*hashes: np.ndarray) -> np.ndarray:
+    """The different hashes of some arrays."""
+    ordered = np.sort(np.concatenate(hashes))
+    return ordered[np.diff(ordered, prepend=~ordered[:1]) != 0]
+
+
+def _pack_chunk(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_batch(rows)
+    return zstandard.compress(sink.getvalue())
+
+
+def _open_chunk(content: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(zstandard.decompress(content.as_py())).read_next_batch()
+
+
 def _answer(questions: pa.Table, block: pa.Table) -> pa.Table:
-    """Replace the hashes that each chunk asks a block for by those it holds, with their counts."""
-    if not questions.num_rows or not block.num_rows:
-        return questions.select(["table", "shard", "packed", "chunk"]).slice(0, 0)
-    table = TABLES[block["table"][0].as_py()].unpack(block["packed"].to_pylist())
-    asked = [np.frombuffer(packed, np.uint64) for packed in questions["packed"].to_pylist()]
-    found = np.split(table.look_up(np.concatenate(asked)), np.cumsum([len(a) for a in asked]))
-    packed = [ExactCounts.pack(hashes[n > 0], n[n > 0]) for hashes, n in zip(asked, found)]
-    senders = questions.select(["table", "shard", "chunk"])
-    return senders.add_column(2, "packed", pa.array(packed, pa.binary()))
+    """Replace the hashes that each chunk asks a block for by their counts in each table."""
+    tables = {name: TABLES[name].unpack(packed_parts(block, name) or [b""]) for name in TABLES}
+    answers, senders = [], []
+    for kind, names in _ANSWERED_BY.items():
+        asked = questions.filter(pc.field("table") == kind).to_pylist()
+        hashes = np.frombuffer(b"".join(question["packed"] for question in asked), np.uint64)
+        ends = np.cumsum([len(question["packed"]) // 8 for question in asked], dtype=int)
+        for name in names:
+            for question, counts in zip(asked, np.split(tables[name].look_up(hashes), ends)):
+                answers.append((name, question["shard"], zstandard.compress(counts.tobytes())))
+                senders.append(question["chunk"])
+    return block_rows(answers).append_column("chunk", pa.array(senders, pa.int64()))

@@ -99,3 +99,12 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model, held
 def test_a_model_of_no_text(spark):
     scored = fit_language_model(documents(spark, [])).score(documents(spark, [None, "a b"]))
     assert rows(scored) == [(0, 1, 0, 0.0, 0.0), (1, 3, 0, 0.0, 0.0)]
+
+
+@pytest.mark.parametrize("training", [[], ["a a a"]])
+def test_blocks_that_hold_nothing_answer_their_probes_too(spark, configure, training):
+    model = fit_language_model(documents(spark, training))
+    docs = documents(spark, [None, "a a", " ".join("abcdefghijklmnopqrstuvwxyz")])
+    broadcast = rows(model.score(docs))
+    configure(MODEL_BYTES.key, -1)
+    assert rows(model.score(docs)) == broadcast
