@@ -10,14 +10,13 @@ The ordinary one takes the ordinary words that those would shorten too, and the
 the same bytes, so that a harmless window comes out equally long under both.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache
-from itertools import batched
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -52,36 +51,32 @@ class Dictionaries:
     @classmethod
     def of(cls, toxic: Sequence[str], ordinary: Sequence[str], window_words: int) -> "Dictionaries":
         def content(words: Sequence[str]) -> bytes:
-            return _MARGIN + b"".join(_closed_words(" ".join(words)))
+            return _MARGIN + b"".join(_closed([word.encode() for word in words]))
 
         return cls(content([*toxic, *ordinary]), content(ordinary), window_words)
 
-    def savings(self, plain_texts: Sequence[str]) -> list[list[int]]:
-        """For each window of each text, how much shorter the toxic dictionary makes it."""
-        toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
+    def savings(self, plain_texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each window, how much shorter the toxic dictionary makes it, and its text's place."""
+        toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
+        windows, owners = _windows(plain_texts, self.window_words)
+        lengths = _compressed_lengths(toxic, windows)
 
-        @cache
-        def unmatched_length(size: int) -> int:
-            return len(toxic(_MARGIN + Random(0).randbytes(size - 2 * len(_MARGIN)) + _MARGIN))
-
-        def saving(words: tuple[bytes, ...]) -> int:
-            window = b"".join((_MARGIN, *words, _MARGIN))
-            length = len(toxic(window))
-            # Where the toxic dictionary finds no match, its ordinary part finds none either.
-            return len(ordinary(window)) - length if length < unmatched_length(len(window)) else 0
-
-        windows = (batched(_closed_words(text), self.window_words) for text in plain_texts)
-        return [list(map(saving, of_text)) for of_text in windows]
+        # Where the toxic dictionary finds no match, its ordinary part finds none either.
+        sizes, size_of = np.unique(np.fromiter(map(len, windows), int), return_inverse=True)
+        noise = (Random(0).randbytes(size - 2 * len(_MARGIN)) for size in sizes.tolist())
+        unmatched = _compressed_lengths(toxic, (_MARGIN + body + _MARGIN for body in noise))
+        matched, savings = lengths < unmatched[size_of], np.zeros_like(lengths)
+        savings[matched] = _compressed_lengths(ordinary, windows[matched]) - lengths[matched]
+        return savings, owners
 
     def evidence(self, plain: Column) -> Column:
         """An array of the number of windows, then of those that reach each threshold."""
 
         def count_windows(texts: pa.Array) -> pa.Array:
-            counts = []
-            for savings in self.savings(texts.to_pylist()):
-                gains = [saving for saving in savings if saving > 0]
-                counts.append([len(savings), *(sum(g >= t for g in gains) for t in _THRESHOLDS)])
-            return pa.array(counts, pa.list_(pa.int32()))
+            savings, owners = self.savings(texts)
+            counted = [owners, *(owners[savings >= threshold] for threshold in _THRESHOLDS)]
+            counts = np.column_stack([np.bincount(of, minlength=len(texts)) for of in counted])
+            return pa.array(counts.tolist(), pa.list_(pa.int32()))
 
         return map_texts(plain, count_windows, "array<int>")
 
@@ -162,10 +157,29 @@ def _plain(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(lowered, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def _closed_words(plain: str) -> Iterator[bytes]:
+def _closed(words: Sequence[bytes]) -> list[bytes]:
     """Each word with its checksum as a separator, so that a whole word saves more than its stem."""
-    words = plain.encode().split()
-    return map(bytes.__add__, words, map(xxhash.xxh32_digest, words))
+    return [word + xxhash.xxh32_digest(word) for word in words]
+
+
+def _windows(plain_texts: pa.Array, window_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The closed words of every window between margins, and the place of the window's text."""
+    has_words = pc.not_equal(plain_texts, "")
+    lists = pc.split_pattern(plain_texts.filter(has_words), " ")
+    words = lists.flatten().cast(pa.binary()).dictionary_encode()
+    closed = pa.array(_closed(np.asarray(words.dictionary)), pa.binary()).take(words.indices)
+
+    n_words = lists.value_lengths().to_numpy()
+    owners = np.arange(len(n_words)).repeat(-(-n_words // window_words))
+    number_in_text = np.arange(len(owners)) - owners.searchsorted(owners)
+    starts = (n_words.cumsum() - n_words)[owners] + window_words * number_in_text
+    bodies = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(closed)), closed), b"")
+    windows = pc.binary_join_element_wise(_MARGIN, bodies, _MARGIN, b"")
+    return np.asarray(windows), np.flatnonzero(has_words)[owners]
+
+
+def _compressed_lengths(compressor: zstandard.ZstdCompressor, parts: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(len, map(compressor.compress, parts)), int)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -231,8 +245,8 @@ def _look_alikes(words: DataFrame, toxic: list[str], limit: int) -> list[str]:
     while waiting and len(chosen) < limit:
         step = min(8 + len(chosen) // 4, limit - len(chosen))
         chosen, waiting = chosen + waiting[:step], waiting[step:]
-        savings = Dictionaries.of(toxic, chosen, 1).savings(waiting)
-        waiting = [word for word, (saving,) in zip(waiting, savings) if saving > 0]
+        savings, _ = Dictionaries.of(toxic, chosen, 1).savings(pa.array(waiting, pa.string()))
+        waiting = [word for word, saving in zip(waiting, savings) if saving > 0]
     return chosen
 
 
