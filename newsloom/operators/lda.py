@@ -30,10 +30,16 @@ _INFERENCE_STEPS = 50
 _ARTICLES_AT_ONCE = 256
 # The counts of more tasks than this are added up by other tasks before they are collected.
 _COLLECTED_TASKS = 16
+# A task's counts travel as one row for each range of this many terms.
+_TERMS_IN_A_ROW = 1 << 14
+_PACKED = "task bigint, first bigint, terms binary, totals binary"
 
 
 def bags_of_terms(tokenized: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """``batch, terms, counts``: each article's ``tokens`` as sparse counts, materialised."""
+    """``terms, counts, batch``: each article's ``tokens`` as sparse counts.
+
+    Each batch is stored in a folder of its own, so a step reads no other batch.
+    """
     spark = tokenized.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
 
@@ -44,7 +50,7 @@ def bags_of_terms(tokenized: DataFrame, vocabulary: pa.Array) -> DataFrame:
 
     dealt = tokenized.select(F.pmod(F.hash("tokens"), F.lit(BATCHES)).alias("batch"), "tokens")
     bags = dealt.mapInArrow(count_terms, "batch int, terms array<int>, counts array<int>")
-    return materialize(bags)
+    return materialize(bags, partition_by="batch")
 
 
 def fit_counts(bags: DataFrame, n_terms: int, n_topics: int, passes: int, seed: int) -> np.ndarray:
@@ -86,35 +92,49 @@ def _count_known(tokens: pa.Array, vocabulary: pa.Array) -> tuple[pa.Array, pa.A
 
 
 def _expected_counts(bags: DataFrame, counts: np.ndarray) -> np.ndarray:
-    context, n_terms = bags.sparkSession.sparkContext, counts.shape[1]
+    """One step over some articles. A task reports only the terms that its articles hold."""
+    context, (n_topics, n_terms) = bags.sparkSession.sparkContext, counts.shape
     shared = context.broadcast(_term_weights(counts))
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shared.value.shape)
+        totals = np.zeros((n_terms, n_topics))
         for batch in batches:
             inferred = _infer(batch["terms"], batch["counts"], shared.value, _LEARNING_STEPS)
             for _, terms, expected in inferred:
-                for total, of_topic in zip(totals, expected.astype(np.float64)):
-                    np.add.at(total, terms, of_topic)
-        packed = [total.astype(np.float32).tobytes() for total in totals]
-        task = [TaskContext.get().partitionId()] * len(totals)
-        yield pa.record_batch({"task": task, "topic": np.arange(len(totals)), "totals": packed})
+                held, places = np.unique(terms, return_inverse=True)
+                totals[held] += np.transpose([np.bincount(places, row) for row in expected])
+        for first in range(0, n_terms, _TERMS_IN_A_ROW):
+            yield _pack(TaskContext.get().partitionId(), first, totals[first:][:_TERMS_IN_A_ROW])
 
     def add_up(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(row.as_buffer(), np.float32) for row in rows["totals"])
-        return rows[:1].select(["task", "topic"]).append_column("totals", [[total.tobytes()]])
+        totals = np.zeros((_TERMS_IN_A_ROW, n_topics))
+        for terms, packed in zip(rows["terms"], rows["totals"]):
+            _add_packed(totals, terms, packed)
+        return pa.table(_pack(rows["task"][0].as_py(), rows["first"][0].as_py(), totals))
 
-    schema, tasks = "task bigint, topic bigint, totals binary", context.defaultParallelism
-    partial = bags.coalesce(tasks).mapInArrow(count_in_task, schema)
+    tasks = context.defaultParallelism
+    partial = bags.select("terms", "counts").coalesce(tasks).mapInArrow(count_in_task, _PACKED)
     while tasks > _COLLECTED_TASKS:
         tasks //= _COLLECTED_TASKS
-        groups = partial.withColumn("task", F.col("task") % tasks).groupBy("task", "topic")
-        partial = groups.applyInArrow(add_up, schema)
-    result = np.zeros((len(counts), n_terms))
-    for _, topic, totals in partial.collect():
-        result[topic] += np.frombuffer(totals, np.float32)
+        groups = partial.withColumn("task", F.col("task") % tasks).groupBy("task", "first")
+        partial = groups.applyInArrow(add_up, _PACKED)
+    result = np.zeros((n_terms, n_topics))
+    for _, first, terms, packed in zip(*partial.toArrow().columns):
+        _add_packed(result[first.as_py() :], terms, packed)
     shared.destroy()
-    return result
+    return result.T
+
+
+def _pack(task: int, first: int, totals: np.ndarray) -> pa.RecordBatch:
+    """A ``_PACKED`` row for the terms from number ``first`` on that have a count."""
+    held = np.flatnonzero(totals.any(axis=1))
+    terms, packed = held.astype(np.int32).tobytes(), totals[held].astype(np.float32).tobytes()
+    return pa.record_batch({"task": [task], "first": [first], "terms": [terms], "totals": [packed]})
+
+
+def _add_packed(totals: np.ndarray, terms: pa.BinaryScalar, packed: pa.BinaryScalar) -> None:
+    counts = np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, totals.shape[1])
+    totals[np.frombuffer(terms.as_buffer(), np.int32)] += counts
 
 
 def _infer(

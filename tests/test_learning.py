@@ -123,6 +123,7 @@ def test_too_few_topics_lose_on_held_out_articles(spark, planted, tmp_path):
 @pytest.mark.parametrize("collected_tasks", [16, 2])
 def test_every_article_and_every_eligible_term_is_learned_from(spark, monkeypatch, collected_tasks):
     monkeypatch.setattr("newsloom.operators.lda._COLLECTED_TASKS", collected_tasks)
+    monkeypatch.setattr("newsloom.operators.lda._TERMS_IN_A_ROW", 5000)
     texts = [(["everywhere", *(f"t{doc}x{n}" for n in range(60))],) for doc in range(200)]
     tokenized = frame(spark, "tokens array<string>", texts)
     learned = lda.learn_topics(tokenized, 2, lda.LdaSettings(passes=1))
