@@ -23,6 +23,9 @@ UNDETERMINED = "und"
 # The most grams, over all languages, that are collected and broadcast.
 MAX_GRAMS = 4_000_000
 _SLICE_BYTES = 2 << 20
+# A text may use the bits of this many further bytes, so one rare letter condemns no short text.
+_SPARE_BYTES = 4
+_VERDICT = "struct<lang string, score double, bits_per_byte double>"
 
 
 class LanguageIdentifier:
@@ -32,25 +35,30 @@ class LanguageIdentifier:
         self._order = order
 
     def identify(self, text: Column | str) -> Column:
-        """A struct of the whole text's ``lang`` and its ``score``.
+        """A struct of the whole text's ``lang``, its ``score`` and its ``bits_per_byte``.
 
-        The score is that language's share of the likelihood. Ties go to the first language by
-        code point. A text that is null or has no letter is ``und`` with score 0, and so is every
-        text if no language was learned.
+        The score is that language's share of the likelihood, and the bits are those of its code.
+        Ties go to the first language by code point. A text that is null or has no letter is ``und``
+        with score 0 and null bits, and so is every text if no language was learned.
         """
         if not self.languages:
-            return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+            return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(_VERDICT)
         languages, trees, order = self.languages, self._trees, self._order
 
         def identify_slice(texts: pa.Array) -> pa.Array:
             bits = _code_lengths(texts, trees.value, order)
             score = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
             best = pa.array(languages).take(bits.argmin(axis=0))
+            sizes = pc.binary_length(texts).fill_null(0).to_numpy()
             has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-            fields = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, score, 0)]
-            return pa.StructArray.from_arrays(fields, ["lang", "score"])
+            fields = [
+                pc.if_else(has_letter, best, UNDETERMINED),
+                pc.if_else(has_letter, score, 0),
+                pc.if_else(has_letter, bits.min(axis=0) / np.maximum(sizes, 1), None),
+            ]
+            return pa.StructArray.from_arrays(fields, ["lang", "score", "bits_per_byte"])
 
-        return map_texts(text, identify_slice, "lang string, score double", _SLICE_BYTES)
+        return map_texts(text, identify_slice, _VERDICT, _SLICE_BYTES)
 
 
 def fit_languages(
@@ -94,18 +102,26 @@ def keep_identified(
     identifier: LanguageIdentifier,
     min_score: float = 0.5,
     languages: Collection[str] | None = None,
+    max_bits_per_byte: float = 8.0,
 ) -> DataFrame:
     """The rows, unchanged, whose ``text`` is in one of ``languages`` with at least ``min_score``.
 
+    A text in a script that was never learned still has a likeliest language, so a text also goes if
+    that language's code needs over ``max_bits_per_byte``: by default, more than the raw bytes do.
+
     By default any learned language will do. If none was learned and none is asked for, there is
     nothing to judge by, and only texts without a letter go.
     """
     if languages is None and not identifier.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = identifier.languages if languages is None else list(languages)
-    verdict = F.array(identifier.identify("text"))
-    passes = F.exists(verdict, lambda v: v["lang"].isin(wanted) & (v["score"] >= min_score))
-    return docs.where(passes)
+    allowed_bits = max_bits_per_byte * (1 + F.try_divide(F.lit(_SPARE_BYTES), byte_count("text")))
+
+    def passes(verdict: Column) -> Column:
+        is_likely = verdict["lang"].isin(wanted) & (verdict["score"] >= min_score)
+        return is_likely & (verdict["bits_per_byte"] <= allowed_bits)
+
+    return docs.where(F.exists(F.array(identifier.identify("text")), passes))
 
 
 def _sample(examples: DataFrame, sample_bytes: int) -> DataFrame:

@@ -62,7 +62,7 @@ def test_the_chances_of_all_bytes_add_up_to_one(context):
 
 def verdicts(spark, identifier, texts):
     found = documents(spark, texts).select("doc_id", identifier.identify("text"))
-    return [tuple(verdict) for _, verdict in rows(found)]
+    return [(lang, score) for _, (lang, score, _) in rows(found)]
 
 
 def test_held_out_texts_get_their_language(spark, identifier):
@@ -90,6 +90,15 @@ def test_texts_without_a_letter_are_undetermined_and_dropped(spark, identifier):
     assert rows(keep_identified(docs, identifier, languages=["bb"]), "doc_id") == [(5,)]
 
 
+def test_texts_in_no_learned_language_are_dropped_but_quotations_stay(spark, identifier):
+    rng = random.Random(9)
+    foreign = ["漢字で書かれた文章です。" * 20, "λέξεις σε άλλη γραφή", rng.randbytes(90).hex()]
+    texts = [f"{prose(rng, 40)} 漢字 {prose(rng, 40)}", "kalo Q", *foreign]
+    assert rows(keep_identified(documents(spark, texts), identifier), "doc_id") == [(0,), (1,)]
+    lenient = keep_identified(documents(spark, texts), identifier, max_bits_per_byte=math.inf)
+    assert lenient.count() == len(texts)
+
+
 def test_a_tie_goes_to_the_first_language_even_if_one_text_exceeds_the_sample(spark):
     twins = frame(spark, DOCUMENTS, [(1, "same text", "zz", None), (None, "same text", "yy", None)])
     assert verdicts(spark, fit_languages(twins, sample_bytes=1), ["same"]) == [("yy", 0.5)]
