@@ -24,7 +24,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or fit no one language best.
+    """Drop the documents that are null, have no letter, or fit no one of the known languages.
 
     Languages are learned from the rows that state one. The others are judged like the rest.
     """
