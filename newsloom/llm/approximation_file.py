@@ -31,6 +31,8 @@ _QUERIES_AT_ONCE = 32
 # the highest unread bound down to the k-th score.
 _FIRST_BAND = 8
 _LATER_BANDS = (1 / 3, 1 / 2)
+# No score is this far from zero, so a wider bound says nothing more.
+_BEYOND_SCORES = 92 * 10**17
 
 
 def top_inner_products(
@@ -47,14 +49,16 @@ def top_inner_products(
         raise ValueError("A cell number has between 1 and 8 bits.")
     exact = materialize(vector_search.without_surplus_copies(_integers(vectors, scale), k))
     asked = materialize(_integers(queries, scale))
-    candidates = vector_search.search_in_blocks(
+    candidates = vector_search.search_in_waves(
         materialize(exact.mapInArrow(lambda batches: _pages(batches, cell_bits), _PAGE)),
         vector_search.count_components(exact),
         asked,
         lambda pages, block: _scan(pages, block, k, cell_bits),
-        "query_id bigint, vec_id bigint, bound bigint",
+        "query_id bigint, vec_id bigint, score bigint, bound bigint",
+        F.desc("score"),
+        k,
     )
-    return _refine(candidates, exact, asked.toDF("query_id", "query"), k)
+    return _refine(candidates.drop("score"), exact, asked.toDF("query_id", "query"), k)
 
 
 def _integers(rows: DataFrame, scale: float) -> DataFrame:
@@ -91,7 +95,7 @@ def _cell_centres(page: dict, cell_bits: int) -> np.ndarray:
 
 
 def _scan(segment: pa.Table, block: pa.Table, k: int, cell_bits: int) -> pa.Table:
-    """The vectors of a segment that may be among its best, with the most that each can score."""
+    """The vectors that may be among the best. Each scores between ``score`` and ``bound``."""
     pages = segment.to_pylist()
     ids, sizes = np.hstack([page["ids"] for page in pages]), [len(page["ids"]) for page in pages]
     centres = np.vstack([_cell_centres(page, cell_bits) for page in pages])
@@ -107,12 +111,12 @@ def _scan(segment: pa.Table, block: pa.Table, k: int, cell_bits: int) -> pa.Tabl
         worst = np.where(is_other, middle - slack, -np.inf)
         place = max(len(ids) - k, 0)
         kth_worst = np.partition(worst, place, axis=1)[:, place, None]
-        query, vector = np.nonzero(is_other & (middle + slack >= kth_worst))
-        bound = np.floor(middle[query, vector] + slack[query, vector])
-        # No score is that large, so a larger bound says nothing more.
-        bound = np.minimum(bound, 9.2e18).astype(np.int64)
-        columns = {"query_id": query_ids[query], "vec_id": ids[vector], "bound": bound}
-        found.append(pa.table(columns))
+        bar = some["bar"].fill_null(-_BEYOND_SCORES).to_numpy()[:, None]
+        query, vector = np.nonzero(is_other & (middle + slack >= np.maximum(kth_worst, bar)))
+        ends = worst[query, vector], middle[query, vector] + slack[query, vector]
+        ends = np.floor(np.clip(ends, -_BEYOND_SCORES, _BEYOND_SCORES)).astype(np.int64)
+        names = ["query_id", "vec_id", "score", "bound"]
+        found.append(pa.table([query_ids[query], ids[vector], *ends], names))
     return pa.concat_tables(found)
 
 

@@ -6,7 +6,8 @@ time, to gather more candidates (Bawa, Condie and Ganesan, "LSH Forest", WWW 200
 
 There is no limit on candidates. The ascent ends once a vector as near as the k-th found would have
 been met with the wanted probability (Aumüller, Christiani, Pagh and Vesterli, "PUFFINN", ESA 2019),
-at the latest at the root. Every segment of the vectors has a forest of its own.
+at the latest at the root. Every segment of the vectors has a forest of its own, and what earlier
+segments gave counts as found, so the ascent gets shorter as the table grows.
 """
 
 import math
@@ -48,17 +49,20 @@ def nearest_neighbours(
     def search(segment: pa.Table, block: pa.Table) -> pa.Table:
         forest = Forest(segment["vec_id"].to_numpy(), matrix(segment), trees, seed)
         query_ids = block["vec_id"].to_numpy()
-        ids, scores = zip(*(forest.search(*q, k, recall) for q in zip(query_ids, matrix(block))))
+        asked = zip(query_ids, matrix(block), block["bar"].fill_null(math.inf).to_numpy())
+        ids, scores = zip(*(forest.search(n, query, k, recall, bar) for n, query, bar in asked))
         askers = query_ids.repeat([len(found) for found in ids])
         return pa.table({"query_id": askers, "vec_id": np.hstack(ids), "score": np.hstack(scores)})
 
     indexed = materialize(vector_search.without_surplus_copies(usable(vectors), k))
-    found = vector_search.search_in_blocks(
+    found = vector_search.search_in_waves(
         indexed.withColumn("length", F.size("embedding")),
         vector_search.count_components(indexed),
         materialize(usable(queries)),
         search,
         "query_id bigint, vec_id bigint, score double",
+        F.asc("score"),
+        k,
     )
     return vector_search.ranked(found, F.asc("score"), k)
 
@@ -76,9 +80,9 @@ class Forest:
         self._strings.sort(axis=1)
 
     def search(
-        self, query_id: int, query: np.ndarray, k: int, recall: float
+        self, query_id: int, query: np.ndarray, k: int, recall: float, bar: float = math.inf
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of the nearest vectors found, nearest first."""
+        """The ids and distances of the nearest vectors found within ``bar``, nearest first."""
         query = query.astype(np.float64)
         lows, highs = self._prefix_ranges(query)
         is_seen = self._ids == query_id
@@ -93,8 +97,10 @@ class Forest:
             ids = np.hstack([ids, self._ids[new]])
             distances = np.hstack([distances, np.linalg.norm(self._vectors[new] - query, axis=1)])
             best = np.lexsort([ids, distances])[:k]
+            best = best[distances[best] <= bar]
             ids, distances = ids[best], distances[best]
-            if len(ids) == k and self._chance_of_missing(query, distances[-1], depth) < 1 - recall:
+            reach = distances[-1] if len(ids) == k else bar
+            if reach < math.inf and self._chance_of_missing(query, reach, depth) < 1 - recall:
                 break
         return ids, distances
 

@@ -8,6 +8,7 @@ with the vectors of its own length, except the one with its own id.
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from newsloom.operators.ranking import top_per_group
 from newsloom.settings import Limit
+from newsloom.sources.scratch import materialize
 
 # The vector components in one segment of an index. A block of queries holds a quarter as many.
 SEGMENT_COMPONENTS = Limit("spark.newsloom.llm.segmentComponents", 1 << 21)
@@ -26,6 +28,9 @@ SEGMENT_COMPONENTS = Limit("spark.newsloom.llm.segmentComponents", 1 << 21)
 # A shorter vector is counted as this long, for what an index keeps beside it.
 _LEAST_COMPONENTS = 64
 
+# Each wave multiplies the segments that have been searched by about this factor.
+_WAVE_GROWTH = 8
+
 _Search = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -63,30 +68,75 @@ def count_components(vectors: DataFrame) -> int:
     return vectors.agg(F.sum(size)).first()[0] or 0
 
 
-def search_in_blocks(
-    entries: DataFrame, components: int, queries: DataFrame, search: _Search, schema: str
+def search_in_waves(
+    entries: DataFrame,
+    components: int,
+    queries: DataFrame,
+    search: _Search,
+    schema: str,
+    best_first: Column,
+    k: int,
 ) -> DataFrame:
     """Call ``search`` for each segment of an index with each block of queries of the same length.
 
     ``entries`` has a ``vec_id`` to deal them by and the ``length`` of their vectors, which have so
-    many ``components`` in all. No task holds more than one segment and one block at a time.
+    many ``components`` in all. ``search`` returns rows of ``schema``, which includes ``query_id``,
+    ``vec_id`` and a ``score`` that the vector is sure to reach.
+
+    Segments are searched in growing waves. A query carries the ``k``-th best score of the earlier
+    waves as its ``bar``, null until it has one, and ``search`` leaves out what cannot reach that.
+    The rows found for a query thus grow with the number of waves, not with that of segments.
     """
+    spark, query_components = entries.sparkSession, count_components(queries)
+    segments = max(1, math.ceil(components / SEGMENT_COMPONENTS.of(spark)))
+    dealt = entries.withColumn("segment", _deal(segments))
+
+    def search_wave(wave: range, asked: DataFrame) -> DataFrame:
+        due = dealt.where(F.col("segment").between(wave[0], wave[-1]))
+        numbered = due.withColumn("segment", F.col("segment") - wave[0])
+        return _search_grid(numbered, len(wave), asked, query_components, search, schema)
+
+    *earlier, last = _waves(segments)
+    score_type = StructType.fromDDL(schema)["score"].dataType
+    asked, found = queries.withColumn("bar", F.lit(None).cast(score_type)), []
+    for wave in earlier:
+        found.append(materialize(search_wave(wave, asked)))
+        kth = ranked(reduce(DataFrame.unionByName, found), best_first, k).where(F.col("rank") == k)
+        bars = kth.select(F.col("query_id").alias("vec_id"), F.col("score").alias("bar"))
+        asked = queries.join(bars, "vec_id", "left")
+    return reduce(DataFrame.unionByName, found, search_wave(last, asked))
+
+
+def _waves(segments: int) -> list[range]:
+    """Consecutive ranges of the segments' numbers, each several times as long as the one before."""
+    start = segments // _WAVE_GROWTH
+    return [*(_waves(start) if start else []), range(start, segments)]
+
+
+def _deal(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+
+
+def _search_grid(
+    entries: DataFrame,
+    segments: int,
+    queries: DataFrame,
+    query_components: int,
+    search: _Search,
+    schema: str,
+) -> DataFrame:
+    """One wave. No task holds more than one segment and one block of queries at a time."""
     spark = entries.sparkSession
     limit, cores = SEGMENT_COMPONENTS.of(spark), spark.sparkContext.defaultParallelism
-    segments = max(1, math.ceil(components / limit))
-    blocks = max(math.ceil(4 * count_components(queries) / limit), math.ceil(cores / segments))
+    blocks = max(math.ceil(4 * query_components / limit), math.ceil(cores / segments))
     tasks = min(segments * blocks, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
-    def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count))
-
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
-    def by_cell(rows: DataFrame, segment: Column, block: Column) -> GroupedData:
-        cell = (F.col("segment") * blocks + F.col("block")).cast("int").alias("cell")
-        placed = rows.select("*", segment.alias("segment"), block.alias("block"))
-        return placed.select(*rows.columns, cell).repartitionById(tasks, "cell").groupBy("cell")
+    def by_cell(rows: DataFrame) -> GroupedData:
+        placed = rows.withColumn("cell", (F.col("segment") * blocks + F.col("block")).cast("int"))
+        return placed.drop("segment", "block").repartitionById(tasks, "cell").groupBy("cell")
 
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
@@ -96,6 +146,7 @@ def search_in_blocks(
         found = (search(segment.filter(test), block.filter(test)) for test in tests)
         return pa.concat_tables([nothing, *found])
 
-    asked = by_cell(queries.withColumn("length", F.size("embedding")), every(segments), own(blocks))
-    stored = by_cell(entries, own(segments), every(blocks))
+    in_blocks = queries.withColumns({"length": F.size("embedding"), "block": _deal(blocks)})
+    asked = by_cell(in_blocks.withColumn("segment", every(segments)))
+    stored = by_cell(entries.withColumn("block", every(blocks)))
     return stored.cogroup(asked).applyInArrow(search_cell, schema)

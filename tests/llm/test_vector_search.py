@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from newsloom.llm import approximation_file, vector_search
 from newsloom.llm.approximation_file import top_inner_products
-from newsloom.llm.hash_forest import nearest_neighbours
+from newsloom.llm.hash_forest import Forest, nearest_neighbours
 from newsloom.llm.vector_search import SEGMENT_COMPONENTS
 from tests.llm.samples import with_clashing_columns
 from tests.support import frame, rows
@@ -23,9 +25,11 @@ def points():
     return values.astype(np.float32).astype(np.float64)
 
 
-@pytest.fixture
-def tables(spark, points, configure):
-    configure(SEGMENT_COMPONENTS.key, 20_000)
+@pytest.fixture(params=[20_000, 3_000], ids=["one wave", "three waves"])
+def tables(spark, points, configure, monkeypatch, request):
+    configure(SEGMENT_COMPONENTS.key, request.param)
+    monkeypatch.setattr(vector_search, "_WAVE_GROWTH", 4)
+    monkeypatch.setattr(approximation_file, "_PAGE_COMPONENTS", 0)
     vectors = frame(spark, VECTORS, enumerate(points.tolist()))
     return vectors, vectors.where("vec_id % 10 = 0")
 
@@ -56,6 +60,27 @@ def test_top_inner_products_are_exact_however_coarse_the_cells(tables, points, c
     assert rows(top_inner_products(*tables, cell_bits=cell_bits)) == expected
 
 
+@pytest.mark.parametrize("segments", [1, 7, 8, 65, 4000])
+def test_waves_cover_every_segment_once(segments):
+    assert [n for wave in vector_search._waves(segments) for n in wave] == list(range(segments))
+
+
+def test_a_forest_returns_what_ties_with_the_bar_and_nothing_beyond():
+    forest = Forest(np.arange(1, 9), np.array([[n, 0.0] for n in range(1, 9)]), trees=4, seed=0)
+    ids, distances = forest.search(1, np.array([1.0, 0.0]), k=5, recall=1, bar=2.0)
+    assert ids.tolist() == [2, 3] and distances.tolist() == [1.0, 2.0]
+
+
+def test_a_scan_keeps_what_ties_with_the_bar_and_nothing_below():
+    vectors = pa.record_batch({"vec_id": range(1, 9), "embedding": [[n] for n in range(1, 9)]})
+    segment = pa.Table.from_batches(approximation_file._pages([vectors], cell_bits=6))
+    block = pa.table({"vec_id": [20, 30], "embedding": [[1], [1]], "bar": [7, None]})
+    found = approximation_file._scan(segment, block, k=3, cell_bits=6).to_pylist()
+    pairs = [(row["query_id"], row["vec_id"]) for row in found]
+    assert pairs == [(20, 7), (20, 8), (30, 6), (30, 7), (30, 8)]
+    assert all(row["score"] <= row["vec_id"] <= row["bound"] for row in found)
+
+
 @pytest.fixture(scope="module")
 def odd_vectors(spark):
     values = [(1, [3.0, 0.0]), (1, [3.0, 0.0]), (1, [9.0, 9.0]), (2, [0.0, 4.0]), (3, [0.0, -4.0])]
