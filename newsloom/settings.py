@@ -51,5 +51,8 @@ SINGLE_TASK_ROWS = Limit("spark.newsloom.singleTaskRows", 5_000)
 # The most items of one set that a task pairs with as many others. A larger set is cut into blocks.
 PAIRED_ITEMS = Limit("spark.newsloom.pairedItems", 256)
 
+# The terms, over all its articles, of one segment in the search for related articles.
+SEGMENT_TERMS = Limit("spark.newsloom.segmentTerms", 1 << 19)
+
 # How many consecutive keys share a partition of a new stored table.
 KEYS_PER_RANGE = Limit("spark.newsloom.keysPerRange", 1 << 22)

@@ -6,11 +6,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from newsloom.operators import neighbours
+from newsloom.operators import exact_neighbours, neighbours
 from newsloom.operators.neighbours import NeighbourSearch, nearest_articles
 from newsloom.operators.shards import apply_to_shards
 from newsloom.plans import assignment_sql, stories, stories_sql, text, text_sql, trends, trends_sql
 from newsloom.plans.archive import Archive
+from newsloom.settings import SEGMENT_TERMS
 from tests.odd_tables import write_folder
 from tests.support import run_sql
 
@@ -115,6 +116,32 @@ def test_near_copies_keep_the_recall_and_cost_in_proportion(spark, tmp_path, mon
     assert sum(block_sizes[1]) <= 2.2 * sum(block_sizes[0])
 
 
+def test_a_subject_far_larger_than_a_block_loses_no_neighbour(spark, tmp_path, configure):
+    # Made-up articles with no rare word to tell them apart.
+    rng = random.Random(5)
+    bodies = [" ".join(f"w{n}" for n in rng.choices(range(300), k=40)) for _ in range(800)]
+    folder, search = corpus_of(bodies, tmp_path), NeighbourSearch(block_size=8, champions=2)
+    configure(SEGMENT_TERMS.key, 5000)
+    found = nearest_articles(Archive(spark, str(folder)).all_term_counts(), search)
+    assert neighbour_recall(found, folder) == 1
+
+
+def test_a_high_bar_spares_most_segments(spark, tmp_path, configure, monkeypatch):
+    asked = []
+
+    def measured(visits, *arguments):
+        asked.append(visits.where("bar IS NOT NULL").count())
+        return apply_to_shards(visits, *arguments)
+
+    monkeypatch.setattr(exact_neighbours, "apply_to_shards", measured)
+    configure(SEGMENT_TERMS.key, 640)
+    # Made-up stories of six articles each, in 60 segments. Every other story has a common word.
+    bodies = [f"s{n // 6}a s{n // 6}b s{n // 6}c common{n // 6 % 2} v{n}" for n in range(600)]
+    folder = corpus_of(bodies, tmp_path)
+    assert neighbour_recall(stories.related_articles(spark, str(folder)), folder) == 1
+    assert asked[0] <= 6 * len(bodies)
+
+
 def corpus_of(bodies, folder):
     articles = [(doc_id, None, body, None, None) for doc_id, body in enumerate(bodies)]
     return write_folder(folder, articles=articles)
