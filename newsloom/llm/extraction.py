@@ -21,7 +21,7 @@ from newsloom.llm.workers import map_texts
 from newsloom.operators.joins import lookup_join
 from newsloom.sources.scratch import materialize
 
-_TREE = """nodes array<struct<key bigint, style bigint, parent int, role int>>,
+_TREE = """nodes array<struct<key bigint, style bigint, parent int, role int, kind int>>,
     blocks array<struct<node int, text string, links int>>"""
 _PAGES_AT_ONCE = 128
 
@@ -70,7 +70,7 @@ def host_of(url: Column | str) -> Column:
 
 
 def _style_tree(parsed: DataFrame) -> DataFrame:
-    """``node, styles, presentation, content, chars`` for every node of every site.
+    """``node, styles, presentation, content, chars, lines`` for every node of every site.
 
     Entropies are to the base of the node's number of pages. A node on one page has importance 1.
     """
@@ -102,6 +102,7 @@ def _style_tree(parsed: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(
             F.sum("chars").alias("chars"),
+            F.sum(n).alias("lines"),
             (F.sum("links") / F.sum("chars")).alias("linked"),
             (F.sum(F.col("chars") * F.log(n)) / F.sum("chars")).alias("spread"),
         )
@@ -118,6 +119,7 @@ def _style_tree(parsed: DataFrame) -> DataFrame:
         F.round(novelty("style_spread"), 9).alias("presentation"),
         F.coalesce(F.round(content, 9), F.lit(0.0)).alias("content"),
         F.coalesce(F.col("chars") / F.col("pages"), F.lit(0.0)).alias("chars"),
+        F.coalesce(F.col("lines") / F.col("pages"), F.lit(0.0)).alias("lines"),
     )
 
 
@@ -127,7 +129,7 @@ def _layouts(parsed: DataFrame) -> DataFrame:
     nodes = shapes.select("layout", "host", F.posexplode("keys").alias("place", "key")).select(
         "layout", "place", F.xxhash64("host", "key").alias("node")
     )
-    measures = F.struct("place", "styles", "presentation", "content", "chars")
+    measures = F.struct("place", "styles", "presentation", "content", "chars", "lines")
     return (
         lookup_join(nodes, materialize(_style_tree(parsed)), "node")
         .groupBy("layout")

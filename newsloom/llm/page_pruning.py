@@ -1,6 +1,9 @@
 """Removing the unimportant branches of one page, given what its site says about each node."""
 
-from newsloom.llm.page_tree import ARTICLE, BOX, FURNITURE, HEADLINE, TEXT
+import re
+from itertools import pairwise
+
+from newsloom.llm.page_tree import ARTICLE, BOX, FURNITURE, HEADLINE, NAMED, SECTION, TEXT
 
 # How much of a node's importance comes from below, for each style that the node has.
 _ATTENUATION = 0.9
@@ -8,27 +11,63 @@ _ATTENUATION = 0.9
 _MAIN_SHARE = 0.6
 # So does the branch with the headline, if its other text holds this share.
 _HEADED_SHARE = 0.25
-# Beside such a branch, others stay only with this share of its importance.
+# Beside such a branch without a headline, others stay only with this share of its importance.
 _PEER_SHARE = 0.9
 # Even text that a whole site repeats informs a little, or a site of copies would have no content.
 _LEAST_IMPORTANCE = 0.01
+# Up to so many lines under a headline may be a mere lead, whose body lies elsewhere.
+_LEAD_LINES = 2
+# A byline, teaser or notice is a line of at most so many characters.
+_SHORT_LINE = 100
+# A comment's byline is among its first few lines.
+_BYLINE_WITHIN = 3
+
+_COPYRIGHT = re.compile(r"©|copyright (?:©|\(c\)|\d{4})", re.IGNORECASE)
+_MONTH = r"(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[a-z]*\.?"
+_DATE = re.compile(
+    rf"""\b(?: \d{{1,4}}[-./]\d\d?[-./]\d{{1,4}} | \d\d?\ {_MONTH} | {_MONTH}\ \d\d?
+             | \d+\ [a-z]+\ ago )\b""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 def main_text(nodes: list[dict], blocks: list[dict], site: list[dict], threshold: float) -> str:
     """The blocks of the page's important branches, joined by line breaks.
 
     ``site`` describes each node by its number of ``styles``, their normalised entropy
-    ``presentation``, the importance of its own ``content`` and the ``chars`` of that on a page.
+    ``presentation``, the importance of its own ``content``, and the ``chars`` and ``lines`` of that
+    on a page.
     """
-    keeps = _Page(nodes, site).kept_nodes(threshold)
+    keeps = _Page(nodes, blocks, site).kept_nodes(threshold)
     return "\n".join(block["text"] for block in blocks if keeps[block["node"]])
 
 
+def _is_byline(text: str) -> bool:
+    """Whether a line is no sentence, but a date with a few words such as a name."""
+    if len(text) > _SHORT_LINE or text.endswith((".", "!", "?")):
+        return False
+    rest, dates = _DATE.subn("", text)
+    return dates > 0 and any(map(str.isalpha, rest))
+
+
+def _is_thread(lines: list[str]) -> bool:
+    """Whether the lines are records that each have an author, a date and some text."""
+    bylines = [place for place, text in enumerate(lines) if _is_byline(text)]
+    records = [later - earlier for earlier, later in pairwise(bylines)]
+    if not records or min(records) < 2:
+        return False
+    return bylines[0] < _BYLINE_WITHIN and len(lines) - bylines[-1] <= 2 * max(records)
+
+
 class _Page:
-    def __init__(self, nodes: list[dict], site: list[dict]) -> None:
+    def __init__(self, nodes: list[dict], blocks: list[dict], site: list[dict]) -> None:
         self.parents = [node["parent"] for node in nodes]
         self.roles = [node["role"] for node in nodes]
+        self.kinds = [node["kind"] for node in nodes]
         self.site = site
+        self.texts: list[list[tuple[int, str]]] = [[] for _ in nodes]
+        for place, block in enumerate(blocks):
+            self.texts[block["node"]].append((place, block["text"]))
         self.children: list[list[int]] = [[] for _ in nodes]
         self.removed = self._declared_furniture()
         # Nodes around a complete article. Their loose text is no part of it.
@@ -38,6 +77,7 @@ class _Page:
                 self.children[parent].append(node)
 
         self.chars = self._totals([node["chars"] for node in site])
+        self.lines = self._totals([n["lines"] * (r != HEADLINE) for n, r in zip(site, self.roles)])
         own = [node["chars"] * max(node["content"], _LEAST_IMPORTANCE) for node in site]
         self.information = self._totals(own)
         self.below_headline = self._totals([n * (r != HEADLINE) for n, r in zip(own, self.roles)])
@@ -108,9 +148,11 @@ class _Page:
             is_whole = declared or headlines[lead] == headlines[node]
             if not dominates or not is_whole or self.roles[lead] in (TEXT, HEADLINE):
                 break
-            if headlines[lead] or self.articles[lead]:
+            if self.articles[lead]:
                 self.removed.update(b for b in branches if b != lead)
                 self.frames.add(node)
+            elif headlines[lead]:
+                self._prune_beside_headline(node, lead, threshold)
             elif any(self.roles[b] == TEXT for b in branches):
                 break
             else:
@@ -118,3 +160,36 @@ class _Page:
                 self.removed.update(b for b in branches if self._density(b) < peer)
             node = lead
         return node
+
+    def _prune_beside_headline(self, node: int, lead: int, threshold: float) -> None:
+        """The article may go on beside its headline's branch, so each removal needs a reason."""
+        least = threshold * min(self.importance[lead], self._density(lead))
+        others = [b for b in self.children[node] if b != lead]
+        for box in (b for b in others if self.roles[b] == BOX):
+            if self.peak[box] < least or self._is_apart(box, lead) or self._reads_as_noise(box):
+                self.removed.add(box)
+        goes_on = any(self.peak[b] >= least for b in others if b not in self.removed)
+        if not goes_on and self.site[node]["content"] < least:
+            self.removed.update(others)
+            self.frames.add(node)
+
+    def _is_apart(self, box: int, lead: int) -> bool:
+        """Whether the layout sets a box apart from the article, however much its text varies.
+
+        That holds for a lone short line among the page's outermost regions or beside a full body,
+        and for an outermost region with its own name beside one that holds a full body.
+        """
+        if self.kinds[box] == SECTION:
+            return False
+        is_outermost, has_body = self.parents[box] == 0, self.lines[lead] > _LEAD_LINES
+        if self.lines[box] <= 1 and self.chars[box] <= _SHORT_LINE:
+            return is_outermost or has_body
+        return is_outermost and has_body and self.kinds[box] == self.kinds[lead] == NAMED
+
+    def _reads_as_noise(self, box: int) -> bool:
+        """Whether a box holds only copyright notices, or a thread of comments."""
+        branch = [box]
+        for node in branch:
+            branch.extend(self.children[node])
+        lines = [text for _, text in sorted(line for node in branch for line in self.texts[node])]
+        return all(map(_COPYRIGHT.match, lines)) or _is_thread(lines)

@@ -13,6 +13,8 @@ import xxhash
 
 # The roles of nodes: running text, a container, the headline, and what the markup declares.
 TEXT, BOX, HEADLINE, ARTICLE, FURNITURE = range(5)
+# The kinds of nodes: without a class, id or role, with one, and a section of a text.
+BARE, NAMED, SECTION = range(3)
 
 # HTML elements and attribute words, by what they mean for extraction.
 _TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote caption figcaption summary".split())
@@ -42,6 +44,7 @@ _FURNITURE_WORDS = set(
     "sponsor sponsored subscribe".split()
 )
 _ARTICLE_WORDS = set("article entry post story".split())
+_SECTION_WORDS = _ARTICLE_WORDS | set("body content main section text".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z)) | [!?][^>]*+>?
@@ -138,6 +141,7 @@ class _Builder:
             path = f"{nodes[parent]['key']} {nodes[parent]['style']} {label}" if nodes else ""
             style = _hash(",".join(children))
             nodes.append({"key": _hash(path), "style": style, "parent": parent, "role": role})
+            nodes[-1]["kind"] = _kind(label)
         return {"nodes": nodes, "blocks": self._blocks}
 
     def _node_for(self, tag: str, words: list[str]) -> int:
@@ -185,6 +189,13 @@ def _describe(attributes: str) -> tuple[list[str], bool]:
     return _NAME_WORD.findall(names), is_hidden
 
 
+def _kind(label: str) -> int:
+    tag, *names = label.split(" ")
+    if not _SECTION_WORDS.isdisjoint([tag, *names]):
+        return SECTION
+    return NAMED if names and names[0].isalpha() else BARE
+
+
 def _decode(text: str) -> str:
     try:
         return unescape(text)

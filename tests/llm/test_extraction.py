@@ -62,6 +62,28 @@ def test_each_site_teaches_what_its_furniture_is(spark, request, limits):
     assert extracted(spark, [entry[:2] for entry in pages]) == [text for *_, text in pages]
 
 
+def test_an_article_goes_on_beside_the_branch_with_its_headline(spark):
+    layouts = [
+        "<div><section>{0}{1}</section><section>{2}</section><section>{3}{4}</section></div>",
+        "<section>{0}{1}{2}{3}</section><section>{4}</section>",
+        "<div class=a>{0}{1}{2}</div><div class=b>{3}{4}</div>",
+        "<div><div class=a>{0}{1}{2}{3}</div><div class=b>{4}</div></div>",
+        "<div class=intro>{0}{1}{2}{3}</div><div class=body>{4}</div>",
+        "<div><div>{0}{1}{2}</div>{3}{4}</div>",
+        "<div><div>{0}{1}{2}{3}</div><div>{4}</div><div>{thread}</div><div>{notice}</div></div>",
+    ]
+    rng, pages, expected = random.Random(20), [], []
+    notice = f"<p>{prose(rng, 30)}<p>{prose(rng, 30)}"
+    for host, layout in list(enumerate(layouts)) * 6:
+        title, *body = [prose(rng, 5), *(prose(rng, 40) for _ in range(4))]
+        # Made-up reader comments, which only their authors and dates give away.
+        thread = "".join(f"<p>{prose(rng, 2)}, {day} May 2017<p>{prose(rng, 30)}" for day in (3, 4))
+        parts = f"<h1>{title}</h1>", *(f"<p>{block}</p>" for block in body)
+        pages.append((f"//site{host}.example", layout.format(*parts, thread=thread, notice=notice)))
+        expected.append("\n".join([title, *body]))
+    assert extracted(spark, pages) == expected
+
+
 def test_a_line_is_furniture_only_on_the_site_that_repeats_it(spark):
     rng = random.Random(19)
     hosts = ["//lone.example", *["//many.example"] * 8]
