@@ -26,6 +26,9 @@ from newsloom.llm.workers import map_texts
 from newsloom.operators.joins import lookup_join
 from newsloom.sources.scratch import materialize
 
+# Every task holds both dictionaries. More words than this in either list are refused, never cut.
+MAX_WORDS = 500_000
+
 # The savings, in bytes, among which calibration chooses the threshold of a suspect window.
 _THRESHOLDS = (1, 2, 3, 4, 6)
 # One example in this many is kept from the dictionaries and used for calibration.
@@ -38,6 +41,7 @@ _PRIOR_CURVE = (-3.0, 7.0, 0.0)
 _PRIOR_STRENGTH = 0.05
 # Without compressible margins, zstandard stores a short window raw and ignores its last bytes.
 _MARGIN = bytes(24)
+_CANDIDATES_AT_ONCE = 65_536
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,7 @@ class Dictionaries:
 
     def savings(self, plain_texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each window, how much shorter the toxic dictionary makes it, and its text's place."""
-        toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
+        toxic, ordinary = (_compressor(c, len(self.toxic)) for c in (self.toxic, self.ordinary))
         windows, owners = _windows(plain_texts, self.window_words)
         lengths = _compressed_lengths(toxic, windows)
 
@@ -122,13 +126,12 @@ def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def fit_toxicity(
-    examples: DataFrame, window_words: int = 8, dictionary_words: int = 4096
-) -> ToxicityModel:
+def fit_toxicity(examples: DataFrame, window_words: int = 8) -> ToxicityModel:
     """Learn from all ``text, toxic`` examples; those with a null label are ignored.
 
-    Each dictionary takes up to ``dictionary_words`` words of its own. Without examples of both
-    kinds the dictionaries are equal, and every text gets the same low score.
+    The dictionaries take every telling word and all the look-alikes that those need; more than
+    ``MAX_WORDS`` of either are refused. Without examples of both kinds the dictionaries are equal,
+    and every text gets the same low score.
     """
     plain = materialize(
         examples.where(F.col("toxic").isNotNull()).select(
@@ -138,8 +141,8 @@ def fit_toxicity(
     # Copies of a text fall on the same side, so calibration sees only new texts.
     calibrates = F.pmod(F.xxhash64("plain"), F.lit(_CALIBRATION_ONE_IN)) == 0
     words = materialize(_word_counts(plain.where(~calibrates)))
-    toxic = _toxic_words(words, dictionary_words)
-    ordinary = _look_alikes(words, toxic, dictionary_words)
+    toxic = _toxic_words(words)
+    ordinary = _look_alikes(words, toxic)
     dictionaries = Dictionaries.of(toxic, ordinary, window_words)
     if not toxic:
         return ToxicityModel(dictionaries, _THRESHOLDS[0], _PRIOR_CURVE)
@@ -182,14 +185,16 @@ def _compressed_lengths(compressor: zstandard.ZstdCompressor, parts: Iterable[by
     return np.fromiter(map(len, map(compressor.compress, parts)), int)
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes, reach: int) -> zstandard.ZstdCompressor:
+    """A compressor whose window and tables find a match up to ``reach`` bytes back."""
+    table_log = max(16, reach.bit_length())
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY2,
         min_match=6,
         search_log=6,
-        hash_log=16,
-        chain_log=16,
-        window_log=18,
+        hash_log=table_log,
+        chain_log=table_log,
+        window_log=table_log + 2,
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
@@ -217,7 +222,7 @@ def _word_counts(plain: DataFrame) -> DataFrame:
     )
 
 
-def _toxic_words(words: DataFrame, limit: int) -> list[str]:
+def _toxic_words(words: DataFrame) -> list[str]:
     """The words that set toxic text apart, the surest last, where matches cost least."""
     all_toxic, all_ordinary = words.agg(F.sum("n_toxic"), F.sum("n_ordinary")).first()
     if not all_toxic or not all_ordinary:
@@ -231,25 +236,35 @@ def _toxic_words(words: DataFrame, limit: int) -> list[str]:
     evidence = surprise(toxic, all_toxic) + surprise(ordinary, all_ordinary)
     is_likelier = toxic / all_toxic >= _MIN_RATIO * ordinary / all_ordinary
     telling = words.where(is_likelier & (evidence >= _MIN_EVIDENCE))
-    return _best_words(telling, evidence, limit)[::-1]
+    return _within_limit(_best_words(telling, evidence, MAX_WORDS + 1))[::-1]
 
 
-def _look_alikes(words: DataFrame, toxic: list[str], limit: int) -> list[str]:
+def _look_alikes(words: DataFrame, toxic: list[str]) -> list[str]:
     """Few ordinary words that between them take away the toxic words' accidental savings."""
     if not toxic:
         return []
-    others = words.where((F.col("n_ordinary") > 0) & ~F.col("word").isin(toxic))
-    is_shortened = Dictionaries.of(toxic, [], 1).evidence(F.col("word"))[1] > 0
-    waiting = _best_words(others.where(is_shortened), F.col("n_ordinary"), 16 * limit)
     chosen: list[str] = []
-    while waiting and len(chosen) < limit:
-        step = min(8 + len(chosen) // 4, limit - len(chosen))
-        chosen, waiting = chosen + waiting[:step], waiting[step:]
-        savings, _ = Dictionaries.of(toxic, chosen, 1).savings(pa.array(waiting, pa.string()))
-        waiting = [word for word, saving in zip(waiting, savings) if saving > 0]
+    may_be_more = True
+    while may_be_more:
+        listed = words.sparkSession.createDataFrame(pa.table({"word": [*toxic, *chosen]}))
+        others = words.where(F.col("n_ordinary") > 0).join(F.broadcast(listed), "word", "left_anti")
+        is_shortened = Dictionaries.of(toxic, chosen, 1).evidence(F.col("word"))[1] > 0
+        waiting = _best_words(others.where(is_shortened), F.col("n_ordinary"), _CANDIDATES_AT_ONCE)
+        may_be_more = len(waiting) == _CANDIDATES_AT_ONCE
+        while waiting:
+            step = 8 + len(chosen) // 4
+            chosen, waiting = _within_limit(chosen + waiting[:step]), waiting[step:]
+            savings, _ = Dictionaries.of(toxic, chosen, 1).savings(pa.array(waiting, pa.string()))
+            waiting = [word for word, saving in zip(waiting, savings) if saving > 0]
     return chosen
 
 
+def _within_limit(words: list[str]) -> list[str]:
+    if len(words) > MAX_WORDS:
+        raise ValueError(f"A dictionary has at most {MAX_WORDS} words of its own.")
+    return words
+
+
 def _best_words(words: DataFrame, merit: Column, limit: int) -> list[str]:
     """The ``limit`` words with most merit, among those short enough to be a dictionary entry."""
     entries = words.where(F.octet_length("word").between(1, 64))

@@ -1,7 +1,10 @@
 import random
+from string import ascii_lowercase
 
+import pyarrow as pa
 import pytest
 
+from newsloom.llm import toxicity
 from newsloom.llm.toxicity import drop_toxic, fit_toxicity, labelled_examples
 from newsloom.settings import BROADCAST_BYTES
 from tests.llm import samples
@@ -60,6 +63,32 @@ def test_one_sided_examples_condemn_nothing(spark, labels):
     assert scores(spark, fit_toxicity(frame(spark, EXAMPLES, examples)), ["grobnik"])[0] < 0.5
 
 
+def test_every_word_of_a_large_toxic_vocabulary_counts(spark):
+    # Made-up insults of random letters.
+    rng = random.Random(6)
+    insults = ["".join(rng.choices(ascii_lowercase, k=10)) for _ in range(24_000)]
+    uses = [word for _ in range(16) for word in rng.sample(insults, len(insults))]
+    toxic = [(" ".join(uses[n : n + 40]), 1) for n in range(0, len(uses), 40)]
+    ordinary = [(prose(rng, 200), 0) for _ in range(500)] * 20
+    model = fit_toxicity(frame(spark, EXAMPLES, toxic + ordinary))
+    savings, _ = model.dictionaries.savings(pa.array(insults))
+    assert (savings >= model.threshold).sum() == len(insults)
+    clean, last = scores(spark, model, [prose(rng, 200), " ".join(sorted(insults)[-40:])])
+    assert clean < 0.5 <= last
+
+
+def test_word_lists_are_whole_or_refused(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_CANDIDATES_AT_ONCE", 3)
+    insults = [word + word[::-1] for word in INSULTS]
+    harmless = [f"{word}ish" for word in insults]
+    counts = [*((word, 50, 0) for word in insults), *((word, 0, 50) for word in harmless)]
+    words = frame(spark, "word string, n_toxic bigint, n_ordinary bigint", counts)
+    assert sorted(toxicity._look_alikes(words, insults)) == sorted(harmless)
+    monkeypatch.setattr(toxicity, "MAX_WORDS", 3)
+    with pytest.raises(ValueError, match="at most 3 words"):
+        toxicity._toxic_words(words)
+
+
 def test_repeated_conflicting_and_null_labels(spark):
     labels = [(0, 0), (0, 0), (1, 0), (1, 1), (2, None), (None, 1), (9, 1)]
     table = frame(spark, "doc_id bigint, toxic int", labels)
