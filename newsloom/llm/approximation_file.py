@@ -8,12 +8,15 @@ Blott, "A quantitative analysis and performance study for similarity-search meth
 high-dimensional spaces", VLDB 1998). The scan never touches the exact vectors.
 """
 
+import heapq
+import math
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm import vector_search
@@ -33,6 +36,8 @@ _FIRST_BAND = 8
 _LATER_BANDS = (1 / 3, 1 / 2)
 # No score is this far from zero, so a wider bound says nothing more.
 _BEYOND_SCORES = 92 * 10**17
+# Among vectors of at most this scaled length, every sum of products fits 64 bits.
+_SAFE_LENGTH = 3e9
 
 
 def top_inner_products(
@@ -42,7 +47,8 @@ def top_inner_products(
 
     Each component ``x`` becomes ``floor(scale * x)``, and the score is the integer inner product.
     Ties go to the smaller id, and a query has fewer rows only if there are fewer candidates. A
-    vector whose scaled length exceeds 3e9 takes no part, because its scores might not fit 64 bits.
+    vector whose scaled length exceeds 3e9 bypasses the file and is scored in unbounded integers.
+    An ``OverflowError`` is raised only if a score among the results does not fit 64 bits.
     :mod:`newsloom.llm.vector_search` defines the other odd rows.
     """
     if not 1 <= cell_bits <= 8:
@@ -58,14 +64,73 @@ def top_inner_products(
         F.desc("score"),
         k,
     )
-    return _refine(candidates.drop("score"), exact, asked.toDF("query_id", "query"), k)
+    best = _refine(candidates.drop("score"), exact, asked.toDF("query_id", "query"), k)
+    return _with_long_vectors(best, vectors, queries, k, scale)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    return vector_search.one_per_id(vector_search.finite_vectors(rows))
+
+
+def _scaled(scale: float) -> Column:
+    return F.transform("embedding", lambda x: x.cast("double") * scale)
+
+
+def _is_long(scale: float) -> Column:
+    return F.aggregate(_scaled(scale), F.lit(0.0), lambda total, x: total + x * x) > _SAFE_LENGTH**2
 
 
 def _integers(rows: DataFrame, scale: float) -> DataFrame:
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    is_in_range = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) <= 3e9**2
-    usable = vector_search.one_per_id(vector_search.finite_vectors(rows).where(is_in_range))
-    return usable.withColumn("embedding", F.transform(scaled, lambda x: F.floor(x)))
+    short = _usable(rows).where(~_is_long(scale))
+    return short.withColumn("embedding", F.transform(_scaled(scale), lambda x: F.floor(x)))
+
+
+def _with_long_vectors(
+    best: DataFrame, vectors: DataFrame, queries: DataFrame, k: int, scale: float
+) -> DataFrame:
+    """Merge into ``best`` the pairs in which the vector, the query or both are long."""
+    is_long = _is_long(scale)
+    if all(vector_search.finite_vectors(t).where(is_long).isEmpty() for t in (vectors, queries)):
+        return best
+    vectors = materialize(vector_search.without_surplus_copies(_usable(vectors), k))
+    queries = materialize(_usable(queries))
+    sides = (vectors.where(is_long), queries), (vectors.where(~is_long), queries.where(is_long))
+    for held, asked in sides:
+        found = vector_search.search_in_waves(
+            held.withColumn("length", F.size("embedding")),
+            vector_search.count_components(held),
+            asked,
+            lambda segment, block: _score_unbounded(segment, block, k, scale),
+            "query_id bigint, vec_id bigint, score bigint, overflow bigint",
+            F.desc("score"),
+            k,
+        )
+        best = best.unionByName(found, allowMissingColumns=True)
+    order = [F.coalesce("overflow", F.lit(0)).desc(), F.desc("score"), "vec_id"]
+    best = materialize(top_per_group(best, ["query_id"], order, k))
+    if beyond := best.where(F.col("score").isNull()).first():
+        raise OverflowError(
+            f"The score of query {beyond.query_id} and vector {beyond.vec_id} does not fit 64 bits."
+        )
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+
+def _score_unbounded(segment: pa.Table, block: pa.Table, k: int, scale: float) -> pa.Table:
+    """Each query's best ``k``. A score beyond 64 bits is null, with its sign as ``overflow``."""
+
+    def integer(x: float) -> int:
+        return math.floor(x * scale if math.isfinite(x * scale) else Fraction(x) * Fraction(scale))
+
+    integers = np.frompyfunc(integer, 1, 1)
+    vectors, queries = (integers(matrix(rows).astype(float)) for rows in (segment, block))
+    ids, found = segment["vec_id"].to_pylist(), []
+    for query_id, query in zip(block["vec_id"].to_pylist(), queries):
+        others = (pair for pair in zip(vectors @ query, ids) if pair[1] != query_id)
+        for score, vec_id in heapq.nsmallest(k, others, key=lambda pair: (-pair[0], pair[1])):
+            overflow = (score >= 2**63) - (score < -(2**63))
+            found.append((query_id, vec_id, None if overflow else score, overflow))
+    names = ["query_id", "vec_id", "score", "overflow"]
+    return pa.table([pa.array([row[n] for row in found], pa.int64()) for n in range(4)], names)
 
 
 def _pages(batches: Iterator[pa.RecordBatch], cell_bits: int) -> Iterator[pa.RecordBatch]:

@@ -95,9 +95,20 @@ def test_neighbours_of_odd_rows(odd_vectors):
 
 
 def test_inner_products_of_odd_rows(odd_vectors):
-    found = top_inner_products(odd_vectors, odd_vectors.where("vec_id NOT IN (1, 3, 6)"), scale=1)
-    of_zero = [(4, 1, 1, 0), (4, 2, 2, 0), (4, 3, 3, 0)]
-    assert rows(found) == [(2, 1, 1, 0), (2, 2, 4, 0), (2, 3, 3, -16), *of_zero, (5, 1, 6, -1)]
+    queries = odd_vectors.where("vec_id NOT IN (1, 3, 6)")
+    with pytest.raises(OverflowError, match="query 8 and vector 1"):
+        top_inner_products(odd_vectors, queries, scale=1)
+    found = top_inner_products(odd_vectors, queries.where("vec_id IS DISTINCT FROM 8"), scale=1)
+    of_two = [(2, 1, 1, 0), (2, 2, 4, 0), (2, 3, 8, 0), (2, 4, 3, -16)]
+    of_zero = [(4, 1, 1, 0), (4, 2, 2, 0), (4, 3, 3, 0), (4, 4, 8, 0)]
+    assert rows(found) == [*of_two, *of_zero, (5, 1, 6, -1)]
+
+
+def test_very_long_vectors_are_candidates_and_queries(spark):
+    values = [(1, [1.0, 1.0]), (2, [2.0, 0.0]), (3, [2.0**44, 1.0]), (4, [-(2.0**44), 0.0])]
+    vectors = frame(spark, VECTORS, values)
+    expected = [(1, 1, 3, 2**60 + 2**16), (2, 1, 3, 2**61), (3, 1, 2, 2**61), (4, 1, 1, -(2**60))]
+    assert rows(top_inner_products(vectors, vectors, k=1)) == expected
 
 
 def test_scores_beyond_double_precision_stay_exact(spark):
