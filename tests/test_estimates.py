@@ -142,6 +142,27 @@ def test_a_high_bar_spares_most_segments(spark, tmp_path, configure, monkeypatch
     assert asked[0] <= 6 * len(bodies)
 
 
+def test_whole_vectors_are_shuffled_once_under_low_bars(spark, tmp_path, configure, monkeypatch):
+    shuffled = []
+
+    def measured(visits, *arguments):
+        shuffled.append(visits.where("terms IS NOT NULL").selectExpr("sum(size(terms))").first()[0])
+        return apply_to_shards(visits, *arguments)
+
+    monkeypatch.setattr(neighbours, "apply_to_shards", measured)
+    monkeypatch.setattr(exact_neighbours, "apply_to_shards", measured)
+    configure(SEGMENT_TERMS.key, 8000)
+    # Made-up stories of eight articles each, which draw on common words to different degrees.
+    rng, zipf, bodies = random.Random(6), [1 / (n + 1) for n in range(3000)], []
+    for number in range(480):
+        own = (f"s{number // 8}x{n}" for n in rng.sample(range(80), rng.randint(10, 60)))
+        common = (f"w{n}" for n in rng.choices(range(3000), zipf, k=rng.randint(20, 200)))
+        bodies.append(" ".join([*own, *common]))
+    folder, n_terms = corpus_of(bodies, tmp_path), sum(len(set(body.split())) for body in bodies)
+    assert neighbour_recall(stories.related_articles(spark, str(folder)), folder) == 1
+    assert shuffled[0] <= 2 * n_terms and shuffled[1] <= n_terms
+
+
 def corpus_of(bodies, folder):
     articles = [(doc_id, None, body, None, None) for doc_id, body in enumerate(bodies)]
     return write_folder(folder, articles=articles)
