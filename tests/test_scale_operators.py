@@ -52,6 +52,14 @@ def test_the_broadcast_limit_is_on_bytes_not_rows(spark, configure):
     assert not fits_broadcast(frame(spark, "texts array<string>", [(["long" * 300],)]))
 
 
+def test_the_broadcast_limit_counts_the_entries_of_maps(spark, configure):
+    def one_map(size):
+        return spark.sql(f"SELECT map_from_arrays(sequence(1, {size}), sequence(1, {size})) AS m")
+
+    configure(settings.BROADCAST_BYTES.key, 1000)
+    assert fits_broadcast(one_map(5)) and not fits_broadcast(one_map(500))
+
+
 def test_rows_are_numbered_across_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     values = [(i, 1 if i % 3 else i % 11) for i in range(500)]
