@@ -7,6 +7,7 @@ These replace the batch's earlier counts, so the model always holds every articl
 MLlib's online optimiser draws its batches at random, and so never sees some articles.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -28,7 +29,7 @@ _TERM_PRIOR = 0.05
 _LEARNING_STEPS = 12
 _INFERENCE_STEPS = 50
 _ARTICLES_AT_ONCE = 256
-# The counts of more tasks than this are added up by other tasks before they are collected.
+# One task adds up the counts of at most this many others.
 _COLLECTED_TASKS = 16
 # A task's counts travel as one row for each range of this many terms.
 _TERMS_IN_A_ROW = 1 << 14
@@ -92,7 +93,10 @@ def _count_known(tokens: pa.Array, vocabulary: pa.Array) -> tuple[pa.Array, pa.A
 
 
 def _expected_counts(bags: DataFrame, counts: np.ndarray) -> np.ndarray:
-    """One step over some articles. A task reports only the terms that its articles hold."""
+    """One step over some articles. A task reports only the terms that its articles hold.
+
+    Other tasks add up these reports, so each count is collected once however many tasks there are.
+    """
     context, (n_topics, n_terms) = bags.sparkSession.sparkContext, counts.shape
     shared = context.broadcast(_term_weights(counts))
 
@@ -114,8 +118,8 @@ def _expected_counts(bags: DataFrame, counts: np.ndarray) -> np.ndarray:
 
     tasks = context.defaultParallelism
     partial = bags.select("terms", "counts").coalesce(tasks).mapInArrow(count_in_task, _PACKED)
-    while tasks > _COLLECTED_TASKS:
-        tasks //= _COLLECTED_TASKS
+    while tasks > 1:
+        tasks = math.ceil(tasks / _COLLECTED_TASKS)
         groups = partial.withColumn("task", F.col("task") % tasks).groupBy("task", "first")
         partial = groups.applyInArrow(add_up, _PACKED)
     result = np.zeros((n_terms, n_topics))
