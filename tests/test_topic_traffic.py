@@ -6,7 +6,11 @@ import numpy as np
 import pytest
 
 from newsloom.jobs import discovery
+from newsloom.operators.corpus import tokenize
+from newsloom.operators.discovery import LdaSettings
+from newsloom.operators.evolution import yearly_topics
 from tests.odd_tables import at, write_table
+from tests.support import frame
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +45,9 @@ def repeats(spark, monkeypatch):
 def test_when_topic_counts_are_compared(spark, corpus, repeats, tmp_path):
     discovery.choose_topic_count(spark, corpus, str(tmp_path / "out"), counts=(2, 3))
     assert repeats == [1] * 24
+
+
+def test_when_topics_are_learned_by_year(spark, corpus, repeats):
+    tokenized = tokenize(spark.read.parquet(corpus), frame(spark, "word string", [("the",)]))
+    yearly_topics(tokenized, 2, LdaSettings(passes=1))
+    assert repeats == [1] * 8
