@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import l2_normalize
 from newsloom.functions.weights import candidate, ratio_or_zero
-from newsloom.operators.joins import head_tail_join
+from newsloom.operators.joins import head_tail_join, lookup_join
 from newsloom.operators.vocabulary import weigh_terms
 from newsloom.sources.scratch import materialize
 
 # The first centres are chosen among this many articles for each cluster.
 _CANDIDATES = 8
+# The clusters of this many vectors with consecutive numbers are kept in one row.
+_RUN_LENGTH = 1024
 
 
 def cluster_docs(docs: DataFrame, k: int = 20, iterations: int = 5, seed: int = 7) -> DataFrame:
@@ -30,25 +32,42 @@ def cluster_docs(docs: DataFrame, k: int = 20, iterations: int = 5, seed: int =
 
     nearest = F.array_max(F.transform("cosines", of_cluster))["cluster_id"].alias("cluster_id")
     for _ in range(iterations):
-        chosen = _cosines(vectors, members, k).select("doc_id", nearest)
-        members = materialize(vectors.join(chosen, "doc_id"))
+        members = _with_clusters(vectors, _cosines(vectors, members, k).select("number", nearest))
 
     similarity = F.element_at("cosines", F.col("cluster_id")).alias("similarity")
-    rated = members.select("doc_id", "cluster_id").join(_cosines(vectors, members, k), "doc_id")
-    return docs.join(rated, "doc_id", "left").select("doc_id", "cluster_id", similarity)
+    clusters = members.select("number", "doc_id", "cluster_id")
+    rated = clusters.join(_cosines(vectors, members, k), "number")
+    rated = rated.select("doc_id", "cluster_id", similarity)
+    return docs.select("doc_id").join(rated, "doc_id", "left")
 
 
 def _unit_vectors(docs: DataFrame) -> DataFrame:
-    """Each non-zero vector as the arrays ``term`` and ``unit``, in term order."""
+    """Each non-zero vector as the arrays ``term`` and ``unit``, in term order.
+
+    Its ``number`` counts up within a partition, from a multiple of the length of a run.
+    """
     return materialize(
         weigh_terms(docs)
         .where(F.col("weight") > 0)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries"))
         .select("doc_id", "entries.term", l2_normalize("entries.weight").alias("unit"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
 
 
+def _with_clusters(vectors: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add the ``cluster_id`` that is ``chosen`` for every ``number``.
+
+    In runs, the choices take a few bytes each. They go to the vectors, which are not written again.
+    """
+    run = F.expr(f"number DIV {_RUN_LENGTH}").alias("run")
+    in_order = F.sort_array(F.collect_list(F.struct("number", "cluster_id")))["cluster_id"]
+    runs = materialize(chosen.groupBy(run).agg(in_order.alias("cluster_ids")))
+    own = F.get("cluster_ids", (F.col("number") % _RUN_LENGTH).cast("int")).alias("cluster_id")
+    return lookup_join(vectors.select("*", run), runs, "run").select(*vectors.columns, own)
+
+
 def _seeds(vectors: DataFrame, k: int, seed: int) -> list[int]:
     """The ids of up to ``k`` random articles, each as unlike those before it as possible."""
     drawn = vectors.orderBy(F.xxhash64("doc_id", F.lit(seed))).take(_CANDIDATES * k)
@@ -64,7 +83,7 @@ def _seeds(vectors: DataFrame, k: int, seed: int) -> list[int]:
 
 
 def _cosines(vectors: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """``doc_id, cosines``: each vector's cosine with the mean of the members of each cluster."""
+    """``number, cosines``: each vector's cosine with the mean of the members of each cluster."""
     entries, names = F.inline(F.arrays_zip("term", "unit")), [f"centre_{n}" for n in range(k)]
     sums = (F.sum(F.when(F.col("cluster_id") == n + 1, F.col("unit"))) for n in range(k))
     centres = materialize(
@@ -77,7 +96,7 @@ def _cosines(vectors: DataFrame, members: DataFrame, k: int) -> DataFrame:
     dots = (F.sum(F.col("unit") * F.col(name)) for name in names)
     cosines = F.zip_with(F.array(*dots), F.lit([n or 0.0 for n in lengths]), ratio_or_zero)
     return (
-        head_tail_join(vectors.select("doc_id", entries), centres, ["term"], "holders")
-        .groupBy("doc_id")
+        head_tail_join(vectors.select("number", entries), centres, ["term"], "holders")
+        .groupBy("number")
         .agg(cosines.alias("cosines"))
     )
