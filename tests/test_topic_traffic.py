@@ -51,3 +51,9 @@ def test_when_topics_are_learned_by_year(spark, corpus, repeats):
     tokenized = tokenize(spark.read.parquet(corpus), frame(spark, "word string", [("the",)]))
     yearly_topics(tokenized, 2, LdaSettings(passes=1))
     assert repeats == [1] * 8
+
+
+def test_when_a_catalog_is_extended(spark, corpus, repeats, tmp_path):
+    catalog = write_table(tmp_path / "old.parquet", "topic_catalog", [(1, '["w0"]', "[]")])
+    discovery.extend_catalog(spark, corpus, catalog, str(tmp_path / "out"), topics=1)
+    assert repeats == [1] * 12
