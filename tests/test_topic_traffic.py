@@ -57,3 +57,8 @@ def test_when_a_catalog_is_extended(spark, corpus, repeats, tmp_path):
     catalog = write_table(tmp_path / "old.parquet", "topic_catalog", [(1, '["w0"]', "[]")])
     discovery.extend_catalog(spark, corpus, catalog, str(tmp_path / "out"), topics=1)
     assert repeats == [1] * 12
+
+
+def test_when_mixtures_are_learned(spark, corpus, repeats, tmp_path):
+    discovery.article_topic_mixtures(spark, corpus, str(tmp_path / "model"), topics=2)
+    assert repeats == [1] * 12
