@@ -67,3 +67,8 @@ def test_when_mixtures_are_learned(spark, corpus, repeats, tmp_path):
 def test_when_topics_are_discovered_and_assigned(spark, corpus, repeats, tmp_path):
     discovery.discover_and_assign(spark, corpus, str(tmp_path / "out"), topics=2)
     assert repeats == [1] * 12
+
+
+def test_when_topics_are_discovered(spark, corpus, repeats, tmp_path):
+    discovery.discover_topics(spark, corpus, str(tmp_path / "catalog"), topics=2)
+    assert repeats == [1] * 12
