@@ -5,11 +5,14 @@ infer their articles' topic mixtures and return only the expected counts of each
 These replace the batch's earlier counts, so the model always holds every article exactly once
 (Archambeau and Ermis, "Incremental variational inference for latent Dirichlet allocation", 2015).
 MLlib's online optimiser draws its batches at random, and so never sees some articles.
+
+Between steps the counts stay in scratch tables. Only the finished model is collected.
 """
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,11 @@ _ARTICLES_AT_ONCE = 256
 _COLLECTED_TASKS = 16
 # A task's counts travel as one row for each range of this many terms.
 _TERMS_IN_A_ROW = 1 << 14
-_PACKED = "task bigint, first bigint, terms binary, totals binary"
+# A row's part is the task or the batch that its counts come from, or else all batches together.
+_PACKED = "part bigint, first bigint, terms binary, totals binary"
+_ALL_BATCHES = -1
+# ``monotonically_increasing_id`` starts each task at a multiple of this number.
+_IDS_IN_A_TASK = 1 << 33
 
 
 def bags_of_terms(tokenized: DataFrame, vocabulary: pa.Array) -> DataFrame:
@@ -56,14 +63,18 @@ def bags_of_terms(tokenized: DataFrame, vocabulary: pa.Array) -> DataFrame:
 
 def fit_counts(bags: DataFrame, n_terms: int, n_topics: int, passes: int, seed: int) -> np.ndarray:
     """How often each term is expected in each topic, as a matrix with a row for each topic."""
-    by_batch = np.zeros((BATCHES, n_topics, n_terms), np.float32)
-    noise = np.random.default_rng(seed).gamma(100, 0.01, (n_topics, n_terms))
-    for step in range(passes * BATCHES):
+    shape, steps, by_batch = (n_topics, n_terms), passes * BATCHES, {}
+    no_counts = _pack(_ALL_BATCHES, 0, np.zeros((0, n_topics)))
+    model = bags.sparkSession.createDataFrame(pa.table(no_counts))
+    for step in range(steps):
         # The noise tells the topics apart until every batch has been seen.
-        counts = by_batch.sum(axis=0) + noise * max(0, 1 - step / BATCHES)
-        batch = step % BATCHES
-        by_batch[batch] = _expected_counts(bags.where(F.col("batch") == batch), counts)
-    return by_batch.sum(axis=0, dtype=np.float64)
+        batch, noise = step % BATCHES, max(0, 1 - step / BATCHES)
+        partial = _expected_counts(bags.where(F.col("batch") == batch), model, shape, noise, seed)
+        others = [counts for number, counts in by_batch.items() if number != batch]
+        precision = np.float64 if step == steps - 1 else np.float32
+        stored = materialize(_replace_batch(batch, partial, others, n_topics, precision))
+        by_batch[batch], model = (stored.where(F.col("part") == n) for n in (batch, _ALL_BATCHES))
+    return _unpack(model.toArrow().to_struct_array(), shape, np.float64)
 
 
 def probabilities(counts: np.ndarray) -> np.ndarray:
@@ -92,18 +103,27 @@ def _count_known(tokens: pa.Array, vocabulary: pa.Array) -> tuple[pa.Array, pa.A
     return tuple(pa.ListArray.from_arrays(offsets, v.astype(np.int32)) for v in (entries, counts))
 
 
-def _expected_counts(bags: DataFrame, counts: np.ndarray) -> np.ndarray:
+def _expected_counts(
+    bags: DataFrame, model: DataFrame, shape: tuple[int, int], noise: float, seed: int
+) -> DataFrame:
     """One step over some articles. A task reports only the terms that its articles hold.
 
-    Other tasks add up these reports, so each count is collected once however many tasks there are.
+    Other tasks add up these reports until at most ``_COLLECTED_TASKS`` are left.
     """
-    context, (n_topics, n_terms) = bags.sparkSession.sparkContext, counts.shape
-    shared = context.broadcast(_term_weights(counts))
+    n_topics, n_terms = shape
+
+    def read_weights(packed: pa.ListScalar) -> np.ndarray:
+        counts = _unpack(packed.values, shape)
+        if noise:
+            counts += np.random.default_rng(seed).gamma(100, 0.01, shape) * noise
+        return _term_weights(counts)
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((n_terms, n_topics))
+        totals, weights = np.zeros((n_terms, n_topics)), None
         for batch in batches:
-            inferred = _infer(batch["terms"], batch["counts"], shared.value, _LEARNING_STEPS)
+            if weights is None:
+                weights = read_weights(batch["model"][0])
+            inferred = _infer(batch["terms"], batch["counts"], weights, _LEARNING_STEPS)
             for _, terms, expected in inferred:
                 held, places = np.unique(terms, return_inverse=True)
                 totals[held] += np.transpose([np.bincount(places, row) for row in expected])
@@ -112,33 +132,69 @@ def _expected_counts(bags: DataFrame, counts: np.ndarray) -> np.ndarray:
 
     def add_up(rows: pa.Table) -> pa.Table:
         totals = np.zeros((_TERMS_IN_A_ROW, n_topics))
-        for terms, packed in zip(rows["terms"], rows["totals"]):
-            _add_packed(totals, terms, packed)
-        return pa.table(_pack(rows["task"][0].as_py(), rows["first"][0].as_py(), totals))
-
-    tasks = context.defaultParallelism
-    partial = bags.select("terms", "counts").coalesce(tasks).mapInArrow(count_in_task, _PACKED)
-    while tasks > 1:
+        for row in rows.to_struct_array():
+            _add_packed(totals, row)
+        return pa.table(_pack(rows["part"][0].as_py(), rows["first"][0].as_py(), totals))
+
+    tasks = bags.sparkSession.sparkContext.defaultParallelism
+    articles = _with_model(bags.select("terms", "counts").coalesce(tasks), model)
+    partial = articles.mapInArrow(count_in_task, _PACKED)
+    while tasks > _COLLECTED_TASKS:
         tasks = math.ceil(tasks / _COLLECTED_TASKS)
-        groups = partial.withColumn("task", F.col("task") % tasks).groupBy("task", "first")
+        groups = partial.withColumn("part", F.col("part") % tasks).groupBy("part", "first")
         partial = groups.applyInArrow(add_up, _PACKED)
-    result = np.zeros((n_terms, n_topics))
-    for _, first, terms, packed in zip(*partial.toArrow().columns):
-        _add_packed(result[first.as_py() :], terms, packed)
-    shared.destroy()
-    return result.T
+    return partial
+
+
+def _with_model(articles: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``model``: its packed rows beside each task's first article, and null beside the rest."""
+    whole = model.coalesce(1).agg(F.collect_list(F.struct("*")).alias("model"))
+    or_null = whole.select(F.posexplode(F.array("model", F.lit(None))).alias("place", "model"))
+    place = (F.monotonically_increasing_id() % _IDS_IN_A_TASK > 0).cast("int")
+    # The hint has every task read the model itself. A broadcast would collect it first.
+    joined = articles.withColumn("place", place).join(or_null.hint("shuffle_replicate_nl"), "place")
+    return joined.drop("place")
+
 
+def _replace_batch(
+    batch: int, partial: DataFrame, others: list[DataFrame], n_topics: int, precision: type
+) -> DataFrame:
+    """The sum of a batch's ``partial`` counts, and their sum with the other batches' counts."""
 
-def _pack(task: int, first: int, totals: np.ndarray) -> pa.RecordBatch:
+    def add_up(rows: pa.Table) -> pa.Table:
+        totals = np.zeros((BATCHES, _TERMS_IN_A_ROW, n_topics))
+        for row in rows.to_struct_array():
+            _add_packed(totals[row["part"].as_py()], row)
+        by_batch, first = totals.astype(np.float32), rows["first"][0].as_py()
+        in_all = _pack(_ALL_BATCHES, first, by_batch.sum(axis=0, dtype=precision), precision)
+        return pa.Table.from_batches([_pack(batch, first, by_batch[batch]), in_all])
+
+    parts = reduce(DataFrame.unionByName, others, partial.withColumn("part", F.lit(batch)))
+    return parts.groupBy("first").applyInArrow(add_up, _PACKED)
+
+
+def _pack(
+    part: int, first: int, totals: np.ndarray, precision: type = np.float32
+) -> pa.RecordBatch:
     """A ``_PACKED`` row for the terms from number ``first`` on that have a count."""
     held = np.flatnonzero(totals.any(axis=1))
-    terms, packed = held.astype(np.int32).tobytes(), totals[held].astype(np.float32).tobytes()
-    return pa.record_batch({"task": [task], "first": [first], "terms": [terms], "totals": [packed]})
+    terms, packed = held.astype(np.int32).tobytes(), totals[held].astype(precision).tobytes()
+    return pa.record_batch({"part": [part], "first": [first], "terms": [terms], "totals": [packed]})
+
+
+def _unpack(
+    rows: Iterable[pa.StructScalar], shape: tuple[int, int], precision: type = np.float32
+) -> np.ndarray:
+    """The counts in ``_PACKED`` rows, as a matrix with a row for each topic."""
+    counts = np.zeros(shape)
+    for row in rows:
+        _add_packed(counts.T[row["first"].as_py() :], row, precision)
+    return counts
 
 
-def _add_packed(totals: np.ndarray, terms: pa.BinaryScalar, packed: pa.BinaryScalar) -> None:
-    counts = np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, totals.shape[1])
-    totals[np.frombuffer(terms.as_buffer(), np.int32)] += counts
+def _add_packed(totals: np.ndarray, row: pa.StructScalar, precision: type = np.float32) -> None:
+    counts = np.frombuffer(row["totals"].as_buffer(), precision).reshape(-1, totals.shape[1])
+    totals[np.frombuffer(row["terms"].as_buffer(), np.int32)] += counts
 
 
 def _infer(

@@ -1,4 +1,4 @@
-"""A step of topic learning collects each term's counts once, however many tasks counted it."""
+"""Topic learning collects each term's counts once, however many tasks and steps counted it."""
 
 import random
 
@@ -27,7 +27,7 @@ def corpus(tmp_path_factory):
 
 @pytest.fixture
 def repeats(spark, monkeypatch):
-    """For each step, the most times that the counts of one term were collected."""
+    """For each collected model, the most times that it held the counts of one term."""
     kind, found = type(spark.range(0)), []
     collect = kind.toArrow
 
@@ -42,33 +42,59 @@ def repeats(spark, monkeypatch):
     return found
 
 
+@pytest.fixture
+def sizes(spark, monkeypatch):
+    """The bytes of each collected table."""
+    kind, found = type(spark.range(0)), []
+    collect = kind.toArrow
+
+    def recorded(rows):
+        table = collect(rows)
+        found.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(kind, "toArrow", recorded)
+    return found
+
+
+def model_bytes(n_topics):
+    """Room for each of the corpus's words with its number, its frequencies and its counts."""
+    return 100 * (32 + 8 * n_topics)
+
+
 def test_when_topic_counts_are_compared(spark, corpus, repeats, tmp_path):
     discovery.choose_topic_count(spark, corpus, str(tmp_path / "out"), counts=(2, 3))
-    assert repeats == [1] * 24
+    assert repeats == [1] * 2
 
 
 def test_when_topics_are_learned_by_year(spark, corpus, repeats):
     tokenized = tokenize(spark.read.parquet(corpus), frame(spark, "word string", [("the",)]))
     yearly_topics(tokenized, 2, LdaSettings(passes=1))
-    assert repeats == [1] * 8
+    assert repeats == [1] * 2
 
 
 def test_when_a_catalog_is_extended(spark, corpus, repeats, tmp_path):
     catalog = write_table(tmp_path / "old.parquet", "topic_catalog", [(1, '["w0"]', "[]")])
     discovery.extend_catalog(spark, corpus, catalog, str(tmp_path / "out"), topics=1)
-    assert repeats == [1] * 12
+    assert repeats == [1]
 
 
 def test_when_mixtures_are_learned(spark, corpus, repeats, tmp_path):
     discovery.article_topic_mixtures(spark, corpus, str(tmp_path / "model"), topics=2)
-    assert repeats == [1] * 12
+    assert repeats == [1]
 
 
 def test_when_topics_are_discovered_and_assigned(spark, corpus, repeats, tmp_path):
     discovery.discover_and_assign(spark, corpus, str(tmp_path / "out"), topics=2)
-    assert repeats == [1] * 12
+    assert repeats == [1]
 
 
 def test_when_topics_are_discovered(spark, corpus, repeats, tmp_path):
     discovery.discover_topics(spark, corpus, str(tmp_path / "catalog"), topics=2)
-    assert repeats == [1] * 12
+    assert repeats == [1]
+
+
+def test_each_year_collects_no_more_than_its_model(spark, corpus, sizes):
+    tokenized = tokenize(spark.read.parquet(corpus), frame(spark, "word string", [("the",)]))
+    assert sorted(yearly_topics(tokenized, 2, LdaSettings(passes=1))) == [2016, 2017]
+    assert 0 < sum(sizes) <= model_bytes(2 + 2)
