@@ -98,3 +98,9 @@ def test_each_year_collects_no_more_than_its_model(spark, corpus, sizes):
     tokenized = tokenize(spark.read.parquet(corpus), frame(spark, "word string", [("the",)]))
     assert sorted(yearly_topics(tokenized, 2, LdaSettings(passes=1))) == [2016, 2017]
     assert 0 < sum(sizes) <= model_bytes(2 + 2)
+
+
+def test_extending_a_catalog_collects_no_more_than_its_themes(spark, corpus, sizes, tmp_path):
+    catalog = write_table(tmp_path / "old.parquet", "topic_catalog", [(1, '["w0"]', "[]")])
+    discovery.extend_catalog(spark, corpus, catalog, str(tmp_path / "out"), topics=1)
+    assert 0 < sum(sizes) <= model_bytes(4)
