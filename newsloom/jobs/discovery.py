@@ -114,10 +114,13 @@ def article_topic_mixtures(
     model, to the same articles or to new ones.
     """
     tokenized, store = load_tokens(spark, corpus, stop_words), Store(spark, model)
-    if "topics" not in store.tables():
+    if "topics" in store.tables():
+        learned = LearnedTopics.from_table(store.read("topics"))
+    else:
+        learned = discovery.learn_topics(tokenized, topics)
         with store.commit() as commit:
-            commit.replace("topics", discovery.learn_topics(tokenized, topics).table())
-    return discovery.topic_mixtures(tokenized, LearnedTopics.from_table(store.read("topics")))
+            commit.replace("topics", learned.table())
+    return discovery.topic_mixtures(tokenized, learned)
 
 
 def choose_topic_count(

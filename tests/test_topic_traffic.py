@@ -104,3 +104,11 @@ def test_extending_a_catalog_collects_no_more_than_its_themes(spark, corpus, siz
     catalog = write_table(tmp_path / "old.parquet", "topic_catalog", [(1, '["w0"]', "[]")])
     discovery.extend_catalog(spark, corpus, catalog, str(tmp_path / "out"), topics=1)
     assert 0 < sum(sizes) <= model_bytes(4)
+
+
+def test_a_new_mixture_model_is_not_collected_again(spark, corpus, sizes, tmp_path):
+    model = str(tmp_path / "model")
+    learned = discovery.article_topic_mixtures(spark, corpus, model, topics=4)
+    assert 0 < sum(sizes) <= model_bytes(4)
+    applied = discovery.article_topic_mixtures(spark, corpus, model)
+    assert sorted(learned.collect()) == sorted(applied.collect())
