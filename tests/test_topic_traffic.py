@@ -112,3 +112,9 @@ def test_a_new_mixture_model_is_not_collected_again(spark, corpus, sizes, tmp_pa
     assert 0 < sum(sizes) <= model_bytes(4)
     applied = discovery.article_topic_mixtures(spark, corpus, model)
     assert sorted(learned.collect()) == sorted(applied.collect())
+
+
+def test_sorting_a_corpus_collects_no_more_than_one_model(spark, corpus, sizes, tmp_path):
+    assigned = discovery.discover_and_assign(spark, corpus, str(tmp_path / "out"), topics=2)
+    assert assigned.count() == 400
+    assert 0 < sum(sizes) <= model_bytes(2)
