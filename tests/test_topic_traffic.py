@@ -118,3 +118,10 @@ def test_sorting_a_corpus_collects_no_more_than_one_model(spark, corpus, sizes,
     assigned = discovery.discover_and_assign(spark, corpus, str(tmp_path / "out"), topics=2)
     assert assigned.count() == 400
     assert 0 < sum(sizes) <= model_bytes(2)
+
+
+def test_another_pass_collects_nothing_more(spark, corpus, sizes, tmp_path):
+    discovery.discover_topics(spark, corpus, str(tmp_path / "one"), topics=2, passes=1)
+    after_one = list(sizes)
+    discovery.discover_topics(spark, corpus, str(tmp_path / "two"), topics=2, passes=2)
+    assert after_one and sizes == after_one * 2
