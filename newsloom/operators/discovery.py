@@ -1,13 +1,13 @@
 """Learning topics from every article of a corpus by latent Dirichlet allocation (LDA).
 
-Only the topic-term matrix is kept in memory. A term must be in a fixed share of the articles, so
+At most the topic-term matrix is kept in memory. A term must be in a fixed share of the articles, so
 there are at most as many as an average article's terms divided by that share, whatever the size of
 the corpus.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +51,12 @@ class LearnedTopics:
 
     spark: SparkSession
     vocabulary: pa.Array
-    counts: np.ndarray
+    model: np.ndarray | lda.StoredCounts
+
+    @cached_property
+    def counts(self) -> np.ndarray:
+        """The whole matrix. A ``model`` that is still stored is collected for this, once."""
+        return self.model.collect() if isinstance(self.model, lda.StoredCounts) else self.model
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LearnedTopics":
@@ -117,9 +122,14 @@ def learn_topics(
     n_topics: int = 20,
     settings: LdaSettings = LdaSettings(),
     vocabulary: pa.Array | None = None,
+    *,
+    collect: bool = True,
 ) -> LearnedTopics:
-    """Fit LDA on materialised ``tokens``, with their own vocabulary unless one is given."""
-    return _learn_each(tokenized, [n_topics], settings, vocabulary)[n_topics]
+    """Fit LDA on materialised ``tokens``, with their own vocabulary unless one is given.
+
+    Without ``collect`` the model stays in a scratch table, where its leading terms can be found.
+    """
+    return _learn_each(tokenized, [n_topics], settings, vocabulary, collect)[n_topics]
 
 
 def _learn_each(
@@ -127,11 +137,13 @@ def _learn_each(
     sizes: Sequence[int],
     settings: LdaSettings,
     vocabulary: pa.Array | None = None,
+    collect: bool = True,
 ) -> dict[int, LearnedTopics]:
     terms = choose_vocabulary(tokenized, settings) if vocabulary is None else vocabulary
     bags = lda.bags_of_terms(tokenized, terms)
-    fitted = (lda.fit_counts(bags, len(terms), n, settings.passes, settings.seed) for n in sizes)
-    return {len(counts): LearnedTopics(tokenized.sparkSession, terms, counts) for counts in fitted}
+    fit = lda.fit_counts if collect else lda.fit_stored
+    models = {n: fit(bags, len(terms), n, settings.passes, settings.seed) for n in sizes}
+    return {n: LearnedTopics(tokenized.sparkSession, terms, model) for n, model in models.items()}
 
 
 def topic_mixtures(tokenized: DataFrame, learned: LearnedTopics) -> DataFrame:

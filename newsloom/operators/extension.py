@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.discovery import LABEL_TERMS, LdaSettings, collect_terms, learn_topics
 from newsloom.operators.joins import lookup_join
-from newsloom.operators.lda import probabilities
 
 _NEW_TERMS = "number bigint, pos int, term string, weight double"
 
@@ -30,16 +29,20 @@ def missing_topics(
         .agg(F.count("*").alias("in_all"), F.count_if("is_weak").alias("in_weak"))
         .where(F.col("in_weak") > settings.min_share * weak.count())
     )
-    usable = collect_terms(lookup_join(counts, taken, "term", "left_anti"))
+    usable = collect_terms(lookup_join(counts.drop("in_weak"), taken, "term", "left_anti"))
     if usable.num_rows < LABEL_TERMS:
         return spark.createDataFrame([], _NEW_TERMS)
 
-    terms = usable["term"].combine_chunks()
-    themes = learn_topics(weak, _THEMES_PER_TOPIC * n_topics, settings, terms).counts
-    merits = themes**2 / usable["in_all"].to_numpy()
+    vocabulary, in_all = usable["term"].combine_chunks(), usable["in_all"].to_numpy()
+
+    def merit(in_themes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        return in_themes**2 / in_all[numbers]
+
+    themes = learn_topics(weak, _THEMES_PER_TOPIC * n_topics, settings, vocabulary, collect=False)
+    numbers, in_themes, weights = themes.model.shortlist(LABEL_TERMS, merit)
+    terms, merits = vocabulary.take(numbers), merit(in_themes, numbers)
     leading = (-merits).argsort(axis=1, stable=True)[:, :LABEL_TERMS]
     best = (-np.take_along_axis(merits, leading, axis=1).sum(axis=1)).argsort(stable=True)
-    weights = probabilities(themes)
     rows = [
         (number, pos, terms[term].as_py(), float(weights[theme, term]))
         for number, theme in enumerate(best[:n_topics], start=1)

@@ -6,12 +6,14 @@ These replace the batch's earlier counts, so the model always holds every articl
 (Archambeau and Ermis, "Incremental variational inference for latent Dirichlet allocation", 2015).
 MLlib's online optimiser draws its batches at random, and so never sees some articles.
 
-Between steps the counts stay in scratch tables. Only the finished model is collected.
+Between steps the counts stay in scratch tables. Only the finished model is collected, or only its
+leading terms.
 """
 
 import math
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -42,6 +44,50 @@ _ALL_BATCHES = -1
 # ``monotonically_increasing_id`` starts each task at a multiple of this number.
 _IDS_IN_A_TASK = 1 << 33
 
+# Rates each term in each topic, given the counts of some terms and those terms' numbers.
+Merit = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class StoredCounts:
+    """A finished model in a scratch table. Its ``shape`` is topics by terms."""
+
+    packed: DataFrame
+    shape: tuple[int, int]
+
+    def collect(self) -> np.ndarray:
+        """All counts, as a matrix with a row for each topic."""
+        return _unpack(self.packed.toArrow().to_struct_array(), self.shape, np.float64)
+
+    def shortlist(
+        self, per_topic: int, merit: Merit | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rising numbers, the counts and the probabilities of the terms that may lead a topic.
+
+        Tasks keep each topic's ``per_topic`` best terms of every range, by ``merit`` or else by
+        probability. Its best terms of all are among these, and no other counts are collected.
+        """
+        n_topics, n_terms = self.shape
+
+        def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_struct_array()):
+                first = row["first"].as_py()
+                numbers = np.arange(first, min(first + _TERMS_IN_A_ROW, n_terms), dtype=np.int32)
+                counts = np.zeros((n_topics, len(numbers)))
+                _add_packed(counts.T, row, np.float64)
+                merits = merit(counts, numbers) if merit else probabilities(counts)
+                best = np.unique((-merits).argsort(axis=1, stable=True)[:, :per_topic])
+                kept = numbers[best], counts.T[best], (counts + _TERM_PRIOR).sum(axis=1)
+                columns = [[first], *([values.tobytes()] for values in kept)]
+                yield pa.record_batch(columns, ["first", "terms", "totals", "sums"])
+
+        schema = "first bigint, terms binary, totals binary, sums binary"
+        ranges = self.packed.mapInArrow(keep_best, schema).toArrow().sort_by("first")
+        terms, totals, sums = (b"".join(column.to_pylist()) for column in ranges.columns[1:])
+        counts, by_range = (np.frombuffer(data).reshape(-1, n_topics).T for data in (totals, sums))
+        weights = (counts + _TERM_PRIOR) / by_range.sum(axis=1, keepdims=True)
+        return np.frombuffer(terms, np.int32), counts, weights
+
 
 def bags_of_terms(tokenized: DataFrame, vocabulary: pa.Array) -> DataFrame:
     """``terms, counts, batch``: each article's ``tokens`` as sparse counts.
@@ -63,6 +109,13 @@ def bags_of_terms(tokenized: DataFrame, vocabulary: pa.Array) -> DataFrame:
 
 def fit_counts(bags: DataFrame, n_terms: int, n_topics: int, passes: int, seed: int) -> np.ndarray:
     """How often each term is expected in each topic, as a matrix with a row for each topic."""
+    return fit_stored(bags, n_terms, n_topics, passes, seed).collect()
+
+
+def fit_stored(
+    bags: DataFrame, n_terms: int, n_topics: int, passes: int, seed: int
+) -> StoredCounts:
+    """:func:`fit_counts` without collecting the counts."""
     shape, steps, by_batch = (n_topics, n_terms), passes * BATCHES, {}
     no_counts = _pack(_ALL_BATCHES, 0, np.zeros((0, n_topics)))
     model = bags.sparkSession.createDataFrame(pa.table(no_counts))
@@ -74,7 +127,7 @@ def fit_counts(bags: DataFrame, n_terms: int, n_topics: int, passes: int, seed:
         precision = np.float64 if step == steps - 1 else np.float32
         stored = materialize(_replace_batch(batch, partial, others, n_topics, precision))
         by_batch[batch], model = (stored.where(F.col("part") == n) for n in (batch, _ALL_BATCHES))
-    return _unpack(model.toArrow().to_struct_array(), shape, np.float64)
+    return StoredCounts(model, shape)
 
 
 def probabilities(counts: np.ndarray) -> np.ndarray:

@@ -12,6 +12,10 @@ from newsloom.operators.evolution import yearly_topics
 from tests.odd_tables import at, write_table
 from tests.support import frame
 
+MANY_WORDS = 5000
+# Room for each of these words with one frequency, but not with a count in every topic.
+WORD_LIST_BYTES = 20 * MANY_WORDS
+
 
 @pytest.fixture(scope="module")
 def corpus(tmp_path_factory):
@@ -25,6 +29,14 @@ def corpus(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def wordy_corpus(tmp_path_factory):
+    """Made-up articles that share no word, so that few of their ``MANY_WORDS`` can lead a topic."""
+    bodies = [" ".join(f"w{n}" for n in range(first, MANY_WORDS, 100)) for first in range(100)]
+    articles = [(n, None, body, None, None) for n, body in enumerate(bodies)]
+    return write_table(tmp_path_factory.mktemp("wordy") / "articles.parquet", "articles", articles)
+
+
 @pytest.fixture
 def repeats(spark, monkeypatch):
     """For each collected model, the most times that it held the counts of one term."""
@@ -125,3 +137,10 @@ def test_another_pass_collects_nothing_more(spark, corpus, sizes, tmp_path):
     after_one = list(sizes)
     discovery.discover_topics(spark, corpus, str(tmp_path / "two"), topics=2, passes=2)
     assert after_one and sizes == after_one * 2
+
+
+def test_extending_a_catalog_collects_only_leading_counts(spark, wordy_corpus, sizes, tmp_path):
+    catalog = write_table(tmp_path / "old.parquet", "topic_catalog", [(1, '["w0"]', "[]")])
+    new = discovery.extend_catalog(spark, wordy_corpus, catalog, str(tmp_path / "out"), topics=1)
+    assert new.count() == 5
+    assert 0 < sum(sizes) <= WORD_LIST_BYTES
