@@ -60,7 +60,7 @@ def discover_and_assign(
     store = Store(spark, output)
     tokenized = load_tokens(spark, corpus, stop_words)
     if "catalog" not in store.tables():
-        learned = discovery.learn_topics(tokenized, topics)
+        learned = discovery.learn_topics(tokenized, topics, collect=False)
         with store.commit() as commit:
             commit.replace("catalog", to_catalog(learned.terms(terms_per_topic)))
     words = readers.read_stop_words(spark, stop_words)

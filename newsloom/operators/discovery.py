@@ -74,9 +74,14 @@ class LearnedTopics:
 
     def leading_terms(self, per_topic: int) -> list[list[tuple[str, float]]]:
         """For each topic, its most probable terms with their probabilities."""
+        if isinstance(self.model, lda.StoredCounts):
+            numbers, _, weights = self.model.shortlist(per_topic)
+            terms = self.vocabulary.take(numbers)
+        else:
+            terms, weights = self.vocabulary, lda.probabilities(self.model)
         return [
-            [(self.vocabulary[n].as_py(), row[n]) for n in (-row).argsort(stable=True)[:per_topic]]
-            for row in lda.probabilities(self.counts)
+            [(terms[n].as_py(), row[n]) for n in (-row).argsort(stable=True)[:per_topic]]
+            for row in weights
         ]
 
     def labels(self) -> list[str]:

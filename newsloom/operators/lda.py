@@ -82,8 +82,12 @@ class StoredCounts:
                 yield pa.record_batch(columns, ["first", "terms", "totals", "sums"])
 
         schema = "first bigint, terms binary, totals binary, sums binary"
-        ranges = self.packed.mapInArrow(keep_best, schema).toArrow().sort_by("first")
-        terms, totals, sums = (b"".join(column.to_pylist()) for column in ranges.columns[1:])
+        found = self.packed.mapInArrow(keep_best, schema).toArrow()
+        # A range has no row until an article has been counted.
+        missing = set(range(0, n_terms, _TERMS_IN_A_ROW)) - set(found["first"].to_pylist())
+        blank = keep_best(_pack(_ALL_BATCHES, first, np.zeros((0, n_topics))) for first in missing)
+        ranges = pa.concat_tables([found, *(pa.table(row).cast(found.schema) for row in blank)])
+        terms, totals, sums = (b"".join(c.to_pylist()) for c in ranges.sort_by("first").columns[1:])
         counts, by_range = (np.frombuffer(data).reshape(-1, n_topics).T for data in (totals, sums))
         weights = (counts + _TERM_PRIOR) / by_range.sum(axis=1, keepdims=True)
         return np.frombuffer(terms, np.int32), counts, weights

@@ -48,3 +48,29 @@ def test_each_task_reads_the_model_once_without_a_broadcast_or_a_shuffle(spark):
     sizes = [row.model and len(row.model) for row in joined.collect()]
     assert sizes == [5, None, None] * 3
     assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("n_articles", [0, 1, 200])
+def test_a_shortlist_has_the_leading_terms_of_the_whole_model(spark, monkeypatch, n_articles):
+    monkeypatch.setattr(lda, "_TERMS_IN_A_ROW", 8)
+    rng = random.Random(4)
+    bags = bags_of(spark, [rng.choices(WORDS[n % 3 :: 3], k=12) for n in range(n_articles)])
+    stored = lda.fit_stored(bags, len(WORDS), n_topics=3, passes=1, seed=7)
+    whole = stored.collect()
+
+    def favour_late(counts, numbers):
+        return counts * numbers
+
+    def leaders(merits, per_topic):
+        return (-merits).argsort(axis=1, stable=True)[:, :per_topic]
+
+    for per_topic in (1, 3, len(WORDS) + 1):
+        numbers, counts, weights = stored.shortlist(per_topic)
+        expected = leaders(lda.probabilities(whole), per_topic)
+        assert np.array_equal(numbers[leaders(weights, per_topic)], expected)
+        assert np.array_equal(counts, whole[:, numbers])
+        assert weights == pytest.approx(lda.probabilities(whole)[:, numbers], rel=1e-12)
+
+        numbers, counts, _ = stored.shortlist(per_topic, favour_late)
+        expected = leaders(favour_late(whole, np.arange(len(WORDS))), per_topic)
+        assert np.array_equal(numbers[leaders(favour_late(counts, numbers), per_topic)], expected)

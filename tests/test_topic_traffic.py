@@ -144,3 +144,9 @@ def test_extending_a_catalog_collects_only_leading_counts(spark, wordy_corpus, s
     new = discovery.extend_catalog(spark, wordy_corpus, catalog, str(tmp_path / "out"), topics=1)
     assert new.count() == 5
     assert 0 < sum(sizes) <= WORD_LIST_BYTES
+
+
+def test_sorting_a_corpus_collects_only_leading_counts(spark, wordy_corpus, sizes, tmp_path):
+    assigned = discovery.discover_and_assign(spark, wordy_corpus, str(tmp_path / "out"), topics=4)
+    assert assigned.count() == 100
+    assert 0 < sum(sizes) <= WORD_LIST_BYTES
