@@ -38,7 +38,8 @@ def discover_topics(
     """
     filesystem.require_absent(spark, output)
     settings = LdaSettings(min_share=min_share, max_share=max_share, passes=passes)
-    learned = discovery.learn_topics(load_tokens(spark, corpus, stop_words), topics, settings)
+    tokenized = load_tokens(spark, corpus, stop_words)
+    learned = discovery.learn_topics(tokenized, topics, settings, collect=False)
     terms = learned.terms(terms_per_topic)
     writers.write_catalog(to_catalog(terms), output)
     return terms

@@ -108,7 +108,7 @@ def choose_vocabulary(tokenized: DataFrame, settings: LdaSettings) -> pa.Array:
     n_docs = tokenized.count()
     least, most = settings.min_share * n_docs, settings.max_share * n_docs + settings.slack
     frequencies = document_frequency(tokenized, F.array_distinct("tokens"))
-    terms = collect_terms(frequencies.where(F.col("df").between(least, most)))
+    terms = collect_terms(frequencies.where(F.col("df").between(least, most)).select("term"))
     if not terms.num_rows:
         raise ValueError("Topics cannot be learned from a corpus without usable tokens")
     return terms["term"].combine_chunks()

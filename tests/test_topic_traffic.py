@@ -150,3 +150,9 @@ def test_sorting_a_corpus_collects_only_leading_counts(spark, wordy_corpus, size
     assigned = discovery.discover_and_assign(spark, wordy_corpus, str(tmp_path / "out"), topics=4)
     assert assigned.count() == 100
     assert 0 < sum(sizes) <= WORD_LIST_BYTES
+
+
+def test_discovering_topics_collects_only_leading_counts(spark, wordy_corpus, sizes, tmp_path):
+    terms = discovery.discover_topics(spark, wordy_corpus, str(tmp_path / "catalog"), passes=1)
+    assert terms.count() == 20 * 5
+    assert 0 < sum(sizes) <= WORD_LIST_BYTES
