stream_baskets: write first baskets without a second shuffle

Symptom: stream_baskets wrote and read 57 MB of shuffle for 7 MB of order lines (2 million rows).
Evidence: Grouping the lines by order took 15 MB. The other 41 MB were the finished baskets, product names included, which the store shuffled again by key range.
Fix: A table's first batch counts its lines by key range and deals them to as many tasks as they need, so each task builds and writes the baskets of a few ranges. Later batches and products too large to broadcast keep the old plan.
Effect: at 1 GB of input CPU 234 -> 261 s, shuffle 0.57 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 109 -> 34 MB; at 6 GB of input CPU 651 -> 620 s, shuffle 3.40 -> 0.91 GB, spill 2.20 -> 0.00 GB, read 0.79 -> 1.28 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 185 -> 369 MB; with hot keys, at 1 GB of input CPU 206 -> 260 s, shuffle 0.48 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.21 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 214 -> 34 MB.

@@ -1,12 +1,16 @@
 """From order lines to validated entries and baskets, and back from legacy basket exports."""
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.arrays import bind
+from newsloom.functions.arrays import bind, string_array
 from newsloom.functions.weights import or_zero
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.ranking import number_rows
+from newsloom.settings import BASKET_LINES
 from newsloom.sources.scratch import checkpoint
 
 # How the legacy export wraps a basket, and what it puts between two names.
@@ -62,15 +66,43 @@ def reorder_rates(entries: DataFrame, products: DataFrame) -> DataFrame:
     return ranked.withColumn("place", F.col("place") + 1)
 
 
-def named_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
+def named_baskets(
+    lines: DataFrame, products: DataFrame, key_range: Column | None = None
+) -> DataFrame:
     """``order_id, items``: the sorted product names of each order's lines, repeats included.
 
-    Lines are shuffled once, as two numbers each, and get their names afterwards.
+    Lines are shuffled once, as two numbers each, and get their names afterwards. With a store's
+    ``key_range`` of the order, and products that fit a broadcast, each task holds few ranges.
     """
-    by_order = lines.select("order_id", "product_id").dropna().repartition("order_id")
+    ids = lines.select("order_id", "product_id").dropna()
+    if key_range is None:
+        by_order, keys = ids.repartition("order_id"), ["order_id"]
+    else:
+        n_tasks, task = _tasks_by_range(ids, key_range)
+        # Grouping by the task as well tells Spark that each order is already in one place.
+        by_order, keys = ids.repartitionById(n_tasks, task), ["order_id", task.alias("task")]
     named = lookup_join(by_order, products.dropna(subset="product_name"), "product_id")
     items = F.sort_array(F.collect_list("product_name")).alias("items")
-    return named.groupBy("order_id").agg(items)
+    return named.groupBy(keys).agg(items).select("order_id", "items")
+
+
+def _tasks_by_range(lines: DataFrame, key_range: Column) -> tuple[int, Column]:
+    """How many tasks the lines need, and each order's task, such that tasks share few ranges.
+
+    The ranges, of which a store has a limited number, are laid end to end, each as long as it has
+    lines, and cut into equal pieces. An order's hash is its place in its range. Unlike the sample
+    of ``repartitionByRange``, these counts also bound the size of a task.
+    """
+    spark, counts = lines.sparkSession, dict(lines.groupBy(key_range).count().collect())
+    n_lines = sum(counts.values()) or 1
+    needed = math.ceil(n_lines / BASKET_LINES.of(spark))
+    n_tasks = max(needed, 2 * spark.sparkContext.defaultParallelism)
+
+    sizes = (counts.get(number, 0) for number in range(max(counts, default=0) + 1))
+    starts = string_array([str(n) for n in accumulate(sizes, initial=0)]).cast("array<bigint>")
+    start, end = starts[key_range], starts[key_range + 1]
+    place = start + F.pmod(F.xxhash64("order_id"), end - start)
+    return n_tasks, (place / n_lines * n_tasks).cast("int")
 
 
 def extend_baskets(additions: DataFrame, stored: DataFrame) -> DataFrame:

@@ -57,5 +57,8 @@ SEGMENT_TERMS = Limit("spark.newsloom.segmentTerms", 1 << 19)
 # The terms, over all its articles, that one task weighs and then sorts or groups by article.
 WEIGHED_TERMS = Limit("spark.newsloom.weighedTerms", 1 << 20)
 
+# The order lines that one task turns into the first baskets of a stored table.
+BASKET_LINES = Limit("spark.newsloom.basketLines", 1 << 19)
+
 # How many consecutive keys share a partition of a new stored table.
 KEYS_PER_RANGE = Limit("spark.newsloom.keysPerRange", 1 << 22)

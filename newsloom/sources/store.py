@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from newsloom.settings import KEYS_PER_RANGE
+from newsloom.settings import KEYS_PER_RANGE, changed_setting
 from newsloom.sources import filesystem
 
 _MANIFESTS = "_manifests"
@@ -29,6 +29,13 @@ _COMMIT = "commit"
 _RANGE = "key_range"
 # Ranges are numbered cyclically, which bounds the partitions however sparse the keys are.
 _MAX_RANGES = 4096
+# A task that opens fewer files than this writes them side by side, without sorting its rows first.
+_OPEN_FILES = 4
+
+
+def key_range(key: str, keys_per_range: int) -> Column:
+    """The partition of a stored table in which a numeric ``key`` belongs."""
+    return F.pmod(F.expr(f"`{key}` div {keys_per_range}"), F.lit(_MAX_RANGES))
 
 
 @dataclass
@@ -46,7 +53,7 @@ class _Table:
     keys_per_range: int | None = None
 
     def key_range(self) -> Column:
-        return F.pmod(F.expr(f"`{self.key}` div {self.keys_per_range}"), F.lit(_MAX_RANGES))
+        return key_range(self.key, self.keys_per_range)
 
 
 @dataclass
@@ -181,12 +188,16 @@ class Commit:
         self._table(name, rows, key).folders[self._folder] = 1
         return self._write(name, rows)
 
-    def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``rows``, one per key, in the place of the stored rows with the same key."""
+    def upsert(self, name: str, rows: DataFrame, key: str, in_place: bool = False) -> DataFrame:
+        """Add ``rows``, one per key, in the place of the stored rows with the same key.
+
+        Rows that are already partitioned by :func:`key_range` can be written ``in_place``, without
+        a shuffle.
+        """
         table = self._table(name, rows, key)
         table.key = key
         (table.upserts if table.folders else table.folders)[self._folder] = 1
-        return self._write(name, rows)
+        return self._write(name, rows, in_place)
 
     def substitute(self, name: str, rows: DataFrame, newest: Sequence[str]) -> DataFrame:
         """Let ``rows`` stand for the ``newest`` folders of a table, whose rows they are."""
@@ -216,9 +227,13 @@ class Commit:
             new.keys_per_range = KEYS_PER_RANGE.of(self._store.spark)
         return self._manifest.tables.setdefault(name, new)
 
-    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, in_place: bool = False) -> DataFrame:
         table, target = self._manifest.tables[name], self._target(name)
-        if table.keys_per_range:
+        if table.keys_per_range and in_place:
+            setting = "spark.sql.maxConcurrentOutputFileWriters"
+            with changed_setting(rows.sparkSession, setting, _OPEN_FILES):
+                rows.withColumn(_RANGE, table.key_range()).write.parquet(target, partitionBy=_RANGE)
+        elif table.keys_per_range:
             ranged = rows.withColumn(_RANGE, table.key_range()).hint("rebalance", _RANGE)
             ranged.sortWithinPartitions(_RANGE, table.key).write.parquet(target, partitionBy=_RANGE)
         else:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators.baskets import describe_baskets, extend_baskets, named_baskets
-from newsloom.operators.joins import rows_with_keys
+from newsloom.operators.joins import fits_broadcast, rows_with_keys
+from newsloom.settings import KEYS_PER_RANGE
 from newsloom.sources import readers, schemas
 from newsloom.sources.scratch import materialize
-from newsloom.sources.store import Commit, Store
+from newsloom.sources.store import Commit, Store, key_range
 from newsloom.streaming.runner import run_stream
 
 
@@ -26,12 +27,16 @@ def stream_baskets(
     store, names = Store(spark, output), readers.read_products(spark, products)
 
     def complete(batch: DataFrame, commit: Commit) -> None:
-        changed = named_baskets(batch, names)
-        if "baskets" in store.tables():
+        is_first = "baskets" not in store.tables()
+        # Baskets are built in the tasks that write them, unless a shuffled join lies in between.
+        in_place = is_first and fits_broadcast(names)
+        ranges = key_range("order_id", KEYS_PER_RANGE.of(spark)) if in_place else None
+        changed = named_baskets(batch, names, ranges)
+        if not is_first:
             additions = materialize(changed)
             earlier = rows_with_keys(store.read("baskets", around=additions), additions, "order_id")
             changed = extend_baskets(additions, earlier)
-        commit.upsert("baskets", changed, "order_id")
+        commit.upsert("baskets", changed, "order_id", in_place)
 
     stream = readers.read_stream(
         spark, lines, schemas.ORDER_LINES, files_per_batch=files_per_batch, multiLine=False
