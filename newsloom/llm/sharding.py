@@ -60,8 +60,7 @@ def write_shards(
     assigned = assign_shards(docs, shards, group).drop("slot")
     order = ["shard", "doc_id", F.xxhash64("text")]
     # The last key lets a range end within a run of identical rows.
-    keyed = assigned.select(F.struct(*order, F.spark_partition_id()), F.struct("*"))
-    ranges = keyed.toDF("keys", "doc").repartitionByRange("keys").select("doc.*")
+    ranges = assigned.repartitionByRange(*order, F.spark_partition_id())
     writer = ranges.sortWithinPartitions(*order).write
     writer.parquet(f"{path}/data", partitionBy="shard", compression="zstd")
 
