@@ -1,11 +1,14 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from newsloom.llm.differencing import BLOCK_ITEMS, balance, largest_differencing
 from newsloom.llm.sharding import assign_shards, read_shards, write_shards
+from newsloom.sources.scratch import materialize
 from tests.llm import samples
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose
 from tests.support import frame, rows
@@ -84,3 +87,51 @@ def test_many_groups_to_a_cell_stay_whole_and_balanced(spark, monkeypatch):
     assert len(placed) == 2 * len(texts) and len(set(placed)) == len(set(texts))
     totals = loads([len(text.encode()) + 1 for text, _ in placed], [shard for _, shard in placed])
     assert len(totals) == 4 and totals[-1] < 1.001 * totals[0]
+
+
+def test_texts_are_shuffled_once_without_a_copy_of_their_keys(spark, tmp_path, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    docs = documents(spark, ["one", "two", "three"])
+    write_shards(docs, str(tmp_path / "out"), 2)
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    shuffled = [re.findall(r"(\w+)#\d+", columns) for columns in exchanges]
+    # The last column is the input partition, which separates identical rows.
+    assert [names[:-1] for names in shuffled if "text" in names] == [[*docs.columns, "shard"]]
+
+
+@pytest.mark.parametrize(
+    "pairs, expected",
+    [
+        ([], []),
+        (
+            [(2, None), (None, None), (2, None), (2, "long"), (None, "long"), (-1, "")],
+            [
+                (0, 0, None, "long"),
+                (0, 1, 2, "long"),
+                (1, 0, None, None),
+                (1, 1, 2, None),
+                (1, 2, 2, None),
+                (2, 0, -1, ""),
+            ],
+        ),
+    ],
+    ids=["empty", "odd"],
+)
+def test_null_and_repeated_rows_each_get_a_slot(spark, tmp_path, pairs, expected):
+    docs = frame(spark, "doc_id bigint, text string", pairs)
+    stored = write_shards(docs, str(tmp_path / "out"), 4)
+    assert rows(stored, "shard", "slot", "doc_id", "text") == expected
+
+
+def test_identical_rows_are_written_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = spark.range(400, numPartitions=4).selectExpr("7L AS doc_id", "'same' AS text")
+    stored = write_shards(materialize(docs), str(tmp_path / "out"), 2)
+    assert rows(stored, "shard", "slot") == [(0, n) for n in range(400)]
+    assert len(list(tmp_path.glob("out/data/shard=0/*.parquet"))) > 1
